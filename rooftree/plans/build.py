@@ -39,10 +39,10 @@ def create_lookup_view(lookup: DataFrame) -> DataFrame:
 def create_listings_view(listings: DataFrame, lookup: DataFrame) -> DataFrame:
     """Expose the staged listings as a view of the session, and return that view.
 
-    It ends in `incode` and `ingest_date`, which the marts need to choose between rows.
+    It ends in three more landed columns, which the marts need to choose between rows.
     """
-    staged = staging.staged_listings(listings, lookup)
-    return _as_view(staged.select(*staging.STAGED_COLUMNS, "incode", "ingest_date"), LISTINGS_VIEW)
+    columns = (*staging.STAGED_COLUMNS, "incode", "listing_date", "ingest_date")
+    return _as_view(staging.staged_listings(listings, lookup).select(*columns), LISTINGS_VIEW)
 
 
 def build_models(
