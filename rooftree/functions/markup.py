@@ -13,7 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rooftree.functions.binding import bind
-from rooftree.functions.entities import decode_entities
+from rooftree.functions.entities import ENTITY, join_decoded
+
+# A pattern finds the end of an element nested this deep. Beyond that, tags are counted one by one.
+_PATTERN_DEPTH = 6
 
 _QUOTED = r""""[^"]*+"|'[^']*+'"""
 _TAG_BODY = rf"(?:[^>=]++|=\s*+(?:{_QUOTED})?+)*+"
@@ -67,21 +70,41 @@ def _start_tag_of_class(tag: str, css_class: str) -> str:
     return _start_tag(tag, rf"(?={_up_to_value('class')}(?:{'|'.join(values)}))")
 
 
+def _opening(tag: str) -> str:
+    """A start tag that does not close itself."""
+    return rf"{_start_tag(tag)}(?<!/>)"
+
+
+def _content(tag: str, depth: int = _PATTERN_DEPTH) -> str:
+    """All before an element's own end tag. If it nests beyond `depth`, the rest of the page."""
+    if depth == 0:
+        return "(?s:.*+)"
+    nested = rf"{_opening(tag)}{_content(tag, depth - 1)}(?:{_end_tag(tag)})?+"
+    return rf"(?:[^<]++|{nested}|(?!{_end_tag(tag)})(?>{_NOT_TEXT}|<))*+"
+
+
 def _all_matches(html: Column, pattern: str) -> Column:
     """Group 1 of each match, where every match must begin at the end of the one before."""
     return F.regexp_extract_all(html, F.lit(rf"\G{pattern}"), 1)
 
 
-def scripts(html: Column) -> Column:
-    """The code of each `script` element, in page order."""
-    start = _start_tag("script")
-    return _all_matches(html, rf"{_up_to(start)}{start}({_raw_text('script')})")
+def _first_match(html: Column, pattern: str) -> Column:
+    """Group 1 of a match at the start; null if there is none."""
+    return F.get(F.regexp_extract_all(html, F.lit(rf"\A{pattern}"), 1), 0)
 
 
-def start_tags(html: Column, tag: str, css_class: str) -> Column:
-    """The start tag of each `tag` element of the given class, in page order."""
-    start = _start_tag_of_class(tag, css_class)
-    return _all_matches(html, rf"{_up_to(start)}({start})")
+def script_after(html: Column, marker: str) -> Column:
+    """The code that follows `marker` in the first `script` element that has it; else null."""
+    start, marker = _start_tag("script"), re.escape(marker)
+    to_marker = rf"{start}(?:(?!{marker}|{_end_tag('script')})(?s:.))*+{marker}"
+    return _first_match(html, rf"{_up_to(to_marker)}{to_marker}({_raw_text('script')})")
+
+
+def first_attribute(html: Column, tag: str, css_class: str, name: str) -> Column:
+    """An attribute, decoded, of the first `tag` element of the given class; else null."""
+    to_tag = _up_to(_start_tag_of_class(tag, css_class))
+    value = _first_match(html, rf"{to_tag}<[^\s/>]++{_up_to_value(name)}{_ATTRIBUTE_VALUE}")
+    return join_decoded(_all_matches(value, f"([^&]++|{ENTITY})"), in_attribute=True)
 
 
 def elements(html: Column, tag: str, css_class: str) -> Column:
@@ -91,21 +114,20 @@ def elements(html: Column, tag: str, css_class: str) -> Column:
     end of the page if it is never closed.
     """
     start = _start_tag_of_class(tag, css_class)
+    found = _all_matches(html, rf"{_up_to(start)}(?=(<{_TAG_BODY}>{_content(tag)})){start}")
+    return F.transform(found, lambda markup: _trimmed(markup, html, tag))
 
-    def cut_each(stretches: Column) -> Column:
-        def cut(stretch: Column, index: Column) -> Column:
-            # Only an element that is still open where the next one starts looks any further.
-            rest = F.array_join(F.slice(stretches, index + 1, F.size(stretches)), "")
-            return F.coalesce(_closed_element(stretch, tag), _closed_element(rest, tag), rest)
-
-        return F.transform(stretches, cut)
 
-    return bind(_all_matches(html, rf"{_up_to(start)}({start}{_up_to(start)})"), cut_each)
+def first_element(html: Column, tag: str, css_class: str) -> Column:
+    """The first of `elements`, found without reading past it; null if there is none."""
+    start = _start_tag_of_class(tag, css_class)
+    found = _first_match(html, rf"{_up_to(start)}({start}{_content(tag)})")
+    return bind(found, lambda markup: _trimmed(markup, html, tag))
 
 
-def _closed_element(markup: Column, tag: str) -> Column:
-    """The element that `markup` starts with, less its end tag; null if it does not end there."""
-    nesting = rf"{_start_tag(tag)}(?<!/>)|{_end_tag(tag)}"
+def _trimmed(markup: Column, html: Column, tag: str) -> Column:
+    """Where the pattern ran to the end of the page, count tags to find the element's real end."""
+    nesting = rf"{_opening(tag)}|{_end_tag(tag)}"
     pieces = _all_matches(markup, rf"(<{_TAG_BODY}>{_up_to(nesting)})")
 
     def state(depth: Column, taken: Column) -> Column:
@@ -113,25 +135,16 @@ def _closed_element(markup: Column, tag: str) -> Column:
 
     def take(so_far: Column, piece: Column) -> Column:
         depth = so_far["depth"] + F.when(piece.startswith("</"), -1).otherwise(1)
-        return F.when(so_far["depth"] > 0, state(depth, so_far["taken"] + 1)).otherwise(so_far)
+        taken = so_far["taken"] + (depth > 0).cast("int")
+        return F.when(so_far["depth"] > 0, state(depth, taken)).otherwise(so_far)
 
     def cut(found: Column) -> Column:
-        def finish(last: Column) -> Column:
-            return F.when(last["depth"] == 0, F.array_join(F.slice(found, 1, last["taken"]), ""))
-
-        inner = F.slice(found, 2, F.size(found))
-        return F.aggregate(inner, state(F.lit(1), F.lit(0)), take, finish)
-
-    return bind(pieces, cut)
-
+        last = F.aggregate(F.slice(found, 2, F.size(found)), state(F.lit(1), F.lit(1)), take)
+        return F.array_join(F.slice(found, 1, last["taken"]), "")
 
-def attribute(start_tag: Column, name: str) -> Column:
-    """The decoded value of an attribute of a start tag, or null if the tag gives it none."""
-    values = _all_matches(start_tag, rf"<[^\s/>]++{_up_to_value(name)}{_ATTRIBUTE_VALUE}")
-    return decode_entities(F.get(values, 0), in_attribute=True)
+    return F.when(html.endswith(markup), bind(pieces, cut)).otherwise(markup)
 
 
 def text_content(markup: Column) -> Column:
-    """What a reader sees of `markup`: no tags, comments or code, and entities decoded."""
-    runs = F.split(markup, f"(?=<)(?:{_NOT_TEXT})")
-    return F.array_join(F.transform(runs, lambda run: decode_entities(run)), "")
+    """What a reader sees of `markup`: no tags, comments or code, and entities decoded once."""
+    return join_decoded(_all_matches(markup, f"(?:(?=<)(?:{_NOT_TEXT}))*+([^<&]++|{ENTITY}|<)"))

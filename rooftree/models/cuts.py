@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rooftree.models import factors
 from rooftree.models.store import report_quality, save_model
-from rooftree.operators.ranking import best_per_key, recency_key
+from rooftree.operators.ranking import Preference, best_per_key
 from rooftree.plans.staging import tie_breakers
 from rooftree.reports.changes import first_cuts
 from rooftree.sources.lake import Lake
@@ -45,12 +45,12 @@ def first_sightings(listings: DataFrame) -> DataFrame:
     `was_cut` is null until the daily files cover the whole horizon, even after an early cut:
     otherwise the newest properties would count only when they were cut.
     """
-    order = recency_key([], ["ingest_date", "price", *tie_breakers(_COLUMNS)])
+    earliest = Preference(least=["ingest_date", "price", *tie_breakers(_COLUMNS)])
     horizon = F.date_add("first_seen", HORIZON_DAYS)
     is_followed_up = horizon <= listings.agg(F.max("ingest_date")).scalar()
     was_cut = F.when(is_followed_up, (F.col("cut_on") <= horizon).eqNullSafe(True))
     return materialize(
-        best_per_key(listings, ["id"], order, _COLUMNS)
+        best_per_key(listings, ["id"], earliest)
         .join(first_cuts(listings), "id")
         .select("id", "first_seen", was_cut.alias("was_cut"), *_COLUMNS)
     )

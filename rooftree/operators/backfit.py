@@ -62,7 +62,7 @@ def backfit(
         )
         for name, own in zip(controls, effects):
             mixes = mixes.withColumn(own, refit(name, [other for other in effects if other != own]))
-        mixes = materialize(mixes)
+        mixes = materialize(mixes.select(*controls, *effects))
 
     effect = F.sum(left_by(effects)) / (F.sum("n") + shrinkage)
     return cells_with(mixes).groupBy(factor).agg(F.sum("n").alias("n_rows"), effect.alias("effect"))

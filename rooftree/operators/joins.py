@@ -54,9 +54,10 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def splittable(table: DataFrame) -> DataFrame:
     """`table` without its partitioning, so that a shuffle join with it can split hot keys.
 
-    It stays lazy, and Spark still broadcasts it if it finds it below the threshold.
+    Passing the rows through a generator is all it takes. The table stays lazy, and Spark still
+    broadcasts it if it finds it below the threshold.
     """
-    return table.hint("rebalance")
+    return table.select(F.inline(F.array(F.struct("*"))))
 
 
 def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:

@@ -3,36 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def recency_key(latest: Sequence[str], least: Sequence[str]) -> Column:
-    """A value that is smallest for the preferred row.
+@dataclass(frozen=True)
+class Preference:
+    """An order of rows: by the `latest` of some dates, then the `least` of some columns.
 
-    Rows are preferred by the latest of each date column in `latest`, then by the least value of
-    each column in `least`. Nulls lose throughout.
+    Nulls lose throughout.
     """
-    values = [-F.unix_date(name) for name in latest] + [F.col(name) for name in least]
-    parts = [part for value in values for part in (value.isNull(), value)]
-    return F.struct(*(part.alias(f"part_{place}") for place, part in enumerate(parts)))
 
+    latest: Sequence[str] = ()
+    least: Sequence[str] = ()
 
-def best_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    preference: Column,
-    columns: Sequence[str],
-    **totals: Column,
-) -> DataFrame:
-    """One row per key: `columns` of the row with the least `preference`.
+    def order(self) -> list[Column]:
+        return [*map(F.desc_nulls_last, self.latest), *map(F.asc_nulls_last, self.least)]
 
-    `totals` are further aggregates over all the key's rows, computed in the same pass.
-    """
-    best = F.min_by(F.struct(*columns), preference).alias("best")
-    grouped = rows.groupBy(*keys).agg(best, *(total.alias(name) for name, total in totals.items()))
-    return grouped.select(*keys, "best.*", *totals)
+    def best(self, *columns: str) -> Column:
+        """An aggregate for use beside others: a struct that holds `columns` of the best row."""
+        ranked = {f"_age_{name}": -F.unix_date(name) for name in self.latest}
+        ranked |= {name: F.col(name) for name in self.least}
+        parts = [
+            part
+            for name, value in ranked.items()
+            for part in (value.isNull().alias(f"_lacks_{name}"), value.alias(name))
+        ]
+        return F.min(F.struct(*parts, *(name for name in columns if name not in ranked)))
 
 
 def top_per_group(
@@ -40,7 +39,13 @@ def top_per_group(
 ) -> DataFrame:
     """The first `size` rows of each group, numbered from 1 as `rank_no`.
 
-    Spark applies the limit before the shuffle too, so a task sends at most `size` rows per group.
+    Spark applies the limit before the shuffle too (`WindowGroupLimit`), so however hot a group is,
+    each task sends at most `size` of its rows.
     """
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= size)
+
+
+def best_per_key(rows: DataFrame, keys: Sequence[str], preference: Preference) -> DataFrame:
+    """The preferred row of each key."""
+    return top_per_group(rows, keys, preference.order(), 1).drop("rank_no")

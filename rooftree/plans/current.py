@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rooftree.functions.listings import date_listed
-from rooftree.plans.staging import latest_per_property, tie_breakers
+from rooftree.plans.staging import latest_with_totals, tie_breakers
 from rooftree.schemas import DATE, LISTING, declare
 from rooftree.sources.lake import Lake
 from rooftree.sources.tables import SwappedTable
@@ -42,7 +42,7 @@ def upsert_current(lake: Lake, listings: DataFrame) -> None:
     )
     contenders = table.read().unionByName(offered.select(*_SCHEMA.names))
     table.overwrite(
-        latest_per_property(
+        latest_with_totals(
             contenders, *_KEPT, first_seen=F.min("first_seen"), last_seen=F.max("last_seen")
         )
     )

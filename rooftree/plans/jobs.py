@@ -95,7 +95,7 @@ def features_mart_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_listing_per_property(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the staged history to each property's most recent listing."""
-    return staging.latest_per_property(
+    return staging.latest_with_totals(
         staging.located_listings(*read_feed(spark, data_dir)),
         "listing_type",
         "price",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.listings import date_listed, postcode, price_per_bedroom
 from rooftree.operators.joins import splittable
-from rooftree.operators.ranking import best_per_key, recency_key
+from rooftree.operators.ranking import Preference, best_per_key
 from rooftree.schemas import LISTING
 
 RECENCY = ("date_listed", "ingest_date")
@@ -80,14 +80,25 @@ def tie_breakers(columns: Sequence[str]) -> list[str]:
     return LISTING.names[1 : last + 1]
 
 
-def latest_per_property(dated: DataFrame, *columns: str, **totals: Column) -> DataFrame:
-    """Each `id` with the dates and `columns` of its most recent row, and any further aggregates.
+def latest_per_property(dated: DataFrame, *columns: str) -> DataFrame:
+    """Each `id` with the dates and `columns` of its most recent row.
 
     The latest `date_listed` wins, then the latest `ingest_date`; an undated row only if there is
     no other. The result does not depend on the order of the rows.
     """
-    preference = recency_key(RECENCY, tie_breakers(columns))
-    return best_per_key(dated, ["id"], preference, [*RECENCY, *columns], **totals)
+    most_recent = Preference(RECENCY, tie_breakers(columns))
+    return best_per_key(dated, ["id"], most_recent).select("id", *RECENCY, *columns)
+
+
+def latest_with_totals(dated: DataFrame, *columns: str, **totals: Column) -> DataFrame:
+    """`latest_per_property` as an aggregation, so that others over the id's rows can ride along."""
+    shown = (*RECENCY, *columns)
+    best = Preference(RECENCY, tie_breakers(columns)).best(*shown)
+    return (
+        dated.groupBy("id")
+        .agg(best.alias("best"), *(total.alias(name) for name, total in totals.items()))
+        .select("id", *(f"best.{name}" for name in shown), *totals)
+    )
 
 
 def latest_landed(listings: DataFrame, *columns: str) -> DataFrame:

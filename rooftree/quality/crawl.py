@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.functions.documents import json_type, members
+from rooftree.functions.documents import JSON_OBJECT, json_type, members
 from rooftree.ingest.daily import Crawl
 from rooftree.ingest.pages import is_gone, modelled_pages
 from rooftree.ingest.search import result_links, wanted_links
@@ -63,7 +63,7 @@ def model_drift(listing_pages: DataFrame) -> DataFrame:
     Most pages of a day have one of a few shapes, so shapes are counted before they are unpacked.
     """
     shapes = materialize(
-        modelled_pages(listing_pages)
+        modelled_pages(listing_pages, JSON_OBJECT)
         .select("page_id", F.to_date("fetched_at").alias("fetch_date"), _shape().alias("shape"))
         .distinct()
         .groupBy("fetch_date", "shape")
@@ -94,4 +94,4 @@ def _shape() -> Column:
         )
         return F.array_append(F.coalesce(nested, F.array()), own)
 
-    return F.array_distinct(F.flatten(F.transform(members(F.col("model")), entries)))
+    return F.array_distinct(F.flatten(F.transform(F.map_entries("model"), entries)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.listings import date_listed
 from rooftree.operators.calendar import fill_gaps
-from rooftree.operators.ranking import best_per_key, recency_key
+from rooftree.operators.ranking import Preference, best_per_key
 from rooftree.plans.staging import located_listings
 from rooftree.schemas import DATE, INT, LONG, declare
 from rooftree.sources.lake import Lake
@@ -28,10 +28,10 @@ def price_intervals(listings: DataFrame) -> DataFrame:
     Where a listing date came more than once, the file that landed last corrects the earlier ones.
     """
     dated = listings.withColumn("valid_from", date_listed()).dropna(subset="valid_from")
-    correction = recency_key(["ingest_date"], ["price"])
+    correction = Preference(latest=["ingest_date"], least=["price"])
     timeline = Window.partitionBy("id").orderBy("valid_from")
     return (
-        best_per_key(dated, ["id", "valid_from"], correction, ["price"])
+        best_per_key(dated, ["id", "valid_from"], correction)
         .withColumn("previous_price", F.lag("price").over(timeline))
         .where(~F.col("price").eqNullSafe(F.col("previous_price")))
         .withColumn("version_no", F.row_number().over(timeline))
@@ -53,11 +53,10 @@ def cuts_by_borough(listings: DataFrame, lookup: DataFrame) -> DataFrame:
     Prices decide what is a cut; the site's own `Reduced` label is not trusted.
     """
     priced = located_listings(listings, lookup).where("price > 0 AND date_listed IS NOT NULL")
-    shown = ["price", "borough"]
     timeline = Window.partitionBy("id").orderBy("date_listed")
     old, new = F.col("old_price"), F.col("price")
     return (
-        best_per_key(priced, ["id", "date_listed"], recency_key([], shown), shown)
+        best_per_key(priced, ["id", "date_listed"], Preference(least=["price", "borough"]))
         .withColumn("old_price", F.lag("price").over(timeline))
         .withColumn("days", F.datediff("date_listed", F.lag("date_listed").over(timeline)))
         .where(old != new)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftree.operators.ordered import exact_quantiles
-from rooftree.operators.ranking import best_per_key, recency_key
+from rooftree.operators.ranking import Preference
 from rooftree.plans.staging import RECENCY, located_listings
 
 _SHORTEST_MONTH_DAYS = 28
@@ -74,20 +74,13 @@ def stock_at_month_ends(listings: DataFrame, lookup: DataFrame, days: int = 60)
     Each property is reduced to one row per month in which it landed. That row then stands for it
     at the few month ends until it goes stale or the next one replaces it.
     """
-    preference = recency_key(RECENCY, ["price", "borough"])
-    monthly = best_per_key(
-        located_listings(listings, lookup).withColumn("month", F.last_day("ingest_date")),
-        ["id", "month"],
-        preference,
-        [*RECENCY, "price", "borough"],
-        last_seen=F.max("ingest_date"),
-    )
+    best = Preference(RECENCY, ["price", "borough"]).best("price", "borough")
     so_far = Window.partitionBy("id").orderBy("month")
-    known = monthly.select(
-        "month",
-        "last_seen",
-        F.min_by(F.struct("price", "borough"), preference).over(so_far).alias("best"),
-        F.lead("month").over(so_far).alias("replaced"),
+    known = (
+        located_listings(listings, lookup)
+        .groupBy("id", F.last_day("ingest_date").alias("month"))
+        .agg(best.alias("best"), F.max("ingest_date").alias("last_seen"))
+        .withColumns({"best": F.min("best").over(so_far), "replaced": F.lead("month").over(so_far)})
     )
     months_ahead = range(days // _SHORTEST_MONTH_DAYS + 1)
     ends = F.array(*(F.last_day(F.add_months("month", ahead)) for ahead in months_ahead))

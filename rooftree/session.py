@@ -19,6 +19,8 @@ _STARTUP_SETTINGS = {
 _RUNTIME_SETTINGS = {
     # Split a hot join key even where that costs one more shuffle further on.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small write to hundreds of day folders is slow on one core, whatever its size in bytes.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB",
     # JSON that repeats a key is still JSON; the last value wins, as it does in a browser.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Registering new days should not list the files of every old one.

@@ -39,11 +39,15 @@ def read_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def read_pages(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table of pages that are about to be parsed.
+    """Read a table of pages that are about to be parsed."""
+    return spread(read_input(spark, data_dir, table))
+
+
+def spread(pages: DataFrame) -> DataFrame:
+    """Share freshly read pages among the cores, unless their files already fill them.
 
     HTML compresses so well that a day's crawl can fit one input split and keep one core busy for
-    minutes. Such a table is spread over the cores; one that fills them is read where it lies.
+    minutes.
     """
-    pages = read_input(spark, data_dir, table)
-    cores = spark.sparkContext.defaultParallelism
+    cores = pages.sparkSession.sparkContext.defaultParallelism
     return pages.repartition(cores) if 2 * pages.rdd.getNumPartitions() <= cores else pages
