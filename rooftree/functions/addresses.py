@@ -7,8 +7,6 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rooftree.functions.binding import bind
-
 # Common short forms in addresses, and the words they stand for.
 ABBREVIATIONS = {
     "ave": "avenue",
@@ -30,6 +28,8 @@ ABBREVIATIONS = {
 # Words that merely announce a number.
 UNIT_WORDS = ("apartment", "apt", "flat", "no", "number", "unit")
 
+_CLOSING_POSTCODE = r"\b[a-z]{1,2}[0-9][a-z0-9]?(?: *[0-9][a-z]{2})?\W*\z"
+
 
 def squeezed_postcode(postcode: Column) -> Column:
     """A postcode without spaces and with its ASCII letters in upper case."""
@@ -41,30 +41,24 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]++"), 0)
 
 
-def address_words(address: Column, postcode: Column) -> Column:
-    """An address's words with short forms spelt out, less unit words and the postcode's parts."""
-    in_full = F.create_map(*(F.lit(word) for pair in ABBREVIATIONS.items() for word in pair))
-    noise = F.concat(
-        F.lit(list(UNIT_WORDS)), words(postcode), words(squeezed_postcode(postcode))
-    )
-    kept = bind(
-        noise,
-        lambda unwanted: F.filter(
-            words(F.translate(address, "'’", "")), lambda word: ~F.array_contains(unwanted, word)
-        ),
-    )
-    return F.transform(kept, lambda word: F.coalesce(F.try_element_at(in_full, word), word))
-
-
-def door_numbers(address: Column) -> Column:
-    """Those `address_words` that hold a digit, joined in order; null if there are none."""
-    numbers = F.filter(address, lambda word: word.rlike("[0-9]"))
+def plain_address(address: Column) -> Column:
+    """An address in lower case, less apostrophes, unit words and a postcode at its end."""
+    noise = rf"(?U)['’]|\b(?:{'|'.join(UNIT_WORDS)})\b|{_CLOSING_POSTCODE}"
+    return F.regexp_replace(F.lower(address), noise, "")
+
+
+def door_numbers(plain: Column) -> Column:
+    """The words of a `plain_address` that hold a digit, joined in order; null if there are none."""
+    numbers = F.regexp_extract_all(plain, F.lit(r"(?U)\b[^\W\d]*+\d\w*+"), 0)
     return F.nullif(F.array_join(numbers, " "), F.lit(""))
 
 
-def street_name(address: Column) -> Column:
-    """The other `address_words`, run together so that spacing does not matter."""
-    return F.array_join(F.filter(address, lambda word: ~word.rlike("[0-9]")), "")
+def street_name(plain: Column) -> Column:
+    """Its other words with short forms spelt out, run together so that spacing does not matter."""
+    in_full = F.create_map(*(F.lit(word) for pair in ABBREVIATIONS.items() for word in pair))
+    names = F.regexp_extract_all(plain, F.lit(r"(?U)\b[^\W\d]++\b"), 0)
+    spelt_out = F.transform(names, lambda word: F.coalesce(F.try_element_at(in_full, word), word))
+    return F.array_join(spelt_out, "")
 
 
 def near_spellings(name: Column) -> Column:

@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.casts import parse_iso_date
 
+# The property type of a listing whose page names none.
+UNKNOWN_TYPE = "N/A"
+
+# Property types that agents use interchangeably for a flat.
+FLAT_TYPES = ("flat", "apartment", "maisonette", "penthouse", "studio")
+
 
 def postcode() -> Column:
     """Both halves of the postcode with a space between; null if either is missing."""
@@ -36,6 +42,26 @@ def is_leasehold() -> Column:
     return F.lower("tenure_type") == "leasehold"
 
 
+def plain_label(label: Column) -> Column:
+    """A type or tenure in lower case, with spaces for its hyphens and underscores."""
+    return F.translate(F.lower(label), "-_", "  ")
+
+
+def known_type() -> Column:
+    """The property type in lower case; null if the listing states none."""
+    return _stated(F.col("property_type"))
+
+
+def kind_of_home(property_type: Column) -> Column:
+    """Like `known_type`, but with one word for all types of flat."""
+    stated = _stated(property_type)
+    return F.when(stated.isin(*FLAT_TYPES), FLAT_TYPES[0]).otherwise(stated)
+
+
+def _stated(property_type: Column) -> Column:
+    return F.nullif(F.lower(property_type), F.lit(UNKNOWN_TYPE.lower()))
+
+
 def text_digest(text: Column) -> Column:
     """SHA-256 of a whole text, which stands in for it wherever only equality matters.
 

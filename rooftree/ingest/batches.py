@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rooftree.concurrency import side_by_side
 from rooftree.operators.conform import apply_types, flag_faults
 from rooftree.operators.joins import broadcast_if_small
 from rooftree.schemas import LISTING
@@ -84,8 +85,11 @@ def quarantine_rows(lake: Lake, scraped: DataFrame) -> DataFrame:
     """
     flagged = flag_faults(scraped, LISTING).withColumn("is_accepted", F.isnull("bad_columns"))
     typed = apply_types(flagged, LISTING)
-    lake.accepted_rows.replace_partitions(typed.where("is_accepted"))
-    lake.quarantined_rows.replace_partitions(flagged.where(~F.col("is_accepted")))
+    side_by_side(
+        lake.spark,
+        lambda: lake.accepted_rows.replace_partitions(typed.where("is_accepted")),
+        lambda: lake.quarantined_rows.replace_partitions(flagged.where("NOT is_accepted")),
+    )
     return typed
 
 

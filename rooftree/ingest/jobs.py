@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rooftree.functions.listings import date_listed
 from rooftree.ingest import batches, fields, pages, search
 from rooftree.ingest.daily import Crawl, run_ingest
-from rooftree.ingest.lookup import publish_release
+from rooftree.ingest.lookup import parse_release, publish_release
 from rooftree.schemas import LISTING, TEXT
 from rooftree.sources.catalog import LISTINGS_TABLE, LOOKUP_TABLE, register_sources, table_name
 from rooftree.sources.inputs import read_feed, read_input, read_listings, read_pages
@@ -23,7 +23,8 @@ log = logging.getLogger(__name__)
 def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole ingest and show the landed rows through the registered table."""
     lake = Lake.scratch(spark)
-    run_ingest(lake, Crawl.read(spark, data_dir), read_input(spark, data_dir, "postcode_csv"))
+    release = parse_release(read_input(spark, data_dir, "postcode_csv"))
+    run_ingest(lake, Crawl.read(spark, data_dir), release)
     return spark.table(table_name(lake, LISTINGS_TABLE)).select(*pages.LANDED_COLUMNS)
 
 
@@ -63,7 +64,7 @@ def publish_postcode_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the new postcode release over the lookup in use, and show the published table."""
     lake = Lake.scratch(spark)
     lake.lookup.overwrite(read_input(spark, data_dir, "postcode_lookup"))
-    publish_release(lake, read_input(spark, data_dir, "postcode_csv"))
+    publish_release(lake, parse_release(read_input(spark, data_dir, "postcode_csv")))
     return lake.lookup.read()
 
 

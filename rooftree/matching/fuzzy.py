@@ -1,8 +1,9 @@
 """Homes listed again by another agent, who spells the address differently and writes a new text.
 
-A home is known by its postcode, street, bedrooms, door numbers and floor area. Listings that agree
-on these once spelling is evened out are grouped, never compared in pairs, so a development with
-a third of all listings costs no more than any other third.
+A home is known by its postcode, street, door numbers and floor area. Listings that agree on these
+once spelling is evened out are grouped, and each is then checked against its group's first. Nothing
+is compared all with all, so a development with a third of the listings costs no more than any
+other third. Descriptions are not read: a rewritten one says nothing either way.
 """
 
 from __future__ import annotations
@@ -12,14 +13,19 @@ from pyspark.sql import functions as F
 
 from rooftree.functions import addresses
 from rooftree.functions.binding import pinned
-from rooftree.functions.listings import postcode
+from rooftree.functions.listings import kind_of_home, plain_label, postcode
 from rooftree.operators.joins import splittable
 from rooftree.plans.staging import latest_landed
 from rooftree.workspace import materialize
 
-_PLACE = ["postcode", "street", "bedrooms"]
+# Two agents may value one home this many times apart, and count its lease from another year.
+PRICE_LEEWAY = 1.6
+LEASE_LEEWAY_YEARS = 1
+
+_PLACE = ["postcode", "street"]
 _DETAILS = ["doors", "size"]
-_SHOWN = ["address", "estate_agent", "description"]
+_FACTS = ["price", "property_type", "bedrooms", "bathrooms", "tenure_type", "lease_length_years"]
+_SHOWN = ["address", "estate_agent"]
 
 
 def same_homes(listings: DataFrame) -> DataFrame:
@@ -27,47 +33,34 @@ def same_homes(listings: DataFrame) -> DataFrame:
 
     `home_id` is the home's lowest id. `matched_on` names the details that both listings state:
     `doors and size`, `doors`, `size`, or `third listing` where each states a different one and
-    another listing has both. The addresses, `address_similarity`, `description_overlap` (both 0 to
-    1) and `is_other_agent` let a person check the match; they play no part in making it.
+    another listing has both. `n_agreeing` and `n_differing` count the other facts that both state:
+    price, kind of home, bedrooms, bathrooms, tenure and lease. One may differ, unless only one of
+    the two has door numbers. The addresses and their similarity let a person check the match.
     """
-    latest = materialize(
-        latest_landed(listings, "outcode", "incode", "bedrooms", "size_sqm", *_SHOWN)
-    )
-    homes = materialize(_identify(materialize(_even_out_streets(_clues(latest)))))
+    clues = materialize(_clues(listings))
+    homes = materialize(_identify(materialize(_even_out_streets(clues))))
     repeated = (
         homes.groupBy("home")
-        .agg(F.min_by(F.struct("id", *_DETAILS), "id").alias("first"), F.count("*").alias("n_ids"))
+        .agg(F.min("own").alias("first"), F.count("*").alias("n_ids"))
         .where(F.col("n_ids") > 1)
     )
-    in_common = [F.when(F.col(name) == F.col(f"first.{name}"), name) for name in _DETAILS]
-    matched_on = F.nullif(F.concat_ws(" and ", *in_common), F.lit(""))
-    matches = (
-        homes.join(splittable(repeated), "home")
-        .where(F.col("id") != F.col("first.id"))
-        .select(
-            "id",
-            F.col("first.id").alias("home_id"),
-            F.coalesce(matched_on, F.lit("third listing")).alias("matched_on"),
-        )
-    )
-    return _with_evidence(matches, latest.select("id", *_SHOWN))
+    pairs = homes.join(splittable(repeated), "home").where("own.id != first.id")
+    return _vetted(pairs)
 
 
-def _clues(latest: DataFrame) -> DataFrame:
+def _clues(listings: DataFrame) -> DataFrame:
     """What identifies each property's home. One with neither doors nor size could be any."""
-    address = F.col("words")
-    return materialize(
-        latest.withColumn("words", pinned(addresses.address_words(F.col("address"), postcode())))
-        .select(
-            "id",
-            F.nullif(addresses.squeezed_postcode(postcode()), F.lit("")).alias("postcode"),
-            F.nullif(addresses.street_name(address), F.lit("")).alias("street"),
-            "bedrooms",
-            addresses.door_numbers(address).alias("doors"),
-            F.when(F.col("size_sqm") > 0, F.round("size_sqm")).alias("size"),
-        )
-        .dropna(subset=_PLACE)
+    address = F.col("plain")
+    return (
+        latest_landed(listings, "outcode", "incode", "size_sqm", *_FACTS, *_SHOWN)
+        .withColumn("plain", pinned(addresses.plain_address(F.col("address"))))
+        .withColumn("postcode", pinned(addresses.squeezed_postcode(postcode())))
+        .withColumn("street", pinned(addresses.street_name(address)))
+        .withColumn("doors", pinned(addresses.door_numbers(address)))
+        .withColumn("size", F.when(F.col("size_sqm") > 0, F.round("size_sqm")))
+        .where("postcode != '' AND street != ''")
         .dropna(how="all", subset=_DETAILS)
+        .select(*_PLACE, *_DETAILS, F.struct("id", *_DETAILS, *_FACTS, *_SHOWN).alias("own"))
     )
 
 
@@ -98,7 +91,7 @@ def _identify(clues: DataFrame) -> DataFrame:
     If several fit, as with equal flats in one block, the property is left unmatched.
     """
     stated = clues.dropna(subset=_DETAILS)
-    homes = stated.withColumn("home", F.struct(*_PLACE, *_DETAILS))
+    homes = stated.select("own", F.struct(*_PLACE, *_DETAILS).alias("home"))
     for known, missing in (_DETAILS, reversed(_DETAILS)):
         fitting = stated.groupBy(*_PLACE, known).agg(
             F.min(missing).alias("least"), F.max(missing).alias("most")
@@ -108,33 +101,43 @@ def _identify(clues: DataFrame) -> DataFrame:
             clues.where(F.col(missing).isNull())
             .join(splittable(fitting), [*_PLACE, known], "left")
             .where(F.col("least").eqNullSafe(F.col("most")))
-            .select(*clues.columns, F.struct(*_PLACE, *details).alias("home"))
+            .select("own", F.struct(*_PLACE, *details).alias("home"))
         )
-    return homes.select("id", "home", *_DETAILS)
+    return homes
 
 
-def _with_evidence(matches: DataFrame, shown: DataFrame) -> DataFrame:
-    of_home = shown.toDF(*(f"home_{name}" for name in shown.columns))
+def _vetted(pairs: DataFrame) -> DataFrame:
+    """Keep each listing, the struct `own`, that bears comparison with the `first` of its home."""
 
     def both(name: str) -> tuple[Column, Column]:
-        return F.lower(F.trim(name)), F.lower(F.trim(f"home_{name}"))
-
-    own, other = both("address")
-    similarity = 1 - F.levenshtein(own, other) / F.greatest(F.length(own), F.length(other))
-    own, other = map(addresses.words, both("description"))
-    overlap = F.try_divide(
-        F.array_size(F.array_intersect(own, other)), F.array_size(F.array_union(own, other))
+        return F.col(f"own.{name}"), F.col(f"first.{name}")
+
+    def same(name: str, evened_out=lambda value: value) -> Column:
+        own, first = map(evened_out, both(name))
+        return own == first
+
+    verdicts = F.array(
+        F.greatest(*both("price")) <= F.least(*both("price")) * PRICE_LEEWAY,
+        F.abs(F.try_subtract(*both("lease_length_years"))) <= LEASE_LEEWAY_YEARS,
+        same("property_type", kind_of_home),
+        same("tenure_type", plain_label),
+        # The site gives no bedrooms for a studio and for a home whose agent left the count out.
+        same("bedrooms", F.nullifzero),
+        same("bathrooms"),
     )
-    own, other = both("estate_agent")
-    return (
-        matches.join(shown, "id")
-        .join(of_home, "home_id")
-        .select(
-            *matches.columns,
-            "address",
-            "home_address",
-            similarity.alias("address_similarity"),
-            overlap.alias("description_overlap"),
-            (own != other).alias("is_other_agent"),
-        )
+    in_common = F.concat_ws(" and ", *(F.when(same(name), name) for name in _DETAILS))
+    spellings = [F.lower(address) for address in both("address")]
+    similarity = 1 - F.levenshtein(*spellings) / F.greatest(*map(F.length, spellings))
+    n_differing = F.size(F.filter(verdicts, lambda agrees: ~agrees))
+    tolerated = F.equal_null(*both("doors")).cast("int")
+    return pairs.where(n_differing <= tolerated).select(
+        "own.id",
+        F.col("first.id").alias("home_id"),
+        F.when(in_common != "", in_common).otherwise("third listing").alias("matched_on"),
+        F.size(F.filter(verdicts, lambda agrees: agrees)).alias("n_agreeing"),
+        n_differing.alias("n_differing"),
+        "own.address",
+        F.col("first.address").alias("home_address"),
+        similarity.alias("address_similarity"),
+        (~same("estate_agent", lambda name: F.lower(F.trim(name)))).alias("is_other_agent"),
     )

@@ -23,14 +23,14 @@ MODEL_NAME = "price_cut_risk"
 HORIZON_DAYS = 45
 
 _COLUMNS = ("price", "property_type", "size_sqm", "bedrooms", "tenure_type", "lease_length_years")
-_TYPICAL_PRICE_PER_SQM = 7000
+_EVENS = [0.0, 1.0]
 # Sums differ in their last bits with the order of rows. Rounding keeps that out of the scores.
 _PROBABILITY_DECIMALS = 5
 
 
 def _factors() -> factors.Factors:
-    typical_price = factors.TYPICAL_SQM * _TYPICAL_PRICE_PER_SQM
-    dearness = factors.clamp(F.log(F.col("price") / typical_price) - factors.log_size(), -1, 1)
+    log_price = F.log(F.col("price") / factors.TYPICAL_PRICE)
+    dearness = factors.clamp(log_price - factors.log_size(), -1, 1)
     return {
         "type": factors.property_type(),
         "lease": factors.lease(),
@@ -60,10 +60,7 @@ def train(lake: Lake, sightings: DataFrame, seen_from: date) -> PipelineModel:
     """Fit to the properties first seen before `seen_from`, store the model, report its quality."""
     known = sightings.dropna(subset="was_cut").withColumn("label", F.col("was_cut").cast("double"))
     is_training = F.col("first_seen") < seen_from
-    training = factors.with_inputs(known.where(is_training), _factors())
-    if training.isEmpty():
-        raise ValueError(f"no property seen before {seen_from} has a known outcome to learn from")
-
+    training = factors.with_inputs(factors.or_prior(known.where(is_training), _EVENS), _factors())
     regression = LogisticRegression(family="binomial", regParam=0.01, tol=1e-5)
     model = Pipeline(stages=[*factors.encoders(_factors()), regression]).fit(training)
     save_model(lake, MODEL_NAME, model)

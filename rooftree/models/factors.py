@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
@@ -12,9 +15,12 @@ from pyspark.sql import functions as F
 
 from rooftree.reports.leases import LONG_LEASE_YEARS
 
+log = logging.getLogger(__name__)
+
 # Sizes outside this range are mostly square feet or placeholders, and are taken as unknown.
 PLAUSIBLE_SQM = (10, 400)
 TYPICAL_SQM = 75
+TYPICAL_PRICE = 500_000
 
 
 @dataclass(frozen=True)
@@ -47,6 +53,15 @@ def with_inputs(rows: DataFrame, factors: Factors) -> DataFrame:
     return rows.withColumns(inputs)
 
 
+def or_prior(training: DataFrame, labels: list[float]) -> DataFrame:
+    """`training`, or if it is empty, rows that have these values as `label` and nothing else."""
+    if not training.isEmpty():
+        return training
+    log.warning("there are no rows to learn from; the model will give every home the same answer")
+    prior = training.sparkSession.tvf.explode(F.lit(labels)).toDF("label")
+    return training.unionByName(prior, allowMissingColumns=True)
+
+
 def encoders(factors: Factors) -> list[Transformer]:
     """Pipeline stages that make `features`, laid out factor by factor in the order given."""
     stages, parts = [], []
@@ -61,6 +76,23 @@ def encoders(factors: Factors) -> list[Transformer]:
     return [*stages, VectorAssembler(inputCols=parts, outputCol="features")]
 
 
+def weighted_sums(factors: Factors, weights: Sequence[float]) -> dict[str, Column]:
+    """Each factor's share of the dot product of `features` and `weights`, over encoded rows."""
+    sums, unused = {}, iter(weights)
+    for name, factor in factors.items():
+        products = [F.col(number) * next(unused) for number in _input_names(name, factor)[0]]
+        if factor.labels:
+            products.append(_sparse_dot(f"{name}_hashed", list(islice(unused, factor.buckets))))
+        sums[name] = sum(products, F.lit(0.0))
+    return sums
+
+
+def _sparse_dot(vector: str, weights: list[float]) -> Column:
+    sparse, table = F.unwrap_udt(vector), F.from_json(F.lit(json.dumps(weights)), "array<double>")
+    products = F.zip_with(sparse["indices"], sparse["values"], lambda at, value: table[at] * value)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
 def _input_names(name: str, factor: Factor) -> tuple[list[str], list[str]]:
     return (
         [f"{name}_number_{place}" for place in range(len(factor.numbers))],

@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions.addresses import words
-from rooftree.functions.listings import listed_before
-from rooftree.ingest.fields import UNKNOWN_TYPE
+from rooftree.functions.listings import known_type, listed_before
 from rooftree.models import factors, loglinear
 from rooftree.models.store import report_quality, save_model
 from rooftree.plans.staging import latest_landed
@@ -28,7 +27,6 @@ TYPE_MODEL = "missing_type"
 
 # Prices outside this range are placeholders or typing errors, and say nothing about size.
 _PLAUSIBLE_PRICE = (20_000, 20_000_000)
-_TYPICAL_PRICE = 500_000
 
 _WORD_BUCKETS = 2**14
 _WORD_SMOOTHING = 0.05
@@ -45,7 +43,7 @@ def estimate_sizes(lake: Lake, listings: DataFrame, listed_from: date) -> DataFr
     )
     is_training = known.isNotNull() & listed_before(listed_from)
 
-    model = loglinear.fit(properties.where(is_training), size_factors(), known)
+    model = loglinear.fit(properties.where(is_training), size_factors(), known, factors.TYPICAL_SQM)
     save_model(lake, SIZE_MODEL, model)
     others = properties.where(~is_training)
     scored = loglinear.estimate(model, others, size_factors(), "estimated_size_sqm")
@@ -59,7 +57,7 @@ def estimate_sizes(lake: Lake, listings: DataFrame, listed_from: date) -> DataFr
 def size_factors() -> factors.Factors:
     """What the size model reads of a listing."""
     price = F.col("price")
-    log_price = F.when(price.between(*_PLAUSIBLE_PRICE), F.log(price / _TYPICAL_PRICE))
+    log_price = F.when(price.between(*_PLAUSIBLE_PRICE), F.log(price / factors.TYPICAL_PRICE))
     return {
         "rooms": factors.rooms(),
         "type": factors.property_type(),
@@ -74,7 +72,7 @@ def infer_types(lake: Lake, listings: DataFrame, listed_from: date) -> DataFrame
     The prediction is always a type seen in training, and null only if there was nothing to learn.
     """
     columns = ("property_type", "size_sqm", "bedrooms", "bathrooms", "tenure_type", "description")
-    known = F.nullif(F.lower("property_type"), F.lit(UNKNOWN_TYPE.lower()))
+    known = known_type()
     properties = latest_landed(listings, *columns).select(
         "id",
         known.alias("known_type"),
@@ -109,7 +107,7 @@ def type_clues() -> Column:
         "size": F.round(factors.log_size() * 3).cast("int"),
         "tenure": F.lower("tenure_type"),
     }
-    stated = [F.concat_ws("=", F.lit(f"#{name}"), fact.cast("string")) for name, fact in facts.items()]
+    stated = [F.format_string(f"#{name}=%s", fact) for name, fact in facts.items()]
     return F.concat(F.array(*stated), words(F.coalesce("description", F.lit(""))))
 
 

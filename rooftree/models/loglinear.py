@@ -1,15 +1,16 @@
-"""Linear models of the logarithm of a positive amount, so that every factor acts as a multiplier."""
+"""Linear models of the logarithm of a positive amount, in which every factor is a multiplier."""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.linalg import Vectors
+import math
+
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.models.factors import Factors, clamp, encoders, with_inputs
+from rooftree.models.factors import Factors, clamp, encoders, or_prior, weighted_sums, with_inputs
+from rooftree.workspace import materialize
 
 _RIDGE = 0.003
 # An amount that is e times off its estimate is far more often a typing error than a real one.
@@ -19,20 +20,23 @@ _MAX_LOG = 50.0
 _LOG_DECIMALS = 4
 
 
-def fit(training: DataFrame, factors: Factors, amount: Column) -> PipelineModel:
+def fit(training: DataFrame, factors: Factors, amount: Column, typical: float) -> PipelineModel:
     """Fit by ridge regression, then again without the rows that the first fit finds far off.
 
-    Each fit is one pass over `training` that sums up the normal equations.
+    The rows are encoded once. Each fit sums up its normal equations in one pass over them.
+    Without any rows, every estimate is `typical`.
     """
+    labelled = or_prior(training.withColumn("label", F.log(amount)), [math.log(typical)])
+    encoding = PipelineModel(encoders(factors))
+    encoded = encoding.transform(with_inputs(labelled, factors))
+    examples = materialize(encoded.select("features", "label"))
+
     regression = LinearRegression(solver="normal", regParam=_RIDGE, aggregationDepth=3)
-    pipeline = Pipeline(stages=[*encoders(factors), regression])
-    inputs = with_inputs(training, factors).withColumn("label", F.log(amount))
-    if inputs.isEmpty():
-        raise ValueError("there are no rows to learn from")
-    first = pipeline.fit(inputs)
+    first = regression.fit(examples)
     is_credible = F.abs(F.col("label") - F.col("prediction")) < _GROSS_ERROR
-    credible = first.transform(inputs).where(is_credible).select(*inputs.columns)
-    return first if credible.isEmpty() else pipeline.fit(credible)
+    credible = first.transform(examples).where(is_credible).drop("prediction")
+    final = first if credible.isEmpty() else regression.fit(credible)
+    return PipelineModel([*encoding.stages, final])
 
 
 def estimate(model: PipelineModel, rows: DataFrame, factors: Factors, name: str) -> DataFrame:
@@ -45,17 +49,10 @@ def estimate(model: PipelineModel, rows: DataFrame, factors: Factors, name: str)
 def factor_terms(model: PipelineModel, rows: DataFrame, factors: Factors) -> DataFrame:
     """Add `<factor>_term` for each factor. With the intercept, they sum to the log estimate."""
     *encoding, regression = model.stages
-    scored = PipelineModel(encoding).transform(with_inputs(rows, factors))
-    owners = [name for name, factor in factors.items() for _ in range(factor.width)]
-    for name in factors:
-        mask = Vectors.dense([float(owner == name) for owner in owners])
-        only = ElementwiseProduct(scalingVec=mask, inputCol="features", outputCol=f"{name}_only")
-        columns = {regression.featuresCol: f"{name}_only", regression.predictionCol: f"{name}_term"}
-        scored = regression.transform(only.transform(scored), columns)
-    terms = [f"{name}_term" for name in factors]
-    return scored.select(
-        *rows.columns, *((F.col(term) - regression.intercept).alias(term) for term in terms)
-    )
+    encoded = PipelineModel(encoding).transform(with_inputs(rows, factors))
+    terms = weighted_sums(factors, regression.coefficients.toArray().tolist())
+    named = [term.alias(f"{name}_term") for name, term in terms.items()]
+    return encoded.select(*rows.columns, *named)
 
 
 def errors(scored: DataFrame, estimated: str, actual: str) -> dict[str, float | None]:

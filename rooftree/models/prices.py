@@ -50,7 +50,8 @@ def priced_properties(listings: DataFrame, lookup: DataFrame) -> DataFrame:
 def train(lake: Lake, properties: DataFrame, listed_from: date) -> PipelineModel:
     """Fit to the properties listed before `listed_from`, store the model and report its error."""
     is_training = listed_before(listed_from)
-    model = loglinear.fit(properties.where(is_training), _factors(), F.col("price"))
+    training = properties.where(is_training)
+    model = loglinear.fit(training, _factors(), F.col("price"), factors.TYPICAL_PRICE)
     save_model(lake, MODEL_NAME, model)
     held_out = predict(model, properties.where(~is_training))
     report_quality(lake, MODEL_NAME, loglinear.errors(held_out, "predicted_price", "price"))

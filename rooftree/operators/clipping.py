@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.operators.joins import broadcast_if_small
+from rooftree.operators.joins import fits_broadcast
+from rooftree.workspace import materialize
 
 # Keeps floating-point noise from making outliers of equal values.
 _SLACK = 1e-9
@@ -33,17 +34,12 @@ def clipped_means(rows: DataFrame, by: str, value: str, sigmas: float) -> DataFr
     ]
 
     groups = rows.groupBy(by).agg(F.count("*").alias("n_rows"), F.lit(0).alias("n_passes"), *spread)
-    settled = []
-    while True:
-        groups = broadcast_if_small(groups)
-        settled.append(groups.where(~has_outlier))
-        unsettled = groups.where(has_outlier)
-        if unsettled.isEmpty():
-            break
-        groups = (
-            rows.join(unsettled, by)
-            .where(survives)
-            .groupBy(by, "n_rows", (F.col("n_passes") + 1).alias("n_passes"))
-            .agg(*spread)
-        )
-    return reduce(DataFrame.unionByName, settled).select(by, "n_rows", "n_kept", "n_passes", "mean")
+    passes = [materialize(groups)]
+    # The groups only get fewer, so one measurement holds for all passes.
+    is_small = fits_broadcast(passes[0])
+    while not (unsettled := passes[-1].where(has_outlier)).isEmpty():
+        left = rows.join(F.broadcast(unsettled) if is_small else unsettled, by).where(survives)
+        n_passes = F.lit(len(passes)).alias("n_passes")
+        passes.append(materialize(left.groupBy(by, "n_rows").agg(n_passes, *spread)))
+    settled = reduce(DataFrame.unionByName, passes).where(~has_outlier)
+    return settled.select(by, "n_rows", "n_kept", "n_passes", "mean")

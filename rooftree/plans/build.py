@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rooftree.concurrency import side_by_side
 from rooftree.ingest.daily import land_new_pages
 from rooftree.plans import features, staging, stations
 from rooftree.sources.lake import Lake
-from rooftree.sources.tables import FULL_LOAD, days_in
+from rooftree.sources.tables import FULL_LOAD
 
 LOOKUP_VIEW = "stg_postcode_lookup"
 LISTINGS_VIEW = "stg_listings"
@@ -53,14 +53,12 @@ def build_models(
     *,
     full_refresh: bool = False,
     strict: bool = False,
-    new_after: date | None = None,
 ) -> BuildResult:
     """Build the selected models, each after the views that it reads.
 
     A mart is created if it is absent and otherwise takes the ids and dates that it lacks, unless
     `full_refresh` replaces it. `strict` appends by SQL's `NOT IN`, under which one undated stored
-    row blocks all appends. `new_after` promises that the files up to that day are already in the
-    features mart, which then skips them; the stations mart always weighs the whole history.
+    row blocks all appends.
     """
     unknown = set(select) - set(MODELS)
     if unknown:
@@ -70,29 +68,27 @@ def build_models(
     if set(select) <= {LOOKUP_VIEW}:
         return BuildResult((LOOKUP_VIEW,), None)
     staged = create_listings_view(listings, lookup_view)
-    built, features_load = [LOOKUP_VIEW, LISTINGS_VIEW], None
 
-    if FEATURES_MART in select:
+    def build_features() -> str:
         rows = features.price_to_features(staged)
         if full_refresh:
             lake.features.overwrite(rows)
-            features_load = FULL_LOAD
-        else:
-            known_through = new_after if lake.features.exists() else None
-            offered = staging.landed_between(rows, known_through, None)
-            features_load = features.append_features(lake, offered, strict=strict)
-        built.append(FEATURES_MART)
+            return FULL_LOAD
+        offered = features.from_files_with_news(lake, rows)
+        return features.append_features(lake, offered, strict=strict)
 
-    if STATIONS_MART in select:
+    def build_stations() -> None:
         latest = staging.latest_per_property(staged, *stations.SOURCE_COLUMNS)
         rows = stations.price_to_stations(latest)
         if full_refresh:
             lake.stations.overwrite(rows)
         else:
             stations.append_stations(lake, rows, strict=strict)
-        built.append(STATIONS_MART)
 
-    return BuildResult(tuple(built), features_load)
+    builders = {FEATURES_MART: build_features, STATIONS_MART: build_stations}
+    marts = [name for name in builders if name in select]
+    loads = dict(zip(marts, side_by_side(lake.spark, *(builders[name] for name in marts))))
+    return BuildResult((LOOKUP_VIEW, LISTINGS_VIEW, *marts), loads.get(FEATURES_MART))
 
 
 def model_summary(lake: Lake, models: Collection[str] = MODELS) -> DataFrame:
@@ -116,9 +112,8 @@ def run_daily_cycle(lake: Lake, listing_pages: DataFrame, lookup: DataFrame) ->
 
     Each step skips what is already stored, so after a stop the whole cycle is simply run again.
     """
-    landed_days = days_in(land_new_pages(lake, listing_pages), "ingest_date")
-    new_after = min(landed_days) - timedelta(days=1) if landed_days else None
-    result = build_models(lake, lake.listings.read(), lookup, new_after=new_after)
+    land_new_pages(lake, listing_pages)
+    result = build_models(lake, lake.listings.read(), lookup)
     return lake.features.read_load(result.features_load)
 
 

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftree.functions.bands import Bands
-from rooftree.operators.increments import first_arrivals
+from rooftree.operators.increments import first_arrivals, unseen_rows
 from rooftree.plans.staging import staged_listings
 from rooftree.schemas import STORED_FEATURES
 from rooftree.sources.lake import Lake
+from rooftree.sources.tables import days_in, on_days
 from rooftree.sources.updates import append_unseen, missing_from
 
 # A mart takes a listing once per listing date: a price cut re-dates it and so adds a row.
@@ -51,6 +52,18 @@ def feature_rows(listings: DataFrame, lookup: DataFrame) -> DataFrame:
     return price_to_features(staged_listings(listings, lookup))
 
 
+def from_files_with_news(lake: Lake, features: DataFrame) -> DataFrame:
+    """The rows of those daily files that hold an id and date which the mart lacks.
+
+    Only keys are shuffled to find these files, so a build may be offered the whole history. That
+    is how it notices a day that was landed again, or listings that a new lookup has come to match.
+    """
+    if not lake.features.exists():
+        return features
+    news = unseen_rows(features, lake.features.read(), MART_KEY)
+    return features.where(on_days("ingest_date", days_in(news, "ingest_date")))
+
+
 def append_features(lake: Lake, features: DataFrame, *, strict: bool = False) -> str:
     """Append the rows whose id and date the mart lacks, and return the id of that load."""
     return lake.features.append(missing_from(lake.features, features, MART_KEY, strict=strict))

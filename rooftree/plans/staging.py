@@ -36,11 +36,13 @@ def staged_lookup(lookup: DataFrame) -> DataFrame:
     return lookup.select("postcode", "borough", "travel_zone", "outcode")
 
 
-def staged_listings(listings: DataFrame, lookup: DataFrame) -> DataFrame:
+def staged_listings(
+    listings: DataFrame, lookup: DataFrame, *, keep_unmatched: bool = False
+) -> DataFrame:
     """Listings with `postcode`, `date_listed`, `price_per_bedroom` and the lookup's `borough`.
 
-    The postcode must match exactly. A listing without a match drops out, and a postcode that the
-    lookup holds twice doubles its listings.
+    The postcode must match exactly. A listing without a match drops out, unless `keep_unmatched`
+    keeps it with a null borough. A postcode that the lookup holds twice doubles its listings.
 
     The join carries no hint: Spark broadcasts the lookup while its files are below the broadcast
     threshold, and beyond that shuffles both sides and splits the partitions of hot postcodes.
@@ -50,7 +52,8 @@ def staged_listings(listings: DataFrame, lookup: DataFrame) -> DataFrame:
         "date_listed": date_listed(),
         "price_per_bedroom": price_per_bedroom(),
     }
-    return listings.withColumns(derived).join(lookup.select("postcode", "borough"), "postcode")
+    how = "left" if keep_unmatched else "inner"
+    return listings.withColumns(derived).join(lookup.select("postcode", "borough"), "postcode", how)
 
 
 def located_listings(listings: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -80,20 +83,24 @@ def tie_breakers(columns: Sequence[str]) -> list[str]:
     return LISTING.names[1 : last + 1]
 
 
-def latest_per_property(dated: DataFrame, *columns: str) -> DataFrame:
-    """Each `id` with the dates and `columns` of its most recent row.
+def most_recent(columns: Sequence[str]) -> Preference:
+    """The order in which a property's rows are preferred, when `columns` are wanted of one.
 
     The latest `date_listed` wins, then the latest `ingest_date`; an undated row only if there is
-    no other. The result does not depend on the order of the rows.
+    no other. The choice does not depend on the order in which the rows come.
     """
-    most_recent = Preference(RECENCY, tie_breakers(columns))
-    return best_per_key(dated, ["id"], most_recent).select("id", *RECENCY, *columns)
+    return Preference(RECENCY, tie_breakers(columns))
+
+
+def latest_per_property(dated: DataFrame, *columns: str) -> DataFrame:
+    """Each `id` with the dates and `columns` of its most recent row."""
+    return best_per_key(dated, ["id"], most_recent(columns)).select("id", *RECENCY, *columns)
 
 
 def latest_with_totals(dated: DataFrame, *columns: str, **totals: Column) -> DataFrame:
     """`latest_per_property` as an aggregation, so that others over the id's rows can ride along."""
     shown = (*RECENCY, *columns)
-    best = Preference(RECENCY, tie_breakers(columns)).best(*shown)
+    best = most_recent(columns).best(*shown)
     return (
         dated.groupBy("id")
         .agg(best.alias("best"), *(total.alias(name) for name, total in totals.items()))

@@ -26,15 +26,15 @@ SOURCE_COLUMNS = ("price", "bedrooms", "postcode", "borough", *STATION_NAMES, *S
 _REPORTED_CHANGES = ("date_listed", "price", "nearest_station")
 
 
-def station_candidates(latest: DataFrame) -> DataFrame:
-    """Every property's latest listing in the mart's columns, before any is left out."""
+def station_candidates(latest: DataFrame, *more: str) -> DataFrame:
+    """Every property's latest listing in the mart's columns and `more`, before any is left out."""
     derived = {
         "price_per_bedroom": price_per_bedroom(),
         "nearest_station": stations.chosen_name(),
         "distance_from_nearest_station": stations.chosen_distance(),
         TOTAL_DISTANCE: stations.total_distance(),
     }
-    return latest.withColumns(derived).select(*PRICE_TO_STATIONS.names)
+    return latest.withColumns(derived).select(*PRICE_TO_STATIONS.names, *more)
 
 
 def price_to_stations(latest: DataFrame, min_properties: int = MIN_PROPERTIES) -> DataFrame:

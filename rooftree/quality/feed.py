@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rooftree.functions.listings import date_listed, postcode, text_digest
+from rooftree.functions.listings import date_listed, plain_label, postcode, text_digest
 from rooftree.operators.calendar import fill_gaps
 from rooftree.operators.joins import splittable
 from rooftree.schemas import BINARY, DOUBLE, LISTING, LONG, TEXT
@@ -64,7 +64,7 @@ def _slots(field: T.StructField) -> list[Column]:
 
 def undocumented_values(listings: DataFrame) -> DataFrame:
     """Each value, null included, that is outside its column's documented set, and its extent."""
-    spelling = F.translate(F.lower("bad_value"), "-_", "  ")
+    spelling = plain_label(F.col("bad_value"))
     is_documented = F.lit(False)
     for column, values in DOCUMENTED_VALUES.items():
         is_documented |= (F.col("column_name") == column) & spelling.isin(*values)
@@ -182,6 +182,8 @@ def frequent_keys(listings: DataFrame, share: float = 0.01) -> DataFrame:
             F.count("*").alias("n_total"),
             *(F.expr(f"approx_top_k_accumulate({name}, {tracked}) {name}") for name in dimensions),
         )
+        # Unlike a plain `agg`, a constant group gives no row where there is no sketch to merge.
+        .groupBy(F.lit("feed"))
         .agg(
             F.sum("n_total").alias("n_total"),
             *(F.expr(f"approx_top_k_combine({name}, {tracked}) {name}") for name in dimensions),

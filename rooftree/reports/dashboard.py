@@ -45,11 +45,16 @@ def mean_prices() -> list[Column]:
     ]
 
 
+def with_blank_row(rows: DataFrame) -> DataFrame:
+    """Add a row of nulls, which aggregates skip: a rollup of no rows would lack its grand total."""
+    return rows.unionByName(rows.sparkSession.sql("SELECT 1").select(), allowMissingColumns=True)
+
+
 def summary_page(features: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
     """Counts and prices per borough and property type, per borough, and overall."""
     level = F.lit(["type", "borough", "all"])[F.grouping("borough") + F.grouping("property_type")]
     figures = {
-        "n_listings": F.count("*"),
+        "n_listings": F.count("id"),
         "n_properties": F.count_distinct("id"),
         "avg_price": F.avg("price"),
         "min_price": F.min("price"),
@@ -57,9 +62,10 @@ def summary_page(features: DataFrame, selection: Selection = EVERYTHING) -> Data
         "avg_price_per_bedroom": F.avg("price_per_bedroom"),
     }
     return (
-        selection.apply(features)
+        with_blank_row(selection.apply(features))
         .rollup("borough", "property_type")
         .agg(level.alias("level"), *(figure.alias(name) for name, figure in figures.items()))
+        .where("n_listings > 0 OR level = 'all'")
         .select("level", "borough", "property_type", *figures)
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rooftree.reports.dashboard import with_blank_row
 from rooftree.schemas import BINARY, DATE, LONG, TEXT, declare
 from rooftree.sources.lake import Lake
 from rooftree.sources.tables import Table
@@ -22,23 +23,23 @@ _PROPERTY_SKETCHES = declare(borough=TEXT, n_rows=LONG, ids=BINARY, month=DATE)
 def price_percentiles(features: DataFrame) -> DataFrame:
     """Price percentiles per borough and overall: real prices, well within 1% of the true rank."""
     level = F.when(F.grouping("borough") == 1, "all").otherwise("borough")
+    n_listings = F.kll_sketch_get_n_bigint("prices")
+
+    def percentile(rank: int) -> Column:
+        price = F.kll_sketch_get_quantile_bigint("prices", F.lit(rank / 100))
+        return F.when(n_listings > 0, price).alias(f"p{rank}")
+
     return (
-        features.groupBy("borough")
+        with_blank_row(features)
+        .groupBy("borough")
         .agg(F.kll_sketch_agg_bigint("price", _QUANTILE_SKETCH_SIZE).alias("prices"))
         .rollup("borough")
         .agg(
             level.alias("level"),
             F.kll_merge_agg_bigint("prices", _QUANTILE_SKETCH_SIZE).alias("prices"),
         )
-        .select(
-            "level",
-            "borough",
-            F.kll_sketch_get_n_bigint("prices").alias("n_listings"),
-            *(
-                F.kll_sketch_get_quantile_bigint("prices", F.lit(rank / 100)).alias(f"p{rank}")
-                for rank in PERCENTILES
-            ),
-        )
+        .select("level", "borough", n_listings.alias("n_listings"), *map(percentile, PERCENTILES))
+        .where("n_listings > 0 OR level = 'all'")
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rooftree.operators.joins import broadcast_if_small
 from rooftree.schemas import DATE, INT, LONG, declare
 from rooftree.sources.lake import Lake
+from rooftree.sources.tables import Table
 from rooftree.sources.updates import append_unseen
 from rooftree.streaming.files import run_to_end
 from rooftree.workspace import materialize
@@ -45,22 +46,22 @@ def follow_price_drops(lake: Lake, days: DataFrame) -> DataFrame:
     """
     lows = lake.table("state/record_lows", _DAILY_PRICES)
     alerts = lake.table("marts/price_drop_alerts", declare(_ALERTS, month=DATE), "month")
+    run_to_end(lake, "price_drop_alerts", days, lambda batch, _: _raise_alerts(batch, lows, alerts))
+    return alerts.read().select(*_ALERTS.names)
 
-    def raise_alerts(batch: DataFrame) -> None:
-        prices = batch.where(F.col("price") > 0).select(*_DAILY_PRICES.names)
-        prices = prices.withColumn("is_new", F.lit(True))
-        if lows.exists():
-            touched = broadcast_if_small(prices.select("id").distinct())
-            past = lows.read().join(touched, "id", "left_semi")
-            prices = prices.unionByName(past.withColumn("is_new", F.lit(False)))
-        daily = prices.groupBy("id", "ingest_date").agg(
-            F.min("price").alias("price"), F.bool_or("is_new").alias("is_new")
-        )
-        found = materialize(record_lows(daily).where("is_new"))
-        raised = found.dropna(subset="alert_no").withColumn("month", F.trunc("ingest_date", "month"))
-        append_unseen(alerts, raised, ["id", "ingest_date"])
-        # A repeated batch logs its lows twice, which the grouping above absorbs.
-        lows.append(found)
 
-    run_to_end(lake, "price_drop_alerts", days, raise_alerts)
-    return alerts.read().select(*_ALERTS.names)
+def _raise_alerts(batch: DataFrame, lows: Table, alerts: Table) -> None:
+    prices = batch.where(F.col("price") > 0).select(*_DAILY_PRICES.names)
+    prices = prices.withColumn("is_new", F.lit(True))
+    if lows.exists():
+        touched = broadcast_if_small(prices.select("id").distinct())
+        past = lows.read().join(touched, "id", "left_semi")
+        prices = prices.unionByName(past.withColumn("is_new", F.lit(False)))
+    daily = prices.groupBy("id", "ingest_date").agg(
+        F.min("price").alias("price"), F.bool_or("is_new").alias("is_new")
+    )
+    found = materialize(record_lows(daily).where("is_new"))
+    raised = found.dropna(subset="alert_no").withColumn("month", F.trunc("ingest_date", "month"))
+    append_unseen(alerts, raised, ["id", "ingest_date"])
+    # A repeated batch logs its lows twice, which the grouping above absorbs.
+    lows.append(found)

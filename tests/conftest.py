@@ -6,13 +6,14 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
 from rooftree.session import build_session
 from rooftree.sources.lake import Lake
-from tests.support.awkward import write_awkward_tables
+from tests.support.awkward import write_awkward_tables, write_tables
 from tests.support.feed import Feed
 
-AWKWARD = "awkward"
+MADE_UP_TABLES = {"awkward": write_awkward_tables, "empty": write_tables}
 
 
 def pytest_addoption(parser):
@@ -25,7 +26,7 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "feed" in metafunc.fixturenames:
-        folders = metafunc.config.getoption("tables", None) or ["sf0.01", AWKWARD]
+        folders = metafunc.config.getoption("tables", None) or ["sf0.01", *MADE_UP_TABLES]
         metafunc.parametrize("feed", folders, indirect=True, scope="session")
 
 
@@ -39,16 +40,23 @@ def spark(tmp_path_factory):
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
+    # Streams that start at the same moment would each try to set up their way back into Python.
+    ensure_callback_server_started(session.sparkContext._gateway)
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
 def feed(request, spark, tmp_path_factory):
-    """A folder of input tables: a given one, or one of odd rows that the tests build."""
-    if request.param == AWKWARD:
-        return Feed(spark, write_awkward_tables(tmp_path_factory.mktemp(AWKWARD)))
-    return Feed(spark, Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    """A folder of input tables, given or made up, with the results of the jobs under test."""
+    if request.param in MADE_UP_TABLES:
+        folder = MADE_UP_TABLES[request.param](tmp_path_factory.mktemp(request.param))
+    else:
+        folder = Path(os.environ["TEST_DATA_DIR"]) / request.param
+    cases = [item.callspec.params for item in request.session.items if "feed" in item.fixturenames]
+    feed = Feed(spark, folder)
+    feed.run_ahead(dict.fromkeys(case["job"] for case in cases if "job" in case))
+    return feed
 
 
 @pytest.fixture(scope="session")
@@ -60,3 +68,29 @@ def market(spark):
 @pytest.fixture
 def lake(spark):
     return Lake.scratch(spark)
+
+
+@pytest.fixture
+def settings(spark):
+    """Change settings of the session until the end of the test."""
+    before = {}
+
+    def change(values):
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_large(settings):
+    """Plan as for large tables: nothing is broadcast and small partitions are not merged."""
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )

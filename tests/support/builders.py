@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date, datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -38,6 +38,13 @@ def table_of(columns: str, rows: Iterable[tuple]) -> DataFrame:
     return frame(schema, (dict(zip(schema.names, row)) for row in rows))
 
 
+def evaluate(expression: Callable[[Column], Column], values: Iterable, kind="string") -> dict:
+    """What a column expression makes of each value."""
+    # The shuffle keeps Spark from working the result out while it plans, without generated code.
+    rows = table_of(f"value {kind}", zip(values)).repartition(2)
+    return dict(rows.select("value", expression(rows.value)).collect())
+
+
 def listing(id: int, postcode: str = "E1 6AN", stations=None, **changes) -> dict:
     """A landed row. `stations` are three pairs of name and miles."""
     outcode, incode = postcode.split(" ")
