@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from rooftree.ingest.archive import import_daily_files
+from rooftree.ingest.archive import copy_daily_files, read_daily_files
 from rooftree.ingest.batches import land_batches
 from rooftree.ingest.daily import Crawl, run_ingest
 from rooftree.ingest.lookup import parse_release, publish_release, read_release
@@ -80,7 +80,7 @@ def _land(args: argparse.Namespace) -> int:
 def _import(args: argparse.Namespace) -> None:
     """Take over an archive of YYYY-MM-DD.parquet files and its postcode lookup."""
     lake = _lake(args)
-    import_daily_files(lake, args.archive)
+    copy_daily_files(lake, read_daily_files(lake.spark, args.archive))
     publish_release(lake, read_release(lake.spark, args.lookup_csv))
     register_sources(lake)
 

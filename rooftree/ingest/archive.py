@@ -1,7 +1,9 @@
-"""Taking over history that was kept as one Parquet file per day, named `YYYY-MM-DD.parquet`."""
+"""Taking over daily files that were landed elsewhere."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ _FILE_NAMES = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9].parquet"
 
 
 def read_daily_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The archive's rows as landed listings, each with its file's day as `ingest_date`.
+    """The rows of files named `YYYY-MM-DD.parquet`, each with its file's day as `ingest_date`.
 
     Column names may be in any case, the listing date may be called `date`, and a missing number
     may be NaN.
@@ -28,6 +30,9 @@ def read_daily_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.withColumns(mended).select(*RAW_LISTINGS.names)
 
 
-def import_daily_files(lake: Lake, folder: str) -> None:
-    """Copy the archive's days into the lake, in place of any that it already holds of them."""
-    lake.listings.replace_partitions(read_daily_files(lake.spark, folder))
+def copy_daily_files(lake: Lake, listings: DataFrame) -> None:
+    """Copy the rows of daily files into the lake, in place of what it holds for their days.
+
+    They already lie by day, so however long the history is, none of it is shuffled.
+    """
+    replace(lake.listings, rebalance=False).replace_partitions(listings)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.listings import date_listed
 from rooftree.ingest import batches, fields, pages, search
+from rooftree.ingest.archive import copy_daily_files
 from rooftree.ingest.daily import Crawl, run_ingest
 from rooftree.ingest.lookup import parse_release, publish_release
 from rooftree.schemas import LISTING, TEXT
@@ -38,7 +39,7 @@ def batch_schema_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the scraped batches on top of the history, and show what each day then holds."""
     lake = Lake.scratch(spark)
-    lake.listings.overwrite(read_listings(spark, data_dir))
+    copy_daily_files(lake, read_listings(spark, data_dir))
     _log_failures(batches.land_batches(lake, read_input(spark, data_dir, "scraped_rows")))
     return (
         lake.listings.read()
@@ -75,10 +76,10 @@ def register_source_tables(
     lake = Lake.scratch(spark)
     listings, lookup = read_feed(spark, data_dir)
     is_early = F.col("ingest_date") < registered_on
-    lake.listings.overwrite(listings.where(is_early))
+    copy_daily_files(lake, listings.where(is_early))
     lake.lookup.overwrite(lookup)
     register_sources(lake)
-    lake.listings.replace_partitions(listings.where(~is_early))
+    copy_daily_files(lake, listings.where(~is_early))
     register_sources(lake)
 
     def counts(table: str, key: str, *by: str) -> DataFrame:

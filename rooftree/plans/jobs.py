@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.functions import stations as nearest
+from rooftree.ingest.archive import copy_daily_files
 from rooftree.plans import build, current, features, staging, stations
 from rooftree.schemas import PRICE_TO_FEATURES
 from rooftree.sources.inputs import read_feed, read_input, read_listings, read_pages
@@ -79,7 +80,7 @@ def daily_run_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the history, run one daily cycle on top, and show the feature rows that it added."""
     lake = Lake.scratch(spark)
     history, lookup = read_feed(spark, data_dir)
-    lake.listings.overwrite(history)
+    copy_daily_files(lake, history)
     build.build_models(lake, history, lookup, full_refresh=True)
     added = build.run_daily_cycle(lake, read_pages(spark, data_dir, "listing_pages"), lookup)
     return added.select(*PRICE_TO_FEATURES.names[: PRICE_TO_FEATURES.names.index("bathrooms")])

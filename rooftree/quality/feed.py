@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from rooftree.functions.listings import date_listed, plain_label, postcode, text_digest
 from rooftree.operators.calendar import fill_gaps
 from rooftree.operators.joins import splittable
-from rooftree.schemas import BINARY, DOUBLE, LISTING, LONG, TEXT
+from rooftree.schemas import BINARY, DOUBLE, LISTING, LONG, STATION_NAMES, TEXT
 from rooftree.workspace import materialize
 
 # The values that the feed's documentation allows, in lower case and with spaces between words.
@@ -124,6 +124,51 @@ def activity(listings: DataFrame) -> DataFrame:
     )
 
 
+def volume_anomalies(listings: DataFrame, weeks: int = 4, leeway: float = 2.0) -> DataFrame:
+    """The days whose file is `missing`, or more than `leeway` times too `small` or too `large`.
+
+    Agents list less at weekends, so a day is held to the median of its own weekday over the
+    `weeks` before. A day without that much history is reported only if it is missing.
+    """
+    same_weekday = Window.partitionBy(F.weekday("ingest_date")).orderBy("ingest_date")
+    before = same_weekday.rowsBetween(-weeks, -1)
+    median = F.when(F.count("*").over(before) == weeks, F.percentile("n_rows", 0.5).over(before))
+    n_rows, usual = F.col("n_rows"), F.col("usual_rows")
+    finding = (
+        F.when(n_rows == 0, "missing")
+        .when(n_rows * leeway < usual, "small")
+        .when(n_rows > usual * leeway, "large")
+    )
+    days = listings.groupBy("ingest_date").agg(F.count("*").alias("n_rows"))
+    return (
+        fill_gaps(days, "ingest_date")
+        .withColumn("usual_rows", median)
+        .withColumn("finding", finding)
+        .dropna(subset="finding")
+    )
+
+
+def station_spellings(listings: DataFrame) -> DataFrame:
+    """Station names that differ from a commoner one only in case or surrounding spaces.
+
+    The stations mart takes each for a station of its own, and so loses the properties of a rare
+    spelling. `n_properties` counts the ids that name it in any of their three places.
+    """
+    names = materialize(
+        listings.select("id", F.explode(F.array(*STATION_NAMES)).alias("station"))
+        .groupBy("station")
+        .agg(F.count_distinct("id").alias("n_properties"))
+        .withColumn("folded", F.lower(F.trim("station")))
+    )
+    rank = F.struct((-F.col("n_properties")).alias("rarity"), "station")
+    usual = names.groupBy("folded").agg(F.min(rank)["station"].alias("usual_spelling"))
+    return (
+        names.join(splittable(usual), "folded")
+        .where("station != usual_spelling")
+        .select("station", "usual_spelling", "n_properties")
+    )
+
+
 def leaked_descriptions(listings: DataFrame) -> DataFrame:
     """Per property and day: the rows that probably carry another listing's description.
 

@@ -53,6 +53,16 @@ def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.activity(read_listings(spark, data_dir))
 
 
+def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the days whose file is missing, or far smaller or larger than usual for its weekday."""
+    return feed.volume_anomalies(read_listings(spark, data_dir))
+
+
+def station_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the spellings that split one station into several."""
+    return feed.station_spellings(read_listings(spark, data_dir))
+
+
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the postcodes, stations and agents that hold a hundredth of the feed or more."""
     return feed.frequent_keys(read_listings(spark, data_dir))
@@ -63,6 +73,11 @@ def unmatched_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup.problem_postcodes(*read_feed(spark, data_dir))
 
 
+def unmatched_borough_guesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest a borough for the postcodes that staging loses, from their spelling or outcode."""
+    return lookup.likely_boroughs(*read_feed(spark, data_dir))
+
+
 def lookup_release_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what publishing the new postcode release would change, and for how many rows."""
     listings, in_use = read_feed(spark, data_dir)
@@ -75,6 +90,11 @@ def features_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.row_funnel(*read_feed(spark, data_dir))
 
 
+def missed_price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the prices that a later file corrected but the append-only mart still shows."""
+    return marts.missed_corrections(feature_rows(*read_feed(spark, data_dir)))
+
+
 def strict_append_audit(
     spark: SparkSession, data_dir: str, stored_through: date = date(2024, 3, 31)
 ) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions.addresses import squeezed_postcode
 from rooftree.functions.listings import postcode
+from rooftree.operators.joins import splittable
 
 
 def problem_postcodes(listings: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -37,6 +38,40 @@ def problem_postcodes(listings: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def likely_boroughs(listings: DataFrame, lookup: DataFrame) -> DataFrame:
+    """A borough for each unmatched outcode and incode where the lookup suggests one.
+
+    `basis` is `respelt` if the lookup has the postcode with other spacing or case, and otherwise
+    `outcode`. The commonest borough of those lookup rows is given, with its `share` of them.
+    """
+
+    def commonest_borough(key: str, name: str) -> DataFrame:
+        rank = F.struct((-F.col("count")).alias("rarity"), "borough")
+        guess = F.struct(
+            F.lit(name).alias("basis"),
+            F.min(rank)["borough"].alias("borough"),
+            (F.max("count") / F.sum("count")).alias("share"),
+        )
+        votes = lookup.dropna(subset="borough").groupBy(squeezed(key), "borough").count()
+        return splittable(votes.groupBy(f"squeezed_{key}").agg(guess.alias(f"by_{key}")))
+
+    def squeezed(key: str) -> Column:
+        return squeezed_postcode(F.col(key)).alias(f"squeezed_{key}")
+
+    return (
+        listings.groupBy("outcode", "incode")
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("postcode", postcode())
+        .join(lookup.select("postcode").distinct(), "postcode", "left_anti")
+        .select("*", squeezed("postcode"), squeezed("outcode"))
+        .join(commonest_borough("postcode", "respelt"), "squeezed_postcode", "left")
+        .join(commonest_borough("outcode", "outcode"), "squeezed_outcode", "left")
+        .withColumn("guess", F.coalesce("by_postcode", "by_outcode"))
+        .dropna(subset="guess")
+        .select("outcode", "incode", "n_rows", "guess.*")
+    )
+
+
 def release_impact(release: DataFrame, lookup: DataFrame, listings: DataFrame) -> DataFrame:
     """The postcodes that `release` adds, removes or moves, with the landed rows that each has."""
 

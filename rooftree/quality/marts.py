@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.listings import postcode
 from rooftree.operators.joins import splittable
+from rooftree.operators.ranking import Preference
 from rooftree.plans.features import MART_KEY, has_bedrooms_of_a_home, has_type_of_a_home
 
 
@@ -36,6 +37,27 @@ def row_funnel(listings: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def missed_corrections(features: DataFrame) -> DataFrame:
+    """The ids and dates whose price a later file changed, which daily appends never pick up.
+
+    The first and the last file that hold the key are compared by their lowest price for it.
+    """
+    first = Preference(least=["ingest_date", "price"]).best()
+    last = Preference(latest=["ingest_date"], least=["price"]).best("ingest_date")
+    return (
+        features.groupBy(*MART_KEY)
+        .agg(first.alias("stored"), last.alias("corrected"))
+        .where("stored.price != corrected.price")
+        .select(
+            *MART_KEY,
+            F.col("stored.ingest_date").alias("stored_on"),
+            F.col("stored.price").alias("stored_price"),
+            F.col("corrected.ingest_date").alias("corrected_on"),
+            F.col("corrected.price").alias("corrected_price"),
+        )
+    )
+
+
 def append_rule_audit(features: DataFrame, stored_through: date) -> DataFrame:
     """How many feature rows the strict and the safe append rule would add to three marts.
 

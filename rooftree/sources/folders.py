@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a single file."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside `folder`; none if it is absent."""
     file_system, location = _locate(spark, folder)

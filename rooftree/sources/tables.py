@@ -64,6 +64,7 @@ class Table:
     """A Parquet folder, partitioned or not. It reads as empty until it is first written.
 
     Writers may leave out the columns named in `optional`, which are then stored as null.
+    With `rebalance`, a write gives a small partition one file and cuts a hot one into many tasks.
     """
 
     spark: SparkSession
@@ -71,6 +72,7 @@ class Table:
     schema: T.StructType
     partition_by: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
+    rebalance: bool = True
 
     file_format: ClassVar[str] = "parquet"
     options: ClassVar[dict[str, str]] = {}
@@ -102,12 +104,17 @@ class Table:
         (day_column,) = self.partition_by
         if not days:
             return
+        folder_of = {day: f"{day_column}={day or _NULL_PARTITION}" for day in days}
+        stored = set(folders.names_in(self.spark, self.path))
+        outdated = {day for day in days if folder_of[day] in stored}
+
         rows = rows.where(on_days(day_column, days))
         self.replace_partitions(rows)
-        for day in set(days) - days_in(rows, day_column):
+        emptied = outdated - days_in(rows, day_column) if outdated else ()
+        for day in emptied:
             nothing = empty_table(self.spark, self.schema).drop(day_column)
-            partition = f"{self.path}/{day_column}={day or _NULL_PARTITION}"
-            nothing.write.save(partition, self.file_format, "overwrite", **self.options)
+            folder = f"{self.path}/{folder_of[day]}"
+            nothing.write.save(folder, self.file_format, "overwrite", **self.options)
 
     def _scan(self, schema: T.StructType) -> DataFrame:
         if not self.exists():
@@ -116,8 +123,9 @@ class Table:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*_as_declared(self.schema, self._supplied(rows)))
-        # Rebalancing gives a small partition one file and cuts a hot one into many tasks.
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        if self.partition_by and self.rebalance:
+            return rows.hint("rebalance", *self.partition_by)
+        return rows
 
     def _supplied(self, rows: DataFrame) -> set[str]:
         return set(self.schema.names) - (set(self.optional) - set(rows.columns))

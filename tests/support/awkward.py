@@ -147,7 +147,10 @@ def write_tables(folder: Path, **tables: list[dict]) -> Path:
 
 def write_awkward_tables(folder: Path, seed: int = 0) -> Path:
     random = Random(seed)
-    columns = ("postcode", "borough", "travel_zone")
+    places = [
+        {"postcode": code, "borough": borough, "travel_zone": zone, "outcode": code and code[:2]}
+        for code, borough, zone in LOOKUP
+    ]
     return write_tables(
         folder,
         raw_listings=_with_repeats(random, [_listing(random) for _ in range(1500)]),
@@ -155,7 +158,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> Path:
         search_requests=[_request(random, request_id) for request_id in range(12)],
         search_pages=[_search_page(random, page_id) for page_id in range(70)],
         listing_pages=_with_repeats(random, [_page(random, page_id) for page_id in range(400)]),
-        postcode_lookup=[dict(zip(columns, row)) for row in LOOKUP],
+        postcode_lookup=places,
         postcode_csv=[
             {"line_no": number - 3, "csv_line": line} for number, line in enumerate(LOOKUP_LINES)
         ][::-1],

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rooftree import schemas
 from rooftree.ingest import batches, pages, search
-from rooftree.ingest.archive import import_daily_files
+from rooftree.ingest.archive import copy_daily_files, read_daily_files
 from rooftree.ingest.daily import Crawl, run_ingest
 from rooftree.ingest.lookup import parse_release, publish_release, read_release
 from rooftree.sources.catalog import LISTINGS_TABLE, LOOKUP_TABLE, register_sources, table_name
@@ -167,5 +167,5 @@ def test_an_archive_of_daily_files_is_taken_over(lake, tmp_path):
         day = day.rename(columns={"listing_date": "date"}).rename(columns=str.title)
         pq.write_table(pa.table(day.to_dict("list")), tmp_path / f"{row['ingest_date']}.parquet")
     (tmp_path / "notes.txt").write_text("not a daily file")
-    import_daily_files(lake, str(tmp_path))
+    copy_daily_files(lake, read_daily_files(lake.spark, str(tmp_path)))
     assert_same_rows(lake.listings.read().select(*schemas.RAW_LISTINGS.names), make.listings(*rows))
