@@ -168,7 +168,8 @@ def _parser() -> argparse.ArgumentParser:
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
     def command(name: str, run: Callable, *options: argparse.ArgumentParser):
-        added = commands.add_parser(name, parents=options, help=run.__doc__, description=run.__doc__)
+        purpose = run.__doc__
+        added = commands.add_parser(name, parents=options, help=purpose, description=purpose)
         added.set_defaults(command=run)
         return added
 

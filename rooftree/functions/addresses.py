@@ -38,7 +38,7 @@ def squeezed_postcode(postcode: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The runs of letters and digits of a text, in lower case."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]++"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(r"(?U)\w+"), 0)
 
 
 def plain_address(address: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.schemas import DOUBLE, LISTING, RAW_LISTINGS, TEXT, declare
+from rooftree.sources.inputs import leaves_cores_idle
 from rooftree.sources.lake import Lake
 
 _FILE_NAMES = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9].parquet"
@@ -33,6 +34,6 @@ def read_daily_files(spark: SparkSession, folder: str) -> DataFrame:
 def copy_daily_files(lake: Lake, listings: DataFrame) -> None:
     """Copy the rows of daily files into the lake, in place of what it holds for their days.
 
-    They already lie by day, so however long the history is, none of it is shuffled.
+    They already lie by day, so they are shuffled only if they are too few to occupy the cores.
     """
-    replace(lake.listings, rebalance=False).replace_partitions(listings)
+    replace(lake.listings, rebalance=leaves_cores_idle(listings)).replace_partitions(listings)

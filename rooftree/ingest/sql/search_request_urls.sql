@@ -1,6 +1,7 @@
 WITH asked AS (
     SELECT request_id, location_identifier,
-        coalesce(property_types, 'bungalow,detached,flat,park-home,semi-detached,terraced') AS types,
+        coalesce(property_types, 'bungalow,detached,flat,park-home,semi-detached,terraced')
+            AS types,
         coalesce(max_days_since_added, '1') AS age_limit,
         coalesce(keywords, '') AS words
     FROM search_requests

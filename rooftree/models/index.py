@@ -82,8 +82,8 @@ def _fit_levels(
     """
 
     def net_per_month(amounts: np.ndarray) -> np.ndarray:
-        net = np.bincount(later, amounts, len(is_base)) - np.bincount(earlier, amounts, len(is_base))
-        return np.where(is_base, 0.0, net)
+        arriving, leaving = (np.bincount(end, amounts, len(is_base)) for end in (later, earlier))
+        return np.where(is_base, 0.0, arriving - leaving)
 
     levels = np.zeros(len(is_base))
     residual = net_per_month(changes)

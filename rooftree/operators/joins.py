@@ -62,7 +62,7 @@ def splittable(table: DataFrame) -> DataFrame:
 
 def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
     """Join condition between two aliased tables, under which null equals null."""
-    return reduce(and_, (F.col(f"{left}.{key}").eqNullSafe(F.col(f"{right}.{key}")) for key in keys))
+    return reduce(and_, (F.equal_null(f"{left}.{key}", f"{right}.{key}") for key in keys))
 
 
 def having_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:

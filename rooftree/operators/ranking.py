@@ -23,15 +23,19 @@ class Preference:
         return [*map(F.desc_nulls_last, self.latest), *map(F.asc_nulls_last, self.least)]
 
     def best(self, *columns: str) -> Column:
-        """An aggregate for use beside others: a struct that holds `columns` of the best row."""
-        ranked = {f"_age_{name}": -F.unix_date(name) for name in self.latest}
-        ranked |= {name: F.col(name) for name in self.least}
+        """An aggregate for use beside others: the `ranked` struct of a group's best row."""
+        return F.min(self.ranked(*columns))
+
+    def ranked(self, *columns: str) -> Column:
+        """A struct that is less for the preferred row, and holds `least` and `columns` by name."""
+        ranks = {f"_age_{name}": -F.unix_date(name) for name in self.latest}
+        ranks |= {name: F.col(name) for name in self.least}
         parts = [
             part
-            for name, value in ranked.items()
+            for name, value in ranks.items()
             for part in (value.isNull().alias(f"_lacks_{name}"), value.alias(name))
         ]
-        return F.min(F.struct(*parts, *(name for name in columns if name not in ranked)))
+        return F.struct(*parts, *(name for name in columns if name not in ranks))
 
 
 def top_per_group(

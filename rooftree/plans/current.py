@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rooftree.functions.listings import date_listed
-from rooftree.plans.staging import latest_with_totals, tie_breakers
+from rooftree.plans.staging import RECENCY, most_recent, tie_breakers
 from rooftree.schemas import DATE, LISTING, declare
+from rooftree.sources.catalog import BucketedTable
 from rooftree.sources.lake import Lake
 from rooftree.sources.tables import SwappedTable
 
@@ -26,26 +27,35 @@ _SCHEMA = declare(
 
 
 def _table(lake: Lake) -> SwappedTable:
-    return SwappedTable(lake.spark, lake.path("marts/current_listings"), _SCHEMA)
+    return SwappedTable(BucketedTable.open(lake, "marts/current_listings", _SCHEMA, "id"))
 
 
 def upsert_current(lake: Lake, listings: DataFrame) -> None:
     """Insert the new properties of some daily files and update the known ones.
 
     Stored and offered rows compete under one order, so a late row with an older date only moves
-    `last_seen`, and files may be merged twice or in any order.
+    `last_seen`, and files may be merged twice or in any order. The table is bucketed by id, so
+    only the offered rows are shuffled.
     """
     table = _table(lake)
-    landed_on = F.col("ingest_date")
-    offered = listings.withColumns(
-        {"date_listed": date_listed(), "first_seen": landed_on, "last_seen": landed_on}
-    )
-    contenders = table.read().unionByName(offered.select(*_SCHEMA.names))
-    table.overwrite(
-        latest_with_totals(
-            contenders, *_KEPT, first_seen=F.min("first_seen"), last_seen=F.max("last_seen")
+    listing = most_recent(_KEPT).ranked(*RECENCY)
+    offered = (
+        listings.withColumn("date_listed", date_listed())
+        .groupBy("id")
+        .agg(
+            F.min(listing).alias("offered"),
+            F.min("ingest_date").alias("first_offered"),
+            F.max("ingest_date").alias("last_offered"),
         )
     )
+    stored = table.read().select("id", listing.alias("stored"), "first_seen", "last_seen")
+    merged = stored.join(table.layout.aligned(offered), "id", "full").select(
+        "id",
+        F.least("stored", "offered").alias("listing"),
+        F.least("first_seen", "first_offered").alias("first_seen"),
+        F.greatest("last_seen", "last_offered").alias("last_seen"),
+    )
+    table.overwrite(merged.select("*", "listing.*"))
 
 
 def read_current(lake: Lake) -> DataFrame:

@@ -15,7 +15,8 @@ SELECT id, borough, date_listed, price, price_per_bedroom, tenure_type, property
     END AS lease_length_bands,
     if(size_from <= 300, format('{} - {}', size_from + 1, size_from + 20), NULL) AS size_sqm_bands,
     CASE sign(charge_from - 12000)
-        WHEN -1 THEN if(service_charge = 0, '0', format('{} - {}', charge_from + 1, charge_from + 1000))
+        WHEN -1 THEN
+            if(service_charge = 0, '0', format('{} - {}', charge_from + 1, charge_from + 1000))
         WHEN 1 THEN '12000+'
     END AS service_charge_bands,
     ingest_date

@@ -1,14 +1,18 @@
 WITH in_use AS (
-    SELECT postcode, coalesce(string_agg(DISTINCT borough, '|' ORDER BY borough), '') AS old_boroughs
+    SELECT postcode,
+        coalesce(string_agg(DISTINCT borough, '|' ORDER BY borough), '') AS old_boroughs
     FROM postcode_lookup
     GROUP BY postcode
 ),
 released AS (
-    SELECT postcode, coalesce(string_agg(DISTINCT borough, '|' ORDER BY borough), '') AS new_boroughs
+    SELECT postcode,
+        coalesce(string_agg(DISTINCT borough, '|' ORDER BY borough), '') AS new_boroughs
     FROM ${publish_postcode_lookup}
     GROUP BY postcode
 ),
-landed AS (SELECT outcode || ' ' || incode AS postcode, count(*) AS n FROM raw_listings GROUP BY ALL)
+landed AS (
+    SELECT outcode || ' ' || incode AS postcode, count(*) AS n FROM raw_listings GROUP BY ALL
+)
 SELECT postcode,
     CASE WHEN old_boroughs IS NULL THEN 'added'
         WHEN new_boroughs IS NULL THEN 'removed'

@@ -6,7 +6,8 @@ WITH landed AS (
 known AS (SELECT postcode, count(*) AS n_known FROM postcode_lookup GROUP BY postcode),
 spellings AS (
     SELECT *, count(n_known) OVER (
-        PARTITION BY translate(postcode, 'abcdefghijklmnopqrstuvwxyz ', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+        PARTITION BY
+            translate(postcode, 'abcdefghijklmnopqrstuvwxyz ', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
     ) AS n_similar
     FROM landed FULL JOIN known USING (postcode)
 )

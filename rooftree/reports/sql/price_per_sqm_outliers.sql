@@ -4,7 +4,8 @@ WITH homes AS (
     WHERE size_sqm > 0
 ),
 quartiles AS (
-    SELECT borough, quantile_cont(price_per_sqm, 0.25) AS q1, quantile_cont(price_per_sqm, 0.75) AS q3
+    SELECT borough, quantile_cont(price_per_sqm, 0.25) AS q1,
+        quantile_cont(price_per_sqm, 0.75) AS q3
     FROM homes
     GROUP BY borough
     HAVING count(*) >= 20

@@ -1,6 +1,7 @@
 WITH followed AS (
     SELECT cut_on,
-        (coalesce(cut_on, (SELECT max(ingest_date) FROM raw_listings)) - first_seen) // 7 AS end_week
+        (coalesce(cut_on, (SELECT max(ingest_date) FROM raw_listings)) - first_seen) // 7
+            AS end_week
     FROM ${first_price_cuts}
 ),
 weeks AS (

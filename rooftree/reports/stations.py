@@ -43,7 +43,9 @@ def dearest(stations: DataFrame, size: int = 5) -> DataFrame:
 
 def catchments(listings: DataFrame, miles: float = 0.5) -> DataFrame:
     """Per station: the properties within `miles` of it, and how many have no other that close."""
-    stops = F.arrays_zip(F.array(*STATION_NAMES).alias("name"), F.array(*STATION_DISTANCES).alias("miles"))
+    stops = F.arrays_zip(
+        F.array(*STATION_NAMES).alias("name"), F.array(*STATION_DISTANCES).alias("miles")
+    )
     in_reach = F.filter(stops, lambda stop: stop["name"].isNotNull() & (stop["miles"] <= miles))
     names = F.array_distinct("in_reach.name")
     own_stops = F.filter("in_reach", lambda stop: stop["name"] == F.col("station"))

@@ -30,6 +30,11 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def greatest_number(spark: SparkSession, folder: str) -> int:
+    """The greatest of the names in `folder` that are numbers, or 0."""
+    return max((int(name) for name in names_in(spark, folder) if name.isdigit()), default=0)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Fails if it is already there."""
     file_system, location = _locate(spark, path)

@@ -43,6 +43,11 @@ def read_pages(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spread(read_input(spark, data_dir, table))
 
 
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether freshly read rows come in so few splits that half the cores would get none."""
+    return 2 * rows.rdd.getNumPartitions() <= rows.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(pages: DataFrame) -> DataFrame:
     """Share freshly read pages among the cores, unless their files already fill them.
 
@@ -50,4 +55,4 @@ def spread(pages: DataFrame) -> DataFrame:
     minutes.
     """
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    return pages.repartition(cores) if 2 * pages.rdd.getNumPartitions() <= cores else pages
+    return pages.repartition(cores) if leaves_cores_idle(pages) else pages

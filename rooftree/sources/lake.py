@@ -35,19 +35,14 @@ class Lake:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def table(self, name: str, schema: T.StructType, *partition_by: str) -> Table:
-        return Table(self.spark, self.path(name), schema, partition_by)
+    def table(self, name: str, schema: T.StructType, *partition_by: str, **traits) -> Table:
+        return Table(self.spark, self.path(name), schema, partition_by, **traits)
 
     @property
     def listings(self) -> Table:
         """The daily files: one row per sighting of a listing."""
-        return Table(
-            self.spark,
-            self.path("raw/listings"),
-            schemas.LANDED_LISTINGS,
-            partition_by=("ingest_date",),
-            optional=("page_id", "source_attempt"),
-        )
+        origin = ("page_id", "source_attempt")
+        return self.table("raw/listings", schemas.LANDED_LISTINGS, "ingest_date", optional=origin)
 
     @property
     def lookup(self) -> CsvTable:
@@ -77,13 +72,8 @@ class Lake:
     @property
     def quarantined_pages(self) -> Table:
         """Listing pages that could not be read, with their HTML and the reason."""
-        return Table(
-            self.spark,
-            self.path("quarantine/pages"),
-            schemas.QUARANTINED_PAGES,
-            partition_by=("ingest_date",),
-            optional=("bad_columns",),
-        )
+        schema = schemas.QUARANTINED_PAGES
+        return self.table("quarantine/pages", schema, "ingest_date", optional=("bad_columns",))
 
     @property
     def rejected_requests(self) -> Table:

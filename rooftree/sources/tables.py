@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import ClassVar
 
@@ -172,27 +172,26 @@ class LoadTable(Table):
 class SwappedTable:
     """A table that is rebuilt from its own rows, and so must never be half overwritten.
 
-    It alternates between two folders. A new version is written into the idle one and takes effect
-    when its marker file appears, so a stop at any moment leaves the last version readable.
+    It alternates between two folders inside that of `layout`. A new version is written into the
+    idle one and takes effect when its marker file appears, so a stop at any moment leaves the last
+    version readable.
     """
 
-    spark: SparkSession
-    path: str
-    schema: T.StructType
+    layout: Table
 
     def read(self) -> DataFrame:
-        version = self._version()
-        return self._folder(version).read() if version else empty_table(self.spark, self.schema)
+        if version := self._version():
+            return self._folder(version).read()
+        return empty_table(self.layout.spark, self.layout.schema)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. `rows` may be derived from `read()`."""
         version = self._version() + 1
         self._folder(version).overwrite(rows)
-        folders.create_marker(self.spark, f"{self.path}/_versions/{version}")
+        folders.create_marker(self.layout.spark, f"{self.layout.path}/_versions/{version}")
 
     def _version(self) -> int:
-        markers = folders.names_in(self.spark, f"{self.path}/_versions")
-        return max((int(name) for name in markers if name.isdigit()), default=0)
+        return folders.greatest_number(self.layout.spark, f"{self.layout.path}/_versions")
 
     def _folder(self, version: int) -> Table:
-        return Table(self.spark, f"{self.path}/{'odd' if version % 2 else 'even'}", self.schema)
+        return replace(self.layout, path=f"{self.layout.path}/{'odd' if version % 2 else 'even'}")

@@ -42,7 +42,7 @@ def follow_stations(lake: Lake, listings: DataFrame, lookup: DataFrame) -> DataF
     def merge(batch: DataFrame, batch_no: int) -> None:
         offered = staging.located_listings(batch, lookup).select(*logged)
         schema = declare(offered.schema, weight=INT, batch_no=LONG)
-        log = lake.table("state/latest_listings", schema, "batch_no")
+        log = lake.table("state/latest_listings", schema, "batch_no", rebalance=False)
         # A repeated batch starts from the same past, and replaces its own entries.
         past = log.read().where(F.col("batch_no") < batch_no)
         if log.exists():
@@ -92,7 +92,7 @@ def follow_weekly_prices(lake: Lake, listings: DataFrame, lookup: DataFrame) ->
             F.max(price).alias("max_price"),
         )
     )
-    table = SwappedTable(lake.spark, lake.path("marts/weekly_borough_prices"), weeks.schema)
+    table = SwappedTable(lake.table("marts/weekly_borough_prices", weeks.schema))
 
     def publish(figures: DataFrame, _batch_no: int) -> None:
         table.overwrite(figures)

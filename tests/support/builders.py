@@ -29,7 +29,8 @@ def arrow_table(schema: T.StructType, rows: Iterable[dict]) -> pa.Table:
 
 
 def frame(schema: T.StructType, rows: Iterable[dict]) -> DataFrame:
-    return SparkSession.active().createDataFrame(arrow_table(schema, rows), schema.toNullable())
+    spark = SparkSession.builder.getOrCreate()
+    return spark.createDataFrame(arrow_table(schema, rows), schema.toNullable())
 
 
 def table_of(columns: str, rows: Iterable[tuple]) -> DataFrame:

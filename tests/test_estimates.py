@@ -68,9 +68,8 @@ def test_every_range_of_months_is_estimated_within_five_percent(feed, job):
 
 @of_job("approx_frequent_keys")
 def test_dominant_keys_are_listed_and_rare_ones_are_not(feed, job):
-    rows = feed.sql(
-        "SELECT outcode || ' ' || incode AS postcode, nearest_station, estate_agent FROM raw_listings"
-    ).to_pylist()
+    keys = "outcode || ' ' || incode AS postcode, nearest_station, estate_agent"
+    rows = feed.sql(f"SELECT {keys} FROM raw_listings").to_pylist()
     counts = Counter(cell for row in rows for cell in row.items() if cell[1] is not None)
 
     result = feed.run(job).to_pylist()

@@ -57,7 +57,8 @@ def crawl(spark):
 
 
 def test_the_ingest_replaces_only_its_days_and_can_be_repeated(spark, lake, crawl):
-    lake.listings.overwrite(make.listings(make.listing(1), make.listing(2, ingest_date=NOON.date())))
+    history = make.listings(make.listing(1), make.listing(2, ingest_date=NOON.date()))
+    lake.listings.overwrite(history)
     for _ in range(2):
         report = run_ingest(lake, crawl, make.lookup())
 
@@ -97,7 +98,10 @@ def test_a_search_of_very_many_results_gets_every_page_once(spark):
 
 
 def test_one_bad_row_sets_its_whole_batch_aside(lake):
-    failing = [make.scraped_row(1, description='Say "hi",\n bye '), make.scraped_row(2, price="POA")]
+    failing = [
+        make.scraped_row(1, description='Say "hi",\n bye '),
+        make.scraped_row(2, price="POA"),
+    ]
     passing = make.scraped_row(3, attempt=2, size_sqm="nan", bedrooms=" 20e-1 ")
     result = batches.gate_batches(lake, scraped(*failing, passing))
 

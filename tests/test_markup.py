@@ -64,7 +64,8 @@ def test_a_very_long_page_is_read_whole():
 
 
 def test_random_pages_read_as_with_pythons_parser():
-    tokens = [WANTED, "<div>", "<div>", "</div>", "</div>", "<b>", "</b>", "<br/>", "<!-- <div> -->"]
+    tokens = [WANTED, "<div>", "<div>", "</div>", "</div>", "<b>", "</b>", "<br/>"]
+    tokens += ["<!-- <div> -->"]
     tokens += ["x", " ", "é", "\n", "&amp;", "&lt;", "&#65;", "< ", ">", '<p title="a>b">']
     random = Random(0)
     pages = ["".join(random.choices(tokens, k=random.randrange(120))) for _ in range(400)]

@@ -121,7 +121,8 @@ def test_a_build_picks_up_old_listings_that_a_new_lookup_matches(lake):
     history = listings(listing(1, "Z1 1ZZ"), relisted(2))
     for places in (lookup(), lookup(("Z1 1ZZ", "Newtown"))):
         build.build_models(lake, history, places, [build.FEATURES_MART])
-    assert_same_rows(lake.features.read().select("id", "borough"), [(1, "Newtown"), (2, "Avermoor")])
+    placed = lake.features.read().select("id", "borough")
+    assert_same_rows(placed, [(1, "Newtown"), (2, "Avermoor")])
 
 
 def test_a_chosen_model_is_built_after_its_views_and_without_the_others(spark, lake):

@@ -37,7 +37,8 @@ def with_newer(listings, column, value):
 
 @pytest.fixture(scope="module")
 def pricing(spark, market):
-    lake, properties = Lake.scratch(spark), prices.priced_properties(*read_feed(spark, market.folder))
+    lake = Lake.scratch(spark)
+    properties = prices.priced_properties(*read_feed(spark, market.folder))
     return lake, properties, prices.train(lake, properties, JUNE)
 
 

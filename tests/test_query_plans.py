@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -16,6 +17,7 @@ from rooftree.plans.features import feature_rows
 from rooftree.plans.staging import latest_located, staged_listings
 from rooftree.reports.dashboard import Selection, daily_prices
 from rooftree.schemas import DATE, LONG, declare
+from rooftree.sources.catalog import BucketedTable
 from rooftree.sources.inputs import read_feed, read_input
 from tests.support.builders import DAY, listing, listings, lookup
 from tests.support.mishaps import data_files
@@ -27,7 +29,8 @@ def plan_of(rows):
 
 @pytest.fixture
 def tables(spark, market, settings):
-    settings({"spark.sql.maxMetadataStringLength": "9999", "spark.sql.debug.maxToStringFields": "99"})
+    settings({"spark.sql.maxMetadataStringLength": "9999"})
+    settings({"spark.sql.debug.maxToStringFields": "99"})
     return read_feed(spark, market.folder)
 
 
@@ -99,6 +102,20 @@ def test_a_running_total_spreads_the_hot_group_over_tasks(lopsided):
     assert hot.task.value_counts().max() < len(hot) / 2
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_bucketed_table_keeps_its_buckets_and_joins_without_a_shuffle(spark, lake, settings):
+    table = BucketedTable.open(lake, "ids", declare(id=LONG), "id")
+    table.overwrite(table.aligned(spark.range(100)))
+    assert len(data_files(table)) == table.buckets
+
+    settings({"spark.sql.shuffle.partitions": "3"})
+    unregistered = replace(lake, database=f"{lake.database}_anew")
+    table = BucketedTable.open(unregistered, "ids", declare(id=LONG), "id")
+    joined = table.read().join(table.aligned(spark.range(50, 150)), "id", "full")
+    assert plan_of(joined).count("Exchange") == 1
+    assert joined.count() == 150
+
+
 def test_a_hot_day_is_written_by_many_tasks(lake, lopsided):
     table = lake.table("days", declare(id=LONG, day=DATE), "day")
     table.overwrite(lopsided.withColumn("day", F.lit(DAY)))

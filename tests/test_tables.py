@@ -65,7 +65,7 @@ def test_a_load_that_fails_adds_nothing(spark, lake):
 
 
 def test_a_swapped_table_keeps_its_last_version_through_a_stop(spark, lake):
-    table = SwappedTable(spark, lake.path("swapped"), SCHEMA)
+    table = SwappedTable(lake.table("swapped", SCHEMA))
     table.overwrite(rows((1, MONDAY)))
     with stopping_at(folders, "create_marker"):
         table.overwrite(rows((99, MONDAY)))
