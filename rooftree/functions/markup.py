@@ -16,7 +16,7 @@ from rooftree.functions.binding import bind
 from rooftree.functions.entities import ENTITY, join_decoded
 
 # A pattern finds the end of an element nested this deep. Beyond that, tags are counted one by one.
-_PATTERN_DEPTH = 6
+_PATTERN_DEPTH = 12
 
 _QUOTED = r""""[^"]*+"|'[^']*+'"""
 _TAG_BODY = rf"(?:[^>=]++|=\s*+(?:{_QUOTED})?+)*+"

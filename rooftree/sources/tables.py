@@ -6,6 +6,7 @@ which expect a file system that renames a folder in one step.
 
 from __future__ import annotations
 
+import secrets
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass, replace
@@ -30,6 +31,7 @@ CSV_DIALECT = {
 FULL_LOAD = "full"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ATTEMPT_NO = "mapreduce.job.application.attempt.id"
 
 Days = Collection[date | None]
 
@@ -41,7 +43,8 @@ def days_in(rows: DataFrame, column: str) -> set[date | None]:
 
 def on_days(column: str, days: Days) -> Column:
     """A filter for the given days, null among them or not, that Spark can prune partitions by."""
-    is_listed = F.col(column).cast("string").isin([day.isoformat() for day in days if day])
+    dates = ", ".join(f"DATE '{day}'" for day in days if day)
+    is_listed = F.expr(f"{column} IN ({dates})") if dates else F.lit(False)
     return is_listed | F.col(column).isNull() if None in days else is_listed
 
 
@@ -93,7 +96,9 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving all stored files as they are."""
-        self._writer(rows).save(self.path, mode="append")
+        # In the default staging folder, the finished tasks of a killed run would be committed too.
+        own_staging_folder = {_ATTEMPT_NO: secrets.randbits(31)}
+        self._writer(rows).save(self.path, mode="append", **own_staging_folder)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in and no others."""

@@ -14,7 +14,7 @@ from rooftree.concurrency import side_by_side
 from rooftree.schemas import DATE, LONG, TEXT, declare
 from rooftree.sources import folders
 from rooftree.sources.tables import CsvTable, LoadTable, SwappedTable
-from rooftree.sources.updates import merge_into
+from rooftree.sources.updates import append_unseen, merge_into
 from rooftree.workspace import materialize, shared_folder
 from tests.support.builders import table_of
 from tests.support.compare import assert_same_rows
@@ -54,6 +54,14 @@ def test_a_merge_rewrites_only_the_days_that_change(lake):
     assert merge_into(table, wanted, "id").isEmpty()
 
 
+def test_an_append_does_not_commit_what_a_killed_run_left_behind(lake):
+    table = lake.table("days", SCHEMA, "day")
+    finished_task = f"{table.path}/_temporary/0/task_202401010000_0001_m_000000"
+    rows((1, MONDAY)).write.partitionBy("day").parquet(finished_task)
+    append_unseen(table, rows((1, MONDAY), (2, TUESDAY)), ["id"])
+    assert_same_rows(table.read(), [(1, MONDAY), (2, TUESDAY)])
+
+
 def test_a_load_that_fails_adds_nothing(spark, lake):
     table = LoadTable(spark, lake.path("loads"), SCHEMA, ("day",))
     first = table.append(rows((1, MONDAY), (2, None)))
