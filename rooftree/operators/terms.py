@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rooftree.operators.joins import splittable
+from rooftree.workspace import materialize
+
 # Up to this many terms, scanning each text once per term is cheaper than a join.
 INLINE_TERMS = 200
 
@@ -28,14 +31,25 @@ def contained_terms(
 
 
 def _by_anchor(rows: DataFrame, key: str, text: str, terms: DataFrame) -> DataFrame:
-    """Join on each term's first few characters, then check the whole term in the whole text."""
-    length = F.coalesce(*(F.when(F.length("term") >= size, size) for size in _ANCHOR_LENGTHS))
-    anchored = terms.select("term", F.left("term", length).alias("anchor"))
-    in_use = [size for (size,) in terms.select(length).distinct().collect()]
-
-    def windows(size: int) -> Column:
-        return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))."), 1))
-
-    pieces = rows.select(key, F.explode(F.concat(*map(windows, in_use))).alias("anchor"))
-    candidates = pieces.join(anchored, "anchor").select(key, "term")
-    return rows.join(candidates, key).where(F.col(text).contains(F.col("term")))
+    """Join on a few characters of each term, then check the whole term in the whole text."""
+    anchored = materialize(_with_anchors(terms))
+    in_use = [size for (size,) in anchored.select(F.length("anchor")).distinct().collect()]
+    windows = F.concat(*(_windows(text, size) for size in in_use))
+    candidates = rows.select(key, F.explode(windows).alias("anchor")).join(anchored, "anchor")
+    return rows.join(candidates.drop("anchor"), key).where(F.col(text).contains(F.col("term")))
+
+
+def _with_anchors(terms: DataFrame) -> DataFrame:
+    """Give each term as `anchor` the piece of it that the fewest other terms have."""
+    longest = [F.when(F.length("term") >= size, _windows("term", size)) for size in _ANCHOR_LENGTHS]
+    pieces = terms.select("term", F.explode(F.coalesce(*longest)).alias("anchor"))
+    return (
+        pieces.join(splittable(pieces.groupBy("anchor").count()), "anchor")
+        .groupBy("term")
+        .agg(F.min(F.struct("count", "anchor"))["anchor"].alias("anchor"))
+    )
+
+
+def _windows(text: str, size: int) -> Column:
+    """Every distinct run of `size` characters."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))."), 1))
