@@ -30,16 +30,16 @@ LISTING_ID = "[0-9]{7,15}"
 # The key of the listing in the embedded data, and the parts of it that are read. Numbers are taken
 # as text, or as VARIANT where JSON null, a missing key and numeric text must be told apart.
 MODEL_KEY = "propertyData"
-MODEL_TYPE = """struct<
-    address: struct<displayAddress: string, outcode: string, incode: string>,
-    bathrooms: string,
-    bedrooms: variant,
-    customer: struct<companyName: string>,
-    infoReelItems: array<struct<type: string, primaryText: string>>,
-    listingHistory: struct<listingUpdateReason: string>,
-    livingCosts: struct<annualGroundRent: string, annualServiceCharge: string>,
-    nearestStations: array<struct<name: string, distance: variant>>,
-    prices: struct<primaryPrice: string>,
-    sizings: array<struct<unit: string, minimumSize: string>>,
-    tenure: struct<tenureType: string, yearsRemainingOnLease: string>
->"""
+MODEL_COLUMNS = """
+    address struct<displayAddress string, outcode string, incode string>,
+    bathrooms string,
+    bedrooms variant,
+    customer struct<companyName string>,
+    infoReelItems array<struct<type string, primaryText string>>,
+    listingHistory struct<listingUpdateReason string>,
+    livingCosts struct<annualGroundRent string, annualServiceCharge string>,
+    nearestStations array<struct<name string, distance variant>>,
+    prices struct<primaryPrice string>,
+    sizings array<struct<unit string, minimumSize string>>,
+    tenure struct<tenureType string, yearsRemainingOnLease string>
+"""

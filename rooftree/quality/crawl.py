@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.functions.documents import JSON_OBJECT, json_type, members
+from rooftree.functions.documents import outline
+from rooftree.ingest import site
 from rooftree.ingest.daily import Crawl
-from rooftree.ingest.pages import is_gone, modelled_pages
+from rooftree.ingest.pages import documented_pages, is_gone
 from rooftree.ingest.search import result_links, wanted_links
 from rooftree.operators.joins import splittable
 from rooftree.workspace import materialize
@@ -62,9 +63,10 @@ def model_drift(listing_pages: DataFrame) -> DataFrame:
 
     Most pages of a day have one of a few shapes, so shapes are counted before they are unpacked.
     """
+    shape = outline(F.col("document"), site.MODEL_KEY)
     shapes = materialize(
-        modelled_pages(listing_pages, JSON_OBJECT)
-        .select("page_id", F.to_date("fetched_at").alias("fetch_date"), _shape().alias("shape"))
+        documented_pages(listing_pages)
+        .select("page_id", F.to_date("fetched_at").alias("fetch_date"), shape.alias("shape"))
         .distinct()
         .groupBy("fetch_date", "shape")
         .count()
@@ -78,20 +80,3 @@ def model_drift(listing_pages: DataFrame) -> DataFrame:
         .withColumn("share", F.col("n_pages") / F.col("n_day"))
         .drop("n_day")
     )
-
-
-def _shape() -> Column:
-    """The distinct paths of the model's first two levels of keys, each with its JSON type."""
-
-    def entry(path: Column, member: Column) -> Column:
-        return F.struct(path.alias("path"), json_type(member["value"]).alias("json_type"))
-
-    def entries(outer: Column) -> Column:
-        own = entry(outer["key"], outer)
-        nested = F.transform(
-            members(outer["value"]),
-            lambda inner: entry(F.concat(outer["key"], F.lit("."), inner["key"]), inner),
-        )
-        return F.array_append(F.coalesce(nested, F.array()), own)
-
-    return F.array_distinct(F.flatten(F.transform(F.map_entries("model"), entries)))

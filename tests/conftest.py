@@ -35,6 +35,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Many clusters have no UTF-8 locale, and no result may depend on one.
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

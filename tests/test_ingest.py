@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pandas as pd
@@ -164,6 +166,13 @@ def test_registering_copies_nothing_and_spares_an_existing_table(spark, lake):
     assert spark.table(listings).select(F.input_file_name()).first()[0] == f"file://{file}"
 
 
+def test_a_lake_may_have_a_relative_path_with_odd_characters(spark, lake):
+    lake = replace(lake, root=os.path.relpath(lake.path("Ann's lake")))
+    lake.listings.append(make.listings(make.listing(1)))
+    register_sources(lake)
+    assert spark.table(table_name(lake, LISTINGS_TABLE)).count() == 1
+
+
 def test_an_archive_of_daily_files_is_taken_over(lake, tmp_path):
     rows = [make.listing(1, size_sqm=None), make.listing(2, ingest_date=date(2023, 12, 31))]
     for row in rows:

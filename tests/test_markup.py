@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rooftree.functions import markup
-from rooftree.functions.documents import json_member, json_number, json_type
+from rooftree.functions.documents import has_object, json_number, json_type, outline, read_object
 from tests.support.builders import evaluate
 from tests.support.by_hand import Outline
 
@@ -110,22 +110,33 @@ def test_a_marker_counts_only_inside_a_script():
     assert evaluate(lambda html: markup.script_after(html, "M ="), cases) == cases
 
 
+def checked_object(text, columns):
+    return F.when(has_object(text, "k"), read_object(text, "k", columns))
+
+
 def test_json_must_be_exactly_one_document():
     whole = '{"k": {"n": 1}}'
     cases = {f" {whole}\n": "1", '{"k": {"n": 1, "n": 2}, "seal": "x"}': "2"}
     broken = [f"{whole};", f"{whole} {whole}", f"{whole},{whole}", f'{whole},{{"seal":0}}]']
-    broken += [whole[:-1], f"[{whole}]", whole.replace('"', "'"), '{"k": [1]}', "null", "", None]
+    broken += [whole[:-1], f"[{whole}]", whole.replace('"', "'"), '{"k": [1]}', "null", "", "]", None]
     cases |= dict.fromkeys(broken)
-    assert evaluate(lambda text: json_member(text, "k", "struct<n: string>")["n"], cases) == cases
+    assert evaluate(lambda text: checked_object(text, "n string")["n"], cases) == cases
 
 
 def test_a_misfit_in_json_spoils_only_its_own_place():
     text = json.dumps({"k": {"a": "text", "b": [5, {"n": 1}, None], "c": 2.5}})
-    kind = "struct<a: struct<n: string>, b: array<struct<n: string>>, c: string>"
-    found = evaluate(lambda text: json_member(text, "k", kind), [text])[text]
+    columns = "a struct<n string>, b array<struct<n string>>, c string"
+    found = evaluate(lambda text: checked_object(text, columns), [text])[text]
     assert found.asDict(recursive=True) == {"a": None, "b": [None, {"n": "1"}, None], "c": "2.5"}
 
 
+def test_an_outline_goes_two_levels_into_objects_only():
+    text = json.dumps({"k": {"é": {"£": {"deep": 1}, "n": None}, "l": [{"x": 1}], "s": '{"y": 1}'}})
+    found = evaluate(lambda text: outline(text, "k"), [text])[text]
+    nested = {"é.£": "object", "é.n": "null"}
+    assert dict(found) == {"é": "object", "l": "array", "s": "string"} | nested
+
+
 def test_json_types_and_numbers():
     numbers = {"2": 2.0, "-0.5": -0.5, "1e300": 1e300, "9" * 30: float("9" * 30)}
     others = {"null": "null", "true": "boolean", '"2"': "string", "[]": "array", "{}": "object"}
