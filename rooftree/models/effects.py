@@ -56,7 +56,7 @@ def price_coefficients(listings: DataFrame, lookup: DataFrame) -> DataFrame:
     )
     n_homes, within, between = _sums_of_squares(homes, "borough", list(variables))
 
-    coefficients = np.linalg.lstsq(within[:-1, :-1], within[:-1, -1])[0]
+    coefficients = _solve(within[:-1, :-1], within[:-1, -1])
     unexplained = within[-1, -1] - coefficients @ within[:-1, -1]
     total = within[-1, -1] + between
     fit = pa.table({"term": list(variables)[:-1], "coefficient": coefficients})
@@ -68,6 +68,12 @@ def price_coefficients(listings: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def _solve(products: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Solve normal equations at unit scale, so that a term with absurd values drowns no other."""
+    scale = np.sqrt(np.where(products.diagonal() > 0, products.diagonal(), 1))
+    return np.linalg.lstsq(products / np.outer(scale, scale), targets / scale)[0] / scale
+
+
 def _sums_of_squares(rows: DataFrame, by: str, names: list[str]) -> tuple[int, np.ndarray, float]:
     """The rows, the cross-products within groups, and the last column's squares between them."""
     pairs = list(combinations_with_replacement(range(len(names)), 2))

@@ -24,7 +24,16 @@ class Selection:
     date_to: date | None = None
     boroughs: Collection[str] | None = None
 
+    def narrow(self, listings: DataFrame) -> DataFrame:
+        """Landed listings within the dates. ISO dates sort as text, so the scan can filter."""
+        if self.date_from is not None:
+            listings = listings.where(F.col("listing_date") >= self.date_from.isoformat())
+        if self.date_to is not None:
+            listings = listings.where(F.col("listing_date") <= self.date_to.isoformat())
+        return listings
+
     def apply(self, mart: DataFrame) -> DataFrame:
+        """The rows of a mart that pass both filters."""
         if self.date_from is not None:
             mart = mart.where(F.col("date_listed") >= self.date_from)
         if self.date_to is not None:

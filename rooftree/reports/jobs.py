@@ -36,7 +36,7 @@ def dashboard_summary_page(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """Feed the summary page: counts and prices by borough and type, with subtotals."""
-    return dashboard.summary_page(feature_rows(*read_feed(spark, data_dir)), selection)
+    return dashboard.summary_page(_features_for(selection, spark, data_dir), selection)
 
 
 def dashboard_stations_page(
@@ -50,14 +50,14 @@ def dashboard_leasehold_page(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """Feed the leasehold page: prices by band of lease length and of service charge."""
-    return dashboard.leasehold_page(feature_rows(*read_feed(spark, data_dir)), selection)
+    return dashboard.leasehold_page(_features_for(selection, spark, data_dir), selection)
 
 
 def dashboard_filtered_prices(
     spark: SparkSession, data_dir: str, selection: Selection = OPENING_SELECTION
 ) -> DataFrame:
     """Give daily counts and prices for a range of listing dates and a choice of boroughs."""
-    return dashboard.daily_prices(feature_rows(*read_feed(spark, data_dir)), selection)
+    return dashboard.daily_prices(_features_for(selection, spark, data_dir), selection)
 
 
 def price_by_size_band(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,3 +181,8 @@ def approx_distinct_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = staged_listings(*read_feed(spark, data_dir))
     stored = sketches.store_property_sketches(Lake.scratch(spark), staged)
     return sketches.properties_by_month_range(stored.read())
+
+
+def _features_for(selection: Selection, spark: SparkSession, data_dir: str) -> DataFrame:
+    listings, lookup = read_feed(spark, data_dir)
+    return feature_rows(selection.narrow(listings), lookup)

@@ -19,6 +19,9 @@ _STARTUP_SETTINGS = {
 _RUNTIME_SETTINGS = {
     # Split a hot join key even where that costs one more shuffle further on.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is judged by compressed bytes, and rows that share a key compress very well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     # A small write to hundreds of day folders is slow on one core, whatever its size in bytes.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB",
     # JSON that repeats a key is still JSON; the last value wins, as it does in a browser.

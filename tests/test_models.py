@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from rooftree.functions.listings import listed_before
-from rooftree.models import cuts, gaps, prices, segments
+from rooftree.models import cuts, effects, gaps, prices, segments
 from rooftree.models.store import load_model, read_quality
 from rooftree.plans.staging import latest_landed
 from rooftree.sources.inputs import read_feed, read_listings
 from rooftree.sources.lake import Lake
+from tests.support import builders as make
 from tests.support.compare import assert_same_rows
 
 JUNE, APRIL = date(2024, 6, 1), date(2024, 4, 1)
@@ -127,3 +128,12 @@ def test_segments_are_tight_stored_and_independent_of_row_order(spark, market, l
     centres = segments.centres_table(lake).read().orderBy("segment_no").toPandas()
     assert list(centres.n_properties) == list(np.bincount(homes.segment_no))
     assert_same_rows(segments.segment_market(lake, listings.repartition(5, "price")), found)
+
+
+@pytest.mark.usefixtures("spark")
+def test_one_absurd_count_does_not_drown_the_other_terms_of_the_regression():
+    homes = [make.listing(size, size_sqm=size, price=100 * size**2) for size in range(30, 60)]
+    homes[3]["bathrooms"] = 1e9
+    fit = effects.price_coefficients(make.listings(*homes), make.lookup())
+    of_size = fit.where("term = 'log_size'").first()
+    assert (of_size.coefficient, of_size.r_squared) == pytest.approx((2, 1))

@@ -16,6 +16,7 @@ from rooftree.operators.ordered import running_total
 from rooftree.plans.features import feature_rows
 from rooftree.plans.staging import latest_located, staged_listings
 from rooftree.reports.dashboard import Selection, daily_prices
+from rooftree.reports.jobs import dashboard_filtered_prices
 from rooftree.schemas import DATE, LONG, declare
 from rooftree.sources.catalog import BucketedTable
 from rooftree.sources.inputs import read_feed, read_input
@@ -88,6 +89,12 @@ def test_the_dashboards_dates_prune_the_marts_partitions(lake, tables):
     assert "EqualTo(borough,Avermoor)" in plan_of(page)
 
 
+def test_the_dashboards_filters_reach_the_scans_of_the_input_tables(spark, market, tables):
+    plan = plan_of(dashboard_filtered_prices(spark, market.folder))
+    assert "GreaterThanOrEqual(listing_date,2024-02-01)" in plan
+    assert "In(borough, [Avermoor" in plan
+
+
 def test_a_join_with_an_aggregate_splits_the_hot_key(lopsided):
     joined = lopsided.join(splittable(lopsided.groupBy("key").count()), "key")
     joined = joined.agg(F.max("id"), F.max("count"))
