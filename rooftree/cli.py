@@ -13,7 +13,10 @@ from rooftree.ingest.archive import copy_daily_files, read_daily_files
 from rooftree.ingest.batches import land_batches
 from rooftree.ingest.daily import Crawl, run_ingest
 from rooftree.ingest.lookup import parse_release, publish_release, read_release
+from rooftree.models import cuts, prices
+from rooftree.models.store import load_model
 from rooftree.plans.build import MODELS, build_models, model_summary, run_daily_cycle
+from rooftree.plans.staging import landed_between
 from rooftree.registry import all_jobs
 from rooftree.reports import dashboard
 from rooftree.session import build_session
@@ -127,9 +130,33 @@ def _dashboard(args: argparse.Namespace) -> None:
     _deliver(page(getattr(_lake(args), mart).read(), selection), args.out)
 
 
+def _train(args: argparse.Namespace) -> None:
+    """Fit a model to the lake's earlier listings, check it on the later ones, and store it."""
+    lake = _lake(args)
+    listings = lake.listings.read()
+    if args.model == prices.MODEL_NAME:
+        prices.train(lake, prices.priced_properties(listings, _published_lookup(lake)), args.before)
+    else:
+        cuts.train(lake, cuts.first_sightings(listings), args.before)
+
+
+def _score(args: argparse.Namespace) -> None:
+    """Apply a stored model to the properties of the lake's later daily files."""
+    lake = _lake(args)
+    listings, model = lake.listings.read(), load_model(lake, args.model)
+    if args.model == prices.MODEL_NAME:
+        later = landed_between(listings, args.after, None)
+        scored = prices.predict(model, prices.priced_properties(later, _published_lookup(lake)))
+    else:
+        sightings = cuts.first_sightings(listings)
+        scored = cuts.predict(model, sightings.where(sightings.first_seen > args.after))
+    _deliver(scored, args.out)
+
+
 def _run(args: argparse.Namespace) -> None:
-    """Run one of the jobs over a folder of input tables."""
-    _deliver(all_jobs()[args.job](build_session(args.master), args.tables), args.out)
+    """Run one of the jobs over a folder of input tables, or over a lake's listings and lookup."""
+    days = {name: date.fromisoformat(day) for name, day in args.day}
+    _deliver(all_jobs()[args.job](build_session(args.master), args.tables, **days), args.out)
 
 
 def _jobs(_args: argparse.Namespace) -> None:
@@ -201,6 +228,21 @@ def _parser() -> argparse.ArgumentParser:
     page.add_argument("--to", dest="date_to", help="last listing date", **day)
     page.add_argument("--borough", action="append", help="may be given several times")
 
-    command("run", _run, tables, out).add_argument("job", choices=all_jobs(), metavar="job")
+    train, score = command("train", _train, lake), command("score", _score, lake, out)
+    for with_model in (train, score):
+        with_model.add_argument("model", choices=[prices.MODEL_NAME, cuts.MODEL_NAME])
+    train.add_argument("--before", required=True, help="first day not to learn from", **day)
+    score.add_argument("--after", required=True, help="last day not to score", **day)
+
+    job = command("run", _run, tables, out)
+    job.add_argument("job", choices=all_jobs(), metavar="job")
+    job.add_argument(
+        "--day",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("PARAMETER", "YYYY-MM-DD"),
+        help="set a date that the job takes, such as listed_from",
+    )
     command("jobs", _jobs)
     return parser

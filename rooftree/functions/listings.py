@@ -12,6 +12,12 @@ from rooftree.functions.casts import parse_iso_date
 # The property type of a listing whose page names none.
 UNKNOWN_TYPE = "N/A"
 
+# A row that lands more than this many days after its listing date has missed the weekly figures.
+LATE_DAYS = 14
+
+# From this many years on, a lease no longer weighs on the price.
+LONG_LEASE_YEARS = 120
+
 # Property types that agents use interchangeably for a flat.
 FLAT_TYPES = ("flat", "apartment", "maisonette", "penthouse", "studio")
 

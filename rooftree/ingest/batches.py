@@ -43,7 +43,7 @@ class GateResult:
             raise ExceptionGroup("batches failed the schema check", self.errors)
 
 
-def judge_batches(scraped: DataFrame) -> DataFrame:
+def batch_verdicts(scraped: DataFrame) -> DataFrame:
     """One row per batch. A single row that does not fit fails the whole of it."""
     passed = F.col("n_bad") == 0
     return (
@@ -79,7 +79,7 @@ def land_batches(lake: Lake, scraped: DataFrame) -> GateResult:
 
 
 def quarantine_rows(lake: Lake, scraped: DataFrame) -> DataFrame:
-    """Judge rows one by one: store the good ones typed, and the others unchanged with their faults.
+    """Check rows one by one: store the good ones typed, and the others unchanged with their faults.
 
     Returns every row typed, with `is_accepted` and `bad_columns`.
     """
@@ -94,7 +94,7 @@ def quarantine_rows(lake: Lake, scraped: DataFrame) -> DataFrame:
 
 
 def _set_aside_failures(lake: Lake, scraped: DataFrame) -> GateResult:
-    verdicts = materialize(judge_batches(scraped))
+    verdicts = materialize(batch_verdicts(scraped))
     failed = verdicts.where(F.col("n_bad") > 0)
     errors = tuple(
         BatchSchemaError(batch.run_date, batch.attempt, batch.n_bad, lake.failed_batches.path)

@@ -21,11 +21,11 @@ from rooftree.sources.lake import Lake
 log = logging.getLogger(__name__)
 
 
-def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_ingest(spark: SparkSession, data_dir: str, test_mode: bool = False) -> DataFrame:
     """Run the whole ingest and show the landed rows through the registered table."""
     lake = Lake.scratch(spark)
     release = parse_release(read_input(spark, data_dir, "postcode_csv"))
-    run_ingest(lake, Crawl.read(spark, data_dir), release)
+    run_ingest(lake, Crawl.read(spark, data_dir), release, test_mode=test_mode)
     return spark.table(table_name(lake, LISTINGS_TABLE)).select(*pages.LANDED_COLUMNS)
 
 

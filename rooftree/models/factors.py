@@ -13,7 +13,7 @@ from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.reports.leases import LONG_LEASE_YEARS
+from rooftree.functions.listings import LONG_LEASE_YEARS
 
 log = logging.getLogger(__name__)
 

@@ -67,13 +67,15 @@ def stations_mart_incremental(
     return lake.stations.read()
 
 
-def model_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_build(
+    spark: SparkSession, data_dir: str, select: Sequence[str] = build.MODELS
+) -> DataFrame:
     """Build all views and marts twice, the second time to no effect, and sum up each."""
     lake = Lake.scratch(spark)
     listings, lookup = read_feed(spark, data_dir)
     for _ in range(2):
-        build.build_models(lake, listings, lookup)
-    return build.model_summary(lake)
+        built = build.build_models(lake, listings, lookup, select).built
+    return build.model_summary(lake, built)
 
 
 def daily_run_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:

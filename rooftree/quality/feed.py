@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rooftree.functions.listings import date_listed, plain_label, postcode, text_digest
+from rooftree.functions.listings import LATE_DAYS, date_listed, plain_label, postcode, text_digest
 from rooftree.operators.calendar import fill_gaps
 from rooftree.operators.joins import splittable
 from rooftree.schemas import BINARY, DOUBLE, LISTING, LONG, STATION_NAMES, TEXT
@@ -19,9 +19,8 @@ DOCUMENTED_VALUES = {
     "tenure_type": ("leasehold", "freehold", "share of freehold", "commonhold"),
 }
 
-# Days from the listing date to landing, up to which a row is on time, or merely late.
+# Days from the listing date to landing, up to which a row is on time.
 ON_TIME_DAYS = 1
-LATE_DAYS = 14
 
 _LONG_TEXT_BYTES = 100
 _SKETCH_GROUPS = 256

@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.functions.listings import is_leasehold, price_per_sqm
+from rooftree.functions.listings import LONG_LEASE_YEARS, is_leasehold, price_per_sqm
 from rooftree.operators.joins import broadcast_if_small
 from rooftree.operators.ordered import exact_quantiles
 from rooftree.plans.features import LEASE_BANDS
 from rooftree.plans.staging import latest_located
 from rooftree.workspace import materialize
 
-# From this many years on, a lease no longer weighs on the price.
-LONG_LEASE_YEARS = 120
-
 
 def yearly_costs(listings: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per borough: leaseholders' mean ground rent and service charge, and their share of price.

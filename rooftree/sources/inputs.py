@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rooftree import schemas
 from rooftree.session import configure
+from rooftree.sources import folders
+from rooftree.sources.lake import Lake
 
 INPUT_SCHEMAS = {
     "raw_listings": schemas.RAW_LISTINGS,
@@ -24,8 +26,14 @@ def input_path(data_dir: str, table: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return configure(spark).read.schema(INPUT_SCHEMAS[table]).parquet(input_path(data_dir, table))
+    """Read an input table with its declared schema. The root of a lake supplies two of them."""
+    path, schema = input_path(data_dir, table), INPUT_SCHEMAS[table]
+    if not folders.exists(spark, path):
+        lake = Lake(spark, str(data_dir))
+        kept = {"raw_listings": lake.listings, "postcode_lookup": lake.lookup}.get(table)
+        if kept and kept.exists():
+            return kept.read().select(*schema.names)
+    return configure(spark).read.schema(schema).parquet(path)
 
 
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:

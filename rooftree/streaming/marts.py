@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rooftree.functions.listings import LATE_DAYS
 from rooftree.operators.changelog import current_rows, log_entries
 from rooftree.operators.joins import broadcast_if_small
 from rooftree.plans import features, staging, stations
-from rooftree.quality.feed import LATE_DAYS
 from rooftree.schemas import INT, LONG, PRICE_TO_STATIONS, declare
 from rooftree.sources.lake import Lake
 from rooftree.sources.tables import SwappedTable, days_in, on_days

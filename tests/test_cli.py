@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from datetime import date
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -56,6 +60,24 @@ def test_import_then_follow_the_crawl_and_the_daily_files(on_lake, lake, tables,
     assert lake.features.read().count() == 7
 
 
+@pytest.mark.parametrize("model", ["asking_price", "price_cut_risk"])
+def test_a_stored_model_scores_the_later_files(on_lake, lake, tmp_path, model):
+    later = make.listing(9, listing_date="2024-06-01", ingest_date=date(2024, 6, 1))
+    lake.listings.overwrite(make.listings(make.listing(1), make.listing(2), later))
+    lake.lookup.overwrite(make.lookup())
+    on_lake("train", model, "--before", "2024-04-01")
+    on_lake("score", model, "--after", "2024-05-31", "--out", str(tmp_path / "scores"))
+    assert pq.read_table(tmp_path / "scores")["id"].to_pylist() == [9]
+
+
+def test_a_job_runs_over_a_lake_with_a_date_of_ones_own(lake, tmp_path):
+    lake.listings.overwrite(make.listings(make.listing(1, ingest_date=date(2025, 1, 1))))
+    lake.lookup.overwrite(make.lookup())
+    options = ["--tables", lake.root, "--day", "stored_through", "2025-01-01"]
+    main(["run", "strict_append_audit", *options, "--out", str(tmp_path / "audit")])
+    assert sorted(pq.read_table(tmp_path / "audit")["n_target"].to_pylist()) == [0, 1, 1]
+
+
 def test_a_failed_batch_fails_the_command_but_not_the_good_batch(on_lake, lake, tables):
     assert on_lake("land", *tables) == 1
     assert_same_rows(lake.listings.read().select("id"), [(1,)])
@@ -72,3 +94,8 @@ def test_jobs_are_listed_and_run_by_name(tables, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
     main(["run", "daily_activity", *tables])
     assert "2024-03-01" in capsys.readouterr().out
+
+
+def test_the_documentation_lists_every_job():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", text, re.MULTILINE) == list(all_jobs())

@@ -159,3 +159,17 @@ def test_every_fully_measured_property_gets_a_segment(feed, job):
     result = feed.run(job).to_pandas()
     assert sorted(result.id) == sorted(wanted.id)
     assert result.segment_no.between(0, 7).all()
+
+
+@of_job("same_home_fuzzy_match")
+def test_a_match_points_to_the_first_id_of_a_home_in_the_same_postcode(feed, job):
+    postcodes = {
+        row["id"]: f"{row['outcode']}{row['incode']}".replace(" ", "").upper()
+        for row in feed.stated("latest_landed_rows").to_pylist()
+    }
+    result = feed.run(job).to_pylist()
+    homes = {row["id"]: row["home_id"] for row in result}
+    assert len(homes) == len(result)
+    for id, home_id in homes.items():
+        assert home_id < id and home_id not in homes
+        assert postcodes[id] == postcodes[home_id]

@@ -117,12 +117,26 @@ def checked_object(text, columns):
 def test_json_must_be_exactly_one_document():
     whole = '{"k": {"n": 1}}'
     cases = {f" {whole}\n": "1", '{"k": {"n": 1, "n": 2}, "seal": "x"}': "2"}
-    broken = [f"{whole};", f"{whole} {whole}", f"{whole},{whole}", f'{whole},{{"seal":0}}]']
-    broken += [whole[:-1], f"[{whole}]", whole.replace('"', "'"), '{"k": [1]}', "null", "", "]", None]
+    broken = [f"{whole};", f"{whole} {whole}", f"{whole},{whole}", f'{whole},{{"seal":0}}]}}']
+    broken += [whole[:-1], f"[{whole}]", whole.replace('"', "'"), '{"k": [1]}']
+    broken += ["null", "", "]", None]
     cases |= dict.fromkeys(broken)
     assert evaluate(lambda text: checked_object(text, "n string")["n"], cases) == cases
 
 
+def test_damaged_json_is_refused_as_by_pythons_parser():
+    whole = json.dumps({"a": [1, {}], "k": {"t": 'é "q"\n', "n": [-0.5e3, True, None, {"x": 10}]}})
+    random, verdicts = Random(0), {}
+    for _ in range(3000):
+        at, slip = random.randrange(len(whole) + 1), random.choice([*'{}[],:"\\\' \n0.e-/', ""])
+        text = whole[:at] + slip + whole[at + random.randrange(3) :]
+        try:
+            verdicts[text] = isinstance(json.loads(text).get("k"), dict)
+        except ValueError:
+            verdicts[text] = False
+    assert evaluate(lambda text: has_object(text, "k").eqNullSafe(True), verdicts) == verdicts
+
+
 def test_a_misfit_in_json_spoils_only_its_own_place():
     text = json.dumps({"k": {"a": "text", "b": [5, {"n": 1}, None], "c": 2.5}})
     columns = "a struct<n string>, b array<struct<n string>>, c string"

@@ -59,8 +59,9 @@ def test_stored_price_model_ignores_newer_prices_and_the_order_of_rows(lake, pri
     price = F.when(listed_before(JUNE), F.col("price")).otherwise(F.col("price") * 7)
     altered = properties.withColumn("price", price).repartition(3, "price")
     prices.train(lake, altered, JUNE)
+    stored = load_model(lake, prices.MODEL_NAME)
     assert_same_rows(
-        prices.predict(prices.stored_model(lake), altered).select("id", "predicted_price"),
+        prices.predict(stored, altered).select("id", "predicted_price"),
         prices.predict(model, properties).select("id", "predicted_price"),
     )
 

@@ -78,7 +78,8 @@ def test_the_strict_append_rule_does_not_broadcast_the_mart(tables):
 def test_pages_are_parsed_once_and_without_python(spark, market, tables):
     pages = read_input(spark, market.folder, "listing_pages")
     plan = plan_of(parse_pages(pages).where("status = 'ok'"))
-    assert plan.count("parseJson") == plan.count("FileScan") == 1
+    for step in ("FileScan", "from_json(StructField(pair", "from_json(StructField(propertyData"):
+        assert plan.count(step) == 1
     assert "Python" not in plan
 
 
