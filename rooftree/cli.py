@@ -40,6 +40,7 @@ _PAGES = {
 _MART_STREAMS = {
     "features": marts.follow_features,
     "stations": marts.follow_stations,
+    "station-history": marts.follow_station_history,
     "weekly-prices": marts.follow_weekly_prices,
     "price-drops": lambda lake, days, _lookup: alerts.follow_price_drops(lake, days),
 }
@@ -170,9 +171,10 @@ def _lake(args: argparse.Namespace) -> Lake:
 
 
 def _published_lookup(lake: Lake) -> DataFrame:
-    if not lake.lookup.exists():
+    lookup = lake.lookup.read()
+    if lookup.isEmpty():
         raise SystemExit(f"no lookup is published in {lake.root}; run `ingest` or `import` first")
-    return lake.lookup.read()
+    return lookup
 
 
 def _deliver(result: DataFrame, folder: str | None) -> None:

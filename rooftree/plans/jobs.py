@@ -58,7 +58,10 @@ def features_mart_incremental(
 def stations_mart_incremental(
     spark: SparkSession, data_dir: str, earlier_runs: Sequence[date] = EARLIER_RUNS
 ) -> DataFrame:
-    """Grow the price-to-stations mart over several runs, each weighing all the files so far."""
+    """Grow the price-to-stations mart over several runs, each weighing all the files so far.
+
+    That suits runs which are months apart. Daily ones are cheaper by `station_log.append_batch`.
+    """
     lake = Lake.scratch(spark)
     listings, lookup = read_feed(spark, data_dir)
     for run_day in (*sorted(earlier_runs), None):

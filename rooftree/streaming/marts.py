@@ -6,14 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions.listings import LATE_DAYS
-from rooftree.operators.changelog import current_rows, log_entries
-from rooftree.operators.joins import broadcast_if_small
-from rooftree.plans import features, staging, stations
-from rooftree.schemas import INT, LONG, PRICE_TO_STATIONS, declare
+from rooftree.plans import features, staging, station_log
 from rooftree.sources.lake import Lake
-from rooftree.sources.tables import SwappedTable, days_in, on_days
+from rooftree.sources.tables import SwappedTable
 from rooftree.streaming.files import run_to_end
-from rooftree.workspace import materialize
 
 
 def follow_features(lake: Lake, days: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -32,43 +28,25 @@ def follow_features(lake: Lake, days: DataFrame, lookup: DataFrame) -> DataFrame
 def follow_stations(lake: Lake, listings: DataFrame, lookup: DataFrame) -> DataFrame:
     """Keep the stations mart at one row per property from listings in any order; return the mart.
 
-    A log records each change of a property's latest listing, shown or not. A station that reaches
-    the minimum thus brings its earlier properties along, and one that falls below takes them out.
-    A batch shuffles only its own properties and the days of the mart that it changes.
+    A station that reaches the minimum brings its earlier properties along, and one that falls
+    below it takes them out.
     """
-    most_recent = staging.most_recent(stations.SOURCE_COLUMNS)
-    logged = ["id", *most_recent.latest, *most_recent.least, "postcode", "borough"]
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        offered = staging.located_listings(batch, lookup).select(*logged)
-        schema = declare(offered.schema, weight=INT, batch_no=LONG)
-        log = lake.table("state/latest_listings", schema, "batch_no", rebalance=False)
-        # A repeated batch starts from the same past, and replaces its own entries.
-        past = log.read().where(F.col("batch_no") < batch_no)
-        if log.exists():
-            past = past.join(broadcast_if_small(batch.select("id").distinct()), "id", "left_semi")
-        entries = log_entries(past, offered, "id", most_recent)
-        log.replace_partitions(entries.withColumn("batch_no", F.lit(batch_no)))
-        _rewrite_changed_days(lake, log.read(), batch_no)
+        station_log.merge_batch(lake, batch, lookup, batch_no)
 
     run_to_end(lake, "price_to_stations", listings, merge)
     return lake.stations.read()
 
 
-def _rewrite_changed_days(lake: Lake, log: DataFrame, batch_no: int) -> None:
-    """Rebuild the days with an entry of this batch, or of a station that it tips either way."""
-    entries = stations.station_candidates(log, "weight", "batch_no")
-    is_new = F.col("batch_no") == batch_no
-    n_before = F.sum(F.when(is_new, 0).otherwise(F.col("weight")))
-    support = entries.groupBy("nearest_station").agg(
-        (F.sum("weight") >= stations.MIN_PROPERTIES).alias("is_shown"),
-        (n_before >= stations.MIN_PROPERTIES).alias("was_shown"),
-    )
-    complete = entries.dropna(subset=stations.TOTAL_DISTANCE)
-    judged = complete.join(broadcast_if_small(support), "nearest_station")
-    days = days_in(judged.where(is_new | (F.col("is_shown") != F.col("was_shown"))), "date_listed")
-    shown = judged.where(F.col("is_shown") & on_days("date_listed", days))
-    lake.stations.replace_days(materialize(current_rows(shown, PRICE_TO_STATIONS.names)), days)
+def follow_station_history(lake: Lake, listings: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Append to the stations mart what a build after each batch would append; return the mart."""
+
+    def append(batch: DataFrame, batch_no: int) -> None:
+        station_log.append_batch(lake, batch, lookup, batch_no)
+
+    run_to_end(lake, "price_to_stations", listings, append)
+    return lake.stations.read()
 
 
 def follow_weekly_prices(lake: Lake, listings: DataFrame, lookup: DataFrame) -> DataFrame:
