@@ -22,7 +22,10 @@ log = logging.getLogger(__name__)
 
 
 def daily_ingest(spark: SparkSession, data_dir: str, test_mode: bool = False) -> DataFrame:
-    """Run the whole ingest and show the landed rows through the registered table."""
+    """Run the whole ingest and show the landed rows through the registered table.
+
+    This is the day's first step. Only pages that a valid search links to are trusted to land.
+    """
     lake = Lake.scratch(spark)
     release = parse_release(read_input(spark, data_dir, "postcode_csv"))
     run_ingest(lake, Crawl.read(spark, data_dir), release, test_mode=test_mode)
@@ -30,14 +33,20 @@ def daily_ingest(spark: SparkSession, data_dir: str, test_mode: bool = False) ->
 
 
 def batch_schema_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accept or fail each scraped batch as a whole, and show the verdicts."""
+    """Accept or fail each scraped batch as a whole, and show the verdicts.
+
+    One misfit suggests that the scraper broke, so none of that run should reach the marts.
+    """
     result = batches.gate_batches(Lake.scratch(spark), read_input(spark, data_dir, "scraped_rows"))
     _log_failures(result)
     return result.verdicts
 
 
 def land_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the scraped batches on top of the history, and show what each day then holds."""
+    """Land the scraped batches on top of the history, and show what each day then holds.
+
+    A day can then be scraped again without fear: a good attempt replaces it and a bad one does not.
+    """
     lake = Lake.scratch(spark)
     copy_daily_files(lake, read_listings(spark, data_dir))
     _log_failures(batches.land_batches(lake, read_input(spark, data_dir, "scraped_rows")))
@@ -54,7 +63,10 @@ def land_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_schema_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accept or quarantine scraped rows one by one, and show their numbers and faults."""
+    """Accept or quarantine scraped rows one by one, and show their numbers and faults.
+
+    The gentler choice for a feed in which a few odd values should not cost a whole day.
+    """
     scraped = read_input(spark, data_dir, "scraped_rows")
     numbers = [field.name for field in LISTING if field.dataType != TEXT]
     typed = batches.quarantine_rows(Lake.scratch(spark), scraped)
@@ -62,7 +74,10 @@ def row_schema_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_postcode_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the new postcode release over the lookup in use, and show the published table."""
+    """Publish the new postcode release over the lookup in use, and show the published table.
+
+    Postcodes are added, retired and moved, and only a whole release says which still exist.
+    """
     lake = Lake.scratch(spark)
     lake.lookup.overwrite(read_input(spark, data_dir, "postcode_lookup"))
     publish_release(lake, parse_release(read_input(spark, data_dir, "postcode_csv")))
@@ -72,7 +87,10 @@ def publish_postcode_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_source_tables(
     spark: SparkSession, data_dir: str, registered_on: date = date(2024, 6, 1)
 ) -> DataFrame:
-    """Register the sources, land the later days, and count what the catalog tables then show."""
+    """Register the sources, land the later days, and count what the catalog tables then show.
+
+    SQL users and BI tools reach the lake by table name, and must see each new day without a copy.
+    """
     lake = Lake.scratch(spark)
     listings, lookup = read_feed(spark, data_dir)
     is_early = F.col("ingest_date") < registered_on
@@ -96,53 +114,80 @@ def register_source_tables(
 
 
 def search_request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each search request and give the URL of its first page of results."""
+    """Check each search request and give the URL of its first page of results.
+
+    The site offers only a few age limits, so other requests are set aside before they cost a fetch.
+    """
     requests = read_input(spark, data_dir, "search_requests")
     search.set_aside_invalid(Lake.scratch(spark), requests)
     return search.first_page_urls(requests)
 
 
 def search_page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the result pages that each search needs, marking those already fetched."""
+    """List the result pages that each search needs, marking those already fetched.
+
+    A crawl is complete only with every page that the announced number of results calls for.
+    """
     requests = read_input(spark, data_dir, "search_requests")
     return search.page_plan(requests, read_pages(spark, data_dir, "search_pages"))
 
 
 def search_pages_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the URL of every further result page that a valid search still lacks."""
+    """Give the URL of every further result page that a valid search still lacks.
+
+    This is the crawler's work list once it has each search's first page.
+    """
     requests = read_input(spark, data_dir, "search_requests")
     return search.pages_to_fetch(requests, read_pages(spark, data_dir, "search_pages"))
 
 
 def search_result_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the listing links on every result page, without the advert at the top."""
+    """List the listing links on every result page, without the advert at the top.
+
+    The advert is paid for and need not match the search; the other cards are what is fetched next.
+    """
     links = search.result_links(read_pages(spark, data_dir, "search_pages"))
     return links.select("search_page_id", "card_no", "request_id", "url")
 
 
 def listing_page_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for every listing page whether it can be read, and quarantine it if not."""
+    """Say for every listing page whether it can be read, and quarantine it if not.
+
+    The status tells a withdrawn listing from a failed fetch and from a change of the site.
+    """
     return pages.triage(Lake.scratch(spark), read_pages(spark, data_dir, "listing_pages"))
 
 
 def listing_price_and_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the price and the kind and date of the last update from each listing page."""
+    """Read the price and the kind and date of the last update from each listing page.
+
+    Words such as "yesterday" count from the fetch, so old pages can be read again at any time.
+    """
     found = _model_fields(spark, data_dir, fields.price_and_update())
     return found.withColumn("date_listed", date_listed()).drop("listing_date")
 
 
 def listing_station_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the address, the agent and three stations from each listing page."""
+    """Read the address, the agent and three stations from each listing page.
+
+    The postcode places a home in its borough, and the stations feed the stations mart.
+    """
     return _model_fields(spark, data_dir, fields.location_and_agent())
 
 
 def listing_rooms_and_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read type, size, rooms, tenure and yearly costs from each listing page."""
+    """Read type, size, rooms, tenure and yearly costs from each listing page.
+
+    These are the features that prices are set against; an unstated one must not pass for zero.
+    """
     return _model_fields(spark, data_dir, fields.rooms_and_tenure())
 
 
 def listing_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the agent's description from each listing page, as plain text."""
+    """Read the agent's description from each listing page, as plain text.
+
+    Keyword reports, matching and the type model all work on this text.
+    """
     live = read_pages(spark, data_dir, "listing_pages").where(~pages.is_gone())
     return pages.read_fields(live, fields.description())
 

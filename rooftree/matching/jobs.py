@@ -10,10 +10,16 @@ from rooftree.sources.inputs import read_listings
 
 
 def relisted_home_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the ids that share an address or a description, and so stand for one home."""
+    """Group the ids that share an address or a description, and so stand for one home.
+
+    Counting ids overstates supply, since homes are relisted and offered by several agents.
+    """
     return home_groups(read_listings(spark, data_dir))
 
 
 def same_home_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match listings of one home despite respelt addresses and rewritten descriptions."""
+    """Match listings of one home despite respelt addresses and rewritten descriptions.
+
+    It finds the homes that changed agents, which exact comparison misses.
+    """
     return same_homes(read_listings(spark, data_dir))

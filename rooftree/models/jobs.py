@@ -20,7 +20,10 @@ SEEN_FROM = date(2024, 4, 1)
 def asking_price_model(
     spark: SparkSession, data_dir: str, listed_from: date = LISTED_FROM
 ) -> DataFrame:
-    """Learn asking prices from earlier listings, and estimate one for each newer property."""
+    """Learn asking prices from earlier listings, and estimate one for each newer property.
+
+    A price far from its estimate is a bargain, a hopeful seller or a typing error.
+    """
     properties = prices.priced_properties(*read_feed(spark, data_dir))
     model = prices.train(Lake.scratch(spark), properties, listed_from)
     newer = properties.where(~listed_before(listed_from))
@@ -30,13 +33,19 @@ def asking_price_model(
 def price_explanations(
     spark: SparkSession, data_dir: str, listed_from: date = LISTED_FROM
 ) -> DataFrame:
-    """Explain each property's estimated price in pounds per factor, such as size or location."""
+    """Explain each property's estimated price in pounds per factor, such as size or location.
+
+    People trust an estimate more when they can see what raised and what lowered it.
+    """
     properties = prices.priced_properties(*read_feed(spark, data_dir))
     return prices.explain(prices.train(Lake.scratch(spark), properties, listed_from), properties)
 
 
 def price_cut_risk(spark: SparkSession, data_dir: str, seen_from: date = SEEN_FROM) -> DataFrame:
-    """Predict from each newer property's first sighting whether it is cut within 45 days."""
+    """Predict from each newer property's first sighting whether it is cut within 45 days.
+
+    It tells a buyer where waiting, or a lower offer, is likely to pay.
+    """
     sightings = cuts.first_sightings(read_listings(spark, data_dir))
     model = cuts.train(Lake.scratch(spark), sightings, seen_from)
     newer = sightings.where(F.col("first_seen") >= seen_from)
@@ -46,32 +55,50 @@ def price_cut_risk(spark: SparkSession, data_dir: str, seen_from: date = SEEN_FR
 def missing_size_model(
     spark: SparkSession, data_dir: str, listed_from: date = LISTED_FROM
 ) -> DataFrame:
-    """Estimate the floor area of the properties that state none."""
+    """Estimate the floor area of the properties that state none.
+
+    Many listings have no size, and reports by area would otherwise ignore them.
+    """
     return gaps.estimate_sizes(Lake.scratch(spark), read_listings(spark, data_dir), listed_from)
 
 
 def missing_type_model(
     spark: SparkSession, data_dir: str, listed_from: date = LISTED_FROM
 ) -> DataFrame:
-    """Infer the type of the properties that state none."""
+    """Infer the type of the properties that state none.
+
+    The description usually gives it away, so these homes need not stay in a category of unknowns.
+    """
     return gaps.infer_types(Lake.scratch(spark), read_listings(spark, data_dir), listed_from)
 
 
 def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide the properties into eight market segments."""
+    """Divide the properties into eight market segments.
+
+    Segments group homes that compete for the same buyers, across borough lines.
+    """
     return segments.segment_market(Lake.scratch(spark), read_listings(spark, data_dir))
 
 
 def station_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate each station's price level from the mix of homes around it."""
+    """Separate each station's price level from the mix of homes around it.
+
+    A station ringed by large houses looks dear on the dashboard even if its location is not.
+    """
     return effects.station_price_factors(read_listings(spark, data_dir))
 
 
 def price_factor_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how size, rooms, station distance and tenure each affect price."""
+    """Estimate how size, rooms, station distance and tenure each affect price.
+
+    Charts of one feature at a time credit it with the effects of all that go with it.
+    """
     return effects.price_coefficients(*read_feed(spark, data_dir))
 
 
 def repeat_listing_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a monthly price index from properties that were listed in several months."""
+    """Fit a monthly price index from properties that were listed in several months.
+
+    A median also moves when different homes come to market; this index moves only with prices.
+    """
     return index.price_index(read_listings(spark, data_dir))

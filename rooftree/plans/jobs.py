@@ -21,24 +21,36 @@ EARLIER_RUNS = (date(2024, 3, 31), date(2024, 5, 31))
 
 
 def stage_postcode_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the staging view of the postcode lookup."""
+    """Create the staging view of the postcode lookup.
+
+    Everything downstream names this view, and so need not know how the lookup is stored.
+    """
     return build.create_lookup_view(read_input(spark, data_dir, "postcode_lookup"))
 
 
 def stage_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the staging view of the listings, with postcode, date, price per bedroom, borough."""
+    """Create the staging view of the listings, with postcode, date, price per bedroom, borough.
+
+    Both marts start here, so that they agree on what a listing's date and borough are.
+    """
     return build.create_listings_view(*read_feed(spark, data_dir)).select(*staging.STAGED_COLUMNS)
 
 
 def features_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the price-to-features mart from scratch."""
+    """Build the price-to-features mart from scratch.
+
+    It backs the summary and leasehold pages. Whole buildings are left out, as they distort prices.
+    """
     lake = Lake.scratch(spark)
     lake.features.overwrite(features.feature_rows(*read_feed(spark, data_dir)))
     return lake.features.read().select(*PRICE_TO_FEATURES.names)
 
 
 def stations_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the price-to-stations mart from scratch."""
+    """Build the price-to-stations mart from scratch.
+
+    It backs the stations page. A home counts once, and a station only with five homes or more.
+    """
     lake = Lake.scratch(spark)
     lake.stations.overwrite(stations.station_rows(*read_feed(spark, data_dir)))
     return lake.stations.read()
@@ -47,7 +59,10 @@ def stations_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def features_mart_incremental(
     spark: SparkSession, data_dir: str, earlier_runs: Sequence[date] = EARLIER_RUNS
 ) -> DataFrame:
-    """Grow the price-to-features mart over several runs, each reading only its new files."""
+    """Grow the price-to-features mart over several runs, each reading only its new files.
+
+    History dwarfs a day's rows, so a run adds the ids and dates that are new and rewrites nothing.
+    """
     lake = Lake.scratch(spark)
     listings, lookup = read_feed(spark, data_dir)
     for delivery in staging.deliveries(listings, earlier_runs):
@@ -73,7 +88,10 @@ def stations_mart_incremental(
 def model_build(
     spark: SparkSession, data_dir: str, select: Sequence[str] = build.MODELS
 ) -> DataFrame:
-    """Build all views and marts twice, the second time to no effect, and sum up each."""
+    """Build all views and marts twice, the second time to no effect, and sum up each.
+
+    The second build shows that a scheduler may safely retry the first.
+    """
     lake = Lake.scratch(spark)
     listings, lookup = read_feed(spark, data_dir)
     for _ in range(2):
@@ -82,7 +100,10 @@ def model_build(
 
 
 def daily_run_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the history, run one daily cycle on top, and show the feature rows that it added."""
+    """Load the history, run one daily cycle on top, and show the feature rows that it added.
+
+    This is an ordinary day in one call: pages in, both marts up to date.
+    """
     lake = Lake.scratch(spark)
     history, lookup = read_feed(spark, data_dir)
     copy_daily_files(lake, history)
@@ -92,7 +113,10 @@ def daily_run_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features_mart_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch the price-to-features mart up over all daily files, and log each day's effect."""
+    """Catch the price-to-features mart up over all daily files, and log each day's effect.
+
+    After an outage, one pass gives the mart that the missed daily runs would have built.
+    """
     lake = Lake.scratch(spark)
     listings, lookup = read_feed(spark, data_dir)
     features.catch_up_features(lake, features.feature_rows(listings, lookup))
@@ -100,7 +124,10 @@ def features_mart_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_listing_per_property(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the staged history to each property's most recent listing."""
+    """Reduce the staged history to each property's most recent listing.
+
+    A home returns with every price cut, and would otherwise weigh more the worse it sells.
+    """
     return staging.latest_with_totals(
         staging.located_listings(*read_feed(spark, data_dir)),
         "listing_type",
@@ -113,7 +140,10 @@ def latest_listing_per_property(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def nearest_station_choice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the station that the mart picks for each listing beside the plainly closest one."""
+    """Show the station that the mart picks for each listing beside the plainly closest one.
+
+    The two differ on ties and missing distances, which explains surprises on the stations page.
+    """
     return read_listings(spark, data_dir).select(
         "id",
         "ingest_date",
@@ -126,12 +156,18 @@ def nearest_station_choice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the properties behind each station and say whether the mart shows it."""
+    """Count the properties behind each station and say whether the mart shows it.
+
+    It answers why a station is absent from the dashboard, and how close it is to appearing.
+    """
     return stations.support_by_station(*read_feed(spark, data_dir))
 
 
 def current_listings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the daily files into the current-listings table, month by month."""
+    """Merge the daily files into the current-listings table, month by month.
+
+    Readers who want today's price of a home are spared the search through its history.
+    """
     lake = Lake.scratch(spark)
     listings = read_listings(spark, data_dir)
     month_ends = days_in(listings.select(F.last_day("ingest_date").alias("end")), "end")
@@ -143,7 +179,10 @@ def current_listings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stations_mart_merge(
     spark: SparkSession, data_dir: str, outdated_since: date = date(2024, 4, 30)
 ) -> DataFrame:
-    """Merge a fresh build into an outdated price-to-stations mart, and show the changes."""
+    """Merge a fresh build into an outdated price-to-stations mart, and show the changes.
+
+    Appends never withdraw a row; a merge also removes what a fresh build would not hold.
+    """
     lake = Lake.scratch(spark)
     listings, lookup = read_feed(spark, data_dir)
     known_then = staging.landed_between(listings, None, outdated_since)

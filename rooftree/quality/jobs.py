@@ -14,89 +14,140 @@ from rooftree.sources.inputs import read_feed, read_input, read_listings, read_p
 
 
 def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile each search's links with the listing pages fetched for it."""
+    """Reconcile each search's links with the listing pages fetched for it.
+
+    Missed links leave holes in the data, and stray fetches waste the crawl's allowance.
+    """
     return crawl.coverage(Crawl.read(spark, data_dir))
 
 
 def listing_links_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the links of valid searches that were never fetched, or only without success."""
+    """List the links of valid searches that were never fetched, or only without success.
+
+    This is the crawler's work list for a second try. Listings that are gone are not on it.
+    """
     return crawl.links_to_refetch(Crawl.read(spark, data_dir))
 
 
 def page_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the keys and types of the pages' embedded JSON from day to day."""
+    """Track the keys and types of the pages' embedded JSON from day to day.
+
+    A renamed key raises no error; it just turns a column to null. Here it shows on the first day.
+    """
     return crawl.model_drift(read_pages(spark, data_dir, "listing_pages"))
 
 
 def daily_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of every daily file."""
+    """Profile every column of every daily file.
+
+    A jump in nulls, distinct values or range points to the day on which something broke.
+    """
     return feed.column_profile(read_listings(spark, data_dir))
 
 
 def documented_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find listing types, property types and tenures outside the documented sets."""
+    """Find listing types, property types and tenures outside the documented sets.
+
+    Each such value becomes a stray category on the dashboard.
+    """
     return feed.undocumented_values(read_listings(spark, data_dir))
 
 
 def late_listing_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late each daily file's rows are and how many listing dates they span."""
+    """Measure how late each daily file's rows are and how many listing dates they span.
+
+    Each listing date is a partition of the marts, so this also tells what an append will touch.
+    """
     return feed.lateness(read_listings(spark, data_dir))
 
 
 def leaked_description_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find rows that probably carry another listing's description."""
+    """Find rows that probably carry another listing's description.
+
+    Such text misleads keyword reports and links homes that have nothing in common.
+    """
     return feed.leaked_descriptions(read_listings(spark, data_dir))
 
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the feed day by day, including the days on which no file came."""
+    """Show the feed day by day, including the days on which no file came.
+
+    It separates growth in new properties from the same ones coming back at a lower price.
+    """
     return feed.activity(read_listings(spark, data_dir))
 
 
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the days whose file is missing, or far smaller or larger than usual for its weekday."""
+    """Flag the days whose file is missing, or far smaller or larger than usual for its weekday.
+
+    A crawl that broke off early, or caught up on a gap, passes every check of single rows.
+    """
     return feed.volume_anomalies(read_listings(spark, data_dir))
 
 
 def station_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the spellings that split one station into several."""
+    """Find the spellings that split one station into several.
+
+    Each spelling must reach the mart's minimum alone, so the rare ones lose their homes.
+    """
     return feed.station_spellings(read_listings(spark, data_dir))
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the postcodes, stations and agents that hold a hundredth of the feed or more."""
+    """Find the postcodes, stations and agents that hold a hundredth of the feed or more.
+
+    These keys tilt averages and make joins lopsided; one cheap scan names them.
+    """
     return feed.frequent_keys(read_listings(spark, data_dir))
 
 
 def unmatched_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the postcodes whose listings staging loses or multiplies."""
+    """Report the postcodes whose listings staging loses or multiplies.
+
+    It is the list from which to mend the lookup, with the rows at stake for each entry.
+    """
     return lookup.problem_postcodes(*read_feed(spark, data_dir))
 
 
 def unmatched_borough_guesses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a borough for the postcodes that staging loses, from their spelling or outcode."""
+    """Suggest a borough for the postcodes that staging loses, from their spelling or outcode.
+
+    It shows which boroughs the lost listings are missing from, and how sure each guess is.
+    """
     return lookup.likely_boroughs(*read_feed(spark, data_dir))
 
 
 def lookup_release_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what publishing the new postcode release would change, and for how many rows."""
+    """Show what publishing the new postcode release would change, and for how many rows.
+
+    Staging joins all history to the current lookup, so a release also moves old listings.
+    """
     listings, in_use = read_feed(spark, data_dir)
     release = parse_release(read_input(spark, data_dir, "postcode_csv"))
     return lookup.release_impact(release, in_use, listings)
 
 
 def features_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every landed row on its way to the features mart."""
+    """Account for every landed row on its way to the features mart.
+
+    When the mart's count differs from the day's file, this names the rule that made the difference.
+    """
     return marts.row_funnel(*read_feed(spark, data_dir))
 
 
 def missed_price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the prices that a later file corrected but the append-only mart still shows."""
+    """List the prices that a later file corrected but the append-only mart still shows.
+
+    The list tells when a full refresh is due.
+    """
     return marts.missed_corrections(feature_rows(*read_feed(spark, data_dir)))
 
 
 def strict_append_audit(
     spark: SparkSession, data_dir: str, stored_through: date = date(2024, 3, 31)
 ) -> DataFrame:
-    """Compare what the strict and the safe append rule would add to the features mart."""
+    """Compare what the strict and the safe append rule would add to the features mart.
+
+    Under SQL's `NOT IN` one undated row silently ends all appends; this shows how much is at stake.
+    """
     return marts.append_rule_audit(feature_rows(*read_feed(spark, data_dir)), stored_through)

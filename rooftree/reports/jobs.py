@@ -35,149 +35,233 @@ OPENING_SELECTION = Selection(
 def dashboard_summary_page(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
-    """Feed the summary page: counts and prices by borough and type, with subtotals."""
+    """Feed the summary page: counts and prices by borough and type, with subtotals.
+
+    Distinct properties cannot be added up by a chart, so each subtotal is computed here.
+    """
     return dashboard.summary_page(_features_for(selection, spark, data_dir), selection)
 
 
 def dashboard_stations_page(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
-    """Feed the stations page: prices and walking distances per nearest station."""
+    """Feed the stations page: prices and walking distances per nearest station.
+
+    Buyers search by station. The minimum of five homes applies before the page's filters.
+    """
     return dashboard.stations_page(station_rows(*read_feed(spark, data_dir)), selection)
 
 
 def dashboard_leasehold_page(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
-    """Feed the leasehold page: prices by band of lease length and of service charge."""
+    """Feed the leasehold page: prices by band of lease length and of service charge.
+
+    Both weigh on what a leasehold fetches, and bands make them fit a bar chart.
+    """
     return dashboard.leasehold_page(_features_for(selection, spark, data_dir), selection)
 
 
 def dashboard_filtered_prices(
     spark: SparkSession, data_dir: str, selection: Selection = OPENING_SELECTION
 ) -> DataFrame:
-    """Give daily counts and prices for a range of listing dates and a choice of boroughs."""
+    """Give daily counts and prices for a range of listing dates and a choice of boroughs.
+
+    These are the dashboard's two filters, and both reach the scans.
+    """
     return dashboard.daily_prices(_features_for(selection, spark, data_dir), selection)
 
 
 def price_by_size_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how prices change with floor area in each borough."""
+    """Show how prices change with floor area in each borough.
+
+    The ratio to the borough's mean makes the curves of dear and cheap boroughs comparable.
+    """
     return prices.by_size_band(feature_rows(*read_feed(spark, data_dir)))
 
 
 def price_by_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show prices by tenure and number of bedrooms and bathrooms."""
+    """Show prices by tenure and number of bedrooms and bathrooms.
+
+    The median stands beside the mean because a few mistyped prices can carry the mean far off.
+    """
     return prices.by_rooms(feature_rows(*read_feed(spark, data_dir)))
 
 
 def price_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare median prices across travel zones."""
+    """Compare median prices across travel zones.
+
+    Homes grow with distance from the centre, so the price per square metre is given as well.
+    """
     return prices.by_zone(*read_feed(spark, data_dir))
 
 
 def market_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count properties and prices by borough, tenure and month, with every subtotal."""
+    """Count properties and prices by borough, tenure and month, with every subtotal.
+
+    A pivot table can then drill in any direction without going back to the listings.
+    """
     return prices.cube(*read_feed(spark, data_dir))
 
 
 def price_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how closely each numeric feature moves with price, by value and by rank."""
+    """Measure how closely each numeric feature moves with price, by value and by rank.
+
+    Ranks withstand typing errors, so a gap between the two figures points to dirty values.
+    """
     return prices.feature_correlations(read_listings(spark, data_dir))
 
 
 def keyword_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the prices of homes described with each searched keyword to the rest."""
+    """Compare the prices of homes described with each searched keyword to the rest.
+
+    It shows which of the things that buyers look for come with a higher asking price.
+    """
     requests = read_input(spark, data_dir, "search_requests")
     return prices.keyword_premium(requests, read_listings(spark, data_dir))
 
 
 def price_per_sqm_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag properties whose price per square metre is far outside their borough's range."""
+    """Flag properties whose price per square metre is far outside their borough's range.
+
+    Most are a slipped digit or square feet, and are worth a look before they enter an average.
+    """
     return valuation.sqm_price_outliers(*read_feed(spark, data_dir))
 
 
 def trimmed_price_per_sqm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each borough's typical price per square metre, with all outliers dropped."""
+    """Find each borough's typical price per square metre, with all outliers dropped.
+
+    Gross errors hide smaller ones, so trimming is repeated until it finds nothing.
+    """
     return valuation.typical_sqm_price(*read_feed(spark, data_dir))
 
 
 def comparable_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each asking price with similar homes listed nearby in the 90 days before."""
+    """Compare each asking price with similar homes listed nearby in the 90 days before.
+
+    It is how a valuer would check a price, using only what was known on the day of listing.
+    """
     return valuation.comparables(read_listings(spark, data_dir))
 
 
 def leasehold_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what leaseholders pay each year, by borough."""
+    """Show what leaseholders pay each year, by borough.
+
+    Yearly charges are the part of a flat's cost that its asking price does not show.
+    """
     return leases.yearly_costs(*read_feed(spark, data_dir))
 
 
 def short_lease_discount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much less homes with short leases ask per square metre."""
+    """Measure how much less homes with short leases ask per square metre.
+
+    It tells an owner what extending a lease may be worth.
+    """
     return leases.short_lease_ratios(*read_feed(spark, data_dir))
 
 
 def agent_league(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten largest estate agents of each borough."""
+    """Rank the ten largest estate agents of each borough.
+
+    Market shares show where a few agents set the tone, and at which end of the market.
+    """
     return agents.league(*read_feed(spark, data_dir))
 
 
 def price_by_station_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how prices fall with the distance from stations."""
+    """Show how prices fall with the distance from stations.
+
+    The sum over three stations tells a well-connected home from one beside a single stop.
+    """
     return stations.by_distance(station_rows(*read_feed(spark, data_dir)))
 
 
 def dearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each borough's five stations with the highest median price."""
+    """List each borough's five stations with the highest median price.
+
+    Medians keep one mansion from putting its station at the top.
+    """
     return stations.dearest(station_rows(*read_feed(spark, data_dir)))
 
 
 def station_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the properties within half a mile of each station."""
+    """Describe the properties within half a mile of each station.
+
+    A home between two stations is served by both, though the mart credits only one.
+    """
     return stations.catchments(read_listings(spark, data_dir))
 
 
 def station_hops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map neighbouring stations and count each one's steps from the busiest."""
+    """Map neighbouring stations and count each one's steps from the busiest.
+
+    The feed has no coordinates, so stations named together stand in for a map.
+    """
     return stations.network(read_listings(spark, data_dir))
 
 
 def monthly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each borough's median price from month to month."""
+    """Follow each borough's median price from month to month.
+
+    This is the headline figure of a market report. For one free of the mix, see the repeat index.
+    """
     return trends.monthly_medians(staged_listings(*read_feed(spark, data_dir)))
 
 
 def rolling_borough_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smooth each borough's daily prices over the trailing 28 days."""
+    """Smooth each borough's daily prices over the trailing 28 days.
+
+    Four whole weeks even out both thin days and the weekly rhythm of listing.
+    """
     return trends.trailing_prices(staged_listings(*read_feed(spark, data_dir)))
 
 
 def month_end_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconstruct each borough's stock and prices as they were known at every month end."""
+    """Reconstruct each borough's stock and prices as they were known at every month end.
+
+    Late rows are kept out of earlier months, so a figure that was once reported never changes.
+    """
     return trends.stock_at_month_ends(*read_feed(spark, data_dir))
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each property's price history, with one dated interval per price."""
+    """Store each property's price history, with one dated interval per price.
+
+    The price of any home on any day is then a simple range lookup.
+    """
     return changes.store_price_history(Lake.scratch(spark), read_listings(spark, data_dir)).read()
 
 
 def price_cuts_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where and when sellers cut their prices, and by how much."""
+    """Show where and when sellers cut their prices, and by how much.
+
+    Cuts turn before medians do, which makes them an early sign of a cooling market.
+    """
     return changes.cuts_by_borough(*read_feed(spark, data_dir))
 
 
 def time_to_first_cut(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how long properties hold their first asking price."""
+    """Estimate how long properties hold their first asking price.
+
+    A plain average would be too short, since recent listings have not had time to be cut.
+    """
     return changes.first_price_survival(read_listings(spark, data_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate price percentiles per borough and overall."""
+    """Estimate price percentiles per borough and overall.
+
+    A chart does not need the last pound, and sketches spare it the sorting of every price.
+    """
     return sketches.price_percentiles(feature_rows(*read_feed(spark, data_dir)))
 
 
 def approx_distinct_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct properties per borough for every range of months, from stored sketches."""
+    """Estimate distinct properties per borough for every range of months, from stored sketches.
+
+    Any range is then answered without reading the listings again.
+    """
     staged = staged_listings(*read_feed(spark, data_dir))
     stored = sketches.store_property_sketches(Lake.scratch(spark), staged)
     return sketches.properties_by_month_range(stored.read())
