@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import re
 import tempfile
 import uuid
@@ -14,7 +15,8 @@ _SHARED_FOLDER = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach, as named by `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder,
+    which goes away with the process.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -22,7 +24,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {_SHARED_FOLDER} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="rooftree-")
+        own = tempfile.TemporaryDirectory(prefix="rooftree-", ignore_cleanup_errors=True)
+        atexit.register(own.cleanup)
+        folder = own.name
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
