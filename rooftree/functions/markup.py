@@ -29,7 +29,7 @@ def _start_tag(tag: str, condition: str = "") -> str:
 
 
 def _end_tag(tag: str) -> str:
-    return rf"</(?i:{tag})(?=[\s/>])[^>]*+>"
+    return rf"</(?i:{tag})(?=[\s/>])[^>]*+(?:>|\z)"
 
 
 def _raw_text(tag: str) -> str:

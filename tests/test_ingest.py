@@ -92,6 +92,22 @@ def test_triage_quarantines_every_page_that_is_not_ok_with_its_html(lake, crawl)
     assert_same_rows(quarantined.select(*originals.columns), originals)
 
 
+def test_extreme_json_costs_its_own_page_at_most(spark):
+    statuses = {
+        "1e999": "bad_value",
+        '{"a": 1, "a": 2}': "bad_value",
+        "[" * 900 + "]" * 900: "bad_value",
+        "[" * 50_000 + "]" * 50_000: "bad_model",
+        "3": "ok",
+    }
+    fetched = [
+        make.listing_page(page_id, html=make.listing_html(bedrooms="?").replace('"?"', bedrooms))
+        for page_id, bedrooms in enumerate(statuses)
+    ]
+    parsed = pages.parse_pages(make.listing_pages(*fetched).repartition(2))
+    assert_same_rows(parsed.select("page_id", "status"), enumerate(statuses.values()))
+
+
 def test_a_search_of_very_many_results_gets_every_page_once(spark):
     requests = make.frame(schemas.SEARCH_REQUESTS, [make.search_request(1)])
     first_page = make.search_page(1, make.search_html([], count="1,200,001"))

@@ -103,6 +103,7 @@ def test_a_marker_counts_only_inside_a_script():
         "<p>M = 1</p><script>a</script><SCRIPT defer>b M = 2 M = 3</script>": " 2 M = 3",
         "<script>M =</script><script>M = 2</script>": "",
         "<script>M = '</div>' < 2": " '</div>' < 2",
+        "<script>M = 1" + "</script " * 20_000: " 1",
         "<script data-x='M = 1'></script>M = 2": None,
         "<!-- <script>M = 1</script> -->": None,
         "<script>m = 1</script>": None,
