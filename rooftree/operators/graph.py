@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.operators.joins import broadcast_if_small, splittable
-from rooftree.workspace import materialize, materialize_as_table
+from rooftree.workspace import materialize, scratch_tables
 
 _HOPS_PER_CHECKPOINT = 4
+_PASSES_PER_ORDER = 3
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -33,34 +34,39 @@ def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """One row per `node` that has a neighbour: `component`, its least node, and its `size`.
 
-    Each pass merges every node into whichever of itself and its neighbours hashes lowest. With a
-    new hash per pass the graph shrinks by a constant share each time, even along a sorted chain,
-    and a finished component drops out (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020).
+    Each pass merges every node into whichever of itself and its neighbours comes first, and a
+    finished component drops out. The first passes go by the nodes' own order, which settles stars
+    around least nodes at once. Later ones go by ever new hashes, under which even a sorted chain
+    shrinks by a constant share (Bögeholz, Brand and Todor, "In-database connected component
+    analysis", 2020).
     """
-    arcs = materialize_as_table(both_directions(edges), "arcs")
-    merges = []
-    for seed in count():
-        leaders = materialize_as_table(_leaders(arcs, seed), "leaders")
-        merges.append(leaders)
-        merged = _follow(_follow(arcs, "source", leaders), "target", leaders)
-        arcs = materialize_as_table(both_directions(merged), "arcs")
-        if arcs.isEmpty():
-            break
-
-    labelled = merges.pop()
-    while merges:
-        labelled = _follow(merges.pop(), "leader", labelled)
-    labelled = materialize(labelled)
-    components = labelled.groupBy("leader").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
-    return labelled.join(splittable(components), "leader").select("node", "component", "size")
+    with scratch_tables(edges.sparkSession, "components") as store:
+        arcs = store(both_directions(edges))
+        merges = []
+        for number in count():
+            leaders = store(_leaders(arcs, seed=number // _PASSES_PER_ORDER))
+            merges.append(leaders)
+            merged = _follow(_follow(arcs, "source", leaders), "target", leaders)
+            arcs = store(merged.where(F.col("source") != F.col("target")).distinct())
+            if arcs.isEmpty():
+                break
+
+        labelled = merges.pop()
+        if merges:
+            for earlier in reversed(merges):
+                labelled = _follow(earlier, "leader", labelled)
+            labelled = store(labelled)
+        components = labelled.groupBy("leader").agg(
+            F.min("node").alias("component"), F.count("*").alias("size")
+        )
+        members = labelled.join(splittable(components), "leader")
+        return materialize(members.select("node", "component", "size"))
 
 
 def _leaders(arcs: DataFrame, seed: int) -> DataFrame:
     def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
+        place = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(place.alias("place"), F.col(end).alias("node"))
 
     lowest = F.min(F.least(ticket("source"), ticket("target")))
     return arcs.groupBy(F.col("source").alias("node")).agg(lowest["node"].alias("leader"))

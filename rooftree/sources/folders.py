@@ -45,3 +45,15 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Fails if it is already there."""
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
+
+
+def bytes_in(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder with all in it. Only for folders that the calling code has just made."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)

@@ -6,9 +6,16 @@ import atexit
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rooftree.sources import folders
+
+Store = Callable[[DataFrame], DataFrame]
+
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
 
@@ -44,12 +51,25 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once, now, into a scratch Parquet table.
+    """Compute `rows` once, now, into a Parquet table of its own below the shared folder."""
+    return _stored(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Give a function that computes rows into a Parquet table which lasts until the block ends.
 
     A checkpoint inherits the size estimate of the plan behind it, and in a loop of self-joins
-    these estimates multiply until planning stalls. A written table starts from its true size.
+    these estimates multiply until planning stalls. A written table starts from its true size, and
+    can be read by column. What is to outlive the block must go through `materialize` inside it.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
+    folder, numbers = scratch_folder(spark, label), count()
+    try:
+        yield lambda rows: _stored(rows, f"{folder}/{next(numbers)}")
+    finally:
+        folders.remove(spark, folder)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
