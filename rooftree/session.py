@@ -26,6 +26,8 @@ _RUNTIME_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB",
     # JSON that repeats a key is still JSON; the last value wins, as it does in a browser.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Batches of long texts must fit beside the heap, in the executor and in its Python workers.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8MB",
     # Registering new days should not list the files of every old one.
     "spark.sql.hive.gatherFastStats": "false",
 }
