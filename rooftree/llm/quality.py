@@ -25,7 +25,11 @@ from rooftree.llm.ordinal import SparseRows, fit_cumulative_link, tail_probabili
 from rooftree.llm.sampling import training_sample
 
 _LONGEST_SHAPE = 15
+
+# A feature is fitted if so many training texts have it, and chance explains its spread over the
+# grades about one time in a thousand.
 _MIN_DOCUMENTS = 3
+_MIN_CHI_SQUARED = 10
 
 
 @dataclass(frozen=True)
@@ -42,8 +46,8 @@ def train_quality_model(
     ratings: DataFrame,
     max_training_docs: int = 12_000,
     hash_bits: int = 22,
-    ridge: float = 0.05,
-    max_steps: int = 150,
+    ridge: float = 0.02,
+    max_steps: int = 200,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> QualityModel:
@@ -125,38 +129,38 @@ def _fit(sample: pa.Table, hash_bits: int, ridge: float, max_steps: int) -> Qual
     if len(grades) < 2:
         return QualityModel(weights, grades, np.empty(0))
 
+    rows = pc.list_parent_indices(sample["columns"]).to_numpy()
     columns = pc.list_flatten(sample["columns"]).to_numpy()
-    frequent = np.bincount(columns, minlength=len(weights)) >= _MIN_DOCUMENTS
-    used = frequent[columns]
-    features = SparseRows(
-        pc.list_parent_indices(sample["columns"]).to_numpy()[used],
-        (np.cumsum(frequent) - 1)[columns[used]],
-        pc.list_flatten(sample["values"]).to_numpy()[used],
-        (len(sample), int(frequent.sum())),
-    )
-    scales = _prior_scales(features, ranks)
-    features.values[:] *= scales[features.columns]
+    telling, scales = _telling_features(columns, ranks[rows])
+    used = np.isin(columns, telling)
+    places = np.searchsorted(telling, columns[used])
+    values = pc.list_flatten(sample["values"]).to_numpy()[used] * scales[places]
+    features = SparseRows(rows[used], places, values, (len(sample), len(telling)))
+
     importance = sample["label_rows"].to_numpy() / np.bincount(ranks)[ranks]
     fitted, thresholds = fit_cumulative_link(
         features, ranks, importance / importance.mean(), ridge, max_steps
     )
-    weights[frequent] = fitted * scales
+    weights[telling] = fitted * scales
     return QualityModel(weights, grades, thresholds)
 
 
-def _prior_scales(features: SparseRows, ranks: np.ndarray) -> np.ndarray:
-    """How far each feature may move from 0: its strongest log-count ratio across a threshold.
+def _telling_features(columns: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features that occur unevenly across some threshold, and how far each may move from 0.
 
-    A few telling words then outweigh thousands of idle ones (Wang and Manning, 2012).
+    The scale is the squared log-count ratio (after Wang and Manning, 2012). Without it, the few
+    words that make a text toxic would be lost among thousands of idle ones.
     """
-    scales, overall = np.zeros(features.shape[1]), features.transposed_times(np.ones(len(ranks)))
-    smoothing = 0.5
-    for rank in range(1, ranks.max() + 1):
-        above = features.transposed_times((ranks >= rank).astype(float))
+    seen, overall = np.unique(columns, return_counts=True)
+    scales = np.zeros(len(seen))
+    for rank in np.unique(ranks)[1:]:
         share = np.mean(ranks >= rank)
-        ratio = (above / share + smoothing) / ((overall - above) / (1 - share) + smoothing)
-        scales = np.maximum(scales, np.abs(np.log(ratio)))
-    return scales
+        above = np.bincount(columns[ranks >= rank], minlength=seen[-1] + 1)[seen]
+        chi_squared = (above - share * overall) ** 2 / (overall * share * (1 - share))
+        ratio = (above / share + 1) / ((overall - above) / (1 - share) + 1)
+        scales = np.maximum(scales, np.log(ratio) ** 2 * (chi_squared > _MIN_CHI_SQUARED))
+    telling = (scales > 0) & (overall >= _MIN_DOCUMENTS)
+    return seen[telling], scales[telling]
 
 
 def _judgement(docs: DataFrame, model: QualityModel, min_grade: float, text: str) -> Column:
