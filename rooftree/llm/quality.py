@@ -25,6 +25,8 @@ from rooftree.llm.ordinal import SparseRows, fit_cumulative_link, tail_probabili
 from rooftree.llm.sampling import training_sample
 
 _LONGEST_SHAPE = 15
+# The shape of any word that repeats the one before it.
+_ECHO = 1
 
 # A feature is fitted if so many training texts have it, and chance explains its spread over the
 # grades about one time in a thousand.
@@ -100,11 +102,10 @@ def text_features(texts: pa.Array, hash_bits: int) -> SparseRows:
     characters = Characters(texts)
     starts, ends = characters.runs(characters.kinds >= DIGIT)
     words, word_owners = characters.hashes(starts, ends), characters.owners(starts)
-    repeats = np.zeros(len(words), bool)
-    repeats[1:] = (words[1:] == words[:-1]) & (word_owners[1:] == word_owners[:-1])
     shapes = np.minimum(ends - starts, _LONGEST_SHAPE)
-    for trait in (characters.kinds[starts], characters.kinds[ends - 1], repeats):
+    for trait in (characters.kinds[starts], characters.kinds[ends - 1]):
         shapes = 8 * shapes + trait
+    shapes[1:][(words[1:] == words[:-1]) & (word_owners[1:] == word_owners[:-1])] = _ECHO
     starts, ends = characters.runs(characters.kinds == SYMBOL)
 
     tokens = np.concatenate([words, scramble(shapes), characters.hashes(starts, ends)])
