@@ -141,9 +141,13 @@ class _Words:
         self._starts, self._ends = starts[example], ends[example]
 
     def grams(self, chosen: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The n-grams of the chosen words between spaces: places in `chosen`, and hashes."""
-        firsts = self._starts[chosen] - 1
-        counts = np.maximum(self._ends[chosen] + 2 - firsts - length, 0)
+        """The n-grams of the chosen words: places in `chosen`, and hashes.
+
+        They may take in the space on either side, but a space alone says nothing and is left out.
+        """
+        spaces = int(length > 1)
+        firsts = self._starts[chosen] - spaces
+        counts = np.maximum(self._ends[chosen] + spaces - firsts - length + 1, 0)
         starts = np.repeat(firsts, counts) + counting_up(counts)
         places = np.repeat(np.arange(len(chosen)), counts)
         return places, self.characters.hashes(starts, starts + length)
