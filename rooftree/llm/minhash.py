@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.llm.characters import pieces, scramble
-from rooftree.llm.columns import spare_name
 from rooftree.llm.shingles import Bags, Rarity, common_shingles, shingle_bags
+from rooftree.llm.sieve import rows_among, rows_not_among
 from rooftree.llm.tiles import block_count, merge_classes, tiles_of
 from rooftree.llm.weighted_sets import consistent_samples, similarities
 from rooftree.llm.words import or_empty
 from rooftree.operators.graph import connected_components
-from rooftree.operators.joins import broadcast_if_small, splittable
+from rooftree.operators.joins import splittable
 from rooftree.workspace import Store, materialize, scratch_tables
 
 # Rounding must not turn away a pair that lies exactly on the threshold.
@@ -100,20 +100,13 @@ def drop_near_duplicates(
 
     Of several rows with that id, one stays, chosen by hash. Rows without an id all stay.
     """
-    key = spare_name(docs, "key")
-    classes = text_classes(docs, settings, doc_id, text)
-    dropped = classes.where(~F.col("kept")).select(F.col(doc_id).alias(key))
-    ids = docs.select(F.col(doc_id).alias(key)).dropna()
-    repeated = materialize(ids.groupBy(key).count().where(F.col("count") > 1).select(key))
-
-    def among(some: DataFrame, how: str) -> DataFrame:
-        some = broadcast_if_small(some)
-        return docs.join(some, F.col(doc_id) == F.col(key), how)
-
-    kept = among(dropped.union(repeated), "left_anti")
+    dropped = text_classes(docs, settings, doc_id, text).where(~F.col("kept")).select(doc_id)
+    counts = docs.select(F.col(doc_id).alias("id")).dropna().groupBy("id").count()
+    repeated = materialize(counts.where(F.col("count") > 1).select("id"))
+    kept = rows_not_among(docs, F.col(doc_id), dropped.union(repeated))
     if repeated.isEmpty():
         return kept
-    rivals = among(repeated.subtract(dropped), "left_semi")
+    rivals = rows_among(docs, F.col(doc_id), repeated.subtract(dropped))
     rivals = rivals.select(F.col(doc_id).alias("id"), F.struct("*").alias("row"))
     winners = rivals.groupBy("id").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
     return kept.union(winners.select("row.*"))
@@ -172,9 +165,8 @@ def _verified_classes(
     store: Store,
 ) -> DataFrame:
     """The connected components of the `copies` and of all verified links within buckets."""
-    seated = broadcast_if_small(seats.select("node").distinct())
-    suspects = texts.withColumnRenamed("id", "node").join(seated, "node", "left_semi")
-    suspects = store(suspects.distinct())
+    suspects = rows_among(texts, F.col("id"), seats.select("node").distinct())
+    suspects = store(suspects.withColumnRenamed("id", "node").distinct())
 
     def links(tiled: DataFrame) -> DataFrame:
         return _verify(tiled.distinct().join(suspects, "node"), rarity, settings)
