@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.binding import bind, pinned
 from rooftree.llm.columns import spare_name, with_lookup
+from rooftree.llm.sieve import rows_not_among
 from rooftree.llm.words import GAP, WORD, word_count, words
 from rooftree.operators.joins import broadcast_if_small
 from rooftree.workspace import materialize
@@ -60,10 +61,8 @@ def drop_contaminated(
     text: str = "text",
 ) -> DataFrame:
     """The rows of `docs`, unchanged, that share no window with `benchmark`."""
-    key = spare_name(docs, "key")
     hits = _verified_hits(docs, benchmark, window, doc_id, text)
-    contaminated = broadcast_if_small(hits.select(F.col("key").alias(key)).distinct())
-    return docs.join(contaminated, _row_key(doc_id, text) == F.col(key), "left_anti")
+    return rows_not_among(docs, _row_key(doc_id, text), materialize(hits.select("key").distinct()))
 
 
 def cut_contaminated_spans(
