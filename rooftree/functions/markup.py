@@ -8,10 +8,12 @@ The loops are possessive: they neither backtrack nor recurse, whatever the lengt
 from __future__ import annotations
 
 import re
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rooftree.functions.arrays import running
 from rooftree.functions.binding import bind
 from rooftree.functions.entities import ENTITY, join_decoded
 
@@ -93,11 +95,18 @@ def _first_match(html: Column, pattern: str) -> Column:
     return F.get(F.regexp_extract_all(html, F.lit(rf"\A{pattern}"), 1), 0)
 
 
-def script_after(html: Column, marker: str) -> Column:
-    """The code that follows `marker` in the first `script` element that has it; else null."""
-    start, marker = _start_tag("script"), re.escape(marker)
-    to_marker = rf"{start}(?:(?!{marker}|{_end_tag('script')})(?s:.))*+{marker}"
-    return _first_match(html, rf"{_up_to(to_marker)}{to_marker}({_raw_text('script')})")
+def script_after(html: Column, marker: str, cut: str | None = None) -> Column:
+    """The code that follows `marker` in the first `script` element that has it; else null.
+
+    With `cut`, it is the code after the first `cut` in that element, and empty if there is none.
+    """
+
+    def through(text: str) -> str:
+        return rf"(?:(?!{re.escape(text)}|{_end_tag('script')})(?s:.))*+(?:{re.escape(text)})"
+
+    marked = rf"{_start_tag('script')}(?={through(marker)})"
+    code = rf"{through(cut or marker)}?+({_raw_text('script')})"
+    return _first_match(html, rf"{_up_to(marked)}{marked}{code}")
 
 
 def first_attribute(html: Column, tag: str, css_class: str, name: str) -> Column:
@@ -107,19 +116,49 @@ def first_attribute(html: Column, tag: str, css_class: str, name: str) -> Column
     return join_decoded(_all_matches(value, f"([^&]++|{ENTITY})"), in_attribute=True)
 
 
-def elements(html: Column, tag: str, css_class: str) -> Column:
-    """The markup of each `tag` element of the given class, in page order.
+def attribute_per_element(
+    html: Column, outer: tuple[str, str], inner: tuple[str, str], name: str
+) -> Column:
+    """For each `outer` element in page order, an attribute of the first `inner` one inside it.
 
-    An element runs to its own end tag, however deeply others of its kind nest in it, and to the
-    end of the page if it is never closed.
+    Both are a tag and a class, and their tags must differ. An element without such a one gives
+    null. The page is read once and cut after each inner tag, which then serves all the outer
+    elements of its stretch that are still open. Unclosed elements thus cost no more than others.
     """
-    start = _start_tag_of_class(tag, css_class)
-    found = _all_matches(html, rf"{_up_to(start)}(?=(<{_TAG_BODY}>{_content(tag)})){start}")
-    return F.transform(found, lambda markup: _trimmed(markup, html, tag))
+    tag, wanted, target = outer[0], _start_tag_of_class(*outer), _start_tag_of_class(*inner)
+    nesting = rf"{wanted}|{_opening(tag)}|{_end_tag(tag)}"
+
+    def step(mark: Column) -> Column:
+        return F.when(mark.startswith("</"), -1).otherwise(1)
+
+    def still_open(marks: Column) -> Column:
+        def flags(depths: Column) -> Column:
+            lowest_after = F.reverse(running(F.reverse(depths), F.least))
+            is_open = F.zip_with(depths, lowest_after, lambda own, lowest: lowest >= own)
+            return F.zip_with(marks, is_open, lambda mark, flag: F.when(is_wanted(mark), flag))
+
+        return F.array_compact(bind(running(F.transform(marks, step), add), flags))
+
+    def is_wanted(mark: Column) -> Column:
+        return mark.rlike(rf"\A{wanted}")
+
+    def served(stretch: Column) -> Column:
+        flags = bind(_all_matches(stretch, rf"{_up_to(nesting)}({nesting})"), still_open)
+        return bind(
+            first_attribute(stretch, *inner, name),
+            lambda value: F.transform(flags, lambda is_open: F.when(is_open, value)),
+        )
+
+    stretches = _all_matches(html, rf"(?!\z)({_up_to(target)}(?:{target})?+)")
+    return F.flatten(F.transform(stretches, served))
 
 
 def first_element(html: Column, tag: str, css_class: str) -> Column:
-    """The first of `elements`, found without reading past it; null if there is none."""
+    """The markup of the first `tag` element of the given class; null if there is none.
+
+    An element runs to its own end tag, however deeply others of its kind nest in it, and to the
+    end of the page if it is never closed.
+    """
     start = _start_tag_of_class(tag, css_class)
     found = _first_match(html, rf"{_up_to(start)}({start}{_content(tag)})")
     return bind(found, lambda markup: _trimmed(markup, html, tag))

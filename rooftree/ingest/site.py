@@ -20,8 +20,10 @@ RESULT_CARD = ("div", "l-searchResult is-list")
 PRICE_LINK = ("a", "propertyCard-priceLink propertyCard-salePrice")
 DESCRIPTION = ("div", "STw8udCxUaBUMfOOZu0iL _3nPVwR0HZYQah5tkVJHFh5")
 
-# The text that marks a listing page's embedded data, and that of a listing which is gone.
+# The text that marks the script with a listing's data, the text that the data follows, and the
+# text on the page of a listing which is gone.
 MODEL_MARKER = "PAGE_MODEL ="
+MODEL_ASSIGNMENT = "PAGE_MODEL = "
 GONE_MARKER = '"status":404'
 
 # The pattern of a listing's id in its URL.

@@ -114,7 +114,7 @@ MODEL_VALUES = {
         [{"name": name, "distance": 1} for name in "ABCD"],
     ],
     "bedrooms": [None, "3", 2.5, "many"],
-    "bathrooms": [None, "2", 0],
+    "bathrooms": [None, "2", 0, "nan"],
     "sizings": [
         None,
         [{"unit": "sqm", "minimumSize": 65}, {"unit": "sqm", "minimumSize": "66.5"}],
@@ -249,7 +249,8 @@ def _page(random: Random, page_id: int) -> dict:
         script + make.GONE_PAGE,
     ]
     body = "".join(random.sample(SITE_PARTS, 2)).format(description=make.DESCRIPTION_CLASS)
-    html = f"<html>{body}{random.choice([script] * 25 + broken_scripts)}</html>"
+    guarded = script.replace("<script>", "<script>if (window.PAGE_MODEL == null) ")
+    html = f"<html>{body}{random.choice([script] * 20 + [guarded] * 5 + broken_scripts)}</html>"
     url = make.listing_url(_hot_or_any(random, 8))
     return make.listing_page(
         page_id,

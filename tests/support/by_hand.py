@@ -252,6 +252,9 @@ def search_pages_to_fetch(feed: Feed) -> Iterator[tuple]:
     for id, page_no, start, _, _, is_fetched in search_page_plan(feed):
         if urls[id] and not is_fetched:
             yield id, page_no, urls[id].replace("&index=0&", f"&index={start}&")
+    readable = [page for page in _result_pages(feed) if page["count"] is not None]
+    opened = {page["request_id"] for page in readable if page["start_index"] == 0}
+    yield from ((id, 0, url) for id, url in urls.items() if url and id not in opened)
 
 
 def search_result_links(feed: Feed) -> Iterator[tuple]:
@@ -293,6 +296,18 @@ def daily_ingest(feed: Feed) -> list[tuple]:
     return [page.row(*LISTING.names, "ingest_date") for page in pages]
 
 
+def land_crawls_into_source_table(feed: Feed) -> Iterator[tuple]:
+    run_dates = {row["request_id"]: row["run_date"] for row in feed.rows("search_requests")}
+    groups = defaultdict(list)
+    for row in feed.rows("raw_listings"):
+        groups[row["ingest_date"], None].append(row)
+    for page in _pages(feed):
+        if page.lands and page.link[0] in run_dates:
+            groups[page.fetched_at.date(), run_dates[page.link[0]]].append(page.values)
+    for key, rows in groups.items():
+        yield *key, len(rows), len({row["id"] for row in rows}), sum(row["price"] for row in rows)
+
+
 def daily_run_to_marts(feed: Feed) -> Iterator[tuple]:
     stored = {(row["id"], row["date_listed"]) for row in feed.stated("features_mart").to_pylist()}
     landed = [page.values for page in _pages(feed) if page.lands]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 from html import unescape
 from html.entities import html5
 from random import Random
@@ -24,8 +25,8 @@ def first_text(html):
     return markup.text_content(markup.first_element(html, "div", "a b"))
 
 
-def all_texts(html):
-    return F.transform(markup.elements(html, "div", "a b"), markup.text_content)
+def first_links(html):
+    return markup.attribute_per_element(html, ("div", "a b"), ("a", "c d"), "href")
 
 
 def test_an_element_runs_to_its_own_end():
@@ -65,12 +66,26 @@ def test_a_very_long_page_is_read_whole():
 
 def test_random_pages_read_as_with_pythons_parser():
     tokens = [WANTED, "<div>", "<div>", "</div>", "</div>", "<b>", "</b>", "<br/>"]
-    tokens += ["<!-- <div> -->"]
+    tokens += ["<!-- <div> -->", *(f'<a class="c d" href="/{n}"></a>' for n in range(2))]
     tokens += ["x", " ", "é", "\n", "&amp;", "&lt;", "&#65;", "< ", ">", '<p title="a>b">']
     random = Random(0)
     pages = ["".join(random.choices(tokens, k=random.randrange(120))) for _ in range(400)]
-    texts = {page: [div.text for div in Outline(page).root.find("div", "a b")] for page in pages}
-    assert evaluate(all_texts, pages) == texts
+    found = {page: Outline(page).root.find("div", "a b") for page in pages}
+    texts = {page: divs[0].text if divs else None for page, divs in found.items()}
+    assert evaluate(first_text, pages) == texts
+
+    def link_in(div):
+        return next((link.attributes["href"] for link in div.find("a", "c d")), None)
+
+    assert evaluate(first_links, pages) == {page: [*map(link_in, found[page])] for page in pages}
+
+
+@pytest.mark.parametrize("n_links", [1, 20_000])
+def test_a_page_full_of_unclosed_elements_is_read_in_seconds(n_links):
+    page = (WANTED * (20_000 // n_links) + '<a class="c d" href="/x">x</a>') * n_links
+    started = time.monotonic()
+    assert evaluate(first_links, [page])[page] == ["/x"] * 20_000
+    assert time.monotonic() - started < 60
 
 
 def test_entities_decode_once_and_as_in_python():
