@@ -5,49 +5,63 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.operators.joins import splittable
+from rooftree.operators.joins import broadcast_if_small, splittable
 from rooftree.workspace import materialize
 
-# Up to this many terms, scanning each text once per term is cheaper than a join.
-INLINE_TERMS = 200
-
 _ANCHOR_LENGTHS = (8, 4, 2, 1)
 
 
-def contained_terms(
-    rows: DataFrame, key: str, text: str, terms: DataFrame, inline_terms: int = INLINE_TERMS
-) -> DataFrame:
+def contained_terms(rows: DataFrame, key: str, text: str, terms: DataFrame) -> DataFrame:
     """One row for each row and each `term` that its text contains literally, without the text.
 
-    `key` must identify a row, and `terms` must be distinct and not empty text. Both tables may be
-    read more than once.
+    Texts and terms are cut at spaces into words and pieces. A piece can only occur inside a word,
+    so pieces are searched for in the distinct words, which are few beside the texts. Each term is
+    then offered to the texts that have its rarest piece, and checked once in each.
+
+    `key` must identify a row, and `terms` must be distinct and not blank. Both tables are read more
+    than once.
     """
-    first_terms = [term for (term,) in terms.select("term").take(inline_terms + 1)]
-    if len(first_terms) > inline_terms:
-        return _by_anchor(rows, key, text, terms).drop(text)
-    listed = F.array(*map(F.lit, first_terms)).cast("array<string>")
-    found = F.filter(listed, lambda term: F.col(text).contains(term))
-    return rows.withColumn("term", F.explode(found)).drop(text)
-
-
-def _by_anchor(rows: DataFrame, key: str, text: str, terms: DataFrame) -> DataFrame:
-    """Join on a few characters of each term, then check the whole term in the whole text."""
-    anchored = materialize(_with_anchors(terms))
-    in_use = [size for (size,) in anchored.select(F.length("anchor")).distinct().collect()]
-    windows = F.concat(*(_windows(text, size) for size in in_use))
-    candidates = rows.select(key, F.explode(windows).alias("anchor")).join(anchored, "anchor")
-    return rows.join(candidates.drop("anchor"), key).where(F.col(text).contains(F.col("term")))
-
-
-def _with_anchors(terms: DataFrame) -> DataFrame:
-    """Give each term as `anchor` the piece of it that the fewest other terms have."""
-    longest = [F.when(F.length("term") >= size, _windows("term", size)) for size in _ANCHOR_LENGTHS]
-    pieces = terms.select("term", F.explode(F.coalesce(*longest)).alias("anchor"))
-    return (
-        pieces.join(splittable(pieces.groupBy("anchor").count()), "anchor")
-        .groupBy("term")
-        .agg(F.min(F.struct("count", "anchor"))["anchor"].alias("anchor"))
+    words = rows.select(key, F.explode(_between_spaces(text)).alias("word"))
+    pieces = terms.select("term", F.explode(_between_spaces("term")).alias("piece"))
+    vocabulary = words.groupBy("word").count()
+    holders = materialize(_holders(vocabulary, pieces.select("piece").distinct()))
+
+    frequencies = holders.groupBy("piece").agg(F.sum("count").alias("count"))
+    rarest = _rarest(pieces.join(splittable(frequencies), "piece", "left"), "term", "piece")
+    offers = broadcast_if_small(rarest.join(holders, "piece").select("word", "term"))
+    offered = words.join(offers, "word").groupBy(key).agg(F.collect_set("term").alias("_terms"))
+
+    found = F.filter("_terms", lambda term: F.col(text).contains(term))
+    return rows.join(offered, key).withColumn("term", F.explode(found)).drop(text, "_terms")
+
+
+def _between_spaces(text: str) -> Column:
+    return F.array_distinct(F.array_remove(F.split(text, " "), ""))
+
+
+def _rarest(counted: DataFrame, whole: str, part: str) -> DataFrame:
+    """Each `whole` with its `part` of the least `count`. One that occurs nowhere comes first."""
+    return counted.groupBy(whole).agg(F.min(F.struct("count", part))[part].alias(part))
+
+
+def _holders(vocabulary: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Each `piece` with every row of `vocabulary` whose `word` contains it.
+
+    They are joined on the few characters of the piece that the fewest other pieces have.
+    """
+    longest = [F.when(F.length("piece") >= n, _windows("piece", n)) for n in _ANCHOR_LENGTHS]
+    anchors = pieces.withColumn("anchor", F.explode(F.coalesce(*longest)))
+    counted = anchors.join(splittable(anchors.groupBy("anchor").count()), "anchor")
+
+    # A word of any length travels as its hash, and is checked whole at the end.
+    vocabulary = materialize(vocabulary.withColumn("hash", F.xxhash64("word")))
+    windows = F.concat(*(_windows("word", size) for size in _ANCHOR_LENGTHS))
+    suspects = (
+        vocabulary.select("hash", F.explode(windows).alias("anchor"))
+        .join(_rarest(counted, "piece", "anchor"), "anchor")
+        .select("hash", "piece")
     )
+    return vocabulary.join(suspects, "hash").where(F.contains("word", "piece")).drop("hash")
 
 
 def _windows(text: str, size: int) -> Column:

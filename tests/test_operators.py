@@ -163,12 +163,14 @@ def test_min_support_counts_rows_and_never_keeps_null():
     assert_same_rows(with_min_support(rows, "key", 3), [("a",)] * 3)
 
 
-@pytest.mark.parametrize("inline_terms", [0, 100])
-def test_terms_are_found_literally_whether_listed_or_joined(inline_terms):
+@pytest.mark.parametrize("n_more", [0, 5000])
+def test_terms_are_found_literally_however_many_there_are(n_more):
     texts = ["a garden flat", "x" * 5000 + "roof terrace 😀", "100%.*", "two\nlines", "", None]
     terms = ["a", "den", "garden fl", "garden flap", "roof terrace", "😀", "%", ".*", "o\nl", "_"]
+    texts += ["garden  flat, garden 4217", "flat garden"]
+    terms += ["garden  f", "t g", *(f"garden {number}" for number in range(n_more))]
     rows = table_of("id long, text string", enumerate(texts))
-    found = contained_terms(rows, "id", "text", table_of("term string", zip(terms)), inline_terms)
+    found = contained_terms(rows, "id", "text", table_of("term string", zip(terms)))
     expected = [(id, t) for id, text in enumerate(texts) for t in terms if t in (text or "")]
     assert_same_rows(found, expected)
 
