@@ -9,13 +9,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from rooftree.ingest.archive import copy_daily_files, read_daily_files
-from rooftree.ingest.batches import land_batches
+from rooftree.ingest.archive import import_archive, landed_summary
+from rooftree.ingest.batches import land_batches, replay_failed
 from rooftree.ingest.daily import Crawl, run_ingest
-from rooftree.ingest.lookup import parse_release, publish_release, read_release
+from rooftree.ingest.lookup import parse_release, read_release
 from rooftree.models import cuts, prices
 from rooftree.models.store import load_model
-from rooftree.plans.build import MODELS, build_models, model_summary, run_daily_cycle
+from rooftree.plans.build import MODELS, build_lake, build_models, model_summary, run_daily_cycle
+from rooftree.plans.recovery import is_frozen, set_aside_undated
+from rooftree.plans.serving import serve_features, serve_staging
 from rooftree.plans.staging import landed_between
 from rooftree.registry import all_jobs
 from rooftree.reports import dashboard
@@ -81,26 +83,49 @@ def _land(args: argparse.Namespace) -> int:
     return 1 if errors else 0
 
 
+def _replay(args: argparse.Namespace) -> None:
+    """Land the days on which every scraped batch failed, with their faulty values left out."""
+    lake = _lake(args)
+    replay = replay_failed(lake)
+    register_sources(lake)
+    log.info("recovered %d rows, left %d", replay.recovered.count(), replay.left_behind.count())
+
+
 def _import(args: argparse.Namespace) -> None:
     """Take over an archive of YYYY-MM-DD.parquet files and its postcode lookup."""
     lake = _lake(args)
-    copy_daily_files(lake, read_daily_files(lake.spark, args.archive))
-    publish_release(lake, read_release(lake.spark, args.lookup_csv))
-    register_sources(lake)
+    import_archive(lake, args.archive, args.lookup_csv)
+    _deliver(landed_summary(lake), args.out)
 
 
 def _build(args: argparse.Namespace) -> None:
-    """Build the staging views and the marts from the lake's daily files."""
+    """Bring the marts up to date with the lake's daily files, and name them and the views."""
+    lake = _lake(args)
+    lookup, options = _published_lookup(lake), {"full_refresh": args.full_refresh}
+    if args.strict:
+        serve_staging(lake)
+        history = lake.listings.read()
+        result = build_models(lake, history, lookup, args.select, strict=True, **options)
+        if is_frozen(lake):
+            log.warning("an undated row blocks strict appends to the features mart; run `thaw`")
+    else:
+        result = build_lake(lake, lookup, args.select, **options)
+    if args.summary:
+        model_summary(lake, result.built).show(truncate=False)
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Merge the small files of the features mart, without changing its rows."""
     lake = _lake(args)
-    built = build_models(
-        lake,
-        lake.listings.read(),
-        _published_lookup(lake),
-        args.select,
-        full_refresh=args.full_refresh,
-        strict=args.strict,
-    ).built
-    model_summary(lake, built).show(truncate=False)
+    log.info("compacted %d days", len(lake.features.compact()))
+    serve_features(lake)
+
+
+def _thaw(args: argparse.Namespace) -> None:
+    """Set aside the undated rows of the features mart, which block strict appends."""
+    lake = _lake(args)
+    set_aside_undated(lake)
+    serve_features(lake)
 
 
 def _cycle(args: argparse.Namespace) -> None:
@@ -114,7 +139,8 @@ def _cycle(args: argparse.Namespace) -> None:
 def _follow_files(args: argparse.Namespace) -> None:
     """Bring a table up to date with the daily files that its stream has not yet seen."""
     lake = _lake(args)
-    _MART_STREAMS[args.stream](lake, stream_daily_files(lake), _published_lookup(lake))
+    days = stream_daily_files(lake, max_landings=args.max_days, max_days=args.max_days)
+    _MART_STREAMS[args.stream](lake, days, _published_lookup(lake))
 
 
 def _follow_crawl(args: argparse.Namespace) -> None:
@@ -144,12 +170,12 @@ def _train(args: argparse.Namespace) -> None:
 def _score(args: argparse.Namespace) -> None:
     """Apply a stored model to the properties of the lake's later daily files."""
     lake = _lake(args)
-    listings, model = lake.listings.read(), load_model(lake, args.model)
+    listings = lake.listings.read()
     if args.model == prices.MODEL_NAME:
-        later = landed_between(listings, args.after, None)
+        model, later = prices.load(lake), landed_between(listings, args.after, None)
         scored = prices.predict(model, prices.priced_properties(later, _published_lookup(lake)))
     else:
-        sightings = cuts.first_sightings(listings)
+        model, sightings = load_model(lake, cuts.MODEL_NAME), cuts.first_sightings(listings)
         scored = cuts.predict(model, sightings.where(sightings.first_seen > args.after))
     _deliver(scored, args.out)
 
@@ -207,8 +233,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--test-mode", action="store_true", help="follow first result pages only")
 
     command("land", _land, lake, tables)
+    command("replay", _replay, lake)
 
-    archive = command("import", _import, lake)
+    archive = command("import", _import, lake, out)
     archive.add_argument("archive", help="folder of the files")
     archive.add_argument("--lookup-csv", required=True, help="CSV file of the postcode lookup")
 
@@ -216,9 +243,15 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--select", nargs="+", choices=MODELS, default=MODELS)
     build.add_argument("--full-refresh", action="store_true", help="replace the marts")
     build.add_argument("--strict", action="store_true", help="append by SQL's NOT IN")
+    build.add_argument("--summary", action="store_true", help="count the rows of every model")
 
     command("cycle", _cycle, lake, tables)
-    command("follow-files", _follow_files, lake).add_argument("stream", choices=_MART_STREAMS)
+    command("compact", _compact, lake)
+    command("thaw", _thaw, lake)
+
+    follow = command("follow-files", _follow_files, lake)
+    follow.add_argument("stream", choices=_MART_STREAMS)
+    follow.add_argument("--max-days", type=int, default=31, help="days to take in one step")
 
     follow = command("follow-crawl", _follow_crawl, lake, tables)
     follow.add_argument("stream", choices=_CRAWL_STREAMS)

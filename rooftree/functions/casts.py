@@ -25,9 +25,9 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
-def parse_iso_date(text: Column) -> Column:
-    """A real date written exactly as YYYY-MM-DD."""
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+def iso_date_sql(column: str) -> str:
+    """SQL for the real date that a column holds, written exactly as YYYY-MM-DD."""
+    return f"if({column} RLIKE r'{_ISO_DATE}', try_cast({column} AS date), NULL)"
 
 
 def parse_day_first_date(text: Column) -> Column:

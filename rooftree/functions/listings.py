@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rooftree.functions.casts import parse_iso_date
+from rooftree.functions.casts import iso_date_sql
 
 # The property type of a listing whose page names none.
 UNKNOWN_TYPE = "N/A"
@@ -21,21 +21,27 @@ LONG_LEASE_YEARS = 120
 # Property types that agents use interchangeably for a flat.
 FLAT_TYPES = ("flat", "apartment", "maisonette", "penthouse", "studio")
 
+# What staging derives. It is written as SQL so that a view in the catalog can share it.
+DERIVED_SQL = {
+    "postcode": "concat(outcode, ' ', incode)",
+    "date_listed": iso_date_sql("listing_date"),
+    "price_per_bedroom": "if(bedrooms > 0, try_cast(round(price / bedrooms) AS bigint), price)",
+}
+
 
 def postcode() -> Column:
     """Both halves of the postcode with a space between; null if either is missing."""
-    return F.concat("outcode", F.lit(" "), "incode")
+    return F.expr(DERIVED_SQL["postcode"])
 
 
 def date_listed() -> Column:
     """The listing date as a date; null unless it is a valid YYYY-MM-DD."""
-    return parse_iso_date(F.col("listing_date"))
+    return F.expr(DERIVED_SQL["date_listed"])
 
 
 def price_per_bedroom() -> Column:
     """Whole pounds per bedroom. A studio, or a home with no count, gives its full price."""
-    price, bedrooms = F.col("price"), F.col("bedrooms")
-    return F.when(bedrooms > 0, F.round(price / bedrooms).try_cast("bigint")).otherwise(price)
+    return F.expr(DERIVED_SQL["price_per_bedroom"])
 
 
 def price_per_sqm() -> Column:

@@ -7,6 +7,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooftree.concurrency import side_by_side
+from rooftree.ingest.lookup import publish_release, read_release
+from rooftree.plans.serving import serve_staging
+from rooftree.plans.staging import staged_listings
 from rooftree.schemas import DOUBLE, LISTING, RAW_LISTINGS, TEXT, declare
 from rooftree.sources.inputs import leaves_cores_idle
 from rooftree.sources.lake import Lake
@@ -34,6 +38,39 @@ def read_daily_files(spark: SparkSession, folder: str) -> DataFrame:
 def copy_daily_files(lake: Lake, listings: DataFrame) -> None:
     """Copy the rows of daily files into the lake, in place of what it holds for their days.
 
-    They already lie by day, so they are shuffled only if they are too few to occupy the cores.
+    The rows of whole crawls stay. The files already lie by day, so they are shuffled only if they
+    are too few to occupy the cores.
     """
     replace(lake.listings, rebalance=leaves_cores_idle(listings)).replace_partitions(listings)
+
+
+def load_history(lake: Lake, listings: DataFrame, lookup: DataFrame) -> None:
+    """Copy daily files into the lake and publish their lookup."""
+    side_by_side(
+        lake.spark, lambda: copy_daily_files(lake, listings), lambda: publish_release(lake, lookup)
+    )
+
+
+def import_archive(lake: Lake, folder: str, lookup_csv: str) -> None:
+    """Take over a folder of day-named files and a lookup file, and serve the staging views.
+
+    The originals are only read, and a second import gives the same tables.
+    """
+    load_history(lake, read_daily_files(lake.spark, folder), read_release(lake.spark, lookup_csv))
+    serve_staging(lake)
+
+
+def landed_summary(lake: Lake) -> DataFrame:
+    """Per daily file and borough, what the lake holds, with the unmatched listings counted apart.
+
+    After an import, these are the figures to hold against the system that the files came from.
+    """
+    places = lake.lookup.read().withColumn("borough", F.struct("borough"))
+    staged = staged_listings(lake.listings.read(), places, keep_unmatched=True)
+    is_matched = F.col("borough").isNotNull().alias("is_matched")
+    return staged.groupBy("ingest_date", is_matched, "borough.borough").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("id").alias("n_ids"),
+        F.count("date_listed").alias("n_dated"),
+        F.sum("price").alias("price_sum"),
+    )

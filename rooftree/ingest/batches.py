@@ -16,6 +16,7 @@ from rooftree.operators.conform import apply_types, flag_faults
 from rooftree.operators.joins import broadcast_if_small
 from rooftree.schemas import LISTING
 from rooftree.sources.lake import BATCH_KEY, Lake
+from rooftree.sources.tables import days_in
 from rooftree.workspace import materialize
 
 
@@ -43,6 +44,14 @@ class GateResult:
             raise ExceptionGroup("batches failed the schema check", self.errors)
 
 
+@dataclass(frozen=True)
+class Replay:
+    """The typed rows that a replay landed, with `n_nulled`, and the others, with `bad_columns`."""
+
+    recovered: DataFrame
+    left_behind: DataFrame
+
+
 def batch_verdicts(scraped: DataFrame) -> DataFrame:
     """One row per batch. A single row that does not fit fails the whole of it."""
     passed = F.col("n_bad") == 0
@@ -72,12 +81,39 @@ def land_batches(lake: Lake, scraped: DataFrame) -> GateResult:
     passed = result.verdicts.where(F.col("n_bad") == 0)
     final = passed.groupBy("run_date").agg(F.max("attempt").alias("attempt"))
     rows = apply_types(_rows_of(scraped, final), LISTING)
-    lake.listings.replace_partitions(
-        rows.withColumnsRenamed({"run_date": "ingest_date", "attempt": "source_attempt"})
-    )
+    lake.listings.replace_days(_as_landed(rows), days_in(final, "run_date"))
     return result
 
 
+def replay_failed(lake: Lake) -> Replay:
+    """Recover the days on which every batch failed, each from the CSV files of its last attempt.
+
+    A row with a faulty id or price stays behind, in the quarantine with its faulty columns. In the
+    others each fault becomes null, and they take the place of their day as a good batch would. The
+    CSV files are left as they are, and a second replay gives the same tables.
+    """
+    failed = lake.failed_batches.read()
+    attempts = materialize(failed.select(*BATCH_KEY).distinct())
+    days = days_in(attempts, "run_date")
+    landed = lake.listings.read_days(days).select("ingest_date", "source_attempt").dropna()
+    passed = lake.succeeded_batches.read_days(days).select(*BATCH_KEY).union(landed)
+    lost = attempts.join(passed.subtract(attempts), "run_date", "left_anti")
+    last = lost.groupBy("run_date").agg(F.max("attempt").alias("attempt"))
+
+    flagged = materialize(flag_faults(_rows_of(failed, last), LISTING))
+    faults = F.coalesce(F.split("bad_columns", ","), F.array())
+    is_hopeless = F.arrays_overlap(faults, F.lit([f.name for f in LISTING if not f.nullable]))
+    recovered = apply_types(flagged.where(~is_hopeless), LISTING)
+    recovered = recovered.withColumn("n_nulled", F.size(faults)).drop("bad_columns")
+    replay = Replay(recovered, flagged.where(is_hopeless))
+    side_by_side(
+        lake.spark,
+        lambda: lake.listings.replace_days(_as_landed(recovered), days_in(recovered, "run_date")),
+        lambda: lake.quarantined_rows.replace_partitions(replay.left_behind),
+    )
+    return replay
+
+
 def quarantine_rows(lake: Lake, scraped: DataFrame) -> DataFrame:
     """Check rows one by one: store the good ones typed, and the others unchanged with their faults.
 
@@ -105,6 +141,10 @@ def _set_aside_failures(lake: Lake, scraped: DataFrame) -> GateResult:
     return GateResult(verdicts, errors)
 
 
+def _as_landed(rows: DataFrame) -> DataFrame:
+    return rows.withColumnsRenamed({"run_date": "ingest_date", "attempt": "source_attempt"})
+
+
 def _rows_of(scraped: DataFrame, batches: DataFrame) -> DataFrame:
     chosen = broadcast_if_small(batches.select(*BATCH_KEY))
     return scraped.join(chosen, list(BATCH_KEY), "left_semi")

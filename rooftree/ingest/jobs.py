@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from rooftree.functions.listings import date_listed
 from rooftree.ingest import batches, fields, pages, search
 from rooftree.ingest.archive import copy_daily_files
-from rooftree.ingest.daily import Crawl, run_ingest
+from rooftree.ingest.daily import Crawl, land_crawl, run_ingest
 from rooftree.ingest.lookup import parse_release, publish_release
 from rooftree.schemas import LISTING, TEXT
-from rooftree.sources.catalog import LISTINGS_TABLE, LOOKUP_TABLE, register_sources, table_name
+from rooftree.sources.catalog import register_sources, table_name
 from rooftree.sources.inputs import read_feed, read_input, read_listings, read_pages
-from rooftree.sources.lake import Lake
+from rooftree.sources.lake import LISTINGS_TABLE, LOOKUP_TABLE, Lake
+from rooftree.sources.tables import days_in
 
 log = logging.getLogger(__name__)
 
@@ -62,6 +63,44 @@ def land_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def failed_batch_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the scraped batches through the gate, then recover the days on which all of them failed.
+
+    Yesterday's listings cannot be scraped again, and a day without its odd values beats no day.
+    """
+    lake = Lake.scratch(spark)
+    _log_failures(batches.land_batches(lake, read_input(spark, data_dir, "scraped_rows")))
+    replay = batches.replay_failed(lake)
+    for faults, n_rows in replay.left_behind.groupBy("bad_columns").count().collect():
+        log.warning("%d rows stay in the quarantine for faults in %s", n_rows, faults)
+    return replay.recovered.select("row_id", "run_date", *LISTING.names, "n_nulled")
+
+
+def land_crawls_into_source_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land each crawl on top of the history, then the oldest again, and count the catalog table.
+
+    Crawls run past midnight and are retried, so they share days and must not erase each other.
+    """
+    lake = Lake.scratch(spark)
+    copy_daily_files(lake, read_listings(spark, data_dir))
+    register_sources(lake)
+    requests = read_input(spark, data_dir, "search_requests")
+    listing_pages = read_pages(spark, data_dir, "listing_pages")
+    run_dates = sorted(days_in(requests, "run_date"))
+    for run_date in (*run_dates, *run_dates[:1]):
+        own = requests.where(F.col("run_date") == run_date)
+        land_crawl(lake, own, listing_pages.join(own, "request_id", "left_semi"))
+    return (
+        spark.table(table_name(lake, LISTINGS_TABLE))
+        .groupBy("ingest_date", "run_date")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("id").alias("n_ids"),
+            F.sum("price").alias("price_sum"),
+        )
+    )
+
+
 def row_schema_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or quarantine scraped rows one by one, and show their numbers and faults.
 
@@ -133,9 +172,9 @@ def search_page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_pages_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the URL of every further result page that a valid search still lacks.
+    """Give the URL of every result page that a valid search still lacks, its first included.
 
-    This is the crawler's work list once it has each search's first page.
+    This is the crawler's work list, on which a failed fetch comes round again.
     """
     requests = read_input(spark, data_dir, "search_requests")
     return search.pages_to_fetch(requests, read_pages(spark, data_dir, "search_pages"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,21 +11,20 @@ from pyspark.sql import functions as F
 
 from rooftree.concurrency import side_by_side
 from rooftree.ingest.daily import land_new_pages
-from rooftree.plans import features, staging, stations
+from rooftree.plans import features, serving, staging, stations
+from rooftree.plans.manifest import backlog_of, lookup_version
+from rooftree.plans.serving import FEATURES_MART, LISTINGS_VIEW, LOOKUP_VIEW, STATIONS_MART
+from rooftree.plans.station_log import StationLog
+from rooftree.sources.catalog import table_name
 from rooftree.sources.lake import Lake
-from rooftree.sources.tables import FULL_LOAD
-
-LOOKUP_VIEW = "stg_postcode_lookup"
-LISTINGS_VIEW = "stg_listings"
-FEATURES_MART = "price_to_features"
-STATIONS_MART = "price_to_stations"
+from rooftree.sources.loads import FULL_LOAD
 
 MODELS = (LOOKUP_VIEW, LISTINGS_VIEW, FEATURES_MART, STATIONS_MART)
 
 
 @dataclass(frozen=True)
 class BuildResult:
-    """The models that a build made, in order, and the load that it added to the features mart."""
+    """The models that a build made, in order, and its load in the features mart, if any."""
 
     built: tuple[str, ...]
     features_load: str | None
@@ -54,49 +53,69 @@ def build_models(
     full_refresh: bool = False,
     strict: bool = False,
 ) -> BuildResult:
-    """Build the selected models, each after the views that it reads.
+    """Build the selected models from all of any `listings`, each after the views that it reads.
 
     A mart is created if it is absent and otherwise takes the ids and dates that it lacks, unless
     `full_refresh` replaces it. `strict` appends by SQL's `NOT IN`, under which one undated stored
     row blocks all appends.
     """
-    unknown = set(select) - set(MODELS)
-    if unknown:
-        raise ValueError(f"unknown models {sorted(unknown)}; choose from {MODELS}")
-
     lookup_view = create_lookup_view(lookup)
-    if set(select) <= {LOOKUP_VIEW}:
-        return BuildResult((LOOKUP_VIEW,), None)
-    staged = create_listings_view(listings, lookup_view)
+    staged = create_listings_view(listings, lookup_view) if _reads_listings(select) else None
 
     def build_features() -> str:
-        rows = features.price_to_features(staged)
-        if full_refresh:
-            lake.features.overwrite(rows)
-            return FULL_LOAD
-        offered = features.from_files_with_news(lake, rows)
-        return features.append_features(lake, offered, strict=strict)
+        return _offer_history(lake, features.price_to_features(staged), full_refresh, strict)
 
     def build_stations() -> None:
         latest = staging.latest_per_property(staged, *stations.SOURCE_COLUMNS)
-        rows = stations.price_to_stations(latest)
-        if full_refresh:
-            lake.stations.overwrite(rows)
+        _offer_stations(lake, stations.price_to_stations(latest), full_refresh, strict)
+
+    return _build(lake, select, build_features, build_stations)
+
+
+def build_lake(
+    lake: Lake, lookup: DataFrame, select: Collection[str] = MODELS, *, full_refresh: bool = False
+) -> BuildResult:
+    """Give the marts the rows that `build_models` would over all daily files, but read only news.
+
+    An ordinary build reads the days that have landed since the last one, and none if there are
+    none. The history is read again only for a new lookup, or if a day that was built is replaced.
+    The staging views are served from the catalog once the lake has a published lookup.
+    """
+    version = lookup_version(lookup)
+    if lake.lookup.exists():
+        serving.serve_staging(lake)
+
+    def build_features() -> str | None:
+        backlog = backlog_of(lake, lake.features, version)
+        if full_refresh or backlog.needs_history:
+            rows = features.feature_rows(lake.listings.read(), lookup)
+            load = _offer_history(lake, rows, full_refresh)
+        elif backlog.days:
+            rows = features.feature_rows(lake.listings.read_days(backlog.days), lookup)
+            load = features.append_features(lake, rows)
         else:
-            stations.append_stations(lake, rows, strict=strict)
+            return None
+        backlog.mark_built()
+        return load
 
-    builders = {FEATURES_MART: build_features, STATIONS_MART: build_stations}
-    marts = [name for name in builders if name in select]
-    loads = dict(zip(marts, side_by_side(lake.spark, *(builders[name] for name in marts))))
-    return BuildResult((LOOKUP_VIEW, LISTINGS_VIEW, *marts), loads.get(FEATURES_MART))
+    def build_stations() -> None:
+        backlog, log = backlog_of(lake, lake.stations, version), StationLog(lake, "built_stations")
+        if full_refresh or backlog.needs_history:
+            _offer_stations(lake, log.restart(lake.listings.read(), lookup), full_refresh)
+        elif backlog.days:
+            log.append_batch(lake.listings.read_days(backlog.days), lookup, backlog.build_no)
+        else:
+            return
+        backlog.mark_built()
+
+    return _build(lake, select, build_features, build_stations)
 
 
 def model_summary(lake: Lake, models: Collection[str] = MODELS) -> DataFrame:
-    """One row per built model: its number of rows and, if it has prices, their sum."""
-    marts = {FEATURES_MART: lake.features, STATIONS_MART: lake.stations}
+    """One row per served model: its number of rows and, if it has prices, their sum."""
 
     def summary(model: str) -> DataFrame:
-        rows = marts[model].read() if model in marts else lake.spark.table(model)
+        rows = lake.spark.table(table_name(lake, model))
         price = F.col("price") if "price" in rows.columns else F.lit(None).cast("bigint")
         return rows.select(
             F.lit(model).alias("model"),
@@ -113,8 +132,46 @@ def run_daily_cycle(lake: Lake, listing_pages: DataFrame, lookup: DataFrame) ->
     Each step skips what is already stored, so after a stop the whole cycle is simply run again.
     """
     land_new_pages(lake, listing_pages)
-    result = build_models(lake, lake.listings.read(), lookup)
-    return lake.features.read_load(result.features_load)
+    return lake.features.read_load(build_lake(lake, lookup).features_load)
+
+
+def _reads_listings(select: Collection[str]) -> bool:
+    return not set(select) <= {LOOKUP_VIEW}
+
+
+def _build(
+    lake: Lake, select: Collection[str], build_features: Callable, build_stations: Callable
+) -> BuildResult:
+    if unknown := set(select) - set(MODELS):
+        raise ValueError(f"unknown models {sorted(unknown)}; choose from {MODELS}")
+
+    def served(build: Callable, serve: Callable[[Lake], None]) -> str | None:
+        load = build()
+        serve(lake)
+        return load
+
+    steps = {
+        FEATURES_MART: lambda: served(build_features, serving.serve_features),
+        STATIONS_MART: lambda: served(build_stations, serving.serve_stations),
+    }
+    views = (LOOKUP_VIEW, LISTINGS_VIEW) if _reads_listings(select) else (LOOKUP_VIEW,)
+    marts = [name for name in steps if name in select]
+    loads = dict(zip(marts, side_by_side(lake.spark, *(steps[name] for name in marts))))
+    return BuildResult((*views, *marts), loads.get(FEATURES_MART))
+
+
+def _offer_history(lake: Lake, rows: DataFrame, full_refresh: bool, strict: bool = False) -> str:
+    if full_refresh:
+        lake.features.overwrite(rows)
+        return FULL_LOAD
+    return features.append_features(lake, features.from_files_with_news(lake, rows), strict=strict)
+
+
+def _offer_stations(lake: Lake, rows: DataFrame, full_refresh: bool, strict: bool = False) -> None:
+    if full_refresh:
+        lake.stations.overwrite(rows)
+    else:
+        stations.append_stations(lake, rows, strict=strict)
 
 
 def _as_view(rows: DataFrame, name: str) -> DataFrame:

@@ -9,9 +9,8 @@ from pyspark.sql import types as T
 from rooftree.functions.listings import date_listed
 from rooftree.plans.staging import RECENCY, most_recent, tie_breakers
 from rooftree.schemas import DATE, LISTING, declare
-from rooftree.sources.catalog import BucketedTable
+from rooftree.sources.keyed import KeyedTable
 from rooftree.sources.lake import Lake
-from rooftree.sources.tables import SwappedTable
 
 _SHOWN = ("listing_type", "price", "outcode", "incode", "estate_agent")
 # A stored row must be able to defend its place, so it keeps every column that breaks a tie.
@@ -26,38 +25,33 @@ _SCHEMA = declare(
 )
 
 
-def _table(lake: Lake) -> SwappedTable:
-    return SwappedTable(BucketedTable.open(lake, "marts/current_listings", _SCHEMA, "id"))
+def current_table(lake: Lake) -> KeyedTable:
+    """The stored table, with all the columns that decide between two rows of a property."""
+    path = lake.path("marts/current_listings")
+    return KeyedTable(lake.spark, path, _SCHEMA, lake=lake, key="id", combine=_one_per_property)
 
 
 def upsert_current(lake: Lake, listings: DataFrame) -> None:
     """Insert the new properties of some daily files and update the known ones.
 
     Stored and offered rows compete under one order, so a late row with an older date only moves
-    `last_seen`, and files may be merged twice or in any order. The table is bucketed by id, so
-    only the offered rows are shuffled.
+    `last_seen`, and files may be merged twice or in any order. Only the offered rows are shuffled
+    and written.
     """
-    table = _table(lake)
-    listing = most_recent(_KEPT).ranked(*RECENCY)
-    offered = (
-        listings.withColumn("date_listed", date_listed())
-        .groupBy("id")
-        .agg(
-            F.min(listing).alias("offered"),
-            F.min("ingest_date").alias("first_offered"),
-            F.max("ingest_date").alias("last_offered"),
-        )
-    )
-    stored = table.read().select("id", listing.alias("stored"), "first_seen", "last_seen")
-    merged = stored.join(table.layout.aligned(offered), "id", "full").select(
-        "id",
-        F.least("stored", "offered").alias("listing"),
-        F.least("first_seen", "first_offered").alias("first_seen"),
-        F.greatest("last_seen", "last_offered").alias("last_seen"),
-    )
-    table.overwrite(merged.select("*", "listing.*"))
+    seen = dict.fromkeys(["first_seen", "last_seen"], F.col("ingest_date"))
+    current_table(lake).append(listings.withColumns({"date_listed": date_listed(), **seen}))
 
 
 def read_current(lake: Lake) -> DataFrame:
     """Each property's current listing, and the first and last day on which any row of it landed."""
-    return _table(lake).read().select("id", "date_listed", *_SHOWN, "first_seen", "last_seen")
+    shown = ("id", "date_listed", *_SHOWN, "first_seen", "last_seen")
+    return current_table(lake).read().select(*shown)
+
+
+def _one_per_property(rows: DataFrame) -> DataFrame:
+    merged = rows.groupBy("id").agg(
+        most_recent(_KEPT).best(*RECENCY).alias("best"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+    return merged.select("*", "best.*").select(*_SCHEMA.names)

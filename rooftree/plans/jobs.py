@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.functions import stations as nearest
-from rooftree.ingest.archive import copy_daily_files
-from rooftree.plans import build, current, features, staging, stations
+from rooftree.ingest.archive import copy_daily_files, load_history
+from rooftree.plans import build, current, features, recovery, staging, stations
+from rooftree.plans.station_log import StationLog
 from rooftree.schemas import PRICE_TO_FEATURES
 from rooftree.sources.inputs import read_feed, read_input, read_listings, read_pages
 from rooftree.sources.lake import Lake
-from rooftree.sources.tables import days_in
 
 # The days of the earlier runs in a replay of the incremental builds. A last run sees all files.
 EARLIER_RUNS = (date(2024, 3, 31), date(2024, 5, 31))
@@ -73,15 +73,15 @@ def features_mart_incremental(
 def stations_mart_incremental(
     spark: SparkSession, data_dir: str, earlier_runs: Sequence[date] = EARLIER_RUNS
 ) -> DataFrame:
-    """Grow the price-to-stations mart over several runs, each weighing all the files so far.
+    """Grow the price-to-stations mart over several runs, each reading only its new files.
 
-    That suits runs which are months apart. Daily ones are cheaper by `station_log.append_batch`.
+    Stored latest listings and station counts stand in for the history, which is never read again.
     """
     lake = Lake.scratch(spark)
     listings, lookup = read_feed(spark, data_dir)
-    for run_day in (*sorted(earlier_runs), None):
-        known = staging.landed_between(listings, None, run_day)
-        stations.append_stations(lake, stations.station_rows(known, lookup))
+    log = StationLog(lake, "built_stations")
+    for run_no, delivery in enumerate(staging.deliveries(listings, earlier_runs)):
+        log.append_batch(delivery, lookup, run_no)
     return lake.stations.read()
 
 
@@ -94,8 +94,9 @@ def model_build(
     """
     lake = Lake.scratch(spark)
     listings, lookup = read_feed(spark, data_dir)
+    load_history(lake, listings, lookup)
     for _ in range(2):
-        built = build.build_models(lake, listings, lookup, select).built
+        built = build.build_lake(lake, lookup, select).built
     return build.model_summary(lake, built)
 
 
@@ -107,7 +108,7 @@ def daily_run_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     history, lookup = read_feed(spark, data_dir)
     copy_daily_files(lake, history)
-    build.build_models(lake, history, lookup, full_refresh=True)
+    build.build_lake(lake, lookup)
     added = build.run_daily_cycle(lake, read_pages(spark, data_dir, "listing_pages"), lookup)
     return added.select(*PRICE_TO_FEATURES.names[: PRICE_TO_FEATURES.names.index("bathrooms")])
 
@@ -123,6 +124,52 @@ def features_mart_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.catch_up_log(lake, listings, lookup)
 
 
+def features_mart_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the price-to-features mart month by month, merge its small files, and count each day.
+
+    Late listings add a file to old days at every run, and the dashboard would pay for each one.
+    """
+    lake = Lake.scratch(spark)
+    listings, lookup = read_feed(spark, data_dir)
+    for month in staging.monthly_deliveries(listings):
+        features.append_features(lake, features.feature_rows(month, lookup))
+    before = lake.features.file_counts().withColumnRenamed("n_files", "n_files_before")
+    lake.features.compact()
+    after = lake.features.file_counts().withColumnRenamed("n_files", "n_files_after")
+
+    rows = lake.features.read()
+    for counts in (before, after):
+        rows = rows.unionByName(counts, allowMissingColumns=True)
+    return rows.groupBy("date_listed").agg(
+        F.count("id").alias("n_rows"),
+        F.count_distinct("id").alias("n_ids"),
+        F.sum("price").alias("price_sum"),
+        *(F.max(name).alias(name) for name in ("n_files_before", "n_files_after")),
+    )
+
+
+def frozen_mart_recovery(
+    spark: SparkSession, data_dir: str, earlier_runs: Sequence[date] = EARLIER_RUNS
+) -> DataFrame:
+    """Append by the strict rule until an undated row freezes the mart, then thaw it and catch up.
+
+    A frozen mart fails silently: every run succeeds and adds nothing.
+    """
+    lake = Lake.scratch(spark)
+    rows = features.feature_rows(*read_feed(spark, data_dir))
+    runs = [
+        recovery.append_strictly(lake, staging.landed_between(rows, None, day))
+        for day in sorted(earlier_runs)
+    ]
+    recovery.set_aside_undated(lake)
+    runs.append(recovery.append_strictly(lake, rows))
+
+    run_no = F.array_position(F.lit([run.load_id for run in runs]), F.col("load_id")).cast("int")
+    shown = ("id", "borough", "date_listed", "price", run_no.alias("run_no"))
+    kept = lake.features.with_loads().select(*shown, F.lit(False).alias("is_set_aside"))
+    return kept.union(lake.undated_features.read().select(*shown, F.lit(True)))
+
+
 def latest_listing_per_property(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the staged history to each property's most recent listing.
 
@@ -169,9 +216,7 @@ def current_listings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     Readers who want today's price of a home are spared the search through its history.
     """
     lake = Lake.scratch(spark)
-    listings = read_listings(spark, data_dir)
-    month_ends = days_in(listings.select(F.last_day("ingest_date").alias("end")), "end")
-    for month in staging.deliveries(listings, sorted(month_ends)[:-1]):
+    for month in staging.monthly_deliveries(read_listings(spark, data_dir)):
         current.upsert_current(lake, month)
     return current.read_current(lake)
 

@@ -13,9 +13,12 @@ from rooftree.functions.listings import date_listed, postcode, price_per_bedroom
 from rooftree.operators.joins import splittable
 from rooftree.operators.ranking import Preference, best_per_key
 from rooftree.schemas import LISTING
+from rooftree.sources.tables import days_in
 
 RECENCY = ("date_listed", "ingest_date")
 
+LOOKUP_COLUMNS = ("postcode", "borough", "travel_zone", "outcode")
+
 STAGED_COLUMNS = (
     "id",
     "property_link",
@@ -33,7 +36,7 @@ STAGED_COLUMNS = (
 
 def staged_lookup(lookup: DataFrame) -> DataFrame:
     """The part of the lookup that listings are matched against. No row is dropped or changed."""
-    return lookup.select("postcode", "borough", "travel_zone", "outcode")
+    return lookup.select(*LOOKUP_COLUMNS)
 
 
 def staged_listings(
@@ -131,3 +134,9 @@ def deliveries(listings: DataFrame, cut_offs: Sequence[date]) -> list[DataFrame]
     """All the daily files, in consecutive groups that end on each cut-off and at the last file."""
     ends = [None, *sorted(cut_offs), None]
     return [landed_between(listings, after, through) for after, through in pairwise(ends)]
+
+
+def monthly_deliveries(listings: DataFrame) -> list[DataFrame]:
+    """All the daily files, by calendar month, oldest first."""
+    month_ends = days_in(listings.select(F.last_day("ingest_date").alias("end")), "end")
+    return deliveries(listings, sorted(month_ends)[:-1])

@@ -1,71 +1,126 @@
-"""Keeping the stations mart up to date from new files alone, without weighing the history again.
-
-A log records each change of a property's latest listing, shown or not, under the number of the
-batch of files that caused it. Numbers must rise from batch to batch; a batch that was stopped is
-repeated under its own. Listings keep the borough that the lookup gave them at the time.
-"""
+"""Keeping the stations mart up to date from new files alone, without weighing the history again."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rooftree.operators.changelog import current_rows, log_entries
 from rooftree.operators.joins import broadcast_if_small
+from rooftree.operators.ranking import best_per_key
 from rooftree.plans import staging, stations
-from rooftree.schemas import INT, LONG, PRICE_TO_STATIONS, declare
+from rooftree.schemas import DATE, INT, LONG, PRICE_TO_STATIONS, RAW_LISTINGS, TEXT, declare
 from rooftree.sources.lake import Lake
 from rooftree.sources.tables import days_in, on_days
 from rooftree.workspace import materialize
 
+BATCHES_PER_COMPACTION = 30
 
-def append_batch(lake: Lake, listings: DataFrame, lookup: DataFrame, batch_no: int) -> None:
-    """Append the batch's latest listings, and all of any station that it lifts to the minimum."""
-    entries = _with_support(_record(lake, listings, lookup, batch_no), batch_no)
-    news = entries.where("is_shown AND (is_new OR NOT was_shown)")
-    stations.append_stations(lake, materialize(current_rows(news, PRICE_TO_STATIONS.names)))
+_MOST_RECENT = staging.most_recent(stations.SOURCE_COLUMNS)
+_LOGGED = declare(
+    T.StructType([RAW_LISTINGS[name] for name in ("id", "ingest_date", *_MOST_RECENT.least)]),
+    date_listed=DATE,
+    postcode=TEXT,
+    borough=TEXT,
+)
+_ENTRIES = declare(_LOGGED, weight=INT, batch_no=LONG)
+_COUNTS = declare(nearest_station=TEXT, weight=LONG, batch_no=LONG)
 
 
-def merge_batch(lake: Lake, listings: DataFrame, lookup: DataFrame, batch_no: int) -> None:
-    """Keep one row per property, by rebuilding the days that the batch changes.
+class StationLog:
+    """Each property's latest listing, shown or not, and each station's number of properties.
 
-    Those are the days of its own entries, and of any station that it tips over the minimum or back.
+    Both are stored as changes under the number of the batch of files that caused them, and are
+    folded into one row per property and station every `BATCHES_PER_COMPACTION` batches. Numbers
+    must rise from batch to batch; a batch that was stopped is repeated under its own. Listings keep
+    the borough that the lookup gave them at the time.
     """
-    entries = _with_support(_record(lake, listings, lookup, batch_no), batch_no)
-    days = days_in(entries.where("is_new OR is_shown != was_shown"), "date_listed")
-    shown = entries.where(F.col("is_shown") & on_days("date_listed", days))
-    lake.stations.replace_days(materialize(current_rows(shown, PRICE_TO_STATIONS.names)), days)
 
+    def __init__(self, lake: Lake, name: str) -> None:
+        self._lake = lake
+        self.entries = lake.table(f"state/{name}/listings", _ENTRIES, "batch_no", rebalance=False)
+        self._counts = lake.table(f"state/{name}/counts", _COUNTS, "batch_no", rebalance=False)
 
-def _record(lake: Lake, listings: DataFrame, lookup: DataFrame, batch_no: int) -> DataFrame:
-    """Log what the batch changes, and return the whole log."""
-    most_recent = staging.most_recent(stations.SOURCE_COLUMNS)
-    logged = ["id", *most_recent.latest, *most_recent.least, "postcode", "borough"]
-    offered = staging.located_listings(listings, lookup).select(*logged)
-    schema = declare(offered.schema, weight=INT, batch_no=LONG)
-    log = lake.table("state/latest_listings", schema, "batch_no", rebalance=False)
+    def restart(self, listings: DataFrame, lookup: DataFrame) -> DataFrame:
+        """Start again from the whole history as batch 0, and return the mart's rows for it."""
+        latest = best_per_key(_offered(listings, lookup), ["id"], _MOST_RECENT)
+        self._start_from(latest, 0)
+        return self._judged(self.entries.read(), self._support(0), 0).where("is_shown")
 
-    # A repeated batch starts from the same past, and replaces its own entries.
-    past = log.read().where(F.col("batch_no") < batch_no)
-    if log.exists():
-        past = past.join(broadcast_if_small(listings.select("id").distinct()), "id", "left_semi")
-    entries = log_entries(past, offered, "id", most_recent)
-    log.replace_partitions(entries.withColumn("batch_no", F.lit(batch_no)))
-    return log.read()
+    def append_batch(self, listings: DataFrame, lookup: DataFrame, batch_no: int) -> None:
+        """Append the batch's latest listings, and all of a station that it lifts to the minimum."""
+        own = self._record(listings, lookup, batch_no)
+        support = self._support(batch_no)
+        is_lifted = F.col("is_shown") & ~F.col("was_shown")
+        concerned = own if support.where(is_lifted).isEmpty() else self.entries.read()
+        news = self._judged(concerned, support, batch_no).where("is_shown")
+        news = news.where(F.col("is_new") | is_lifted)
+        stations.append_stations(self._lake, current_rows(news, PRICE_TO_STATIONS.names))
 
+    def merge_batch(self, listings: DataFrame, lookup: DataFrame, batch_no: int) -> None:
+        """Keep one row per property, by rebuilding the days that the batch changes.
 
-def _with_support(log: DataFrame, batch_no: int) -> DataFrame:
-    """The entries that have all distances, as mart rows with their `weight` and three flags.
+        Those are the days of its own entries, and of any station that it tips over the minimum or
+        back.
+        """
+        own = self._record(listings, lookup, batch_no)
+        support = self._support(batch_no)
+        is_tipped = F.col("is_shown") != F.col("was_shown")
+        everything = self._judged(self.entries.read(), support, batch_no)
+        changes = self._judged(own, support, batch_no)
+        if not support.where(is_tipped).isEmpty():
+            changes = everything.where(F.col("is_new") | is_tipped)
+        days = days_in(changes, "date_listed")
+        shown = everything.where(F.col("is_shown") & on_days("date_listed", days))
+        rows = materialize(current_rows(shown, PRICE_TO_STATIONS.names))
+        self._lake.stations.replace_days(rows, days)
 
-    `is_new` marks the batch's own. The station `was_shown` before the batch and `is_shown` after.
-    """
-    entries = stations.station_candidates(
-        log.withColumn("is_new", F.col("batch_no") == batch_no), "weight", "is_new"
-    )
-    n_before = F.sum(F.when(F.col("is_new"), 0).otherwise(F.col("weight")))
-    support = entries.groupBy("nearest_station").agg(
-        (F.sum("weight") >= stations.MIN_PROPERTIES).alias("is_shown"),
-        (n_before >= stations.MIN_PROPERTIES).alias("was_shown"),
-    )
-    complete = entries.dropna(subset=stations.TOTAL_DISTANCE)
-    return complete.join(broadcast_if_small(support), "nearest_station")
+    def _record(self, listings: DataFrame, lookup: DataFrame, batch_no: int) -> DataFrame:
+        """Log what the batch changes, and return those entries."""
+        # A repeated batch starts from the same past, and replaces its own entries.
+        is_past = F.col("batch_no") < batch_no
+        if batch_no and batch_no % BATCHES_PER_COMPACTION == 0:
+            latest = current_rows(self.entries.read().where(is_past), _LOGGED.names)
+            self._start_from(latest, batch_no - 1)
+        past = self.entries.read().where(is_past)
+        if self.entries.exists():
+            touched = broadcast_if_small(listings.select("id").distinct())
+            past = past.join(touched, "id", "left_semi")
+        entries = log_entries(past, _offered(listings, lookup), "id", _MOST_RECENT)
+        self.entries.replace_partitions(entries.withColumn("batch_no", F.lit(batch_no)))
+        own = self.entries.read().where(F.col("batch_no") == batch_no)
+        self._counts.replace_partitions(_station_counts(own))
+        return own
+
+    def _start_from(self, latest: DataFrame, batch_no: int) -> None:
+        entries = latest.withColumns({"weight": F.lit(1), "batch_no": F.lit(batch_no)})
+        self.entries.overwrite(entries)
+        self._counts.overwrite(_station_counts(self.entries.read()))
+
+    def _support(self, batch_no: int) -> DataFrame:
+        """Whether each station `was_shown` before the batch and `is_shown` after it."""
+        n_before = F.sum(F.when(F.col("batch_no") < batch_no, F.col("weight")).otherwise(0))
+        support = self._counts.read().groupBy("nearest_station")
+        return broadcast_if_small(
+            support.agg(
+                (F.sum("weight") >= stations.MIN_PROPERTIES).alias("is_shown"),
+                (n_before >= stations.MIN_PROPERTIES).alias("was_shown"),
+            )
+        )
+
+    @staticmethod
+    def _judged(entries: DataFrame, support: DataFrame, batch_no: int) -> DataFrame:
+        """The entries that have all distances, as mart rows with `weight`, `is_new` and support."""
+        entries = entries.withColumn("is_new", F.col("batch_no") == batch_no)
+        rows = stations.station_candidates(entries, "weight", "is_new")
+        return rows.dropna(subset=stations.TOTAL_DISTANCE).join(support, "nearest_station")
+
+
+def _offered(listings: DataFrame, lookup: DataFrame) -> DataFrame:
+    return staging.located_listings(listings, lookup).select(*_LOGGED.names)
+
+
+def _station_counts(entries: DataFrame) -> DataFrame:
+    rows = stations.station_candidates(entries, "weight", "batch_no")
+    return rows.groupBy("nearest_station", "batch_no").agg(F.sum("weight").alias("weight"))

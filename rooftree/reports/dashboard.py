@@ -10,7 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions.listings import is_leasehold
+from rooftree.plans.serving import FEATURES_MART, STATIONS_MART
 from rooftree.plans.stations import TOTAL_DISTANCE
+from rooftree.sources.catalog import table_name
+from rooftree.sources.lake import Lake
 
 
 @dataclass(frozen=True)
@@ -115,3 +118,25 @@ def daily_prices(features: DataFrame, selection: Selection = EVERYTHING) -> Data
         .groupBy("borough", "date_listed")
         .agg(F.count("*").alias("n_listings"), *mean_prices())
     )
+
+
+def overview(lake: Lake, selection: Selection = EVERYTHING) -> DataFrame:
+    """The lead chart of each page from the served marts: rows and mean price per `page` and `item`.
+
+    The catalog knows the marts' partitions, so the days outside the selection are not even listed.
+    """
+    features, stations = (
+        selection.apply(lake.spark.table(table_name(lake, mart)))
+        for mart in (FEATURES_MART, STATIONS_MART)
+    )
+
+    def chart(page: str, rows: DataFrame, item: str) -> DataFrame:
+        return rows.select(F.lit(page).alias("page"), F.col(item).alias("item"), "price")
+
+    return (
+        chart("summary", features, "property_type")
+        .union(chart("leasehold", features.where(is_leasehold()), "lease_length_bands"))
+        .union(chart("stations", stations, "nearest_station"))
+        .groupBy("page", "item")
+        .agg(F.count("*").alias("n_rows"), F.avg("price").alias("avg_price"))
+    )

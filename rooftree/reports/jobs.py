@@ -1,11 +1,14 @@
-"""Reports over a folder of input tables. Mart rows are derived on the way, not stored."""
+"""Reports over a folder of input tables. Most derive mart rows on the way and store none."""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rooftree.ingest.archive import load_history
+from rooftree.plans.build import build_lake
 from rooftree.plans.features import feature_rows
 from rooftree.plans.staging import staged_listings
 from rooftree.plans.stations import station_rows
@@ -30,6 +33,7 @@ OPENING_SELECTION = Selection(
     date_to=date(2024, 4, 30),
     boroughs=("Avermoor", "Corvenham", "Orlwick, Old Town", "Wyndréy"),
 )
+OVERVIEW_SELECTION = replace(OPENING_SELECTION, boroughs=("Avermoor", "Corvenham", "Wyndréy"))
 
 
 def dashboard_summary_page(
@@ -72,6 +76,20 @@ def dashboard_filtered_prices(
     return dashboard.daily_prices(_features_for(selection, spark, data_dir), selection)
 
 
+def dashboard_from_stored_marts(
+    spark: SparkSession, data_dir: str, selection: Selection = OVERVIEW_SELECTION
+) -> DataFrame:
+    """Build and name both marts, then feed the lead chart of all three pages from those names.
+
+    This is how a BI tool reads the lake: by table name, and only the days that its filter selects.
+    """
+    lake = Lake.scratch(spark)
+    listings, lookup = read_feed(spark, data_dir)
+    load_history(lake, listings, lookup)
+    build_lake(lake, lookup)
+    return dashboard.overview(lake, selection)
+
+
 def price_by_size_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how prices change with floor area in each borough.
 

@@ -58,8 +58,9 @@ STATION_DISTANCES = tuple(f"distance_from_{name}_miles" for name in STATION_NAME
 
 RAW_LISTINGS = declare(LISTING, ingest_date=DATE)
 
-# A landed row also says where it came from: a fetched page, a scraped batch, or neither.
-LANDED_LISTINGS = declare(RAW_LISTINGS, page_id=LONG, source_attempt=INT)
+# A landed row also says where it came from: a fetched page, a scraped batch, or neither. A page
+# that landed with a whole crawl has that crawl's `run_date`.
+LANDED_LISTINGS = declare(RAW_LISTINGS, page_id=LONG, source_attempt=INT, run_date=DATE)
 
 SCRAPED_ROWS = declare(
     row_id=LONG, run_date=DATE, attempt=INT, **dict.fromkeys(LISTING.names, TEXT)
@@ -89,7 +90,9 @@ POSTCODE_CSV = declare(line_no=LONG, csv_line=TEXT)
 
 REJECTED_REQUESTS = declare(SEARCH_REQUESTS, reason=TEXT)
 
-QUARANTINED_PAGES = declare(LISTING_PAGES, status=TEXT, bad_columns=TEXT, ingest_date=DATE)
+QUARANTINED_PAGES = declare(
+    LISTING_PAGES, status=TEXT, bad_columns=TEXT, ingest_date=DATE, run_date=DATE
+)
 
 QUARANTINED_ROWS = declare(SCRAPED_ROWS, bad_columns=TEXT)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -36,6 +38,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> set[str]:
+    """The paths below `folder`, relative to it, that match a Hadoop glob pattern."""
+    literally = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
+    file_system, location = _locate(spark, f"{literally}/{pattern}")
+    paths = (entry.getPath().toString() for entry in file_system.globStatus(location) or ())
+    return {"/".join(path.split("/")[-pattern.count("/") - 1 :]) for path in paths}
+
+
 def greatest_number(spark: SparkSession, folder: str) -> int:
     """The greatest of the names in `folder` that are numbers, or 0."""
     return max((int(name) for name in names_in(spark, folder) if name.isdigit()), default=0)
@@ -47,13 +57,36 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all."""
+    file_system, location = _locate(spark, path)
+    _, draft = _locate(spark, "/_".join(path.rsplit("/", 1)))
+    stream = file_system.create(draft, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not file_system.rename(draft, location):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def bytes_in(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
-def remove(spark: SparkSession, folder: str) -> None:
-    """Remove a folder with all in it. Only for folders that the calling code has just made."""
-    file_system, location = _locate(spark, folder)
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file, or a folder with all in it. Only for what the calling code has just made."""
+    file_system, location = _locate(spark, path)
     file_system.delete(location, True)

@@ -10,15 +10,24 @@ from pyspark.sql import types as T
 
 from rooftree import schemas
 from rooftree.session import configure
-from rooftree.sources.tables import CsvTable, LoadTable, Table
+from rooftree.sources.landings import DailyFiles
+from rooftree.sources.loads import LoadTable
+from rooftree.sources.naming import identifier
+from rooftree.sources.tables import CsvTable, Table, VerbatimCsvTable
 from rooftree.workspace import scratch_folder
 
+LISTINGS_TABLE = "raw_listings"
+LOOKUP_TABLE = "postcode_lookup"
+
 BATCH_KEY = ("run_date", "attempt")
 
+# Each crawl has a folder of its own inside a day, so that landing it again spares the others.
+_BY_DAY_AND_CRAWL = ("ingest_date", "run_date")
+
 
 @dataclass(frozen=True)
 class Lake:
-    """A root folder on any file system, and the catalog database that names its source tables."""
+    """A root folder on any file system, and the catalog database that names its tables."""
 
     spark: SparkSession
     root: str
@@ -39,10 +48,16 @@ class Lake:
         return Table(self.spark, self.path(name), schema, partition_by, **traits)
 
     @property
-    def listings(self) -> Table:
+    def listings(self) -> DailyFiles:
         """The daily files: one row per sighting of a listing."""
-        origin = ("page_id", "source_attempt")
-        return self.table("raw/listings", schemas.LANDED_LISTINGS, "ingest_date", optional=origin)
+        return DailyFiles(
+            self.spark,
+            self.path("raw/listings"),
+            schemas.LANDED_LISTINGS,
+            _BY_DAY_AND_CRAWL,
+            optional=("page_id", "source_attempt", "run_date"),
+            catalog_name=identifier(self.database, LISTINGS_TABLE),
+        )
 
     @property
     def lookup(self) -> CsvTable:
@@ -57,7 +72,8 @@ class Lake:
     @property
     def failed_batches(self) -> CsvTable:
         """Scraped batches that did not, whole and as they came."""
-        return CsvTable(self.spark, self.path("batches/failed"), schemas.SCRAPED_ROWS, BATCH_KEY)
+        path = self.path("batches/failed")
+        return VerbatimCsvTable(self.spark, path, schemas.SCRAPED_ROWS, BATCH_KEY)
 
     @property
     def accepted_rows(self) -> Table:
@@ -72,8 +88,8 @@ class Lake:
     @property
     def quarantined_pages(self) -> Table:
         """Listing pages that could not be read, with their HTML and the reason."""
-        schema = schemas.QUARANTINED_PAGES
-        return self.table("quarantine/pages", schema, "ingest_date", optional=("bad_columns",))
+        schema, optional = schemas.QUARANTINED_PAGES, ("bad_columns", "run_date")
+        return self.table("quarantine/pages", schema, *_BY_DAY_AND_CRAWL, optional=optional)
 
     @property
     def rejected_requests(self) -> Table:
@@ -86,6 +102,11 @@ class Lake:
         path = self.path("marts/price_to_features")
         return LoadTable(self.spark, path, schemas.STORED_FEATURES, ("date_listed",))
 
+    @property
+    def undated_features(self) -> Table:
+        """Rows without a listing date that were taken out of the features mart."""
+        return self.table("quarantine/undated_features", self.features.files.schema, "load_id")
+
     @property
     def stations(self) -> Table:
         """The price-to-stations mart."""

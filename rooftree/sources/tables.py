@@ -1,7 +1,7 @@
 """Folders of Parquet or CSV files with a declared schema, and the ways the jobs write to them.
 
-Each table has one writer at a time. Files appear and disappear only through Spark's own commits,
-which expect a file system that renames a folder in one step.
+Each table has one writer at a time. Its files appear and disappear only through Spark's own
+commits, which expect a file system that renames a folder in one step.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 import secrets
 import uuid
 from collections.abc import Collection
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 from typing import ClassVar
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rooftree.schemas import TEXT, declare
+from rooftree.concurrency import side_by_side
 from rooftree.sources import folders
 
 # Commas, double quotes and doubled quotes inside them, with no trimming.
@@ -28,9 +28,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-FULL_LOAD = "full"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ATTEMPT_NO = "mapreduce.job.application.attempt.id"
 
 Days = Collection[date | None]
@@ -48,30 +47,35 @@ def on_days(column: str, days: Days) -> Column:
     return is_listed | F.col(column).isNull() if None in days else is_listed
 
 
+def folder_name(column: str, value: date | int | None) -> str:
+    """The name of the folder that holds a partition."""
+    return f"{column}={NULL_PARTITION if value is None else value}"
+
+
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """No rows, in a form that Catalyst drops from joins and unions altogether."""
-    return spark.range(1).select(*_as_declared(schema, present=())).limit(0)
+    return spark.range(1).selectExpr(*_as_declared(schema, present=())).limit(0)
 
 
-def _as_declared(schema: T.StructType, present: Collection[str]) -> list[Column]:
+def _as_declared(schema: T.StructType, present: Collection[str]) -> list[str]:
     return [
-        F.col(field.name)
+        field.name
         if field.name in present
-        else F.lit(None).cast(field.dataType).alias(field.name)
+        else f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}"
         for field in schema
     ]
 
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet folder, partitioned or not. It reads as empty until it is first written.
+    """A Parquet folder, partitioned by days or numbers or not at all. Unwritten, it reads as empty.
 
     Writers may leave out the columns named in `optional`, which are then stored as null.
     With `rebalance`, a write gives a small partition one file and cuts a hot one into many tasks.
     """
 
     spark: SparkSession
-    path: str
+    home: str
     schema: T.StructType
     partition_by: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
@@ -79,20 +83,40 @@ class Table:
 
     file_format: ClassVar[str] = "parquet"
     options: ClassVar[dict[str, str]] = {}
+    read_options: ClassVar[dict[str, str]] = {}
+
+    @property
+    def places(self) -> tuple[str, str]:
+        """The two folders between which `overwrite` alternates."""
+        return self.home, f"{self.home}.twin"
+
+    @property
+    def path(self) -> str:
+        """The folder that holds the table now."""
+        return self.places[self._version() % 2]
 
     def exists(self) -> bool:
         return folders.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        return self._scan(self.schema).select(*self.schema.names)
+        return self._scan([self.path] if self.exists() else [])
 
     def read_days(self, days: Days) -> DataFrame:
-        """Read only the given days of a table partitioned by day."""
-        return self.read().where(on_days(self.partition_by[0], days))
+        """Read some days of a table partitioned by day, without listing the files of others."""
+        path, wanted = self.path, {folder_name(self.partition_by[0], day) for day in days}
+        stored = wanted.intersection(folders.names_in(self.spark, path))
+        return self._scan([f"{path}/{name}" for name in sorted(stored)])
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="static")
+        """Replace the whole table, even by rows that are derived from it.
+
+        The new version is written into the idle folder and takes effect when its marker file
+        appears, so a failure at any moment leaves the last version readable.
+        """
+        version = self._version() + self.exists()
+        self._fill(self.places[version % 2], rows)
+        if version:
+            folders.create_marker(self.spark, f"{self.home}.versions/{version}")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving all stored files as they are."""
@@ -104,99 +128,74 @@ class Table:
         """Replace the partitions that `rows` fall in and no others."""
         self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
 
-    def replace_days(self, rows: DataFrame, days: Days) -> None:
-        """Make the given days hold exactly what `rows` has for them, even if that is nothing."""
-        (day_column,) = self.partition_by
+    def replace_days(self, rows: DataFrame, days: Days, column: str | None = None) -> None:
+        """Make the given days hold exactly what `rows` has for them, even if that is nothing.
+
+        The days are those of the partition `column`, by default the first.
+        """
         if not days:
             return
-        folder_of = {day: f"{day_column}={day or _NULL_PARTITION}" for day in days}
-        stored = set(folders.names_in(self.spark, self.path))
-        outdated = {day for day in days if folder_of[day] in stored}
-
-        rows = rows.where(on_days(day_column, days))
+        column = column or self.partition_by[0]
+        rows, outdated = rows.where(on_days(column, days)), self._stored_partitions(column, days)
         self.replace_partitions(rows)
-        emptied = outdated - days_in(rows, day_column) if outdated else ()
-        for day in emptied:
-            nothing = empty_table(self.spark, self.schema).drop(day_column)
-            folder = f"{self.path}/{folder_of[day]}"
-            nothing.write.save(folder, self.file_format, "overwrite", **self.options)
-
-    def _scan(self, schema: T.StructType) -> DataFrame:
-        if not self.exists():
-            return empty_table(self.spark, schema)
-        return self.spark.read.load(self.path, self.file_format, schema, **self.options)
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        rows = rows.select(*_as_declared(self.schema, self._supplied(rows)))
-        if self.partition_by and self.rebalance:
-            return rows.hint("rebalance", *self.partition_by)
-        return rows
+        if outdated and (emptied := outdated - self._partitions_of(rows)):
+            self._empty(emptied)
 
-    def _supplied(self, rows: DataFrame) -> set[str]:
-        return set(self.schema.names) - (set(self.optional) - set(rows.columns))
+    def _version(self) -> int:
+        return folders.greatest_number(self.spark, f"{self.home}.versions")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = self._arranged(rows).write.format(self.file_format).options(**self.options)
-        return writer.partitionBy(*self.partition_by)
+    def _fill(self, folder: str, rows: DataFrame) -> None:
+        self._writer(rows).save(folder, mode="overwrite", partitionOverwriteMode="static")
 
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        values = self._declared(rows).select(*self.partition_by).distinct().collect()
+        return {"/".join(map(folder_name, self.partition_by, row)) for row in values}
 
-class CsvTable(Table):
-    """A folder of CSV files, each with one header line. Columns are matched by position."""
+    def _stored_partitions(self, column: str, days: Days) -> set[str]:
+        wanted = "{" + ",".join(folder_name(column, day) for day in days) + "}"
+        levels = (wanted if level == column else f"{level}=*" for level in self.partition_by)
+        return folders.matching(self.spark, self.path, "/".join(levels)) if days else set()
 
-    file_format = "csv"
-    options = {**CSV_DIALECT, "header": "true", "multiLine": "true"}
+    def _empty(self, partitions: Collection[str]) -> None:
+        path, nothing = self.path, empty_table(self.spark, self.schema).drop(*self.partition_by)
 
+        def emptying(partition: str):
+            writer = nothing.write.format(self.file_format).options(**self.options)
+            return lambda: writer.save(f"{path}/{partition}", mode="overwrite")
 
-class LoadTable(Table):
-    """A table whose partitions take each append whole or not at all.
+        side_by_side(self.spark, *map(emptying, partitions))
 
-    A plain append moves its files in one by one, so a stop can leave some of a key's rows behind
-    and a rerun would take the key for done. Here every append gets a `load_id` folder inside each
-    partition, which Spark moves into place with a single rename, however many tasks filled it.
-    """
-
-    def append(self, rows: DataFrame) -> str:
-        """Add rows and return the id of this load."""
-        load_id = uuid.uuid4().hex
-        self._writer(rows, load_id).save(
-            self.path, mode="overwrite", partitionOverwriteMode="dynamic"
-        )
-        return load_id
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.options(basePath=self.path, **self.options, **self.read_options)
+        return reader.load(paths, self.file_format, self.schema).selectExpr(*self.schema.names)
 
-    def read_load(self, load_id: str) -> DataFrame:
-        """The rows that one append added."""
-        loads = self._scan(declare(self.schema, load_id=TEXT))
-        return loads.where(F.col("load_id") == load_id).select(*self.schema.names)
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        supplied = set(self.schema.names) - (set(self.optional) - set(rows.columns))
+        return rows.selectExpr(*_as_declared(self.schema, supplied))
 
-    def _writer(self, rows: DataFrame, load_id: str = FULL_LOAD) -> DataFrameWriter:
-        load = self._arranged(rows).withColumn("load_id", F.lit(load_id))
-        return load.write.format(self.file_format).partitionBy(*self.partition_by, "load_id")
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        rows = self._declared(rows)
+        if self.partition_by and self.rebalance:
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer = rows.write.format(self.file_format).options(**self.options)
+        return writer.partitionBy(*self.partition_by)
 
 
-@dataclass(frozen=True)
-class SwappedTable:
-    """A table that is rebuilt from its own rows, and so must never be half overwritten.
+class CsvTable(Table):
+    """A folder of CSV files, each with one header line. Columns are matched by position.
 
-    It alternates between two folders inside that of `layout`. A new version is written into the
-    idle one and takes effect when its marker file appears, so a stop at any moment leaves the last
-    version readable.
+    Empty text reads back as null.
     """
 
-    layout: Table
-
-    def read(self) -> DataFrame:
-        if version := self._version():
-            return self._folder(version).read()
-        return empty_table(self.layout.spark, self.layout.schema)
+    file_format = "csv"
+    options = {**CSV_DIALECT, "header": "true", "multiLine": "true"}
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table. `rows` may be derived from `read()`."""
-        version = self._version() + 1
-        self._folder(version).overwrite(rows)
-        folders.create_marker(self.layout.spark, f"{self.layout.path}/_versions/{version}")
 
-    def _version(self) -> int:
-        return folders.greatest_number(self.layout.spark, f"{self.layout.path}/_versions")
+class VerbatimCsvTable(CsvTable):
+    """A `CsvTable` that tells null, an empty field, from empty text, a field of two quotes."""
 
-    def _folder(self, version: int) -> Table:
-        return replace(self.layout, path=f"{self.layout.path}/{'odd' if version % 2 else 'even'}")
+    options = {**CsvTable.options, "lineSep": "\n"}
+    # Spark reads an unquoted empty field as this text and then as null. No real text equals it.
+    read_options = {"nullValue": uuid.uuid4().hex}

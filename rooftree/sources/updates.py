@@ -17,13 +17,16 @@ def missing_from(
 ) -> DataFrame:
     """The rows whose key `table` lacks. The key must determine the row's day.
 
-    Only the key columns of the days that `rows` fall on are read, so the cost follows the batch
-    and not the table's history. See `unseen_rows` for `strict`, which has to see every day.
+    `rows` is computed once, and only the key columns of the days that it falls on are listed and
+    read, so the cost follows the batch and not the table's history. See `unseen_rows` for `strict`,
+    which has to see every day.
     """
     if not table.exists():
         return rows
-    stored = table.read() if strict else table.read_days(days_in(rows, table.partition_by[0]))
-    return unseen_rows(rows, stored, keys, strict=strict)
+    if strict:
+        return unseen_rows(rows, table.read(), keys, strict=True)
+    rows = materialize(rows)
+    return unseen_rows(rows, table.read_days(days_in(rows, table.partition_by[0])), keys)
 
 
 def append_unseen(

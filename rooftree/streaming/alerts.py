@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from rooftree.operators.joins import broadcast_if_small
 from rooftree.schemas import DATE, INT, LONG, declare
+from rooftree.sources.keyed import KeyedTable
 from rooftree.sources.lake import Lake
 from rooftree.sources.tables import Table
 from rooftree.sources.updates import append_unseen
-from rooftree.streaming.files import run_to_end
+from rooftree.streaming.files import ListingStream, follow_listings
 from rooftree.workspace import materialize
 
 DROP_PERCENT = 5
@@ -38,18 +39,25 @@ def record_lows(prices: DataFrame, drop_percent: int = DROP_PERCENT) -> DataFram
     )
 
 
-def follow_price_drops(lake: Lake, days: DataFrame) -> DataFrame:
+def follow_price_drops(lake: Lake, days: ListingStream) -> DataFrame:
     """Append each alert once, from a stream of whole days, oldest first; return all alerts.
 
-    The past is remembered as a log of record lows, which is all that a later alert depends on.
-    A batch reads the log only for its own properties, and only ever adds to it.
+    The past is remembered as a log of record lows, which is all that a later alert depends on. It
+    is bucketed by id, so a step picks out its own properties without shuffling the others.
     """
-    lows = lake.table("state/record_lows", _DAILY_PRICES)
+    path = lake.path("state/record_lows")
+    lows = KeyedTable(lake.spark, path, _DAILY_PRICES, lake=lake, key="id", combine=_lowest_per_day)
     alerts = lake.table("marts/price_drop_alerts", declare(_ALERTS, month=DATE), "month")
-    run_to_end(lake, "price_drop_alerts", days, lambda batch, _: _raise_alerts(batch, lows, alerts))
+    follow_listings(
+        lake, "price_drop_alerts", days, lambda step: _raise_alerts(step.listings, lows, alerts)
+    )
     return alerts.read().select(*_ALERTS.names)
 
 
+def _lowest_per_day(prices: DataFrame) -> DataFrame:
+    return prices.groupBy("id", "ingest_date").agg(F.min("price").alias("price"))
+
+
 def _raise_alerts(batch: DataFrame, lows: Table, alerts: Table) -> None:
     prices = batch.where(F.col("price") > 0).select(*_DAILY_PRICES.names)
     prices = prices.withColumn("is_new", F.lit(True))
@@ -63,5 +71,4 @@ def _raise_alerts(batch: DataFrame, lows: Table, alerts: Table) -> None:
     found = materialize(record_lows(daily).where("is_new"))
     raised = found.dropna(subset="alert_no").withColumn("month", F.trunc("ingest_date", "month"))
     append_unseen(alerts, raised, ["id", "ingest_date"])
-    # A repeated batch logs its lows twice, which the grouping above absorbs.
     lows.append(found)

@@ -2,78 +2,111 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions.listings import LATE_DAYS
-from rooftree.plans import features, staging, station_log
+from rooftree.plans import features, serving, staging
+from rooftree.plans.station_log import StationLog
+from rooftree.schemas import DATE, DOUBLE, LONG, TEXT, declare
 from rooftree.sources.lake import Lake
-from rooftree.sources.tables import SwappedTable
-from rooftree.streaming.files import run_to_end
+from rooftree.sources.tables import on_days
+from rooftree.streaming.files import ListingStream, Step, follow_listings
+
+_WEEKLY_COUNTS = declare(borough=TEXT, week_start=DATE, n_listings=LONG, n_late=LONG)
+_WEEKLY_PRICES = declare(_WEEKLY_COUNTS, avg_price=DOUBLE, min_price=LONG, max_price=LONG)
+_WEEKLY_PARTS = declare(
+    _WEEKLY_COUNTS, total=DOUBLE, min_price=LONG, max_price=LONG, ingest_date=DATE, batch_no=LONG
+)
 
 
-def follow_features(lake: Lake, days: DataFrame, lookup: DataFrame) -> DataFrame:
+def follow_features(lake: Lake, days: ListingStream, lookup: DataFrame) -> DataFrame:
     """Append to the features mart from a stream of whole days, oldest first; return the mart.
 
-    However many days a batch holds, each id and date gets the rows of the first day that has any.
+    However many days a step holds, each id and date gets the rows of the first day that has any.
     """
 
-    def append(batch: DataFrame, _batch_no: int) -> None:
-        features.catch_up_features(lake, features.feature_rows(batch, lookup))
+    def append(step: Step) -> None:
+        features.catch_up_features(lake, features.feature_rows(step.listings, lookup))
 
-    run_to_end(lake, "price_to_features", days, append)
+    follow_listings(lake, serving.FEATURES_MART, days, append)
+    serving.serve_features(lake)
     return lake.features.read()
 
 
-def follow_stations(lake: Lake, listings: DataFrame, lookup: DataFrame) -> DataFrame:
+def follow_stations(lake: Lake, listings: ListingStream, lookup: DataFrame) -> DataFrame:
     """Keep the stations mart at one row per property from listings in any order; return the mart.
 
     A station that reaches the minimum brings its earlier properties along, and one that falls
     below it takes them out.
     """
-
-    def merge(batch: DataFrame, batch_no: int) -> None:
-        station_log.merge_batch(lake, batch, lookup, batch_no)
-
-    run_to_end(lake, "price_to_stations", listings, merge)
-    return lake.stations.read()
+    return _follow_station_log(lake, listings, lookup, StationLog.merge_batch)
 
 
-def follow_station_history(lake: Lake, listings: DataFrame, lookup: DataFrame) -> DataFrame:
+def follow_station_history(lake: Lake, listings: ListingStream, lookup: DataFrame) -> DataFrame:
     """Append to the stations mart what a build after each batch would append; return the mart."""
+    return _follow_station_log(lake, listings, lookup, StationLog.append_batch)
 
-    def append(batch: DataFrame, batch_no: int) -> None:
-        station_log.append_batch(lake, batch, lookup, batch_no)
 
-    run_to_end(lake, "price_to_stations", listings, append)
-    return lake.stations.read()
-
-
-def follow_weekly_prices(lake: Lake, listings: DataFrame, lookup: DataFrame) -> DataFrame:
+def follow_weekly_prices(lake: Lake, listings: ListingStream, lookup: DataFrame) -> DataFrame:
     """Keep counts and prices per borough and week from listings in any order; return the table.
 
     A row that landed more than two weeks after its listing date is counted apart and leaves the
-    prices alone. That depends on the row only, not on when it is read. The state is one row per
-    borough and week.
+    prices alone. That depends on the row only, not on when it is read. The state is each daily
+    file's part of the figures, so a day that is landed again replaces its part.
     """
+    parts = lake.table("state/weekly_parts", _WEEKLY_PARTS)
+    weeks = lake.table("marts/weekly_borough_prices", _WEEKLY_PRICES)
+
+    def update(step: Step) -> None:
+        own = _weekly_parts(step.listings, lookup).withColumn("batch_no", F.lit(step.batch_no))
+        is_repeat = F.col("batch_no") == step.batch_no
+        is_outdated = is_repeat if step.days is None else on_days("ingest_date", step.days)
+        parts.overwrite(parts.read().where(~is_outdated).unionByName(own))
+        weeks.overwrite(_weekly_totals(parts.read()))
+
+    follow_listings(lake, "weekly_borough_prices", listings, update)
+    return weeks.read()
+
+
+def _follow_station_log(
+    lake: Lake, listings: ListingStream, lookup: DataFrame, apply: Callable
+) -> DataFrame:
+    log = StationLog(lake, "followed_stations")
+
+    def update(step: Step) -> None:
+        apply(log, step.listings, lookup, step.batch_no)
+
+    follow_listings(lake, serving.STATIONS_MART, listings, update, one_step_per_batch=True)
+    serving.serve_stations(lake)
+    return lake.stations.read()
+
+
+def _weekly_parts(listings: DataFrame, lookup: DataFrame) -> DataFrame:
     is_late = F.datediff("ingest_date", "date_listed") > LATE_DAYS
     price = F.when(~is_late, F.col("price"))
-    weeks = (
+    week_start = F.date_sub("date_listed", F.weekday("date_listed")).alias("week_start")
+    return (
         staging.staged_listings(listings, lookup)
         .dropna(subset=["borough", "date_listed"])
-        .groupBy("borough", F.date_sub("date_listed", F.weekday("date_listed")).alias("week_start"))
+        .groupBy("borough", week_start, "ingest_date")
         .agg(
             F.count(price).alias("n_listings"),
             F.count_if(is_late).alias("n_late"),
-            F.avg(price).alias("avg_price"),
+            F.sum(price.cast("double")).alias("total"),
             F.min(price).alias("min_price"),
             F.max(price).alias("max_price"),
         )
     )
-    table = SwappedTable(lake.table("marts/weekly_borough_prices", weeks.schema))
 
-    def publish(figures: DataFrame, _batch_no: int) -> None:
-        table.overwrite(figures)
 
-    run_to_end(lake, "weekly_borough_prices", weeks, publish, output_mode="complete")
-    return table.read()
+def _weekly_totals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("borough", "week_start").agg(
+        F.sum("n_listings").alias("n_listings"),
+        F.sum("n_late").alias("n_late"),
+        F.try_divide(F.sum("total"), F.sum("n_listings")).alias("avg_price"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+    )

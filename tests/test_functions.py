@@ -6,6 +6,7 @@ from datetime import date
 from urllib.parse import quote_plus
 
 import pytest
+from pyspark.sql import functions as F
 
 from rooftree.functions import addresses, casts, stations
 from rooftree.functions.listings import price_per_bedroom
@@ -32,7 +33,7 @@ def test_decimals_have_no_suffix_and_no_names():
 def test_iso_dates_are_real_and_complete():
     cases = {"2024-02-29": date(2024, 2, 29), "1970-01-01": date(1970, 1, 1)}
     cases |= dict.fromkeys(["2023-02-29", "2024-3-1", "2024", " 2024-03-01", "2024-03-01T", None])
-    assert evaluate(casts.parse_iso_date, cases) == cases
+    assert evaluate(lambda _: F.expr(casts.iso_date_sql("value")), cases) == cases
 
 
 def test_day_first_dates_need_a_whole_year():

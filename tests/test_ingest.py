@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from rooftree import schemas
 from rooftree.ingest import batches, pages, search
 from rooftree.ingest.archive import copy_daily_files, read_daily_files
-from rooftree.ingest.daily import Crawl, run_ingest
+from rooftree.ingest.daily import Crawl, land_crawl, land_new_pages, run_ingest
 from rooftree.ingest.lookup import parse_release, publish_release, read_release
-from rooftree.sources.catalog import LISTINGS_TABLE, LOOKUP_TABLE, register_sources, table_name
+from rooftree.sources.catalog import register_sources, table_name
+from rooftree.sources.lake import LISTINGS_TABLE, LOOKUP_TABLE
 from tests.support import builders as make
 from tests.support.awkward import LOOKUP_LINES
 from tests.support.builders import DAY, NOON
@@ -58,7 +59,7 @@ def crawl(spark):
     )
 
 
-def test_the_ingest_replaces_only_its_days_and_can_be_repeated(spark, lake, crawl):
+def test_the_ingest_spares_the_history_and_can_be_repeated(spark, lake, crawl):
     history = make.listings(make.listing(1), make.listing(2, ingest_date=NOON.date()))
     lake.listings.overwrite(history)
     for _ in range(2):
@@ -68,7 +69,7 @@ def test_the_ingest_replaces_only_its_days_and_can_be_repeated(spark, lake, craw
     assert (report.n_landed, report.n_quarantined, report.n_rejected_requests) == (2, 2, 1)
     assert_same_rows(
         spark.table(table_name(lake, LISTINGS_TABLE)).select("id", "ingest_date"),
-        [(1, DAY), (4_000_001, NOON.date()), (4_000_006, NOON.date())],
+        [(1, DAY), (2, NOON.date()), (4_000_001, NOON.date()), (4_000_006, NOON.date())],
     )
     assert_same_rows(spark.table(table_name(lake, LOOKUP_TABLE)), make.lookup())
     assert_same_rows(
@@ -78,6 +79,55 @@ def test_the_ingest_replaces_only_its_days_and_can_be_repeated(spark, lake, craw
     assert "age limit '2'" in lake.rejected_requests.read().first().reason
 
 
+def test_crawls_that_share_a_day_do_not_erase_each_other(spark, lake):
+    midnight_passed, faulty = NOON + timedelta(days=1), make.listing_html(bathrooms="Ask agent")
+
+    def land(request_id, run_date, *fetched):
+        request = make.search_request(request_id, run_date=run_date)
+        own = ({**page, "request_id": request_id} for page in fetched)
+        land_crawl(lake, make.frame(schemas.SEARCH_REQUESTS, [request]), make.listing_pages(*own))
+        tables = spark.table(table_name(lake, LISTINGS_TABLE)), lake.quarantined_pages.read()
+        return [sorted(row.page_id for row in table.collect()) for table in tables]
+
+    def late(page_id, **changes):
+        return make.listing_page(page_id, fetched_at=midnight_passed, **changes)
+
+    register_sources(lake)
+    first = make.listing_page(1), late(2), late(8, html=faulty)
+    assert land(1, NOON.date(), *first) == [[1, 2], [8]]
+    everything = land(2, midnight_passed.date(), late(3), late(4), late(9, html=faulty))
+    assert everything == land(1, NOON.date(), *first) == [[1, 2, 3, 4], [8, 9]]
+    assert land(1, NOON.date(), first[0]) == [[1, 3, 4], [9]]
+
+
+def test_pages_that_landed_one_by_one_show_at_once_and_are_not_doubled(spark, lake, crawl):
+    register_sources(lake)
+    land_new_pages(lake, make.listing_pages(make.listing_page(1)))
+    assert spark.table(table_name(lake, LISTINGS_TABLE)).count() == 1
+    run_ingest(lake, crawl, make.lookup())
+    assert_same_rows(lake.listings.read().select("page_id"), [(1,), (6,)])
+
+
+def test_a_guard_before_the_model_is_skipped_and_nan_is_no_number(spark):
+    guarded = make.listing_html().replace("<script>", "<script>if (window.PAGE_MODEL == null) ")
+    htmls = [guarded, make.listing_html(bathrooms="nan")]
+    fetched = make.listing_pages(*(make.listing_page(n, html=html) for n, html in enumerate(htmls)))
+    parsed = pages.parse_pages(fetched).select("page_id", "status")
+    assert_same_rows(parsed, [(0, "ok"), (1, "bad_value")])
+
+
+def test_a_search_without_a_readable_first_page_needs_that_page(spark):
+    invalid = make.search_request(4, max_days_since_added="2")
+    requests = [*map(make.search_request, range(4)), invalid]
+    htmls = {1: None, 2: make.search_html([], count="49"), 3: make.search_html([], count="0")}
+    fetched = [make.search_page(id, html, request_id=id) for id, html in htmls.items()]
+    wanted = search.pages_to_fetch(
+        make.frame(schemas.SEARCH_REQUESTS, requests), make.frame(schemas.SEARCH_PAGES, fetched)
+    )
+    shown = wanted.select("request_id", "page_no", F.regexp_extract("url", "index=([0-9]+)", 1))
+    assert_same_rows(shown, [(0, 0, "0"), (1, 0, "0"), (2, 1, "48")])
+
+
 def test_the_test_mode_follows_first_pages_only(lake, crawl):
     run_ingest(lake, crawl, make.lookup(), test_mode=True)
     assert_same_rows(lake.listings.read().select("page_id"), [(1,)])
@@ -146,6 +196,26 @@ def test_a_rerun_replaces_its_day_and_a_failed_run_does_not(lake):
     assert_same_rows(held, [(2, DAY, 2), (9, NEXT_DAY, None)])
 
 
+def test_a_lost_day_is_replayed_from_its_last_failed_file(lake):
+    offered = scraped(
+        make.scraped_row(1, DAY, attempt=1, price="POA"),
+        make.scraped_row(2, DAY, attempt=2, bedrooms="", size_sqm="1,204", address=""),
+        make.scraped_row(3, DAY, attempt=2, id=None),
+        make.scraped_row(4, DAY, attempt=2, bedrooms=None, address=None),
+        make.scraped_row(5, NEXT_DAY, attempt=1),
+        make.scraped_row(6, NEXT_DAY, attempt=2, bedrooms="2d"),
+    )
+    batches.land_batches(lake, offered)
+    files = data_files(lake.failed_batches)
+    for _ in range(2):
+        recovered = batches.replay_failed(lake).recovered
+        shown = recovered.select("id", "address", "bedrooms", "n_nulled")
+        assert_same_rows(shown, [(2, "", None, 2), (4, None, None, 0)])
+    assert_same_rows(lake.listings.read().select("id"), [(2,), (4,), (5,)])
+    assert_same_rows(lake.quarantined_rows.read().select("row_id", "bad_columns"), [(3, "id")])
+    assert data_files(lake.failed_batches) == files
+
+
 def test_rows_are_quarantined_unchanged_with_their_faulty_columns(lake):
     offered = scraped(make.scraped_row(1), make.scraped_row(2, bedrooms="2d", price="1.5"))
     batches.quarantine_rows(lake, offered)
@@ -161,12 +231,14 @@ def test_a_release_reads_the_same_from_a_file_and_from_its_lines(spark, tmp_path
     assert_same_rows(read_release(spark, str(file)), parse_release(make.csv_lines(*LOOKUP_LINES)))
 
 
-def test_a_release_replaces_the_lookup_unless_it_cannot_be_read(lake):
+def test_a_release_replaces_the_lookup_unless_it_cannot_be_written(spark, lake):
     publish_release(lake, make.lookup(("Z1 1ZZ", "Dropped")))
+    register_sources(lake)
     publish_release(lake, make.lookup())
     with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
         publish_release(lake, make.lookup().repartition(2).where("int(borough) > rand()"))
     assert_same_rows(lake.lookup.read(), make.lookup())
+    assert_same_rows(spark.table(table_name(lake, LOOKUP_TABLE)), make.lookup())
 
 
 def test_registering_copies_nothing_and_spares_an_existing_table(spark, lake):

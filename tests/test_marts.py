@@ -7,9 +7,11 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from rooftree.plans import build, current, features, staging, stations
+from rooftree.plans import build, current, features, staging, station_log, stations
+from rooftree.plans.manifest import Backlog
 from rooftree.reports import dashboard
 from rooftree.sources import folders
+from rooftree.sources.catalog import table_name
 from rooftree.sources.lake import Lake
 from tests.support.builders import DAY, NOON, listing, listing_page, listing_pages, listings, lookup
 from tests.support.compare import assert_same_rows
@@ -102,6 +104,61 @@ def test_later_builds_only_append_and_a_repeat_adds_nothing(lake):
     assert first_files < data_files(lake.features) | data_files(lake.stations)
 
 
+def test_a_daily_build_reads_no_old_file(lake):
+    lake.listings.overwrite(listings(*five_homes()))
+    build.build_lake(lake, lookup())
+    for file in data_files(lake.listings):
+        file.write_bytes(b"spoilt on purpose: reading this file would fail")
+
+    assert build.build_lake(lake, lookup()).features_load is None
+    lake.listings.append(listings(relisted(1), relisted(6)))
+    build.build_lake(lake, lookup())
+    assert lake.features.read().count() == lake.stations.read().count() == 7
+
+
+def test_builds_from_the_news_alone_equal_builds_from_the_whole_history(spark, lake, monkeypatch):
+    monkeypatch.setattr(station_log, "BATCHES_PER_COMPACTION", 3)
+    whole, wider = Lake.scratch(spark), lookup(("Z1 1ZZ", "Newtown"))
+    older = {"listing_date": "2024-03-05", "ingest_date": LATER + timedelta(days=1)}
+    landings = [
+        ([*five_homes()[:4], listing(7, "Z1 1ZZ")], lookup()),
+        ([relisted(1, price=1), relisted(5)], lookup()),
+        ([listing(1, **older), listing(2, **older)], lookup()),
+        ([relisted(5), relisted(6)], lookup()),
+        ([], wider),
+    ]
+    for number, (rows, places) in enumerate(landings, start=1):
+        lake.listings.replace_partitions(listings(*rows))
+        if number == 3:
+            with stopping_at(Backlog, "mark_built"):
+                build.build_lake(lake, places)
+        build.build_lake(lake, places)
+        build.build_models(whole, lake.listings.read(), places)
+        assert_same_rows(lake.features.read(), whole.features.read())
+        assert_same_rows(lake.stations.read(), whole.stations.read())
+    assert lake.stations.read().count() == 9
+
+
+def test_all_models_keep_their_names_through_a_refresh_and_a_failed_one(spark, lake, quirks):
+    lake.listings.overwrite(quirks.union(listings(*map(listing, range(20, 25)))))
+    lake.lookup.overwrite(lookup())
+    build.build_lake(lake, lookup(("ZZ9 9ZZ", "Dropped")))
+    build.build_lake(lake, lookup(), full_refresh=True)
+    failing = lake.listings.read().withColumn("price", F.expr("price div (id - 5)"))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        build.build_models(lake, failing, lookup(), full_refresh=True)
+
+    landed, reader = lake.listings.read(), spark.newSession()
+    expected = {
+        build.LOOKUP_VIEW: staging.staged_lookup(lookup()),
+        build.LISTINGS_VIEW: staging.staged_listings(landed, lookup())[[*staging.STAGED_COLUMNS]],
+        build.FEATURES_MART: features.feature_rows(landed, lookup()),
+        build.STATIONS_MART: stations.station_rows(landed, lookup()),
+    }
+    for model, rows in expected.items():
+        assert_same_rows(reader.table(table_name(lake, model)).select(*rows.columns), rows)
+
+
 def test_a_full_refresh_forgets_what_is_no_longer_there(lake):
     build.build_models(lake, listings(*five_homes(), relisted(9)), lookup())
     build.build_models(lake, listings(*five_homes()), lookup(), full_refresh=True)
@@ -138,7 +195,7 @@ def test_a_chosen_model_is_built_after_its_views_and_without_the_others(spark, l
 def test_a_cycle_that_stopped_after_landing_is_made_good_by_the_next(lake, offered_again):
     lake.listings.overwrite(listings(*five_homes()))
     build.build_models(lake, lake.listings.read(), lookup())
-    with stopping_at(build, "build_models"):
+    with stopping_at(build, "build_lake"):
         build.run_daily_cycle(lake, listing_pages(listing_page(1)), lookup())
 
     next_day = listing_page(2, fetched_at=NOON + timedelta(days=1))

@@ -13,13 +13,14 @@ from rooftree.ingest.pages import parse_pages
 from rooftree.operators.increments import unseen_rows
 from rooftree.operators.joins import splittable
 from rooftree.operators.ordered import running_total
+from rooftree.plans.build import build_lake
 from rooftree.plans.features import feature_rows
 from rooftree.plans.staging import latest_located, staged_listings
-from rooftree.reports.dashboard import Selection, daily_prices
+from rooftree.reports.dashboard import Selection, daily_prices, overview
 from rooftree.reports.jobs import dashboard_filtered_prices
 from rooftree.schemas import DATE, LONG, declare
-from rooftree.sources.catalog import BucketedTable
 from rooftree.sources.inputs import read_feed, read_input
+from rooftree.sources.keyed import KeyedTable
 from tests.support.builders import DAY, listing, listings, lookup
 from tests.support.mishaps import data_files
 
@@ -111,17 +112,33 @@ def test_a_running_total_spreads_the_hot_group_over_tasks(lopsided):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_bucketed_table_keeps_its_buckets_and_joins_without_a_shuffle(spark, lake, settings):
-    table = BucketedTable.open(lake, "ids", declare(id=LONG), "id")
-    table.overwrite(table.aligned(spark.range(100)))
-    assert len(data_files(table)) == table.buckets
+def test_a_keyed_table_merges_without_a_shuffle_and_resizes_when_compacted(spark, lake, settings):
+    def keyed(lake):
+        traits = {"key": "id", "combine": lambda rows: rows.distinct(), "max_updates": 1}
+        return KeyedTable(spark, lake.path("ids"), declare(id=LONG), lake=lake, **traits)
+
+    table = keyed(lake)
+    table.append(spark.range(100))
+    first_files = data_files(table)
+    assert len(first_files) == 8
 
     settings({"spark.sql.shuffle.partitions": "3"})
-    unregistered = replace(lake, database=f"{lake.database}_anew")
-    table = BucketedTable.open(unregistered, "ids", declare(id=LONG), "id")
-    joined = table.read().join(table.aligned(spark.range(50, 150)), "id", "full")
-    assert plan_of(joined).count("Exchange") == 1
-    assert joined.count() == 150
+    table = keyed(replace(lake, database=f"{lake.database}_anew"))
+    table.append(spark.range(99, 101))
+    assert first_files < data_files(table)
+    assert "Exchange" not in plan_of(table.read()) and table.read().count() == 101
+    for end in (150, 160, 170):
+        table.append(spark.range(50, end))
+    assert (len(table.read().inputFiles()), table.read().count()) == (3, 170)
+
+
+def test_the_served_marts_are_pruned_by_the_dashboards_dates(spark, lake, tables):
+    later = listing(9, listing_date="2024-05-01")
+    lake.listings.overwrite(listings(*map(listing, range(5)), later))
+    build_lake(lake, lookup())
+    page = overview(replace(lake, spark=spark.newSession()), Selection(DAY, DAY, ["Avermoor"]))
+    assert len(re.findall(r"PartitionFilters: \[[^\]]*date_listed#\d+ >= 2024", plan_of(page))) == 3
+    assert {row.n_rows for row in page.collect()} == {5}
 
 
 def test_a_hot_day_is_written_by_many_tasks(lake, lopsided):

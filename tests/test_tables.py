@@ -11,9 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from rooftree.concurrency import side_by_side
+from rooftree.operators.graph import connected_components
 from rooftree.schemas import DATE, LONG, TEXT, declare
 from rooftree.sources import folders
-from rooftree.sources.tables import CsvTable, LoadTable, SwappedTable
+from rooftree.sources.loads import LoadTable
+from rooftree.sources.tables import Table, VerbatimCsvTable
 from rooftree.sources.updates import append_unseen, merge_into
 from rooftree.workspace import materialize, shared_folder
 from tests.support.builders import table_of
@@ -72,9 +74,63 @@ def test_a_load_that_fails_adds_nothing(spark, lake):
     assert_same_rows(table.read_load(first), [(1, MONDAY), (2, None)])
 
 
-def test_a_swapped_table_keeps_its_last_version_through_a_stop(spark, lake):
-    table = SwappedTable(lake.table("swapped", SCHEMA))
+def test_a_load_that_stopped_with_its_files_in_place_stays_hidden(spark, lake):
+    table = LoadTable(spark, lake.path("loads"), SCHEMA, ("day",))
+    with stopping_at(Table, "append", once_done=True):
+        table.append(rows((1, MONDAY)))
+    append_unseen(table, rows((1, MONDAY), (1, MONDAY)), ["id"])
+    assert_same_rows(table.read(), [(1, MONDAY)] * 2)
+
+
+@pytest.mark.parametrize("stop", [None, "overwrite", "replace_partitions"])
+def test_compaction_keeps_every_row_and_spares_compact_days(spark, lake, stop):
+    table = LoadTable(spark, lake.path("loads"), SCHEMA, ("day",))
+    loads = [(1, MONDAY), (1, MONDAY), (2, None), (3, FRIDAY)], [(4, MONDAY), (5, None)]
+    _, second = (table.append(rows(*load)) for load in loads)
+    compact = {file for file in data_files(table) if str(FRIDAY) in str(file)}
+    if stop:
+        with stopping_at(Table, stop, once_done=True):
+            table.compact()
+        assert_same_rows(table.read(), loads[0] + loads[1])
+    table.compact()
+
+    assert_same_rows(table.read(), loads[0] + loads[1])
+    assert_same_rows(table.read_load(second), loads[1])
+    assert len(list(Path(table.path).glob("day=*/part-*"))) == 3
+    assert compact < data_files(table) and table.compact() == set()
+
+
+def test_a_day_that_a_stopped_compaction_left_empty_is_still_read_and_restored(spark, lake):
+    table = LoadTable(spark, lake.path("loads"), SCHEMA, ("day",))
+    for id in (1, 2):
+        table.append(rows((id, MONDAY)))
+    with stopping_at(Table, "replace_partitions"):
+        table.compact()
+    table.files.replace_days(table.with_loads().limit(0), {MONDAY})
+    assert table.files.read().count() == 0 and table.read_days({MONDAY}).count() == 2
+    table.append(rows((3, MONDAY)))
+    assert table.files.read().count() == table.read().count() == 3
+
+
+def test_reading_some_days_lists_no_others(lake):
+    table = lake.table("days", SCHEMA, "day")
+    table.overwrite(rows((1, MONDAY), (2, TUESDAY), (3, None)))
+    some = table.read_days({MONDAY, FRIDAY, None})
+    assert_same_rows(some, [(1, MONDAY), (3, None)])
+    assert len(some.inputFiles()) == 2
+
+
+def test_the_tables_of_a_loop_are_gone_once_its_result_is_kept(spark):
+    chain = spark.range(40).selectExpr("id AS source", "id + 1 AS target")
+    assert connected_components(chain).where("component = 0").count() == 41
+    assert not list(Path(shared_folder(spark)).glob("rooftree/components-*"))
+
+
+def test_an_overwrite_keeps_the_last_version_through_a_failure_or_a_stop(spark, lake):
+    table = lake.table("swapped", SCHEMA)
     table.overwrite(rows((1, MONDAY)))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        table.overwrite(spark.range(9).selectExpr("9 div id AS id", "current_date AS day"))
     with stopping_at(folders, "create_marker"):
         table.overwrite(rows((99, MONDAY)))
     for _ in range(2):
@@ -84,7 +140,8 @@ def test_a_swapped_table_keeps_its_last_version_through_a_stop(spark, lake):
 
 def test_text_survives_a_csv_table_unchanged(spark, lake):
     texts = [" padded ", 'a "quote", a comma', "two\nlines", "cr\r\nlf", "back\\", "#", "é😀", None]
-    table = CsvTable(spark, lake.path("texts"), declare(text=TEXT, id=LONG))
+    texts += ["", "null", "\r", '""']
+    table = VerbatimCsvTable(spark, lake.path("texts"), declare(text=TEXT, id=LONG))
     stored = [(text, id) for id, text in enumerate(texts)]
     table.overwrite(table_of("text string, id long", stored))
     assert_same_rows(table.read(), stored)
