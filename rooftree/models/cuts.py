@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,16 +30,32 @@ _PROBABILITY_DECIMALS = 5
 
 
 def _factors() -> factors.Factors:
-    log_price = F.log(F.col("price") / factors.TYPICAL_PRICE)
-    dearness = factors.clamp(log_price - factors.log_size(), -1, 1)
+    # The price per square metre, on a scale that flattens out towards absurd values.
+    dearness = F.tanh(factors.log_price() - factors.log_size())
     return {
         "type": factors.property_type(),
         "lease": factors.lease(),
-        "bedrooms": factors.Factor(labels=[factors.room_count("bedrooms")], buckets=32),
+        "bedrooms": factors.Factor(labels=[F.col("bedrooms")]),
         "dearness": factors.Factor([dearness]),
     }
 
 
+def _with_inputs(rows: DataFrame) -> DataFrame:
+    labels = F.array(*factors.label_inputs(_factors()).values())
+    return rows.withColumns({**factors.number_inputs(_factors()), "labels": labels})
+
+
+def _encoders(training: DataFrame) -> list[Transformer]:
+    """Stages that make `features` of the numbers and of one column for each label in training."""
+    labels = factors.label_inputs(_factors())
+    seen = factors.seen_labels(training.withColumns(labels), list(labels))
+    parts = [*factors.number_inputs(_factors()), "one_hot"]
+    return [
+        CountVectorizerModel.from_vocabulary(seen, inputCol="labels", outputCol="one_hot"),
+        VectorAssembler(inputCols=parts, outputCol="features"),
+    ]
+
+
 def first_sightings(listings: DataFrame) -> DataFrame:
     """Each property's first row, with `first_seen` and whether it `was_cut` within the horizon.
 
@@ -60,9 +77,9 @@ def train(lake: Lake, sightings: DataFrame, seen_from: date) -> PipelineModel:
     """Fit to the properties first seen before `seen_from`, store the model, report its quality."""
     known = sightings.dropna(subset="was_cut").withColumn("label", F.col("was_cut").cast("double"))
     is_training = F.col("first_seen") < seen_from
-    training = factors.with_inputs(factors.or_prior(known.where(is_training), _EVENS), _factors())
+    training = _with_inputs(factors.or_prior(known.where(is_training), _EVENS))
     regression = LogisticRegression(family="binomial", regParam=0.01, tol=1e-5)
-    model = Pipeline(stages=[*factors.encoders(_factors()), regression]).fit(training)
+    model = Pipeline(stages=[*_encoders(training), regression]).fit(training)
     save_model(lake, MODEL_NAME, model)
     report_quality(lake, MODEL_NAME, _quality(predict(model, known.where(~is_training))))
     return model
@@ -71,7 +88,7 @@ def train(lake: Lake, sightings: DataFrame, seen_from: date) -> PipelineModel:
 def predict(model: PipelineModel, sightings: DataFrame) -> DataFrame:
     """Add `cut_probability`, from nothing but each property's first row."""
     probability = F.round(vector_to_array(F.col("probability"))[1], _PROBABILITY_DECIMALS)
-    scored = model.transform(factors.with_inputs(sightings, _factors()))
+    scored = model.transform(_with_inputs(sightings))
     return scored.select(*sightings.columns, probability.alias("cut_probability"))
 
 

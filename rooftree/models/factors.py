@@ -1,15 +1,15 @@
-"""What the models know about a home, in named factors, and how that becomes a feature vector."""
+"""What the models know about a home, in named factors.
+
+No value is capped or blanked for being implausible. Amounts enter by their logarithm, beside a band
+whose effect is learned, so the data itself tells what a size in square feet or a price of 1 means.
+"""
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import islice
 
-from pyspark.ml import Transformer
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,40 +17,53 @@ from rooftree.functions.listings import LONG_LEASE_YEARS
 
 log = logging.getLogger(__name__)
 
-# Sizes outside this range are mostly square feet or placeholders, and are taken as unknown.
-PLAUSIBLE_SQM = (10, 400)
 TYPICAL_SQM = 75
 TYPICAL_PRICE = 500_000
 
+# A model's weights are solved for in one process. Rather than merge labels, it refuses more.
+MAX_LABELS = 4000
+
 
 @dataclass(frozen=True)
 class Factor:
     """One aspect of a home: some numbers, where null counts as 0, and some categorical labels.
 
-    Labels are hashed into `buckets` features. A model's size is therefore fixed however many
-    distinct labels the data holds, and a label that was never seen needs no special case.
+    Every value of a label, null too, has a weight of its own. A `place` is a label with any number
+    of values, whose effects are kept in a table.
     """
 
     numbers: Sequence[Column] = ()
     labels: Sequence[Column] = ()
-    buckets: int = 0
-
-    @property
-    def width(self) -> int:
-        return len(self.numbers) + self.buckets
+    place: Column | None = None
 
 
 Factors = Mapping[str, Factor]
 
 
-def with_inputs(rows: DataFrame, factors: Factors) -> DataFrame:
-    """Add the columns that `encoders` read."""
-    inputs = {}
-    for name, factor in factors.items():
-        numbers, labels = _input_names(name, factor)
-        inputs |= zip(numbers, (F.zeroifnull(value.cast("double")) for value in factor.numbers))
-        inputs |= zip(labels, (value.cast("string") for value in factor.labels))
-    return rows.withColumns(inputs)
+def number_inputs(factors: Factors) -> dict[str, Column]:
+    """The numbers of all factors, by names such as `size_number_0`."""
+    return {
+        f"{name}_number_{at}": F.zeroifnull(value.cast("double"))
+        for name, factor in factors.items()
+        for at, value in enumerate(factor.numbers)
+    }
+
+
+def label_inputs(factors: Factors) -> dict[str, Column]:
+    """The labels of all factors, as texts such as `type_label_0=flat`, which are never null."""
+    return {
+        (key := f"{name}_label_{at}"): F.concat_ws("=", F.lit(key), value.cast("string"))
+        for name, factor in factors.items()
+        for at, value in enumerate(factor.labels)
+    }
+
+
+def seen_labels(rows: DataFrame, columns: Sequence[str]) -> list[str]:
+    """The distinct values of some text columns, sorted."""
+    found = rows.select(F.explode(F.array(*columns))).distinct().take(MAX_LABELS + 1)
+    if len(found) > MAX_LABELS:
+        raise ValueError(f"{list(columns)} hold over {MAX_LABELS} values; clean them first")
+    return sorted(label for (label,) in found)
 
 
 def or_prior(training: DataFrame, labels: list[float]) -> DataFrame:
@@ -62,88 +75,49 @@ def or_prior(training: DataFrame, labels: list[float]) -> DataFrame:
     return training.unionByName(prior, allowMissingColumns=True)
 
 
-def encoders(factors: Factors) -> list[Transformer]:
-    """Pipeline stages that make `features`, laid out factor by factor in the order given."""
-    stages, parts = [], []
-    for name, factor in factors.items():
-        numbers, labels = _input_names(name, factor)
-        parts += numbers
-        if labels:
-            parts.append(f"{name}_hashed")
-            stages.append(
-                FeatureHasher(inputCols=labels, outputCol=parts[-1], numFeatures=factor.buckets)
-            )
-    return [*stages, VectorAssembler(inputCols=parts, outputCol="features")]
-
-
-def weighted_sums(factors: Factors, weights: Sequence[float]) -> dict[str, Column]:
-    """Each factor's share of the dot product of `features` and `weights`, over encoded rows."""
-    sums, unused = {}, iter(weights)
-    for name, factor in factors.items():
-        products = [F.col(number) * next(unused) for number in _input_names(name, factor)[0]]
-        if factor.labels:
-            products.append(_sparse_dot(f"{name}_hashed", list(islice(unused, factor.buckets))))
-        sums[name] = sum(products, F.lit(0.0))
-    return sums
-
-
-def _sparse_dot(vector: str, weights: list[float]) -> Column:
-    sparse, table = F.unwrap_udt(vector), F.from_json(F.lit(json.dumps(weights)), "array<double>")
-    products = F.zip_with(sparse["indices"], sparse["values"], lambda at, value: table[at] * value)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-
-
-def _input_names(name: str, factor: Factor) -> tuple[list[str], list[str]]:
-    return (
-        [f"{name}_number_{place}" for place in range(len(factor.numbers))],
-        [f"{name}_label_{place}" for place in range(len(factor.labels))],
-    )
-
-
-def clamp(value: Column, low: float, high: float) -> Column:
-    """`value` held within bounds, so that one absurd entry cannot steer a fit. Null stays null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+def log_size() -> Column:
+    """The logarithm of floor area over a typical home's; null without a positive area."""
+    return F.log(F.col("size_sqm") / TYPICAL_SQM)
 
 
-def room_count(column: str) -> Column:
-    """A number of rooms as a whole number; very large homes share one value."""
-    return clamp(F.col(column), 0, 8).cast("int")
+def log_price() -> Column:
+    """The logarithm of the price over a typical home's; null without a positive price."""
+    return F.log(F.col("price") / TYPICAL_PRICE)
 
 
-def log_size() -> Column:
-    """The logarithm of floor area over a typical home's; null if unknown or implausible."""
-    size = F.col("size_sqm")
-    return F.when(size.between(*PLAUSIBLE_SQM), F.log(size / TYPICAL_SQM))
+def band(logarithm: Column) -> Column:
+    """Which step of a scale an amount lies on, each step being about 1.65 times the last."""
+    return F.floor(2 * logarithm)
 
 
 def size() -> Factor:
     """Floor area. Where that is unknown, the number of bedrooms stands in for it."""
-    return Factor([log_size()], [F.when(log_size().isNull(), room_count("bedrooms"))], 32)
+    return Factor([log_size()], [band(log_size()), F.when(log_size().isNull(), F.col("bedrooms"))])
 
 
 def rooms() -> Factor:
     """Bedrooms and bathrooms, each count with an effect of its own."""
-    return Factor(labels=[room_count("bedrooms"), room_count("bathrooms")], buckets=64)
+    return Factor(labels=[F.col("bedrooms"), F.col("bathrooms")])
 
 
 def property_type() -> Factor:
     """The type of home, in any case."""
-    return Factor(labels=[F.lower("property_type")], buckets=64)
+    return Factor(labels=[F.lower("property_type")])
 
 
 def lease() -> Factor:
     """The tenure, and the centuries by which a lease falls short of a long one."""
     years = F.col("lease_length_years")
     shortfall = F.when((years > 0) & (years < LONG_LEASE_YEARS), (LONG_LEASE_YEARS - years) / 100)
-    return Factor([shortfall, shortfall**2], [F.lower("tenure_type")], 32)
+    return Factor([shortfall, shortfall**2], [F.lower("tenure_type")])
 
 
 def stations() -> Factor:
-    """Miles to the nearest station, up to a long walk."""
+    """Miles to the nearest station, each further one counting less."""
     miles = F.col("distance_from_nearest_station_miles")
-    return Factor([clamp(miles, 0, 3), miles.isNull()])
+    return Factor([F.asinh(miles), miles.isNull()])
 
 
 def location() -> Factor:
     """Borough and postcode district."""
-    return Factor(labels=[F.col("borough"), F.col("outcode")], buckets=768)
+    return Factor(labels=[F.col("borough")], place=F.col("outcode"))

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +25,6 @@ from rooftree.workspace import materialize
 SIZE_MODEL = "missing_size"
 TYPE_MODEL = "missing_type"
 
-# Prices outside this range are placeholders or typing errors, and say nothing about size.
-_PLAUSIBLE_PRICE = (20_000, 20_000_000)
-
 _WORD_BUCKETS = 2**14
 _WORD_SMOOTHING = 0.05
 
@@ -44,7 +41,7 @@ def estimate_sizes(lake: Lake, listings: DataFrame, listed_from: date) -> DataFr
     is_training = known.isNotNull() & listed_before(listed_from)
 
     model = loglinear.fit(properties.where(is_training), size_factors(), known, factors.TYPICAL_SQM)
-    save_model(lake, SIZE_MODEL, model)
+    loglinear.save(lake, SIZE_MODEL, model)
     others = properties.where(~is_training)
     scored = loglinear.estimate(model, others, size_factors(), "estimated_size_sqm")
     scored = materialize(scored.select("id", known, "estimated_size_sqm"))
@@ -56,13 +53,12 @@ def estimate_sizes(lake: Lake, listings: DataFrame, listed_from: date) -> DataFr
 
 def size_factors() -> factors.Factors:
     """What the size model reads of a listing."""
-    price = F.col("price")
-    log_price = F.when(price.between(*_PLAUSIBLE_PRICE), F.log(price / factors.TYPICAL_PRICE))
+    log_price = factors.log_price()
     return {
         "rooms": factors.rooms(),
         "type": factors.property_type(),
         "lease": factors.lease(),
-        "price": factors.Factor([log_price], [F.upper("outcode")], buckets=384),
+        "price": factors.Factor([log_price], [factors.band(log_price)], F.upper("outcode")),
     }
 
 
@@ -102,8 +98,8 @@ def infer_types(lake: Lake, listings: DataFrame, listed_from: date) -> DataFrame
 def type_clues() -> Column:
     """What the type model reads of a listing: all words of its description, and a few facts."""
     facts = {
-        "bedrooms": factors.room_count("bedrooms"),
-        "bathrooms": factors.room_count("bathrooms"),
+        "bedrooms": F.col("bedrooms"),
+        "bathrooms": F.col("bathrooms"),
         "size": F.round(factors.log_size() * 3).cast("int"),
         "tenure": F.lower("tenure_type"),
     }
@@ -112,8 +108,7 @@ def type_clues() -> Column:
 
 
 def _fit_type_classifier(training: DataFrame) -> PipelineModel:
-    numbering = StringIndexer(inputCol="known_type", outputCol="label")
-    fitted = Pipeline(stages=[numbering, NaiveBayes(smoothing=_WORD_SMOOTHING)]).fit(training)
-    types, bayes = fitted.stages
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels)
-    return PipelineModel([bayes, naming])
+    types = factors.seen_labels(training, ["known_type"])
+    numbered = StringIndexerModel.from_labels(types, "known_type", "label").transform(training)
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types)
+    return PipelineModel([NaiveBayes(smoothing=_WORD_SMOOTHING).fit(numbered), naming])

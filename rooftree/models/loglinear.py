@@ -1,58 +1,116 @@
-"""Linear models of the logarithm of a positive amount, in which every factor is a multiplier."""
+"""Linear models of the logarithm of a positive amount, in which every factor is a multiplier.
+
+Spark sums the normal equations. The effects of places, of which there may be any number, are
+eliminated from them exactly and kept as a table, so only one row per pair of terms is collected.
+"""
 
 from __future__ import annotations
 
+import json
 import math
+from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.models.factors import Factors, clamp, encoders, or_prior, weighted_sums, with_inputs
+from rooftree.models.factors import Factors, label_inputs, number_inputs, or_prior, seen_labels
+from rooftree.schemas import DOUBLE, TEXT, declare
+from rooftree.sources.lake import Lake
+from rooftree.sources.tables import Table
 from rooftree.workspace import materialize
 
-_RIDGE = 0.003
-# An amount that is e times off its estimate is far more often a typing error than a real one.
-_GROSS_ERROR = 1.0
-_MAX_LOG = 50.0
+INTERCEPT = "intercept"
+
+# Every weight and every place's effect is shrunk as if so many more rows had shown it to be 0.
+_PRIOR_ROWS = 1.0
+# A row counts half at this distance from its estimate, and ever less beyond (the Cauchy loss).
+_HALF_WEIGHT_ERROR = 0.35
+_REWEIGHTINGS = 2
 # Sums differ in their last bits with the order of rows. Rounding keeps that out of the estimates.
 _LOG_DECIMALS = 4
 
+_STORED = declare(term=TEXT, place=TEXT, effect=DOUBLE)
+
+
+@dataclass(frozen=True)
+class Model:
+    """The `weights` of the intercept, the numbers and the labels, and each `place`'s `effect`."""
 
-def fit(training: DataFrame, factors: Factors, amount: Column, typical: float) -> PipelineModel:
-    """Fit by ridge regression, then again without the rows that the first fit finds far off.
+    weights: Mapping[str, float]
+    places: DataFrame
 
-    The rows are encoded once. Each fit sums up its normal equations in one pass over them.
-    Without any rows, every estimate is `typical`.
+
+def fit(training: DataFrame, factors: Factors, amount: Column, typical: float) -> Model:
+    """Fit by ridge regression, reweighted so that typing errors count little. No row is dropped.
+
+    One of the factors must have a place. Without any rows, every estimate is `typical`.
     """
-    labelled = or_prior(training.withColumn("label", F.log(amount)), [math.log(typical)])
-    encoding = PipelineModel(encoders(factors))
-    encoded = encoding.transform(with_inputs(labelled, factors))
-    examples = materialize(encoded.select("features", "label"))
+    labelled = or_prior(training.withColumn("label", F.log(amount / typical)), [0.0])
+    numbers, labels = {INTERCEPT: F.lit(1.0), **number_inputs(factors)}, label_inputs(factors)
+    inputs = labelled.withColumns(labels)
+    terms = [*numbers, *seen_labels(inputs, list(labels))]
 
-    regression = LinearRegression(solver="normal", regParam=_RIDGE, aggregationDepth=3)
-    first = regression.fit(examples)
-    is_credible = F.abs(F.col("label") - F.col("prediction")) < _GROSS_ERROR
-    credible = first.transform(examples).where(is_credible).drop("prediction")
-    final = first if credible.isEmpty() else regression.fit(credible)
-    return PipelineModel([*encoding.stages, final])
+    # The amount rides along as one more term, so that one table of products holds both sides.
+    numbering = {term: number for number, term in enumerate(terms)}
+    own_labels = (_look_up(numbering, name, F.col(name)).cast("int") for name in labels)
+    examples = materialize(
+        inputs.select(
+            _place(factors).alias("place"),
+            F.array(*map(F.lit, range(len(numbers))), *own_labels, F.lit(len(terms))).alias("term"),
+            F.array(*numbers.values(), *[F.lit(1.0)] * len(labels), "label").alias("value"),
+        )
+    )
+    solution, places = _solve(examples.withColumn("weight", F.lit(1.0)), len(terms))
+    for _ in range(_REWEIGHTINGS):
+        table, width = _as_array(solution), len(numbers) + len(labels) + 1
+        error = sum(table[F.col("term")[at]] * F.col("value")[at] for at in range(width))
+        weight = 1 / (1 + ((error + F.col("effect")) / _HALF_WEIGHT_ERROR) ** 2)
+        weighted = examples.join(places, "place").withColumn("weight", weight)
+        solution, places = _solve(weighted, len(terms))
 
+    weights = dict(zip(terms, solution))
+    return Model(weights | {INTERCEPT: weights[INTERCEPT] + math.log(typical)}, places)
 
-def estimate(model: PipelineModel, rows: DataFrame, factors: Factors, name: str) -> DataFrame:
-    """Add the column `name`: the model's estimate, always positive and finite."""
-    log_amount = F.round(clamp(F.col("prediction"), -_MAX_LOG, _MAX_LOG), _LOG_DECIMALS)
-    scored = model.transform(with_inputs(rows, factors))
-    return scored.select(*rows.columns, F.exp(log_amount).alias(name))
 
+def factor_terms(model: Model, rows: DataFrame, factors: Factors) -> DataFrame:
+    """Add `<factor>_term` for each factor. With the intercept, they sum to the log estimate.
 
-def factor_terms(model: PipelineModel, rows: DataFrame, factors: Factors) -> DataFrame:
-    """Add `<factor>_term` for each factor. With the intercept, they sum to the log estimate."""
-    *encoding, regression = model.stages
-    encoded = PipelineModel(encoding).transform(with_inputs(rows, factors))
-    terms = weighted_sums(factors, regression.coefficients.toArray().tolist())
-    named = [term.alias(f"{name}_term") for name, term in terms.items()]
-    return encoded.select(*rows.columns, *named)
+    A label or place that the model has not seen adds nothing.
+    """
+    terms = {}
+    for name, factor in factors.items():
+        numbers, labels = number_inputs({name: factor}), label_inputs({name: factor})
+        parts = [value * model.weights[key] for key, value in numbers.items()]
+        parts += [_look_up(model.weights, key, value) for key, value in labels.items()]
+        parts += [] if factor.place is None else [F.zeroifnull("_effect")]
+        terms[f"{name}_term"] = sum(parts, F.lit(0.0))
+    places = model.places.toDF("_place", "_effect")
+    placed = rows.join(places, _place(factors) == F.col("_place"), "left")
+    return placed.withColumns(terms).drop(*places.columns)
+
+
+def estimate(model: Model, rows: DataFrame, factors: Factors, name: str) -> DataFrame:
+    """Add the column `name`: the model's estimate."""
+    log_amount = sum((F.col(f"{factor}_term") for factor in factors), model.weights[INTERCEPT])
+    amount = F.exp(F.round(log_amount, _LOG_DECIMALS))
+    return factor_terms(model, rows, factors).select(*rows.columns, amount.alias(name))
+
+
+def save(lake: Lake, name: str, model: Model) -> None:
+    """Store a model in place of its predecessor, as one table of terms and places."""
+    weights = lake.spark.tvf.explode(_as_map(model.weights)).toDF("term", "effect")
+    _table(lake, name).overwrite(weights.unionByName(model.places, allowMissingColumns=True))
+
+
+def load(lake: Lake, name: str) -> Model:
+    """Load a stored model."""
+    stored = _table(lake, name).read()
+    weights = dict(stored.dropna(subset="term").select("term", "effect").collect())
+    if not weights:
+        raise FileNotFoundError(f"no model {name} is stored in {lake.root}")
+    return Model(weights, stored.dropna(subset="place").select("place", "effect"))
 
 
 def errors(scored: DataFrame, estimated: str, actual: str) -> dict[str, float | None]:
@@ -64,3 +122,56 @@ def errors(scored: DataFrame, estimated: str, actual: str) -> dict[str, float |
         F.percentile_approx(error, 0.9).alias("p90_log_error"),
     )
     return figures.first().asDict()
+
+
+def _solve(examples: DataFrame, n_terms: int) -> tuple[list[float], DataFrame]:
+    """The weights, followed by -1 for the amount, and the effects of the places."""
+    cells = examples.select("place", "weight", F.inline(F.arrays_zip("term", "value")))
+    sums = cells.groupBy("place", "term").agg(F.sum(cells.weight * cells.value).alias("value"))
+    n_rows = F.max(F.when(F.col("term") == 0, F.col("value"))) + _PRIOR_ROWS
+    # Eliminating a place takes the products of its sums, over its size, out of the equations.
+    by_place = materialize(
+        sums.groupBy("place")
+        .agg((-1 / n_rows).alias("weight"), F.collect_list(F.struct("term", "value")).alias("sums"))
+        .select("place", "weight", "sums.term", "sums.value")
+    )
+    both = examples.select(*by_place.columns).union(by_place)
+    both = both.select("weight", F.arrays_zip("term", "value").alias("cells"))
+    products = (
+        both.select("*", F.inline("cells").alias("row", "left"))
+        .select("weight", "row", "left", F.inline("cells").alias("column", "right"))
+        .where(F.col("row") <= F.col("column"))
+        .groupBy("row", "column")
+        .agg(F.sum(F.col("weight") * F.col("left") * F.col("right")))
+    )
+    row, column, total = (part.to_numpy() for part in products.toArrow().columns)
+    equations = np.zeros((n_terms + 1, n_terms + 1))
+    equations[row, column] = equations[column, row] = total
+    prior = np.diag([0.0] + [_PRIOR_ROWS] * (n_terms - 1))
+    solution = [*np.linalg.solve(equations[:-1, :-1] + prior, equations[:-1, -1]).tolist(), -1.0]
+
+    parts = F.zip_with("term", "value", lambda term, value: _as_array(solution)[term] * value)
+    excess = F.aggregate(parts, F.lit(0.0), lambda so_far, part: so_far + part)
+    return solution, by_place.select("place", (excess * F.col("weight")).alias("effect"))
+
+
+def _place(factors: Factors) -> Column:
+    (place,) = (factor.place for factor in factors.values() if factor.place is not None)
+    return F.coalesce(place, F.lit(""))
+
+
+def _look_up(table: Mapping[str, float], label: str, value: Column) -> Column:
+    own = {term: number for term, number in table.items() if term.partition("=")[0] == label}
+    return F.zeroifnull(F.try_element_at(_as_map(own), value))
+
+
+def _as_array(numbers: list[float]) -> Column:
+    return F.from_json(F.lit(json.dumps(numbers)), "array<double>")
+
+
+def _as_map(numbers: Mapping[str, float]) -> Column:
+    return F.from_json(F.lit(json.dumps(numbers)), "map<string, double>")
+
+
+def _table(lake: Lake, name: str) -> Table:
+    return lake.table(f"models/{name}/effects", _STORED)

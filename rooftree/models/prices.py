@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions.listings import listed_before
 from rooftree.models import factors, loglinear
-from rooftree.models.store import report_quality, save_model
+from rooftree.models.store import report_quality
 from rooftree.plans.staging import latest_located
 from rooftree.sources.lake import Lake
 from rooftree.workspace import materialize
@@ -47,23 +46,28 @@ def priced_properties(listings: DataFrame, lookup: DataFrame) -> DataFrame:
     return materialize(latest_located(listings, lookup, *_COLUMNS).where(F.col("price") > 0))
 
 
-def train(lake: Lake, properties: DataFrame, listed_from: date) -> PipelineModel:
+def train(lake: Lake, properties: DataFrame, listed_from: date) -> loglinear.Model:
     """Fit to the properties listed before `listed_from`, store the model and report its error."""
     is_training = listed_before(listed_from)
     training = properties.where(is_training)
     model = loglinear.fit(training, _factors(), F.col("price"), factors.TYPICAL_PRICE)
-    save_model(lake, MODEL_NAME, model)
+    loglinear.save(lake, MODEL_NAME, model)
     held_out = predict(model, properties.where(~is_training))
     report_quality(lake, MODEL_NAME, loglinear.errors(held_out, "predicted_price", "price"))
     return model
 
 
-def predict(model: PipelineModel, properties: DataFrame) -> DataFrame:
+def load(lake: Lake) -> loglinear.Model:
+    """The model that was last trained in the lake."""
+    return loglinear.load(lake, MODEL_NAME)
+
+
+def predict(model: loglinear.Model, properties: DataFrame) -> DataFrame:
     """Add `predicted_price` to staged listings. Their own prices are not read."""
     return loglinear.estimate(model, properties, _factors(), "predicted_price")
 
 
-def explain(model: PipelineModel, properties: DataFrame) -> DataFrame:
+def explain(model: loglinear.Model, properties: DataFrame) -> DataFrame:
     """Split each `estimated_price` into `baseline_price` and one `<factor>_effect` in pounds each.
 
     The baseline is the estimate for a home that is average in every factor. Factors multiply, so
@@ -76,7 +80,7 @@ def explain(model: PipelineModel, properties: DataFrame) -> DataFrame:
     average = terms.agg(*(F.zeroifnull(F.avg(f"{name}_term")) for name in names)).first()
     lifts = {name: F.col(f"{name}_term") - mean for name, mean in zip(names, average)}
 
-    baseline = F.exp(F.lit(model.stages[-1].intercept + sum(average)))
+    baseline = F.exp(F.lit(model.weights[loglinear.INTERCEPT] + sum(average)))
     lift = sum(lifts.values(), F.lit(0.0))
     pounds_per_lift = baseline * F.coalesce(F.try_divide(F.expm1(lift), lift), F.lit(1.0))
     strengths = [

@@ -59,7 +59,7 @@ def test_stored_price_model_ignores_newer_prices_and_the_order_of_rows(lake, pri
     price = F.when(listed_before(JUNE), F.col("price")).otherwise(F.col("price") * 7)
     altered = properties.withColumn("price", price).repartition(3, "price")
     prices.train(lake, altered, JUNE)
-    stored = load_model(lake, prices.MODEL_NAME)
+    stored = prices.load(lake)
     assert_same_rows(
         prices.predict(stored, altered).select("id", "predicted_price"),
         prices.predict(model, properties).select("id", "predicted_price"),
@@ -75,6 +75,27 @@ def test_explanations_are_of_the_models_own_estimates(pricing):
     assert (rows[rows.size_sqm.between(10, 40)].size_effect < 0).all()
 
 
+def test_every_type_room_count_and_outcode_gets_its_own_planted_effect(spark, lake):
+    rng = np.random.default_rng(0)
+    types = {"Terraced": 0.0, "Semi-Detached": 0.3, "Studio": -0.4, "End of Terrace": 0.1}
+    bedrooms, districts = {4.0: 0.0, 8.0: 0.5, 11.0: 0.8}, rng.normal(0, 0.3, 2000)
+    homes, truth = [], []
+    for id, (kind, rooms) in enumerate(rng.integers(0, [4, 3], (40_000, 2))):
+        kind, rooms, district = list(types)[kind], list(bedrooms)[rooms], id % 2000
+        truth.append(4e5 * np.exp(types[kind] + bedrooms[rooms] + districts[district]))
+        # One price in fifty is spoilt on purpose.
+        price = int(truth[-1] * (10 if rng.random() < 0.02 else 1))
+        facts = {"price": price, "property_type": kind, "bedrooms": rooms}
+        homes.append(make.listing(id, f"D{district} 1AA", **facts))
+    placed = {"borough": F.lit("Avermoor"), "date_listed": F.lit(make.DAY)}
+    properties = make.listings(*homes).repartition(4).withColumns(placed).checkpoint()
+
+    rows = prices.explain(prices.train(lake, properties, JUNE), properties).orderBy("id").toPandas()
+    assert np.quantile(np.abs(np.log(rows.estimated_price / truth)), 0.99) < 0.06
+    by_type = rows.groupby([home["property_type"] for home in homes]).type_effect.median()
+    assert list(by_type.sort_values().index) == sorted(types, key=types.get)
+
+
 def test_sizes_beat_the_median_without_peeking(spark, market, lake):
     listings = read_listings(spark, market.folder)
     scored = gaps.estimate_sizes(lake, listings, JUNE)
