@@ -1,30 +1,41 @@
 """Homes listed again by another agent, who spells the address differently and writes a new text.
 
-A home is known by its postcode, street, door numbers and floor area. Listings that agree on these
-once spelling is evened out are grouped, and each is then checked against its group's first. Nothing
-is compared all with all, so a development with a third of the listings costs no more than any
-other third. Descriptions are not read: a rewritten one says nothing either way.
+A home is known by its postcode, street, door numbers and floor area, and checked by its other
+facts. Listings that say the same in all of these are first reduced to one profile. Profiles are
+then compared only with those at the same door or of nearly the same size, so a development with a
+third of the listings costs no more than any other third. Descriptions are not read: a rewritten one
+says nothing either way.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions import addresses
 from rooftree.functions.binding import pinned
 from rooftree.functions.listings import kind_of_home, plain_label, postcode
+from rooftree.operators.graph import connected_components
 from rooftree.operators.joins import splittable
 from rooftree.plans.staging import latest_landed
 from rooftree.workspace import materialize
 
-# Two agents may value one home this many times apart, and count its lease from another year.
+# Two agents may value and measure one home this many times apart, and count its lease from another
+# year.
 PRICE_LEEWAY = 1.6
+SIZE_LEEWAY = 1.04
 LEASE_LEEWAY_YEARS = 1
 
-_PLACE = ["postcode", "street"]
-_DETAILS = ["doors", "size"]
-_FACTS = ["price", "property_type", "bedrooms", "bathrooms", "tenure_type", "lease_length_years"]
+# Alike ids without door numbers are equal flats, not one home, if they and the numbered homes that
+# they fit are more than this.
+MAX_ALIKE_WITHOUT_DOORS = 5
+# Without door numbers on both sides, so many of the six facts must agree and none may differ.
+MIN_FACTS_WITHOUT_DOORS = 4
+
+_PRICE_STEPS = 8
+_READ = ["price", "property_type", "bedrooms", "bathrooms", "tenure_type", "lease_length_years"]
 _SHOWN = ["address", "estate_agent"]
 
 
@@ -34,33 +45,45 @@ def same_homes(listings: DataFrame) -> DataFrame:
     `home_id` is the home's lowest id. `matched_on` names the details that both listings state:
     `doors and size`, `doors`, `size`, or `third listing` where each states a different one and
     another listing has both. `n_agreeing` and `n_differing` count the other facts that both state:
-    price, kind of home, bedrooms, bathrooms, tenure and lease. One may differ, unless only one of
-    the two has door numbers. The addresses and their similarity let a person check the match.
+    price, kind of home, bedrooms, bathrooms, tenure and lease. A listing that fits several homes is
+    matched with none of them. The addresses and their similarity let a person check the match.
     """
-    clues = materialize(_clues(listings))
-    homes = materialize(_identify(materialize(_even_out_streets(clues))))
-    repeated = (
-        homes.groupBy("home")
-        .agg(F.min("own").alias("first"), F.count("*").alias("n_ids"))
-        .where(F.col("n_ids") > 1)
+    clues = materialize(_even_out_streets(materialize(_clues(listings))))
+    profiles = materialize(
+        clues.groupBy("profile").agg(F.min("id").alias("node"), F.count("*").alias("n_ids"))
+    )
+    homes = _homes(profiles, materialize(_compatible(profiles)))
+    members = materialize(
+        clues.join(splittable(homes), "profile").select(
+            "home", F.struct("id", "profile.*", *_SHOWN).alias("own")
+        )
     )
-    pairs = homes.join(splittable(repeated), "home").where("own.id != first.id")
-    return _vetted(pairs)
+    firsts = members.groupBy("home").agg(F.min("own").alias("other"))
+    return _described(members.join(splittable(firsts), "home").where("own.id != other.id"))
 
 
 def _clues(listings: DataFrame) -> DataFrame:
     """What identifies each property's home. One with neither doors nor size could be any."""
     address = F.col("plain")
+    facts = {
+        "price_step": F.floor(_PRICE_STEPS * F.log(PRICE_LEEWAY, "price")),
+        "lease": F.round("lease_length_years"),
+        "kind": kind_of_home(F.col("property_type")),
+        "tenure": plain_label(F.col("tenure_type")),
+        # The site gives no bedrooms for a studio and for a home whose agent left the count out.
+        "bedrooms": F.nullifzero("bedrooms"),
+    }
+    profile = F.struct("postcode", "street", "doors", "size", "bathrooms", *facts)
     return (
-        latest_landed(listings, "outcode", "incode", "size_sqm", *_FACTS, *_SHOWN)
+        latest_landed(listings, "outcode", "incode", "size_sqm", *_READ, *_SHOWN)
         .withColumn("plain", pinned(addresses.plain_address(F.col("address"))))
         .withColumn("postcode", pinned(addresses.squeezed_postcode(postcode())))
         .withColumn("street", pinned(addresses.street_name(address)))
         .withColumn("doors", pinned(addresses.door_numbers(address)))
-        .withColumn("size", F.when(F.col("size_sqm") > 0, F.round("size_sqm")))
+        .withColumns({"size": F.when(F.col("size_sqm") >= 1, F.round("size_sqm")), **facts})
         .where("postcode != '' AND street != ''")
-        .dropna(how="all", subset=_DETAILS)
-        .select(*_PLACE, *_DETAILS, F.struct("id", *_DETAILS, *_FACTS, *_SHOWN).alias("own"))
+        .dropna(how="all", subset=["doors", "size"])
+        .select("id", "postcode", "street", profile.alias("profile"), *_SHOWN)
     )
 
 
@@ -78,66 +101,130 @@ def _even_out_streets(clues: DataFrame) -> DataFrame:
         .groupBy("postcode", "street")
         .agg(F.min("best")["street"].alias("corrected"))
     )
+    profile = F.col("profile").withField("street", F.coalesce("corrected", "street"))
+    corrected = clues.join(splittable(corrections), ["postcode", "street"], "left")
+    return corrected.select("id", profile.alias("profile"), *_SHOWN)
+
+
+def _compatible(profiles: DataFrame) -> DataFrame:
+    """Pairs of profiles that may be one home, where `target` states all that `source` does.
+
+    They are `peers` if both state the same of doors and size. A profile looks in the block of what
+    it states, and is filed under every block in which it should be found.
+    """
+    doors, size = F.col("doors"), F.floor(F.log(F.col("size")) / (2 * math.log(SIZE_LEEWAY)))
+
+    def block(doors: Column | None, size: Column | None, rooms: Column | None = None) -> Column:
+        parts = {"doors": doors, "size": size, "rooms": rooms}
+        return F.struct(*(F.lit(part).cast("string").alias(name) for name, part in parts.items()))
+
+    sizes = [size + step for step in (-1, 0, 1)]
+    sought = block(doors, size, F.when(doors.isNull(), F.col("bedrooms")))
+    filed = F.array(
+        F.when(doors.isNotNull(), block(doors, None)),
+        *(F.when(doors.isNotNull() & size.isNotNull(), block(doors, near)) for near in sizes),
+        *(F.when(size.isNotNull(), block(None, near, F.col("bedrooms"))) for near in sizes),
+        *(F.when(size.isNotNull(), block(None, near)) for near in sizes),
+    )
+    rows = profiles.select("node", "profile.*")
+    seekers = rows.select("postcode", "street", sought.alias("block"), F.struct("*").alias("own"))
+    found = rows.select(
+        "postcode",
+        "street",
+        F.struct("*").alias("other"),
+        F.explode(F.array_distinct(F.array_compact(filed))).alias("block"),
+    )
+
+    n_agreeing, n_differing = _tally()
+    smaller, larger = F.least(*_both("size")), F.greatest(*_both("size"))
+    is_too_large = larger > F.greatest(smaller * SIZE_LEEWAY, smaller + 1)
+    is_convincing = F.when(F.col("own.doors").isNotNull(), n_differing <= 1).otherwise(
+        (n_differing == 0) & (n_agreeing >= MIN_FACTS_WITHOUT_DOORS)
+    )
+    own_gaps, other_gaps = (
+        F.array(F.isnull(f"{side}.doors"), F.isnull(f"{side}.size")) for side in ("own", "other")
+    )
     return (
-        clues.join(splittable(corrections), ["postcode", "street"], "left")
-        .withColumn("street", F.coalesce("corrected", "street"))
-        .drop("corrected")
+        seekers.join(found, ["postcode", "street", "block"])
+        .where("own.node != other.node")
+        .where(~is_too_large.eqNullSafe(True) & is_convincing)
+        .select(
+            F.col("own.node").alias("source"),
+            F.col("other.node").alias("target"),
+            (own_gaps == other_gaps).alias("peers"),
+        )
     )
 
 
-def _identify(clues: DataFrame) -> DataFrame:
-    """Add `home`. A missing detail is borrowed if exactly one fully stated home fits the other.
+def _homes(profiles: DataFrame, compatible: DataFrame) -> DataFrame:
+    """Each `profile` with its `home`, unless it is one of a crowd of equal flats.
 
-    If several fit, as with equal flats in one block, the property is left unmatched.
+    Peers are grouped first. A group that lacks a detail then joins a fully stated one only if that
+    is the only one it fits, so it can never tie two homes together.
     """
-    stated = clues.dropna(subset=_DETAILS)
-    homes = stated.select("own", F.struct(*_PLACE, *_DETAILS).alias("home"))
-    for known, missing in (_DETAILS, reversed(_DETAILS)):
-        fitting = stated.groupBy(*_PLACE, known).agg(
-            F.min(missing).alias("least"), F.max(missing).alias("most")
-        )
-        details = [F.col("least" if name == missing else name).alias(name) for name in _DETAILS]
-        homes = homes.unionByName(
-            clues.where(F.col(missing).isNull())
-            .join(splittable(fitting), [*_PLACE, known], "left")
-            .where(F.col("least").eqNullSafe(F.col("most")))
-            .select("own", F.struct(*_PLACE, *details).alias("home"))
-        )
-    return homes
+    components = connected_components(compatible.where("peers"))
+    grouped = profiles.join(components, "node", "left")
+    grouped = grouped.withColumn("group", F.coalesce("component", "node"))
+
+    def ends(side: str, name: str) -> DataFrame:
+        return grouped.select(F.col("node").alias(side), F.col("group").alias(name))
+
+    fitting = (
+        compatible.where("NOT peers")
+        .join(ends("source", "group"), "source")
+        .join(ends("target", "fit"), "target")
+        .groupBy("group")
+        .agg(F.min("fit").alias("fit"), F.count_distinct("fit").alias("n_fits"))
+    )
+    doorless = F.sum(F.when(F.isnull("profile.doors"), F.col("n_ids")))
+    is_crowd = F.col("n_doorless") + F.zeroifnull("n_fits") > MAX_ALIKE_WITHOUT_DOORS
+    home = F.when(F.col("n_fits") == 1, F.col("fit")).otherwise(F.col("group"))
+    homes = (
+        grouped.groupBy("group")
+        .agg(doorless.alias("n_doorless"))
+        .join(fitting, "group", "left")
+        .where(~is_crowd.eqNullSafe(True))
+        .select("group", home.alias("home"))
+    )
+    return grouped.join(splittable(homes), "group").select("profile", "home")
 
 
-def _vetted(pairs: DataFrame) -> DataFrame:
-    """Keep each listing, the struct `own`, that bears comparison with the `first` of its home."""
+def _both(name: str) -> tuple[Column, Column]:
+    return F.col(f"own.{name}"), F.col(f"other.{name}")
 
-    def both(name: str) -> tuple[Column, Column]:
-        return F.col(f"own.{name}"), F.col(f"first.{name}")
 
-    def same(name: str, evened_out=lambda value: value) -> Column:
-        own, first = map(evened_out, both(name))
-        return own == first
+def _tally() -> tuple[Column, Column]:
+    """How many of the facts that the structs `own` and `other` both state agree, and differ."""
+    verdicts = [
+        F.abs(F.try_subtract(*_both("price_step"))) <= _PRICE_STEPS,
+        F.abs(F.try_subtract(*_both("lease"))) <= LEASE_LEEWAY_YEARS,
+        *(own == other for own, other in map(_both, ["kind", "tenure", "bedrooms", "bathrooms"])),
+    ]
 
-    verdicts = F.array(
-        F.greatest(*both("price")) <= F.least(*both("price")) * PRICE_LEEWAY,
-        F.abs(F.try_subtract(*both("lease_length_years"))) <= LEASE_LEEWAY_YEARS,
-        same("property_type", kind_of_home),
-        same("tenure_type", plain_label),
-        # The site gives no bedrooms for a studio and for a home whose agent left the count out.
-        same("bedrooms", F.nullifzero),
-        same("bathrooms"),
-    )
-    in_common = F.concat_ws(" and ", *(F.when(same(name), name) for name in _DETAILS))
-    spellings = [F.lower(address) for address in both("address")]
+    def count(wanted: bool) -> Column:
+        return sum(verdict.eqNullSafe(wanted).cast("int") for verdict in verdicts)
+
+    return count(True), count(False)
+
+
+def _described(pairs: DataFrame) -> DataFrame:
+    def if_both_state(name: str) -> Column:
+        own, other = _both(name)
+        return F.when(own.isNotNull() & other.isNotNull(), name)
+
+    in_common = F.concat_ws(" and ", if_both_state("doors"), if_both_state("size"))
+    spellings = [F.lower(address) for address in _both("address")]
     similarity = 1 - F.levenshtein(*spellings) / F.greatest(*map(F.length, spellings))
-    n_differing = F.size(F.filter(verdicts, lambda agrees: ~agrees))
-    tolerated = F.equal_null(*both("doors")).cast("int")
-    return pairs.where(n_differing <= tolerated).select(
+    own_agent, other_agent = (F.lower(F.trim(agent)) for agent in _both("estate_agent"))
+    n_agreeing, n_differing = _tally()
+    return pairs.select(
         "own.id",
-        F.col("first.id").alias("home_id"),
+        F.col("other.id").alias("home_id"),
         F.when(in_common != "", in_common).otherwise("third listing").alias("matched_on"),
-        F.size(F.filter(verdicts, lambda agrees: agrees)).alias("n_agreeing"),
+        n_agreeing.alias("n_agreeing"),
         n_differing.alias("n_differing"),
         "own.address",
-        F.col("first.address").alias("home_address"),
+        F.col("other.address").alias("home_address"),
         similarity.alias("address_similarity"),
-        (~same("estate_agent", lambda name: F.lower(F.trim(name)))).alias("is_other_agent"),
+        (own_agent != other_agent).alias("is_other_agent"),
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from random import Random
+
 import pytest
 
 from rooftree.matching.fuzzy import same_homes
@@ -55,6 +57,50 @@ def test_a_listing_that_fits_several_equal_flats_is_left_unmatched():
     assert same_homes(listings(*flats, listing(999, address="Heron Tower"))).isEmpty()
 
 
+def test_equal_flats_stay_apart_while_remeasured_homes_match_despite_an_unlike_neighbour():
+    rows = listings(
+        listing(1, address="14 Kingfisher Road", bedrooms=5.0, property_type="Detached"),
+        listing(2, address="14 Kingfisher Road", size_sqm=65.4),
+        listing(3, address="14 Kingfisher Rd", size_sqm=65.6),
+        listing(4, address="Otter Lane", size_sqm=90.0),
+        listing(5, address="Otter Ln", size_sqm=92.0),
+        *(listing(id, address="Heron Tower", price=400_000 + 999 * id) for id in range(100, 400)),
+    )
+    assert_same_rows(same_homes(rows).select("id", "home_id"), [(3, 2), (5, 4)])
+
+
+def respelt(random: Random, street: str) -> str:
+    at = random.randrange(1, street.index(" ") - 1)
+    head, letter, following, tail = street[:at], street[at], street[at + 1], street[at + 2 :]
+    slips = [following, letter * 2 + following, following + letter, "x" + following]
+    slips += [f"-{letter}{following}", letter + following]
+    mistyped = head + random.choice(slips) + tail
+    shortened = mistyped.replace("Road", "Rd").replace("Street", "St.").replace("Gardens", "Gdns")
+    return random.choice([mistyped, shortened, f" {shortened.upper()} "])
+
+
+def test_planted_relistings_are_found_with_few_false_matches():
+    random, rows, planted = Random(0), [], set()
+    streets = ["Kingfisher Road", "Waterloo Street", "Hollybush Gardens"]
+    for id in range(600):
+        street, postcode = random.choice(streets), f"E{id % 40} 1AA"
+        door = "" if random.random() < 0.3 else f"{id // 40 + 1} "
+        size, facts = random.uniform(35, 160), {"bedrooms": float(random.randint(1, 5))}
+        rows.append(listing(id, postcode, address=door + street, size_sqm=size, **facts))
+        if id % 3:
+            size *= random.uniform(0.975, 1.025)
+            size = None if door and random.random() < 0.2 else size
+            facts |= {"address": door + respelt(random, street), "size_sqm": size}
+            rows.append(listing(1000 + id, postcode, price=random.randint(45, 55) * 10**4, **facts))
+            planted.add((1000 + id, id))
+    rows += [listing(2000 + n, address=f"Flat {n}, Heron Tower") for n in range(100)]
+    rows += [listing(3000 + n, address=respelt(random, "Curlew Tower")) for n in range(100)]
+
+    found = set(map(tuple, same_homes(listings(*rows)).select("id", "home_id").collect()))
+    assert len(found & planted) >= 0.95 * len(found)
+    assert len(found & planted) >= 0.9 * len(planted)
+
+
 def test_relistings_known_by_their_description_are_found_without_it(spark, market):
     latest = market.stated("latest_landed_rows").to_pandas().dropna(subset=["size_sqm", "address"])
     described = latest[latest.description.str.len() >= 100].dropna(subset=["outcode", "incode"])
