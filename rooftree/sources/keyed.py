@@ -57,6 +57,7 @@ class KeyedTable(Table):
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         buckets = max(math.ceil(size / self.bucket_bytes), tasks)
         if folders.exists(self.spark, folder):
+            # The version before the last lies here, perhaps in another number of buckets.
             super()._fill(folder, empty_table(self.spark, self.schema))
         self._insert(folder, buckets, rows)
         folders.create_marker(self.spark, f"{folder}/_buckets/{buckets}")

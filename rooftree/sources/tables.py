@@ -113,7 +113,8 @@ class Table:
         The new version is written into the idle folder and takes effect when its marker file
         appears, so a failure at any moment leaves the last version readable.
         """
-        version = self._version() + self.exists()
+        last = self._version()
+        version = last + 1 if last or self.exists() else 0
         self._fill(self.places[version % 2], rows)
         if version:
             folders.create_marker(self.spark, f"{self.home}.versions/{version}")
