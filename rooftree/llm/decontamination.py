@@ -18,7 +18,7 @@ from rooftree.functions.binding import bind, pinned
 from rooftree.llm.columns import spare_name, with_lookup
 from rooftree.llm.sieve import rows_not_among
 from rooftree.llm.words import GAP, WORD, word_count, words
-from rooftree.operators.joins import broadcast_if_small
+from rooftree.operators.joins import broadcast_if_small, splittable
 from rooftree.workspace import materialize
 
 WINDOW = 10
@@ -110,14 +110,17 @@ def _verified_hits(
     suspects = _windows(sized, F.col("length")).join(
         hashes, F.xxhash64("gram") == F.col("hash"), "left_semi"
     )
-    end = F.col("start") + F.col("length")
-    return suspects.join(tests, "gram").select("key", "start", end.alias("end"), "items")
+    end = (F.col("start") + F.col("length")).alias("end")
+    return suspects.join(splittable(tests), "gram").select("key", "start", end, "items")
 
 
 def _overlaps(
     docs: DataFrame, benchmark: DataFrame, window: int, doc_id: str, text: str
 ) -> DataFrame:
-    """One row per `key` with hits, which are merged into spans where they overlap or touch."""
+    """One row per `key` with hits, which are merged into spans where they overlap or touch.
+
+    The hits of repeated rows are dropped first, so a task never holds more than one text has.
+    """
 
     def union(lists: str) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_set(lists)))).alias(lists)
@@ -127,6 +130,7 @@ def _overlaps(
     opens_span = reached.isNull() | (F.col("start") > reached)
     spans = (
         _verified_hits(docs, benchmark, window, doc_id, text)
+        .distinct()
         .withColumn("opening", F.when(opens_span, F.col("start")))
         .withColumn("opening", F.max("opening").over(in_order))
         .groupBy("key", F.col("opening").alias("start"))
