@@ -7,12 +7,14 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 _REMEMBERED_STEPS = 10
 _RELATIVE_TOLERANCE = 1e-5
+# The second derivative of the loss of a row that is graded well. It only speeds up the search.
+_TYPICAL_CURVATURE = 0.01
 
 
 @dataclass(frozen=True)
@@ -69,7 +71,9 @@ def fit_cumulative_link(
     shares = np.cumsum(np.bincount(ranks, importance))[:-1] / importance.sum()
     priors = np.log(shares / (1 - shares))
     start = np.concatenate([np.zeros(n_columns), priors[:1], np.log(np.diff(priors))])
-    best = _minimise(objective, start, max_steps)
+    squares = replace(features, values=features.values**2).transposed_times(importance)
+    curvatures = _TYPICAL_CURVATURE * np.append(squares, [importance.sum()] * len(priors)) + ridge
+    best = _minimise(objective, start, curvatures, max_steps)
     return best[:n_columns], thresholds_of(best)
 
 
@@ -78,13 +82,16 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def _minimise(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, max_steps: int
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    point: np.ndarray,
+    curvatures: np.ndarray,
+    max_steps: int,
 ) -> np.ndarray:
-    """Limited-memory BFGS with a backtracking line search."""
+    """Limited-memory BFGS with a backtracking line search, from a guess at the `curvatures`."""
     history = deque(maxlen=_REMEMBERED_STEPS)
     loss, gradient = objective(point)
     for _ in range(max_steps):
-        move = -_curved(gradient, history)
+        move = -_curved(gradient, curvatures, history)
         while not (reached := objective(point + move))[0] <= loss + 1e-4 * gradient @ move:
             move /= 2
         if move @ (change := reached[1] - gradient) > 0:
@@ -95,16 +102,16 @@ def _minimise(
     return point
 
 
-def _curved(gradient: np.ndarray, history: deque) -> np.ndarray:
+def _curved(gradient: np.ndarray, curvatures: np.ndarray, history: deque) -> np.ndarray:
     """The gradient times the inverse curvature that the latest steps suggest."""
     if not history:
-        return gradient / max(np.linalg.norm(gradient), 1)
+        return gradient / curvatures / max(np.linalg.norm(gradient / curvatures), 1)
     direction, shares = gradient.copy(), []
     for move, change in reversed(history):
         shares.append(move @ direction / (move @ change))
         direction -= shares[-1] * change
     move, change = history[-1]
-    direction *= move @ change / (change @ change)
+    direction *= move @ change / (change @ (change / curvatures)) / curvatures
     for move, change in history:
         direction += (shares.pop() - change @ direction / (move @ change)) * move
     return direction

@@ -3,14 +3,15 @@
 One weight vector gives every text a score, and ordered thresholds turn the score into a probability
 for each grade. Selection goes by the probability of reaching a grade, so one model serves any bar.
 
-The features are a text's words, its runs of symbols, the shapes of its words (case, length, and
-whether a word repeats the one before), each by the square root of its share of the text. Spark
-computes them; the weights are fitted on a bounded sample, and scoring is one scan without a
-shuffle.
+The features are a text's words, their first letters, its runs of symbols, the shapes of its words
+(case, length, and whether a word repeats the one before), each by the square root of its share of
+the text. Spark computes them; the weights are fitted on a bounded sample, and scoring is one scan
+without a shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,13 @@ from rooftree.llm.characters import DIGIT, SYMBOL, Characters, pieces, scramble
 from rooftree.llm.columns import with_fields
 from rooftree.llm.ordinal import SparseRows, fit_cumulative_link, tail_probabilities
 from rooftree.llm.sampling import training_sample
+from rooftree.workspace import scratch_tables
 
+_EXAMPLE = ("id", "label", "label_rows")
+
+# Shares are taken of so many more tokens than a text has, lest one word dominate a short text.
+_PRIOR_TOKENS = 300
+_STEM_LETTERS = 4
 _LONGEST_SHAPE = 15
 # The shape of any word that repeats the one before it.
 _ECHO = 1
@@ -64,14 +71,26 @@ def train_quality_model(
     labels = ratings.select(key, F.col("grade").cast("double").alias("label"))
     sample = training_sample(labels.join(texts, "id", "left_semi"), texts, max_training_docs)
 
-    @F.arrow_udf("columns array<int>, values array<float>")
+    @F.arrow_udf("array<struct<column: int, value: float>>")
     def featurise(batch: pa.Array) -> pa.Array:
         parts = (text_features(piece, hash_bits) for piece in pieces(batch))
         return pa.concat_arrays([_as_lists(part) for part in parts])
 
-    rows = with_fields(sample, featurise("text")).drop("text").toArrow()
-    in_order = rows.sort_by([("id", "ascending"), ("label", "ascending")])
-    return _fit(in_order, hash_bits, ridge, max_steps)
+    weights = np.zeros(2**hash_bits, np.float32)
+    with scratch_tables(docs.sparkSession, "quality") as store:
+        examples = store(sample.select(*_EXAMPLE, featurise("text").alias("features")))
+        sizes = dict(examples.groupBy("label").count().collect())
+        grades = np.array(sorted(sizes))
+        if len(grades) < 2:
+            return QualityModel(weights, grades, np.empty(0))
+        entries = examples.select(*_EXAMPLE, F.inline_outer("features"))
+        telling = store(_telling_features(entries, sizes))
+        scales, rows = telling.toArrow().sort_by("column"), _narrowed(entries, telling).toArrow()
+
+    columns = scales["column"].to_numpy()
+    fitted, thresholds = _fit(rows, columns, ridge, max_steps)
+    weights[columns] = fitted * scales["scale"].to_numpy()
+    return QualityModel(weights, grades, thresholds)
 
 
 def score_quality(
@@ -102,66 +121,72 @@ def text_features(texts: pa.Array, hash_bits: int) -> SparseRows:
     characters = Characters(texts)
     starts, ends = characters.runs(characters.kinds >= DIGIT)
     words, word_owners = characters.hashes(starts, ends), characters.owners(starts)
+    stems = ~characters.hashes(starts, np.minimum(starts + _STEM_LETTERS, ends))
     shapes = np.minimum(ends - starts, _LONGEST_SHAPE)
     for trait in (characters.kinds[starts], characters.kinds[ends - 1]):
         shapes = 8 * shapes + trait
     shapes[1:][(words[1:] == words[:-1]) & (word_owners[1:] == word_owners[:-1])] = _ECHO
     starts, ends = characters.runs(characters.kinds == SYMBOL)
 
-    tokens = np.concatenate([words, scramble(shapes), characters.hashes(starts, ends)])
-    owners = np.concatenate([word_owners, word_owners, characters.owners(starts)])
+    tokens = np.concatenate([words, stems, scramble(shapes), characters.hashes(starts, ends)])
+    owners = np.concatenate([*[word_owners] * 3, characters.owners(starts)])
     cells = (owners << hash_bits) | (tokens >> (64 - hash_bits)).astype(np.int64)
     cells, counts = np.unique(cells, return_counts=True)
     rows, columns = cells >> hash_bits, cells & (2**hash_bits - 1)
-    shares = counts / np.bincount(owners, minlength=len(texts))[rows]
+    shares = counts / (np.bincount(owners, minlength=len(texts))[rows] + _PRIOR_TOKENS)
     return SparseRows(rows, columns, np.sqrt(shares), (len(texts), 2**hash_bits))
 
 
-def _as_lists(features: SparseRows) -> pa.StructArray:
+def _as_lists(features: SparseRows) -> pa.ListArray:
     bounds = np.searchsorted(features.rows, np.arange(features.shape[0] + 1))
-    columns = pa.ListArray.from_arrays(bounds, features.columns.astype(np.int32))
-    values = pa.ListArray.from_arrays(bounds, features.values.astype(np.float32))
-    return pa.StructArray.from_arrays([columns, values], ["columns", "values"])
+    parts = [features.columns.astype(np.int32), features.values.astype(np.float32)]
+    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(parts, ["column", "value"]))
 
 
-def _fit(sample: pa.Table, hash_bits: int, ridge: float, max_steps: int) -> QualityModel:
-    weights = np.zeros(2**hash_bits, np.float32)
-    grades, ranks = np.unique(sample["label"].to_numpy(), return_inverse=True)
-    if len(grades) < 2:
-        return QualityModel(weights, grades, np.empty(0))
-
-    rows = pc.list_parent_indices(sample["columns"]).to_numpy()
-    columns = pc.list_flatten(sample["columns"]).to_numpy()
-    telling, scales = _telling_features(columns, ranks[rows])
-    used = np.isin(columns, telling)
-    places = np.searchsorted(telling, columns[used])
-    values = pc.list_flatten(sample["values"]).to_numpy()[used] * scales[places]
-    features = SparseRows(rows[used], places, values, (len(sample), len(telling)))
-
-    importance = sample["label_rows"].to_numpy() / np.bincount(ranks)[ranks]
-    fitted, thresholds = fit_cumulative_link(
-        features, ranks, importance / importance.mean(), ridge, max_steps
-    )
-    weights[telling] = fitted * scales
-    return QualityModel(weights, grades, thresholds)
-
+def _telling_features(entries: DataFrame, sizes: Mapping[float, int]) -> DataFrame:
+    """Each `column` that is spread unevenly across some threshold, with the `scale` of its weight.
 
-def _telling_features(columns: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features that occur unevenly across some threshold, and how far each may move from 0.
-
-    The scale is the squared log-count ratio (after Wang and Manning, 2012). Without it, the few
-    words that make a text toxic would be lost among thousands of idle ones.
+    The scale is the squared logarithm of the ratio of its means (after Wang and Manning, 2012).
+    Without it, the few words that make a text toxic would be lost among thousands of idle ones.
     """
-    seen, overall = np.unique(columns, return_counts=True)
-    scales = np.zeros(len(seen))
-    for rank in np.unique(ranks)[1:]:
-        share = np.mean(ranks >= rank)
-        above = np.bincount(columns[ranks >= rank], minlength=seen[-1] + 1)[seen]
-        chi_squared = (above - share * overall) ** 2 / (overall * share * (1 - share))
-        ratio = (above / share + 1) / ((overall - above) / (1 - share) + 1)
-        scales = np.maximum(scales, np.log(ratio) ** 2 * (chi_squared > _MIN_CHI_SQUARED))
-    telling = (scales > 0) & (overall >= _MIN_DOCUMENTS)
-    return seen[telling], scales[telling]
+    value = F.col("value").cast("double")
+    total, typical = F.sum(value), F.avg(value)
+
+    def scale_at(grade: float) -> Column:
+        share = sum(size for own, size in sizes.items() if own >= grade) / sum(sizes.values())
+        above = F.sum(F.when(F.col("label") >= grade, value).otherwise(0))
+        chi_squared = (above - share * total) ** 2 / (share * (1 - share) * F.sum(value * value))
+        ratio = (above / share + typical) / ((total - above) / (1 - share) + typical)
+        return F.when(chi_squared > _MIN_CHI_SQUARED, F.log(ratio) ** 2)
+
+    scale = F.array_max(F.array(*map(scale_at, sorted(sizes)[1:]))).cast("float")
+    frequent = F.when(F.count("*") >= _MIN_DOCUMENTS, scale)
+    return entries.groupBy("column").agg(frequent.alias("scale")).dropna()
+
+
+def _narrowed(entries: DataFrame, telling: DataFrame) -> DataFrame:
+    """Each example with only its telling `features`, scaled."""
+    scaled = F.struct("column", (F.col("value") * F.col("scale")).alias("value"))
+    features = F.sort_array(F.collect_list(F.when(F.isnotnull("scale"), scaled)))
+    # There is at most one row per hashed column.
+    matched = entries.join(F.broadcast(telling), "column", "left")
+    return matched.groupBy(*_EXAMPLE).agg(features.alias("features"))
+
+
+def _fit(
+    examples: pa.Table, columns: np.ndarray, ridge: float, max_steps: int
+) -> tuple[np.ndarray, np.ndarray]:
+    examples = examples.sort_by([(name, "ascending") for name in _EXAMPLE])
+    entries = pc.list_flatten(examples["features"])
+    features = SparseRows(
+        pc.list_parent_indices(examples["features"]).to_numpy(),
+        np.searchsorted(columns, pc.struct_field(entries, "column").to_numpy()),
+        pc.struct_field(entries, "value").to_numpy(),
+        (len(examples), len(columns)),
+    )
+    _, ranks = np.unique(examples["label"].to_numpy(), return_inverse=True)
+    importance = examples["label_rows"].to_numpy() / np.bincount(ranks)[ranks]
+    return fit_cumulative_link(features, ranks, importance / importance.mean(), ridge, max_steps)
 
 
 def _judgement(docs: DataFrame, model: QualityModel, min_grade: float, text: str) -> Column:
