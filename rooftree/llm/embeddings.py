@@ -4,8 +4,10 @@ On unit vectors, a cosine of `t` or more is a distance of at most `r = sqrt(2 -
 lives in the cell of its nearest pivot. By the triangle inequality it can only have a neighbour in a
 cell whose pivot is at most `2r` further away than its own, so it visits just those, and each cell
 is joined on its own (Das Sarma, He and Chaudhuri, "ClusterJoin", 2014). Of two cells only one hosts
-the other, so every pair is compared at most once. Equal vectors are joined as one, and a crowded
-cell is cut into tiles.
+the other, so every pair is compared at most once. A crowded cell is cut into tiles.
+
+Copies cost linear work. Equal vectors are joined as one, and the core of a cell, its vectors within
+`r / 2` of the pivot, are all linked with each other without any comparison.
 
 No link is ever missed. How much work is saved depends on the data: vectors without clusters, in
 many dimensions, visit nearly all cells, and the join then takes quadratic time.
@@ -22,11 +24,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rooftree.llm.columns import with_fields
 from rooftree.llm.tiles import block_count, merge_classes, tiles_of
 from rooftree.operators.graph import connected_components
+from rooftree.operators.joins import splittable
 from rooftree.workspace import materialize, scratch_tables
 
-# Keeps rounding from ever excluding a cell that holds a neighbour.
+# Keeps rounding from excluding a cell that holds a neighbour, or linking a pair unseen in error.
 _SLACK = 1e-6
 _PRODUCTS_AT_ONCE = 2**19
 
@@ -59,8 +63,9 @@ def embedding_classes(
 
         n_pivots = min(math.ceil(points.count() / cell_size), max_pivots)
         pivots = points.orderBy(F.xxhash64("node"), "node").limit(n_pivots).toArrow()["vector"]
-        routed = store(_route(points, _unit_rows(pivots), threshold))
-        found = store(_join_cells(routed, 2 * cell_size, threshold))
+        routed = store(_route(points, merge_pivots(_unit_rows(pivots), threshold), threshold))
+        routed = _without_small_cores(routed, cell_size // 4)
+        found = store(_join_cells(routed, 2 * cell_size, threshold).union(_core_links(routed)))
 
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
         edges = found.select(F.col("leader").alias("source"), F.col("node").alias("target"))
@@ -77,10 +82,21 @@ def embedding_classes(
         )
 
 
+def merge_pivots(sample: np.ndarray, threshold: float) -> np.ndarray:
+    """Replace sampled unit vectors that link by their centre, so that a cluster gets one cell."""
+    centres = [sample[:0]]
+    while len(sample):
+        near = sample @ sample[0] >= max(threshold, 0.5) - _SLACK
+        total = sample[near].sum(axis=0, keepdims=True)
+        centres.append(total / np.linalg.norm(total))
+        sample = sample[~near]
+    return np.concatenate(centres)
+
+
 def cells_to_visit(
     units: np.ndarray, pivots: np.ndarray, threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each unit vector's own cell, and a mask of the other cells that it must be sent to."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each unit vector's cell, whether it is in its core, and a mask of the cells it must visit."""
     radius = math.sqrt(2 - 2 * threshold)
     width = min(units.shape[1], pivots.shape[1])
     distances = _distances(units[:, :width], pivots[:, :width])
@@ -91,7 +107,7 @@ def cells_to_visit(
     within_reach &= distances**2 - nearest**2 <= 2 * radius * apart + _SLACK
     own, other = home[:, None], np.arange(len(pivots))
     hosts = (own != other) & ((own < other) == ((own + other) % 2 == 1))
-    return home, within_reach & hosts
+    return home, nearest[:, 0] <= radius / 2 - _SLACK, within_reach & hosts
 
 
 def _if_usable(vector: str) -> Column:
@@ -114,36 +130,69 @@ def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _route(points: DataFrame, pivots: np.ndarray, threshold: float) -> DataFrame:
-    """Add `cells`: the point's own, then those that it visits."""
+    """Add each point's `home` cell, whether it is `in_core`, and the cells that it `visits`."""
     shared = points.sparkSession.sparkContext.broadcast(pivots)
 
-    @F.arrow_udf("array<int>")
-    def cells(vectors: pa.Array) -> pa.Array:
+    @F.arrow_udf("home int, in_core boolean, visits array<int>")
+    def route(vectors: pa.Array) -> pa.Array:
         routes, step = [], max(_PRODUCTS_AT_ONCE // len(shared.value), 1)
         for start in range(0, len(vectors), step):
             units = _unit_rows(vectors[start : start + step])
-            home, visited = cells_to_visit(units, shared.value, threshold)
+            home, in_core, visited = cells_to_visit(units, shared.value, threshold)
             bounds = np.concatenate([[0], np.cumsum(visited.sum(axis=1))])
-            route = np.insert(np.nonzero(visited)[1], bounds[:-1], home).astype(np.int32)
-            routes.append(pa.ListArray.from_arrays(bounds + np.arange(len(bounds)), route))
+            visits = pa.ListArray.from_arrays(bounds, np.nonzero(visited)[1].astype(np.int32))
+            parts = [pa.array(home, pa.int32()), pa.array(in_core), visits]
+            routes.append(pa.StructArray.from_arrays(parts, ["home", "in_core", "visits"]))
         return pa.concat_arrays(routes)
 
-    return points.withColumn("cells", cells("vector"))
+    return with_fields(points, route("vector"))
 
 
-def _join_cells(routed: DataFrame, block_size: int, threshold: float) -> DataFrame:
-    """Per tile and linked `node`: its `links` there, and the least node it reaches, `leader`."""
-    seats = routed.select("node", "copies", "vector", F.posexplode("cells").alias("stop", "cell"))
-    resident = F.col("stop") == 0
-    blocks = seats.groupBy("cell").agg(
-        block_count(F.count_if(resident), block_size).alias("n_inner"),
-        block_count(F.count_if(~resident), block_size).alias("n_outer"),
+def _without_small_cores(routed: DataFrame, min_size: int) -> DataFrame:
+    """A core has the cell's visitors sent a second time, which only a large one repays."""
+    sizes = routed.where("in_core").groupBy("home").count()
+    # One row per pivot is collected.
+    large = [cell for cell, size in sizes.collect() if size >= min_size]
+    return routed.withColumn("in_core", F.col("in_core") & F.col("home").isin(large))
+
+
+def _core_links(routed: DataFrame) -> DataFrame:
+    """Per `node` in a core: the core's least node as its `leader`, and its `links` in the core."""
+    core = routed.where("in_core").select(
+        "node", "copies", F.struct("home", F.size("vector").alias("width")).alias("core")
     )
-    tiles = tiles_of(F.xxhash64("node"), resident, F.col("n_inner"), F.col("n_outer"))
-    # One row per pivot is broadcast.
-    tiled = seats.join(F.broadcast(blocks), "cell").select(
-        "cell", F.size("vector").alias("width"), F.inline(tiles), "node", "copies", "vector"
+    cores = core.groupBy("core").agg(F.min("node").alias("leader"), F.sum("copies").alias("size"))
+    links = (F.col("size") - F.col("copies")).alias("links")
+    return core.join(splittable(cores), "core").select("node", "leader", links)
+
+
+def _tiled(routed: DataFrame, block_size: int) -> DataFrame:
+    """Each point once for every tile that it takes part in.
+
+    A cell is joined in two phases. In the first its rim, the residents outside the core, meets
+    everyone. In the second its core meets the visitors.
+    """
+    seats = routed.withColumn("cell", F.explode(F.array_append("visits", F.col("home"))))
+    is_visitor = F.col("cell") != F.col("home")
+    is_rim = ~is_visitor & ~F.col("in_core")
+    phases = F.when(is_rim, F.lit([1])).otherwise(F.lit([1, 2]))
+    seats = seats.withColumn("phase", F.explode(phases)).withColumn("width", F.size("vector"))
+    is_first = F.col("phase") == 1
+    is_inner = F.when(is_first, is_rim).otherwise(~is_visitor)
+    blocks = seats.groupBy("cell", "phase").agg(
+        block_count(F.count_if(is_inner), block_size).alias("n_inner"),
+        block_count(F.count_if(~is_inner), block_size).alias("n_outer"),
     )
+    n_inner, n_outer = F.col("n_inner"), F.col("n_outer")
+    tiles = tiles_of(F.xxhash64("node"), is_inner, n_inner, n_outer, among_inner=is_first)
+    # Two rows per pivot are broadcast.
+    return seats.join(F.broadcast(blocks), ["cell", "phase"]).select(
+        "cell", "phase", "width", F.inline(tiles), "node", "copies", "vector"
+    )
+
+
+def _join_cells(routed: DataFrame, block_size: int, threshold: float) -> DataFrame:
+    """Per tile and linked `node`: the least node it reaches there, `leader`, and its `links`."""
 
     def join_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
@@ -157,9 +206,8 @@ def _join_cells(routed: DataFrame, block_size: int, threshold: float) -> DataFra
         return pa.table(found).filter(links > 0)
 
     node_type = routed.schema["node"].dataType.simpleString()
-    return tiled.groupBy("cell", "width", "low", "high").applyInArrow(
-        join_tile, f"node {node_type}, leader {node_type}, links long"
-    )
+    tiles = _tiled(routed, block_size).groupBy("cell", "phase", "width", "low", "high")
+    return tiles.applyInArrow(join_tile, f"node {node_type}, leader {node_type}, links long")
 
 
 def _close_pairs(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:

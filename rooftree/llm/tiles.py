@@ -16,16 +16,24 @@ def block_count(amount: Column, block_size: int) -> Column:
     return F.ceil(amount / block_size).cast("int")
 
 
-def tiles_of(ticket: Column, inner: Column, n_inner: Column, n_outer: Column) -> Column:
+def tiles_of(
+    ticket: Column,
+    inner: Column,
+    n_inner: Column,
+    n_outer: Column,
+    among_inner: Column | bool = True,
+) -> Column:
     """The tiles that a row takes part in: blocks `low` and `high`, and whether it is `in_low`.
 
-    A group has `n_inner` blocks of `inner` rows, which meet all rows, followed by `n_outer` blocks
-    of rows that need not meet each other. The hash `ticket` picks the row's block.
+    A group has `n_inner` blocks of `inner` rows, followed by `n_outer` blocks of the others. Inner
+    rows meet all outer ones, and with `among_inner` each other too. Outer rows never meet each
+    other. The hash `ticket` picks the row's block.
     """
     own = F.when(inner, F.pmod(ticket, n_inner)).otherwise(n_inner + F.pmod(ticket, n_outer))
-    n_partners = F.when(inner, n_inner + n_outer).otherwise(n_inner)
+    first = F.when(inner & ~F.lit(among_inner), n_inner).otherwise(0)
+    end = F.when(inner, n_inner + n_outer).otherwise(n_inner)
     return F.transform(
-        F.when(n_partners > 0, F.sequence(F.lit(0), n_partners - 1)),
+        F.when(first < end, F.sequence(first, end - 1)),
         lambda other: F.struct(
             F.least(own, other).alias("low"),
             F.greatest(own, other).alias("high"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rooftree.llm.embeddings import cells_to_visit, embedding_classes
 from tests.llm.support import frame, least_reachable, with_clashes
@@ -33,19 +34,28 @@ def test_links_across_cell_boundaries_equal_brute_force(spark, dimensions, thres
     assert classes(spark, vectors, threshold=threshold, cell_size=40) == by_hand(vectors, threshold)
 
 
-def test_hot_groups_of_exact_and_near_copies_are_counted_in_full(spark, as_if_large):
+@pytest.mark.parametrize("max_pivots", [3, 40])
+def test_hot_groups_of_exact_and_near_copies_are_counted_in_full(spark, as_if_large, max_pivots):
     rng = np.random.default_rng(1)
     centre = rng.normal(size=16)
-    near = centre + 0.33 * rng.normal(size=(300, 16))
+    near = centre + rng.choice([0.05, 0.2, 0.33, 0.45], (600, 1)) * rng.normal(size=(600, 16))
     vectors = rng.permutation([*near, *[centre] * 300, *rng.normal(size=(300, 16))])
-    assert classes(spark, vectors, cell_size=30, max_pivots=3) == by_hand(vectors, 0.9)
+    assert classes(spark, vectors, cell_size=30, max_pivots=max_pivots) == by_hand(vectors, 0.9)
+
+
+def test_a_huge_group_of_near_copies_is_linked_without_comparing_its_pairs(spark):
+    size = 200_000
+    vector = F.array(F.lit(1.0), F.col("id") / size / 10, F.sin("id") / 20)
+    copies = spark.range(size).select(F.col("id").alias("vec_id"), vector.alias("embedding"))
+    found = embedding_classes(copies).groupBy("n_links", "component_id").count()
+    assert found.collect() == [(size - 1, 0, size)]
 
 
 def test_clustered_vectors_visit_few_cells():
     rng = np.random.default_rng(2)
     pivots = unit(rng.normal(size=(100, 64)))
     vectors = unit(np.repeat(pivots, 10, axis=0) + 0.04 * rng.normal(size=(1000, 64)))
-    home, visited = cells_to_visit(vectors, pivots, 0.9)
+    home, _, visited = cells_to_visit(vectors, pivots, 0.9)
     assert (home == np.arange(1000) // 10).all()
     assert visited.mean() < 0.01
 
