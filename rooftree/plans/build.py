@@ -101,6 +101,7 @@ def build_lake(
     def build_stations() -> None:
         backlog, log = backlog_of(lake, lake.stations, version), StationLog(lake, "built_stations")
         if full_refresh or backlog.needs_history:
+            backlog.mark_unsettled()
             _offer_stations(lake, log.restart(lake.listings.read(), lookup), full_refresh)
         elif backlog.days:
             log.append_batch(lake.listings.read_days(backlog.days), lookup, backlog.build_no)

@@ -31,6 +31,11 @@ class Backlog:
         """Record that the mart now reflects this backlog."""
         _builds(self.mart).add(self.manifest)
 
+    def mark_unsettled(self) -> None:
+        """Make the next build read the history, unless this one comes to `mark_built`."""
+        if self.build_no > 1:
+            _builds(self.mart).add({**self.manifest, "lookup": None})
+
 
 def lookup_version(lookup: DataFrame) -> str:
     """A digest of what the marts take from the lookup, whatever the order of its rows."""

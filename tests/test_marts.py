@@ -139,6 +139,16 @@ def test_builds_from_the_news_alone_equal_builds_from_the_whole_history(spark, l
     assert lake.stations.read().count() == 9
 
 
+def test_days_that_a_stopped_refresh_had_read_are_not_lost_to_the_next_build(lake):
+    lake.listings.overwrite(listings(*five_homes()))
+    build.build_lake(lake, lookup(), [build.STATIONS_MART])
+    lake.listings.append(listings(relisted(6)))
+    with stopping_at(station_log.StationLog, "restart", once_done=True):
+        build.build_lake(lake, lookup(), [build.STATIONS_MART], full_refresh=True)
+    build.build_lake(lake, lookup(), [build.STATIONS_MART])
+    assert lake.stations.read().count() == 6
+
+
 def test_all_models_keep_their_names_through_a_refresh_and_a_failed_one(spark, lake, quirks):
     lake.listings.overwrite(quirks.union(listings(*map(listing, range(20, 25)))))
     lake.lookup.overwrite(lookup())
