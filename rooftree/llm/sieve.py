@@ -20,7 +20,7 @@ _BITS_PER_KEY = 3
 
 
 def rows_among(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
-    """The rows whose `key` is in the one column of `keys`, which is read twice."""
+    """The rows whose `key` is in `keys`, one column of the same type, which is read twice."""
     return _join(_sieved(rows, key, keys, passing=True), key, keys, "left_semi")
 
 
