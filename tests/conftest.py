@@ -6,7 +6,6 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.java_gateway import ensure_callback_server_started
 
 from rooftree.session import build_session
 from rooftree.sources.lake import Lake
@@ -42,8 +41,6 @@ def spark(tmp_path_factory):
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    # Streams that start at the same moment would each try to set up their way back into Python.
-    ensure_callback_server_started(session.sparkContext._gateway)
     yield session
     session.stop()
 
