@@ -17,7 +17,7 @@ from rooftree.models import cuts, prices
 from rooftree.models.store import load_model
 from rooftree.plans.build import MODELS, build_lake, build_models, model_summary, run_daily_cycle
 from rooftree.plans.recovery import is_frozen, set_aside_undated
-from rooftree.plans.serving import serve_features, serve_staging
+from rooftree.plans.serving import serve_features, serve_staging, serve_stations
 from rooftree.plans.staging import landed_between
 from rooftree.registry import all_jobs
 from rooftree.reports import dashboard
@@ -115,10 +115,11 @@ def _build(args: argparse.Namespace) -> None:
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Merge the small files of the features mart, without changing its rows."""
+    """Merge the small files of both marts, without changing their rows."""
     lake = _lake(args)
-    log.info("compacted %d days", len(lake.features.compact()))
-    serve_features(lake)
+    for mart, serve in ((lake.features, serve_features), (lake.stations, serve_stations)):
+        log.info("compacted %d days of %s", len(mart.compact()), mart.home)
+        serve(lake)
 
 
 def _thaw(args: argparse.Namespace) -> None:

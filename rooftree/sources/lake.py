@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from rooftree import schemas
 from rooftree.session import configure
+from rooftree.sources.compaction import CompactableTable
 from rooftree.sources.landings import DailyFiles
 from rooftree.sources.loads import LoadTable
 from rooftree.sources.naming import identifier
@@ -108,6 +109,7 @@ class Lake:
         return self.table("quarantine/undated_features", self.features.files.schema, "load_id")
 
     @property
-    def stations(self) -> Table:
+    def stations(self) -> CompactableTable:
         """The price-to-stations mart."""
-        return self.table("marts/price_to_stations", schemas.PRICE_TO_STATIONS, "date_listed")
+        path = self.path("marts/price_to_stations")
+        return CompactableTable(self.spark, path, schemas.PRICE_TO_STATIONS, ("date_listed",))

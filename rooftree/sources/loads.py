@@ -1,24 +1,21 @@
-"""A table that grows by whole loads, and whose small files can be merged without risk."""
+"""A table that grows by whole loads."""
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.schemas import TEXT, declare
 from rooftree.sources import folders
-from rooftree.sources.tables import Days, Table, days_in, on_days
-from rooftree.workspace import materialize
+from rooftree.sources.compaction import CompactableTable
+from rooftree.sources.tables import Days, Table
 
 FULL_LOAD = "full"
-ROWS_PER_FILE = 2_000_000
 
 
-class LoadTable(Table):
+class LoadTable(CompactableTable):
     """A table, partitioned by day, whose readers see each append whole or not at all.
 
     A plain append moves its files in one by one, so a stop can leave some of a key's rows behind
@@ -47,81 +44,23 @@ class LoadTable(Table):
 
     def with_loads(self, days: Days | None = None) -> DataFrame:
         """The rows of some days or of all, each with its `load_id`."""
-        (day,) = self.partition_by
-        rows = self.files.read() if days is None else self.files.read_days(days)
-        if spare := self._spare():
-            held = spare.read() if days is None else spare.read().where(on_days(day, days))
-            is_held = on_days(day, days_in(held, day)).eqNullSafe(True)
-            rows = rows.where(~is_held).unionByName(held)
-        unfinished = self.unfinished_loads()
-        return rows.where(~F.col("load_id").isin(unfinished)) if unfinished else rows
+        return self._stored(days)
 
     def overwrite(self, rows: DataFrame) -> None:
         self.files.overwrite(rows.withColumn("load_id", F.lit(FULL_LOAD)))
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        self.settle()
-        self.files.replace_partitions(rows.withColumn("load_id", F.lit(FULL_LOAD)))
+        super().replace_partitions(rows.withColumn("load_id", F.lit(FULL_LOAD)))
 
     def append(self, rows: DataFrame) -> str:
         """Add rows and return the id of this load."""
-        self.settle()
         load_id = uuid.uuid4().hex
         marker = f"{self.path}/_unfinished/{load_id}"
         folders.create_marker(self.spark, marker)
-        self.files.append(rows.withColumn("load_id", F.lit(load_id)))
+        super().append(rows.withColumn("load_id", F.lit(load_id)))
         folders.remove(self.spark, marker)
         return load_id
 
-    def file_counts(self) -> DataFrame:
-        """Per day, the number of files that hold its rows, `n_files`, and of rows, `n_stored`."""
-        (day,) = self.partition_by
-        stored = self.files.read().select(day, F.input_file_name().alias("file"))
-        return materialize(
-            stored.groupBy(day).agg(
-                F.count_distinct("file").alias("n_files"), F.count("*").alias("n_stored")
-            )
-        )
-
-    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> set[date | None]:
-        """Rewrite the days that lie in more files than they need, and return those days.
-
-        No row changes. Their rows are first copied aside, and readers use that copy until the days
-        have been replaced, so a stop at any moment loses and doubles nothing.
-        """
-        self.settle()
-        (day,) = self.partition_by
-        counts = self.file_counts()
-        days = days_in(counts.where(counts.n_files > F.ceil(counts.n_stored / rows_per_file)), day)
-        if days:
-            step = self._compaction_step() + 1
-            spare = self._spare_of(step)
-            spare.overwrite(self.with_loads(days))
-            folders.create_marker(self.spark, f"{self.path}/_compactions/{step}")
-            self.settle(rows_per_file)
-            folders.remove(self.spark, spare.path)
-        return days
-
-    def settle(self, rows_per_file: int = ROWS_PER_FILE) -> None:
-        """Finish a compaction that has copied its rows aside, if there is one."""
-        if not (spare := self._spare()):
-            return
-        (day,) = self.partition_by
-        rows = spare.read()
-        # One row per day is broadcast.
-        sizes = F.broadcast(rows.groupBy(F.col(day).alias("_day")).count())
-        file_no = F.pmod(F.xxhash64(*rows.columns), F.ceil(F.col("count") / rows_per_file))
-        by_file = rows.join(sizes, F.equal_null(day, "_day")).repartition(day, file_no)
-        replace(self.files, rebalance=False).replace_partitions(by_file)
-        folders.create_marker(self.spark, f"{self.path}/_compactions/{self._compaction_step() + 1}")
-
-    def _compaction_step(self) -> int:
-        """Odd while a compaction is replacing days."""
-        return folders.greatest_number(self.spark, f"{self.path}/_compactions")
-
-    def _spare(self) -> Table | None:
-        step = self._compaction_step()
-        return self._spare_of(step) if step % 2 else None
-
-    def _spare_of(self, step: int) -> Table:
-        return Table(self.spark, f"{self.path}/_compactions/rows-{step}", self.files.schema)
+    def _stored(self, days: Days | None = None) -> DataFrame:
+        rows, unfinished = super()._stored(days), self.unfinished_loads()
+        return rows.where(~F.col("load_id").isin(unfinished)) if unfinished else rows

@@ -15,6 +15,7 @@ from rooftree.schemas import LISTING
 from tests.support import builders as make
 from tests.support.awkward import write_tables
 from tests.support.compare import assert_same_rows
+from tests.support.mishaps import data_files
 
 LOOKUP_LINES = ["Code,Live,District,Zone,Area,Out", "E1 6AN,Yes,Avermoor,1,E,E1"]
 
@@ -43,6 +44,11 @@ def test_ingest_build_cycle_and_dashboard(on_lake, lake, tables, tmp_path):
     assert lake.features.read().count() == lake.stations.read().count() == 5
     assert on_lake("cycle", *tables) == 0
 
+    assert len(data_files(lake.stations)) > 1 and on_lake("compact") == 0
+    for name in ("features", "stations"):
+        assert len(data_files(getattr(lake, name))) == 1
+        assert lake.spark.table(f"{lake.database}.price_to_{name}").count() == 6
+
     out = tmp_path / "page"
     on_lake("dashboard", "stations", "--from", "2024-03-10", "--borough=Avermoor", f"--out={out}")
     assert_same_rows(pq.read_table(out), [("C", 6, 450_000.0, 225_000.0, 0.5, 1.5)])

@@ -14,6 +14,7 @@ from rooftree.concurrency import side_by_side
 from rooftree.operators.graph import connected_components
 from rooftree.schemas import DATE, LONG, TEXT, declare
 from rooftree.sources import folders
+from rooftree.sources.compaction import CompactableTable
 from rooftree.sources.loads import LoadTable
 from rooftree.sources.tables import Table, VerbatimCsvTable
 from rooftree.sources.updates import append_unseen, merge_into
@@ -112,6 +113,22 @@ def test_a_day_that_a_stopped_compaction_left_empty_is_still_read_and_restored(s
     assert table.files.read().count() == table.read().count() == 3
 
 
+def test_a_merge_after_a_stopped_compaction_is_not_undone_by_it(spark, lake):
+    table = CompactableTable(spark, lake.path("merged"), SCHEMA, ("day",))
+    for id in (1, 3):
+        table.append(rows((id, MONDAY), (id + 1, TUESDAY)))
+    with stopping_at(Table, "replace_partitions"):
+        table.compact()
+    # As after a stop in the middle of Spark's commit, one day has no folder at all.
+    folders.remove(spark, f"{table.path}/day={MONDAY}")
+    assert table.read().count() == 4
+
+    wanted = [(2, TUESDAY), (5, FRIDAY)]
+    merge_into(table, rows(*wanted), "id")
+    assert table.compact() == set()
+    assert_same_rows(table.read(), wanted)
+
+
 def test_reading_some_days_lists_no_others(lake):
     table = lake.table("days", SCHEMA, "day")
     table.overwrite(rows((1, MONDAY), (2, TUESDAY), (3, None)))
