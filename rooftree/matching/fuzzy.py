@@ -1,10 +1,10 @@
 """Homes listed again by another agent, who spells the address differently and writes a new text.
 
-A home is known by its postcode, street, door numbers and floor area, and checked by its other
-facts. Listings that say the same in all of these are first reduced to one profile. Profiles are
-then compared only with those at the same door or of nearly the same size, so a development with a
-third of the listings costs no more than any other third. Descriptions are not read: a rewritten one
-says nothing either way.
+A home is known by its postcode, street, door numbers and floor area, or failing both of these by
+its exact service charge, and checked by its other facts. Listings that say the same in all of these
+are first reduced to one profile. Profiles are then compared only with those at the same door, of
+nearly the same size or with the same charge. Descriptions are not read: a rewritten one says
+nothing either way.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from rooftree.functions import addresses
 from rooftree.functions.binding import pinned
-from rooftree.functions.listings import kind_of_home, plain_label, postcode
+from rooftree.functions.listings import date_listed, kind_of_home, plain_label, postcode
 from rooftree.operators.graph import connected_components
 from rooftree.operators.joins import splittable
-from rooftree.plans.staging import latest_landed
+from rooftree.plans.staging import RECENCY, latest_landed
 from rooftree.workspace import materialize
 
 # Two agents may value and measure one home this many times apart, and count its lease from another
@@ -36,19 +36,24 @@ MIN_FACTS_WITHOUT_DOORS = 4
 
 _PRICE_STEPS = 8
 _READ = ["price", "property_type", "bedrooms", "bathrooms", "tenure_type", "lease_length_years"]
+_DETAILS = ["doors", "size", "charge"]
 _SHOWN = ["address", "estate_agent"]
 
 
 def same_homes(listings: DataFrame) -> DataFrame:
-    """One row per property whose latest listing shows the same home as that of a lower id.
+    """One row per property that is the same home as one with a lower id.
+
+    Every sighting at the property's latest postcode counts: any of its spellings can make the
+    match, and a detail that the latest one leaves out is taken from the last that states it.
 
     `home_id` is the home's lowest id. `matched_on` names the details that both listings state:
-    `doors and size`, `doors`, `size`, or `third listing` where each states a different one and
-    another listing has both. `n_agreeing` and `n_differing` count the other facts that both state:
-    price, kind of home, bedrooms, bathrooms, tenure and lease. A listing that fits several homes is
-    matched with none of them. The addresses and their similarity let a person check the match.
+    `doors and size`, `doors`, `size`, `service charge`, or `third listing` where they share none
+    and another listing ties them. `n_agreeing` and `n_differing` count the other facts that both
+    state: price, kind of home, bedrooms, bathrooms, tenure and lease. A listing that fits several
+    homes is matched with none of them. The addresses and their similarity let a person check the
+    match.
     """
-    clues = materialize(_even_out_streets(materialize(_clues(listings))))
+    clues = materialize(_clues(listings))
     profiles = materialize(
         clues.groupBy("profile").agg(F.min("id").alias("node"), F.count("*").alias("n_ids"))
     )
@@ -62,9 +67,13 @@ def same_homes(listings: DataFrame) -> DataFrame:
     return _described(members.join(splittable(firsts), "home").where("own.id != other.id"))
 
 
+def plain_postcode() -> Column:
+    """A listing's postcode in the form in which two listings of one home share it."""
+    return addresses.squeezed_postcode(postcode())
+
+
 def _clues(listings: DataFrame) -> DataFrame:
-    """What identifies each property's home. One with neither doors nor size could be any."""
-    address = F.col("plain")
+    """What identifies each property's home. One that states none of the details could be any."""
     facts = {
         "price_step": F.floor(_PRICE_STEPS * F.log(PRICE_LEEWAY, "price")),
         "lease": F.round("lease_length_years"),
@@ -73,37 +82,57 @@ def _clues(listings: DataFrame) -> DataFrame:
         # The site gives no bedrooms for a studio and for a home whose agent left the count out.
         "bedrooms": F.nullifzero("bedrooms"),
     }
-    profile = F.struct("postcode", "street", "doors", "size", "bathrooms", *facts)
+    profile = F.struct("postcode", "street", *_DETAILS, "bathrooms", *facts)
+    return (
+        latest_landed(listings, "outcode", "incode", *_READ, *_SHOWN)
+        .withColumns({"postcode": plain_postcode(), **facts})
+        .join(_details(listings), ["id", "postcode"])
+        .select("id", profile.alias("profile"), *_SHOWN)
+    )
+
+
+def _details(listings: DataFrame) -> DataFrame:
+    """Per `id` and `postcode`: the commonest of its streets, and each detail as last stated."""
+
+    def last_stated(name: str) -> Column:
+        return F.max(F.when(F.isnotnull(name), F.struct(*RECENCY, name)))[name].alias(name)
+
+    plain = listings.withColumn("plain", pinned(addresses.plain_address(F.col("address"))))
+    sightings = materialize(
+        plain.select(
+            "id",
+            "ingest_date",
+            date_listed().alias("date_listed"),
+            plain_postcode().alias("postcode"),
+            addresses.street_name(F.col("plain")).alias("street"),
+            addresses.door_numbers(F.col("plain")).alias("doors"),
+            F.when(F.col("size_sqm") >= 1, F.round("size_sqm")).alias("size"),
+            F.when(F.col("service_charge") >= 1, F.round("service_charge")).alias("charge"),
+        ).where("postcode != ''")
+    )
     return (
-        latest_landed(listings, "outcode", "incode", "size_sqm", *_READ, *_SHOWN)
-        .withColumn("plain", pinned(addresses.plain_address(F.col("address"))))
-        .withColumn("postcode", pinned(addresses.squeezed_postcode(postcode())))
-        .withColumn("street", pinned(addresses.street_name(address)))
-        .withColumn("doors", pinned(addresses.door_numbers(address)))
-        .withColumns({"size": F.when(F.col("size_sqm") >= 1, F.round("size_sqm")), **facts})
-        .where("postcode != '' AND street != ''")
-        .dropna(how="all", subset=["doors", "size"])
-        .select("id", "postcode", "street", profile.alias("profile"), *_SHOWN)
+        sightings.join(splittable(_usual_spellings(sightings)), ["postcode", "street"], "left")
+        .groupBy("id", "postcode")
+        .agg(F.min("usual")["street"].alias("street"), *map(last_stated, _DETAILS))
+        .dropna(subset="street")
+        .dropna(how="all", subset=_DETAILS)
     )
 
 
-def _even_out_streets(clues: DataFrame) -> DataFrame:
-    """Replace each street by the commonest spelling in its postcode that is one slip away."""
+def _usual_spellings(sightings: DataFrame) -> DataFrame:
+    """Each `street` of a `postcode` with the commonest spelling there that is one slip away."""
     spellings = (
-        clues.groupBy("postcode", "street")
-        .agg(F.struct((-F.count("*")).alias("rarity"), "street").alias("spelling"))
+        sightings.where("street != ''")
+        .groupBy("postcode", "street")
+        .agg(F.struct((-F.count_distinct("id")).alias("rarity"), "street").alias("spelling"))
         .withColumn("variant", F.explode(addresses.near_spellings(F.col("street"))))
     )
     commonest = spellings.groupBy("postcode", "variant").agg(F.min("spelling").alias("best"))
-    corrections = (
+    return (
         spellings.join(splittable(commonest), ["postcode", "variant"])
-        .where(F.col("best.street") != F.col("street"))
         .groupBy("postcode", "street")
-        .agg(F.min("best")["street"].alias("corrected"))
+        .agg(F.min("best").alias("usual"))
     )
-    profile = F.col("profile").withField("street", F.coalesce("corrected", "street"))
-    corrected = clues.join(splittable(corrections), ["postcode", "street"], "left")
-    return corrected.select("id", profile.alias("profile"), *_SHOWN)
 
 
 def _compatible(profiles: DataFrame) -> DataFrame:
@@ -114,17 +143,22 @@ def _compatible(profiles: DataFrame) -> DataFrame:
     """
     doors, size = F.col("doors"), F.floor(F.log(F.col("size")) / (2 * math.log(SIZE_LEEWAY)))
 
-    def block(doors: Column | None, size: Column | None, rooms: Column | None = None) -> Column:
-        parts = {"doors": doors, "size": size, "rooms": rooms}
-        return F.struct(*(F.lit(part).cast("string").alias(name) for name, part in parts.items()))
+    def block(**parts: Column) -> Column:
+        names = (*_DETAILS, "rooms")
+        return F.struct(*(F.lit(parts.get(name)).cast("string").alias(name) for name in names))
 
-    sizes = [size + step for step in (-1, 0, 1)]
-    sought = block(doors, size, F.when(doors.isNull(), F.col("bedrooms")))
+    sizes, rooms, charge = [size + step for step in (-1, 0, 1)], F.col("bedrooms"), F.col("charge")
+    sought = (
+        F.when(doors.isNotNull(), block(doors=doors, size=size))
+        .when(size.isNotNull(), block(size=size, rooms=rooms))
+        .otherwise(block(charge=charge))
+    )
     filed = F.array(
-        F.when(doors.isNotNull(), block(doors, None)),
-        *(F.when(doors.isNotNull() & size.isNotNull(), block(doors, near)) for near in sizes),
-        *(F.when(size.isNotNull(), block(None, near, F.col("bedrooms"))) for near in sizes),
-        *(F.when(size.isNotNull(), block(None, near)) for near in sizes),
+        F.when(doors.isNotNull(), block(doors=doors)),
+        *(F.when(doors.isNotNull(), block(doors=doors, size=near)) for near in sizes),
+        *(F.when(size.isNotNull(), block(size=near, rooms=rooms)) for near in sizes),
+        *(F.when(size.isNotNull(), block(size=near)) for near in sizes),
+        F.when(charge.isNotNull(), block(charge=charge)),
     )
     rows = profiles.select("node", "profile.*")
     seekers = rows.select("postcode", "street", sought.alias("block"), F.struct("*").alias("own"))
@@ -138,7 +172,10 @@ def _compatible(profiles: DataFrame) -> DataFrame:
     n_agreeing, n_differing = _tally()
     smaller, larger = F.least(*_both("size")), F.greatest(*_both("size"))
     is_too_large = larger > F.greatest(smaller * SIZE_LEEWAY, smaller + 1)
-    is_convincing = F.when(F.col("own.doors").isNotNull(), n_differing <= 1).otherwise(
+    # With no size to go by, another number of bedrooms is another flat behind the same door.
+    is_other_flat = F.isnull("own.size") & (F.col("own.bedrooms") != F.col("other.bedrooms"))
+    suits_the_door = (n_differing <= 1) & ~is_other_flat.eqNullSafe(True)
+    is_convincing = F.when(F.col("own.doors").isNotNull(), suits_the_door).otherwise(
         (n_differing == 0) & (n_agreeing >= MIN_FACTS_WITHOUT_DOORS)
     )
     own_gaps, other_gaps = (
@@ -159,34 +196,51 @@ def _compatible(profiles: DataFrame) -> DataFrame:
 def _homes(profiles: DataFrame, compatible: DataFrame) -> DataFrame:
     """Each `profile` with its `home`, unless it is one of a crowd of equal flats.
 
-    Peers are grouped first. A group that lacks a detail then joins a fully stated one only if that
-    is the only one it fits, so it can never tie two homes together.
+    Peers are grouped first. A group that lacks doors or size then joins a fully stated one, and
+    last a group that lacks both joins any other.
     """
     components = connected_components(compatible.where("peers"))
+    group = F.coalesce("component", "node").alias("group")
     grouped = profiles.join(components, "node", "left")
-    grouped = grouped.withColumn("group", F.coalesce("component", "node"))
+    grouped = materialize(grouped.select(*profiles.columns, group))
+    fits = compatible.where("NOT peers")
+    is_bare = F.isnull("profile.doors") & F.isnull("profile.size")
+    as_homes = grouped.withColumnRenamed("group", "home")
+    stated = materialize(_attached(grouped.where(~is_bare), fits, as_homes))
+    homes = stated.union(_attached(grouped.where(is_bare), fits, stated))
+    return homes.dropna(subset="home").select("profile", "home")
+
 
-    def ends(side: str, name: str) -> DataFrame:
-        return grouped.select(F.col("node").alias(side), F.col("group").alias(name))
+def _attached(grouped: DataFrame, fits: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each `node` and `profile` of `grouped` with its `home`, which is null in a crowd.
 
+    A group joins a home of `targets` only if that is the only one it `fits`, so it can never tie
+    two homes together.
+    """
     fitting = (
-        compatible.where("NOT peers")
-        .join(ends("source", "group"), "source")
-        .join(ends("target", "fit"), "target")
+        fits.join(grouped.select(F.col("node").alias("source"), "group"), "source")
+        .join(targets.select(F.col("node").alias("target"), "home"), "target")
         .groupBy("group")
-        .agg(F.min("fit").alias("fit"), F.count_distinct("fit").alias("n_fits"))
+        .agg(
+            F.min("home").alias("fit"),
+            F.count_distinct("home").alias("n_fits"),
+            F.bool_or(F.isnull("home")).alias("fits_a_crowd"),
+        )
     )
     doorless = F.sum(F.when(F.isnull("profile.doors"), F.col("n_ids")))
     is_crowd = F.col("n_doorless") + F.zeroifnull("n_fits") > MAX_ALIKE_WITHOUT_DOORS
-    home = F.when(F.col("n_fits") == 1, F.col("fit")).otherwise(F.col("group"))
+    home = (
+        F.when(is_crowd | F.col("fits_a_crowd"), None)
+        .when(F.col("n_fits") == 1, F.col("fit"))
+        .otherwise(F.col("group"))
+    )
     homes = (
         grouped.groupBy("group")
         .agg(doorless.alias("n_doorless"))
         .join(fitting, "group", "left")
-        .where(~is_crowd.eqNullSafe(True))
         .select("group", home.alias("home"))
     )
-    return grouped.join(splittable(homes), "group").select("profile", "home")
+    return grouped.join(splittable(homes), "group").select("node", "profile", "home")
 
 
 def _both(name: str) -> tuple[Column, Column]:
@@ -213,6 +267,11 @@ def _described(pairs: DataFrame) -> DataFrame:
         return F.when(own.isNotNull() & other.isNotNull(), name)
 
     in_common = F.concat_ws(" and ", if_both_state("doors"), if_both_state("size"))
+    matched_on = (
+        F.when(in_common != "", in_common)
+        .when(F.col("own.charge") == F.col("other.charge"), "service charge")
+        .otherwise("third listing")
+    )
     spellings = [F.lower(address) for address in _both("address")]
     similarity = 1 - F.levenshtein(*spellings) / F.greatest(*map(F.length, spellings))
     own_agent, other_agent = (F.lower(F.trim(agent)) for agent in _both("estate_agent"))
@@ -220,7 +279,7 @@ def _described(pairs: DataFrame) -> DataFrame:
     return pairs.select(
         "own.id",
         F.col("other.id").alias("home_id"),
-        F.when(in_common != "", in_common).otherwise("third listing").alias("matched_on"),
+        matched_on.alias("matched_on"),
         n_agreeing.alias("n_agreeing"),
         n_differing.alias("n_differing"),
         "own.address",

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rooftree.matching.arrivals import homes_of_arrivals
 from rooftree.matching.fuzzy import same_homes
 from rooftree.matching.relistings import home_groups
-from rooftree.sources.inputs import read_listings
+from rooftree.sources.inputs import read_input, read_listings
 
 
 def relisted_home_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,3 +24,12 @@ def same_home_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     It finds the homes that changed agents, which exact comparison misses.
     """
     return same_homes(read_listings(spark, data_dir))
+
+
+def later_listing_homes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for each listing of later days which known home it offers again, and at what old price.
+
+    A new id is not new supply, and a change of agent can hide a price cut.
+    """
+    later = read_input(spark, data_dir, "later_listings")
+    return homes_of_arrivals(read_listings(spark, data_dir), later)

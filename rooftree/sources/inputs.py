@@ -11,6 +11,7 @@ from rooftree.sources.lake import Lake
 
 INPUT_SCHEMAS = {
     "raw_listings": schemas.RAW_LISTINGS,
+    "later_listings": schemas.RAW_LISTINGS,
     "scraped_rows": schemas.SCRAPED_ROWS,
     "search_requests": schemas.SEARCH_REQUESTS,
     "search_pages": schemas.SEARCH_PAGES,

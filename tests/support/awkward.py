@@ -162,6 +162,9 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> Path:
         postcode_csv=[
             {"line_no": number - 3, "csv_line": line} for number, line in enumerate(LOOKUP_LINES)
         ][::-1],
+        later_listings=_with_repeats(
+            random, [_listing(random) | {"id": 400 + _hot_or_any(random, 150)} for _ in range(300)]
+        ),
     )
 
 

@@ -173,3 +173,13 @@ def test_a_match_points_to_the_first_id_of_a_home_in_the_same_postcode(feed, job
     for id, home_id in homes.items():
         assert home_id < id and home_id not in homes
         assert postcodes[id] == postcodes[home_id]
+
+
+@of_job("later_listing_homes")
+def test_every_later_id_gets_one_home_and_only_offers_that_were_made(feed, job):
+    offers = {(row["id"], row["price"]) for row in feed.stated("latest_landed_rows").to_pylist()}
+    result = feed.run(job).to_pylist()
+    later_ids = {row["id"] for row in feed.rows("later_listings")}
+    assert sorted(row["id"] for row in result) == sorted(later_ids)
+    assert all(row["home_id"] <= row["id"] for row in result)
+    assert {(row["known_id"], row["known_price"]) for row in result} <= offers | {(None, None)}

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
 from random import Random
 
 import pytest
 
+from rooftree.matching.arrivals import homes_of_arrivals
 from rooftree.matching.fuzzy import same_homes
 from rooftree.matching.relistings import home_groups
 from rooftree.sources.inputs import read_listings
@@ -15,6 +17,7 @@ from tests.support.compare import assert_same_rows
 pytestmark = pytest.mark.usefixtures("spark")
 
 ADDRESS = "Flat 2, 14 Kingfisher Road, E1"
+LATER = {"listing_date": "2024-07-10", "ingest_date": date(2024, 7, 10)}
 
 
 def test_groups_follow_chains_of_addresses_and_long_descriptions():
@@ -69,6 +72,55 @@ def test_equal_flats_stay_apart_while_remeasured_homes_match_despite_an_unlike_n
     assert_same_rows(same_homes(rows).select("id", "home_id"), [(3, 2), (5, 4)])
 
 
+def test_earlier_sightings_supply_spellings_and_details():
+    rows = listings(
+        listing(1, address="14 Kingfisher Road"),
+        listing(2, address="14 Kingfisher Rd"),
+        listing(2, address="Kngfshr Rd", size_sqm=None, service_charge=None, **LATER),
+        listing(3, address="14 Kingfisher Road"),
+        listing(3, "N1 9GU", address="14 Kingfisher Road", **LATER),
+        listing(4, address="14 Kingfisher Road", size_sqm=None, bedrooms=3.0),
+    )
+    assert_same_rows(same_homes(rows).select("id", "home_id"), [(2, 1)])
+
+
+def test_a_listing_without_door_or_size_is_known_by_its_service_charge():
+    def bare(id, street, charge, **changes):
+        return listing(id, address=street, size_sqm=None, service_charge=charge, **changes)
+
+    rows = listings(
+        listing(1, address="7 Otter Lane", service_charge=1720.0),
+        listing(2, address="7 Otter Ln", size_sqm=None, service_charge=1720.0),
+        bare(3, "Ottre Lane", 1720.0),
+        bare(4, "Otter Lane", 1730.0),
+        bare(5, "Otter Lane", 1720.0, bathrooms=2.0),
+        *(bare(id, "Otter Lane", 0.0) for id in (6, 7)),
+        *(bare(id, "Otter Lane", 990.5) for id in (8, 9)),
+        listing(10, address="Flat 1, Heron Tower", size_sqm=120.0),
+        bare(11, "Heron Tower", 1500.0),
+        *(listing(id, address="Heron Tower") for id in range(100, 120)),
+    )
+    expected = [(2, 1, "doors"), (3, 1, "service charge"), (9, 8, "service charge")]
+    assert_same_rows(same_homes(rows).select("id", "home_id", "matched_on"), expected)
+
+
+def test_arrivals_point_to_the_last_known_offer_of_their_home():
+    known = listings(
+        listing(10, address="14 Kingfisher Road"),
+        listing(11, address="14 Kingfisher Rd", price=490_000, listing_date="2024-04-01"),
+        listing(12, "N1 9GU", address="3 Otter Lane"),
+    )
+    arrivals = listings(
+        *[listing(5, address="14 Kingfsiher Road", price=450_000, **LATER)] * 2,
+        listing(20, address="16 Kingfisher Road", **LATER),
+        listing(21, address="3 Otter Lane", **LATER),
+        listing(22, address="3, OTTER LN", **LATER),
+        listing(23, address=None, incode=None, **LATER),
+    )
+    new = [(id, home, 500_000, None, None) for id, home in {20: 20, 21: 21, 22: 21, 23: 23}.items()]
+    assert_same_rows(homes_of_arrivals(known, arrivals), [(5, 5, 450_000, 11, 490_000), *new])
+
+
 def respelt(random: Random, street: str) -> str:
     at = random.randrange(1, street.index(" ") - 1)
     head, letter, following, tail = street[:at], street[at], street[at + 1], street[at + 2 :]
