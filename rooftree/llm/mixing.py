@@ -12,8 +12,9 @@ leaf. A leaf of any size is spread over many tasks. Built-in functions only.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from rooftree.llm.columns import spare_name, with_lookup
 from rooftree.llm.words import word_count
 from rooftree.operators.joins import broadcast_if_small
 from rooftree.operators.ordered import running_total
-from rooftree.workspace import scratch_tables
+from rooftree.workspace import materialize, scratch_tables
 
 ANY = "*"
 
@@ -68,9 +69,7 @@ def mix_sources(
     Null is a node like any other. A document with no, null or negative tokens is never drawn. Rows
     that share an id, or lack one, are drawn together. An empty table gives an empty one.
     """
-    n_tokens = F.greatest(word_count("text") if tokens is None else tokens.cast("long"), F.lit(0))
-    levels = [F.col(level) if isinstance(level, str) else level for level in levels]
-    path = F.array(*(level.cast("string") for level in levels))
+    n_tokens, path = _token_count(tokens), _path(levels)
     plan = spare_name(docs, "plan")
     with scratch_tables(docs.sparkSession, "mixing") as store:
         sized = docs.select(path.alias("path"), F.col(doc_id).alias("id"), n_tokens.alias("tokens"))
@@ -87,6 +86,27 @@ def mix_sources(
     return drawn.withColumn("ticket", _ticket(recipe, F.col("epoch"), doc_id))
 
 
+def plan_mix(
+    docs: DataFrame,
+    recipe: Recipe,
+    levels: Sequence[Column | str] = ("domain", "lang", "source"),
+    tokens: Column | None = None,
+) -> DataFrame:
+    """What `mix_sources` would take from each leaf, to check a recipe before anything is drawn.
+
+    One row per `path`: the `tokens` that it holds, the `target` that the weights alone give it, its
+    `budget` once shortages are shared out, and the `epochs` that this comes to. A leaf without
+    tokens has 0 in all of them.
+    """
+    sizes = docs.groupBy(_path(levels).alias("path"))
+    leaves = materialize(sizes.agg(F.sum(_token_count(tokens)).alias("tokens")))
+    unhindered = leaf_budgets(leaves, replace(recipe, max_epochs=sys.maxsize), len(levels))
+    targets = unhindered.select("path", F.col("budget").alias("target"))
+    epochs = F.zeroifnull(F.try_divide("budget", "tokens")).alias("epochs")
+    budgets = leaf_budgets(leaves, recipe, len(levels))
+    return budgets.join(targets, "path").select("path", "tokens", "target", "budget", epochs)
+
+
 def leaf_budgets(leaves: DataFrame, recipe: Recipe, n_levels: int) -> DataFrame:
     """Add the `budget` in whole tokens to `leaves`: one row per `path`, with its `tokens`."""
     depths = range(1, n_levels + 1)
@@ -107,6 +127,15 @@ def leaf_budgets(leaves: DataFrame, recipe: Recipe, n_levels: int) -> DataFrame:
     return leaves.join(budgets, "path", "left").withColumn("budget", budget)
 
 
+def _token_count(tokens: Column | None) -> Column:
+    return F.greatest(word_count("text") if tokens is None else tokens.cast("long"), F.lit(0))
+
+
+def _path(levels: Sequence[Column | str]) -> Column:
+    columns = (F.col(level) if isinstance(level, str) else level for level in levels)
+    return F.array(*(column.cast("string") for column in columns))
+
+
 def _share(children: DataFrame) -> DataFrame:
     """Water-filling: each child gets `min(capacity, weight x level)` of its parent's `budget`.
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rooftree.llm import jobs
-from rooftree.llm.mixing import ANY, Recipe, leaf_budgets, mix_sources
+from rooftree.llm.mixing import ANY, Recipe, leaf_budgets, mix_sources, plan_mix
 from tests.llm.support import frame, kept_clashes, runs_python, sample_folder, with_clashes
 
 DOCS = "doc_id long, domain string, lang string, source string, text string"
@@ -79,3 +79,16 @@ def test_the_job_reaches_the_weights_of_the_domains(spark):
     shares = {domain: count / sum(tokens.values()) for domain, count in tokens.items()}
     wanted = {"web": 0.45, "books": 0.2, "news": 0.15, "science": 0.2}
     assert shares == pytest.approx(wanted, abs=0.02)
+
+
+def test_a_plan_shows_where_a_shortage_goes(spark):
+    rows = [("a", "x", 10), ("a", "y", 100), ("b", None, 1000), ("b", "z", None)]
+    docs = frame(spark, rows, "domain string, source string, size long")
+    recipe = Recipe(total_tokens=400, max_epochs=2)
+    plan = plan_mix(docs, recipe, ["domain", "source"], docs["size"])
+    assert plan.orderBy("path").collect() == [
+        (["a", "x"], 10, 100, 20, 2.0),
+        (["a", "y"], 100, 100, 180, 1.8),
+        (["b", None], 1000, 200, 200, 0.2),
+        (["b", "z"], 0, 0, 0, 0.0),
+    ]
