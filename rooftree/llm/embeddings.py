@@ -40,6 +40,7 @@ def embedding_classes(
     threshold: float = 0.9,
     cell_size: int = 4096,
     max_pivots: int = 8192,
+    max_values: int = 2**22,
     vec_id: str = "vec_id",
     embedding: str = "embedding",
 ) -> DataFrame:
@@ -47,7 +48,9 @@ def embedding_classes(
 
     The result has one row per id: `n_links` (other vectors linked directly), `component_id` (the
     least id that links lead to, itself included) and `kept` (whether that is its own). There is a
-    pivot per `cell_size` distinct vectors, up to `max_pivots`; they steer the work, not the result.
+    pivot per `cell_size` distinct vectors, up to `max_pivots`. However long the vectors, the pivots
+    and each block of a tile hold at most about `max_values` numbers. These three settings steer the
+    work, not the result.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing,
     and neither do vectors of different lengths. Rows that share an id count once, with their least
@@ -61,11 +64,14 @@ def embedding_classes(
         distinct = rows.dropna().groupBy("vector")
         points = store(distinct.agg(F.min("id").alias("node"), F.count("*").alias("copies")))
 
-        n_pivots = min(math.ceil(points.count() / cell_size), max_pivots)
+        n_points, width = points.agg(F.count("*"), F.max(F.size("vector"))).first()
+        max_vectors = max(max_values // (width or 1), 1)
+        n_pivots = min(math.ceil(n_points / cell_size), max_pivots, max_vectors)
         pivots = points.orderBy(F.xxhash64("node"), "node").limit(n_pivots).toArrow()["vector"]
         routed = store(_route(points, merge_pivots(_unit_rows(pivots), threshold), threshold))
         routed = _without_small_cores(routed, cell_size // 4)
-        found = store(_join_cells(routed, 2 * cell_size, threshold).union(_core_links(routed)))
+        compared = _join_cells(routed, min(2 * cell_size, max_vectors), threshold)
+        found = store(compared.union(_core_links(routed)))
 
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
         edges = found.select(F.col("leader").alias("source"), F.col("node").alias("target"))

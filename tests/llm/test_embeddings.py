@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rooftree.llm import embeddings
 from rooftree.llm.embeddings import cells_to_visit, embedding_classes
 from tests.llm.support import frame, least_reachable, with_clashes
 
@@ -51,6 +54,15 @@ def test_a_huge_group_of_near_copies_is_linked_without_comparing_its_pairs(spark
     assert found.collect() == [(size - 1, 0, size)]
 
 
+def test_long_vectors_get_fewer_pivots_and_smaller_blocks_and_the_same_links(spark):
+    rng = np.random.default_rng(3)
+    vectors = np.repeat(rng.normal(size=(20, 512)), 6, axis=0) + rng.normal(0, 1 / 3, (120, 512))
+    with patch.object(embeddings, "_join_cells", wraps=embeddings._join_cells) as join:
+        found = classes(spark, vectors, cell_size=6, max_values=8 * 512)
+    assert join.call_args.args[1] == 8
+    assert found == by_hand(vectors, 0.9)
+
+
 def test_clustered_vectors_visit_few_cells():
     rng = np.random.default_rng(2)
     pivots = unit(rng.normal(size=(100, 64)))
