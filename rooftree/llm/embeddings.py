@@ -217,15 +217,21 @@ def _join_cells(routed: DataFrame, block_size: int, threshold: float) -> DataFra
 
 
 def _close_pairs(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The linked pairs of rows between a tile's two blocks, or inside its one, some at a time."""
+    """The linked pairs of rows between a tile's two blocks, or inside its one, some at a time.
+
+    Single precision rules out the rows that miss the threshold by more than its rounding can
+    explain. All links are decided in double precision.
+    """
     units, in_low = _unit_rows(tile["vector"]), tile["in_low"].to_numpy()
     one_block = tile["low"][0] == tile["high"][0]
     low = np.flatnonzero(in_low)
     high = low if one_block else np.flatnonzero(~in_low)
-    others, step = units[high], max(_PRODUCTS_AT_ONCE // max(len(high), 1), 1)
+    rounding = (units.shape[1] + 2) * float(np.finfo(np.float32).eps)
+    others, step = units[high].astype(np.float32), max(_PRODUCTS_AT_ONCE // max(len(high), 1), 1)
     for start in range(0, len(low), step):
         some, skipped = low[start : start + step], start if one_block else 0
-        close = units[some] @ others[skipped:].T >= threshold
-        left, right = np.unravel_index(np.flatnonzero(close), (len(some), max(close.shape[1], 1)))
-        left, right = some[left], high[skipped + right]
+        rough = units[some].astype(np.float32) @ others[skipped:].T
+        suspects = high[skipped:][rough.max(axis=0) >= threshold - rounding]
+        left, right = np.nonzero(units[some] @ units[suspects].T >= threshold)
+        left, right = some[left], suspects[right]
         yield (left[left < right], right[left < right]) if one_block else (left, right)

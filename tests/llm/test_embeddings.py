@@ -63,6 +63,16 @@ def test_long_vectors_get_fewer_pivots_and_smaller_blocks_and_the_same_links(spa
     assert found == by_hand(vectors, 0.9)
 
 
+def test_cosines_too_near_the_threshold_for_single_precision_are_told_apart(spark):
+    rng = np.random.default_rng(4)
+    anchors, noise = unit(rng.normal(size=(200, 64))), rng.normal(size=(200, 64))
+    across = unit(noise - (noise * anchors).sum(axis=1, keepdims=True) * anchors)
+    cosines = 0.9 + np.resize([1e-12, -1e-12], (200, 1))
+    partners = cosines * anchors + np.sqrt(1 - cosines**2) * across
+    found = classes(spark, np.concatenate([anchors, partners]))
+    assert [n_links for _, n_links, *_ in found] == [1, 0] * 200
+
+
 def test_clustered_vectors_visit_few_cells():
     rng = np.random.default_rng(2)
     pivots = unit(rng.normal(size=(100, 64)))
