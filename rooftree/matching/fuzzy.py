@@ -95,20 +95,26 @@ def _details(listings: DataFrame) -> DataFrame:
     """Per `id` and `postcode`: the commonest of its streets, and each detail as last stated."""
 
     def last_stated(name: str) -> Column:
-        return F.max(F.when(F.isnotnull(name), F.struct(*RECENCY, name)))[name].alias(name)
-
-    plain = listings.withColumn("plain", pinned(addresses.plain_address(F.col("address"))))
+        return F.max(F.when(F.isnotnull(name), F.struct("last_seen", name)))[name].alias(name)
+
+    # Most sightings repeat an earlier one, and its address is taken apart only once.
+    wordings = (
+        listings.withColumns({"postcode": plain_postcode(), "date_listed": date_listed()})
+        .where("postcode != ''")
+        .groupBy("id", "postcode", "address", "size_sqm", "service_charge")
+        .agg(F.max(F.struct(*RECENCY)).alias("last_seen"))
+        .withColumn("plain", pinned(addresses.plain_address(F.col("address"))))
+    )
     sightings = materialize(
-        plain.select(
+        wordings.select(
             "id",
-            "ingest_date",
-            date_listed().alias("date_listed"),
-            plain_postcode().alias("postcode"),
+            "postcode",
+            "last_seen",
             addresses.street_name(F.col("plain")).alias("street"),
             addresses.door_numbers(F.col("plain")).alias("doors"),
             F.when(F.col("size_sqm") >= 1, F.round("size_sqm")).alias("size"),
             F.when(F.col("service_charge") >= 1, F.round("service_charge")).alias("charge"),
-        ).where("postcode != ''")
+        )
     )
     return (
         sightings.join(splittable(_usual_spellings(sightings)), ["postcode", "street"], "left")
