@@ -112,7 +112,8 @@ def leaf_budgets(leaves: DataFrame, recipe: Recipe, n_levels: int) -> DataFrame:
     depths = range(1, n_levels + 1)
     total = F.sum("tokens") * recipe.corpus_share
     total = total if recipe.total_tokens is None else F.max(F.lit(float(recipe.total_tokens)))
-    budgets = leaves.agg(total.alias("budget")).withColumn("path", F.array().cast("array<string>"))
+    # As a constant, the root's empty path would turn the first join into a nested loop.
+    budgets = leaves.groupBy(F.slice("path", 1, 0).alias("path")).agg(total.alias("budget"))
 
     wanted = leaves.where(F.least("tokens", *(_weight(recipe, depth) for depth in depths)) > 0)
     for depth in depths:

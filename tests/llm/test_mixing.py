@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rooftree.llm import jobs
 from rooftree.llm.mixing import ANY, Recipe, leaf_budgets, mix_sources, plan_mix
-from tests.llm.support import frame, kept_clashes, runs_python, sample_folder, with_clashes
+from tests.llm.support import frame, kept_clashes, plan_of, runs_python, sample_folder, with_clashes
 
 DOCS = "doc_id long, domain string, lang string, source string, text string"
 TOKENS = {"a/en/1": 100, "a/en/2": 1000, "a/de/1": 1000, "b/en/3": 5000, "b/de/3": 5000}
@@ -86,6 +86,7 @@ def test_a_plan_shows_where_a_shortage_goes(spark):
     docs = frame(spark, rows, "domain string, source string, size long")
     recipe = Recipe(total_tokens=400, max_epochs=2)
     plan = plan_mix(docs, recipe, ["domain", "source"], docs["size"])
+    assert "NestedLoop" not in plan_of(plan) and "Cartesian" not in plan_of(plan)
     assert plan.orderBy("path").collect() == [
         (["a", "x"], 10, 100, 20, 2.0),
         (["a", "y"], 100, 100, 180, 1.8),
