@@ -36,6 +36,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # Many clusters have no UTF-8 locale, and no result may depend on one.
         "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
+        # Some tests lose workers far more often than any cluster does.
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

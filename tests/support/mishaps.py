@@ -1,13 +1,16 @@
-"""Making a run stop halfway, and seeing what it leaves on disk."""
+"""Making a run stop halfway or lose its machines, and seeing what it leaves on disk."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Event
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import SparkSession
 
 
 @contextmanager
@@ -24,6 +27,29 @@ def stopping_at(owner: object, step: str, *, once_done: bool = False) -> Iterato
         yield
 
 
+@contextmanager
+def losing_workers(spark: SparkSession, pause: float = 0.25) -> Iterator[None]:
+    """Tell Spark again and again that its worker is gone, and all shuffle output with it.
+
+    The pauses grow, so that a stage of any length can end between two losses.
+    """
+    context, done = spark.sparkContext._jsc.sc(), Event()
+    host = context.env().blockManager().blockManagerId().host()
+
+    def lose(pause: float) -> None:
+        while not done.wait(pause):
+            context.dagScheduler().workerRemoved("worker", host, "lost by the test")
+            pause *= 1.1
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose, pause)
+        try:
+            yield
+        finally:
+            done.set()
+            losses.result()
+
+
 def data_files(table) -> set[Path]:
     return set(Path(table.path).rglob("part-*"))
 
