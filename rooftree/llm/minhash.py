@@ -34,6 +34,8 @@ from rooftree.workspace import Store, materialize, scratch_tables
 # Rounding must not turn away a pair that lies exactly on the threshold.
 _SLACK = 1e-9
 
+_TEXT_KEY = ["node", "version"]
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -75,14 +77,14 @@ def text_classes(
     )
     with scratch_tables(spark, "minhash") as store:
         signed = store(_signed(texts, rarity, settings))
-        nodes = store(signed.groupBy("digest").agg(F.min("id").alias("node")))
-        members = store(signed.join(nodes, "digest").drop("digest"))
-        originals = members.where(F.col("id") == F.col("node"))
+        equal_texts = signed.groupBy("digest", "version", "room", "buckets")
+        originals = store(equal_texts.agg(F.min("id").alias("node")))
+        members = signed.join(originals, "digest")
         copies = members.select(F.col("node").alias("source"), F.col("id").alias("target"))
 
         seats = store(_seats(originals, settings))
         classes = _verified_classes(texts, seats, copies, rarity, settings, store)
-        ids = members.select(F.col("id").alias("node")).distinct()
+        ids = signed.select(F.col("id").alias("node")).distinct()
         class_id = F.coalesce("component", "node")
         return materialize(
             ids.join(classes, "node", "left").select(
@@ -113,7 +115,10 @@ def drop_near_duplicates(
 
 
 def _signed(texts: DataFrame, rarity: Broadcast, settings: MinHash) -> DataFrame:
-    """Per row, the `digest` of its text, the `room` it takes in a block, and its `buckets`."""
+    """Per row, the `digest` of its text, the `room` it takes in a block, and its `buckets`.
+
+    The short hash `version` tells apart the texts of one id, so that they need not travel together.
+    """
     n_bands, band_size = settings.n_bands, settings.band_size
     width, n_samples = settings.shingle_words, n_bands * band_size
 
@@ -135,16 +140,17 @@ def _signed(texts: DataFrame, rarity: Broadcast, settings: MinHash) -> DataFrame
     return texts.select(
         "id",
         F.unhex(F.sha2("text", 256)).alias("digest"),
+        F.hash("text").alias("version"),
         room.alias("room"),
         buckets("text").alias("buckets"),
     )
 
 
 def _seats(originals: DataFrame, settings: MinHash) -> DataFrame:
-    """One row per `node` of each `bucket` with several: its `room`, and the `n_blocks`."""
-    seats = originals.select("node", "room", F.explode("buckets").alias("bucket"))
-    # A sum of hashes identifies a bucket's nodes without gathering them.
-    roster = F.sum(F.xxhash64("node").cast("decimal(20, 0)"))
+    """One row per text of each `bucket` with several: its `room`, and the `n_blocks`."""
+    seats = originals.select(*_TEXT_KEY, "room", F.explode("buckets").alias("bucket"))
+    # A sum of hashes identifies a bucket's texts without gathering them.
+    roster = F.sum(F.xxhash64(*_TEXT_KEY).cast("decimal(20, 0)"))
     buckets = (
         seats.groupBy("bucket")
         .agg(F.count("*").alias("size"), F.sum("room").alias("room"), roster.alias("roster"))
@@ -166,13 +172,14 @@ def _verified_classes(
 ) -> DataFrame:
     """The connected components of the `copies` and of all verified links within buckets."""
     suspects = rows_among(texts, F.col("id"), seats.select("node").distinct())
-    suspects = store(suspects.withColumnRenamed("id", "node").distinct())
+    suspects = suspects.select(F.col("id").alias("node"), F.hash("text").alias("version"), "text")
+    suspects = store(suspects.distinct())
 
     def links(tiled: DataFrame) -> DataFrame:
-        return _verify(tiled.distinct().join(suspects, "node"), rarity, settings)
+        return _verify(tiled.distinct().join(suspects, _TEXT_KEY), rarity, settings)
 
-    block = F.pmod(F.xxhash64("bucket", "node"), "n_blocks")
-    blocks = seats.select("node", "bucket", block.alias("low"), block.alias("high"))
+    block = F.pmod(F.xxhash64("bucket", *_TEXT_KEY), "n_blocks")
+    blocks = seats.select(*_TEXT_KEY, "bucket", block.alias("low"), block.alias("high"))
     classes = connected_components(links(blocks).unionByName(copies))
 
     undecided = store(_tiles_across_classes(seats.where(F.col("n_blocks") > 1), classes, settings))
@@ -198,8 +205,8 @@ def _tiles_across_classes(seats: DataFrame, classes: DataFrame, settings: MinHas
         .where(F.col("n_inner") > 0)
     )
     outside = F.col("class") != F.col("largest")
-    tiles = tiles_of(F.xxhash64("node"), outside, F.col("n_inner"), F.col("n_outer"))
-    tiled = seats.join(splittable(mixed), "bucket").select("node", "bucket", F.inline(tiles))
+    tiles = tiles_of(F.xxhash64(*_TEXT_KEY), outside, F.col("n_inner"), F.col("n_outer"))
+    tiled = seats.join(splittable(mixed), "bucket").select(*_TEXT_KEY, "bucket", F.inline(tiles))
     # A task compares all its texts, so a block has met itself once it has met another.
     return tiled.where(F.col("low") < F.col("high")).drop("in_low")
 

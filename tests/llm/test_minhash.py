@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from rooftree.llm import minhash
 from rooftree.llm.characters import scramble
 from rooftree.llm.minhash import MinHash, drop_near_duplicates, text_classes
 from rooftree.llm.shingles import Bags, Rarity, common_shingles, shingle_bags
@@ -100,6 +101,24 @@ def test_a_hot_group_cut_into_tiny_blocks_loses_no_link(spark, as_if_large):
     assert classes(spark, texts, settings) == by_hand(texts, settings)
 
 
+def test_the_texts_of_a_hot_id_do_not_gather_in_one_task(spark, monkeypatch):
+    verify, sizes = minhash._verify, []
+
+    def measured(tiled, *args):
+        tiles = tiled.groupBy("bucket", "low", "high").count()
+        sizes.extend(tile["count"] for tile in tiles.collect())
+        return verify(tiled, *args)
+
+    monkeypatch.setattr(minhash, "_verify", measured)
+    rng = random.Random(7)
+    texts = [prose(rng, 200) for _ in range(100)]
+    rows = [(50, text) for text in texts] + [(n, edited(rng, texts[n], 1)) for n in range(10, 20)]
+    rows += [(1, prose(rng, 200))] * 300
+    found = text_classes(frame(spark, rows)).select("doc_id", "class_id").collect()
+    assert dict(found) == {1: 1, 50: 10} | dict.fromkeys(range(10, 20), 10)
+    assert sizes == [2] * 10
+
+
 def test_odd_rows(spark):
     rng = random.Random(6)
     book = prose(rng, 250_000)
