@@ -39,12 +39,14 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw four fifths of the tokens, as near to the target weights as one epoch allows."""
     packed = docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("document"))
-    return mix_sources(packed, policy.SINGLE_PASS_MIX, policy.mix_levels()).select("document.*")
+    levels, identity = policy.mix_levels(), policy.identity()
+    drawn = mix_sources(packed, policy.SINGLE_PASS_MIX, levels, identity=identity)
+    return drawn.select("document.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's `shard` and its `slot` there."""
-    return assign_shards(docs, policy.N_SHARDS)
+    return assign_shards(docs, policy.N_SHARDS, identity=policy.identity())
 
 
 STAGES = [

@@ -18,6 +18,7 @@ from rooftree.llm.quality import score_quality, train_quality_model
 from rooftree.llm.sharding import assign_shards, shard_of
 from rooftree.llm.urls import filter_urls
 from rooftree.llm.words import or_empty
+from rooftree.workspace import materialize
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,8 @@ def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every draw of a document for a mix as large as the corpus, at the target weights."""
-    drawn = mix_sources(read_documents(spark, data_dir), policy.TRAINING_MIX, policy.mix_levels())
+    docs = read_documents(spark, data_dir)
+    drawn = mix_sources(docs, policy.TRAINING_MIX, policy.mix_levels(), identity=policy.identity())
     domain = policy.domain_of().alias("domain")
     return drawn.select("doc_id", domain, "lang", "source", "n_tokens", "epoch", "ticket")
 
@@ -88,10 +90,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    grown = records.withColumn("grown_shard", shard_of(records, "doc_id", policy.N_SHARDS + 1))
-    return assign_shards(grown, policy.N_SHARDS).select(
-        *records.columns, "shard", "slot", "grown_shard"
-    )
+    sharded = assign_shards(materialize(records), policy.N_SHARDS, identity=records.columns)
+    return sharded.withColumn("grown_shard", shard_of(sharded, "doc_id", policy.N_SHARDS + 1))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

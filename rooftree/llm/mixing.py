@@ -57,7 +57,7 @@ def mix_sources(
     recipe: Recipe,
     levels: Sequence[Column | str] = ("domain", "lang", "source"),
     tokens: Column | None = None,
-    doc_id: str = "doc_id",
+    identity: Sequence[Column | str] = ("doc_id",),
 ) -> DataFrame:
     """One row for each time that a document is drawn.
 
@@ -67,23 +67,24 @@ def mix_sources(
     prefix that reaches its budget, so the budget is exceeded by less than one document.
 
     Null is a node like any other. A document with no, null or negative tokens is never drawn. Rows
-    that share an id, or lack one, are drawn together. An empty table gives an empty one.
+    that are equal in the `identity` columns, which should be short, are drawn together; where ids
+    can repeat or be null, add a hash of the text. An empty table gives an empty one.
     """
-    n_tokens, path = _token_count(tokens), _path(levels)
+    n_tokens, path, key = _token_count(tokens), _path(levels), F.struct(*identity)
     plan = spare_name(docs, "plan")
     with scratch_tables(docs.sparkSession, "mixing") as store:
-        sized = docs.select(path.alias("path"), F.col(doc_id).alias("id"), n_tokens.alias("tokens"))
+        sized = docs.select(path.alias("path"), key.alias("id"), n_tokens.alias("tokens"))
         cutoffs = _cutoffs(store(sized).where(F.col("tokens") > 0), recipe, len(levels))
         plans = cutoffs.select(F.col("path").alias("key"), F.struct("epochs", "cutoff").alias(plan))
         plans = broadcast_if_small(plans)
 
     whole_epochs = F.col(plan)["epochs"]
-    in_prefix = _ticket(recipe, whole_epochs, doc_id) <= F.col(plan)["cutoff"]
+    in_prefix = _ticket(recipe, whole_epochs, key) <= F.col(plan)["cutoff"]
     n_draws = whole_epochs + F.when(in_prefix, 1).otherwise(0)
     draws = F.filter(F.array_repeat(n_tokens, n_draws), lambda size: size > 0)
     drawn = with_lookup(docs, path, plans).drop("epoch", "n_tokens")
     drawn = drawn.select("*", F.posexplode(draws).alias("epoch", "n_tokens")).drop(plan)
-    return drawn.withColumn("ticket", _ticket(recipe, F.col("epoch"), doc_id))
+    return drawn.withColumn("ticket", _ticket(recipe, F.col("epoch"), key))
 
 
 def plan_mix(
@@ -164,8 +165,8 @@ def _weight(recipe: Recipe, depth: int) -> Column:
     return weight
 
 
-def _ticket(recipe: Recipe, epoch: Column, doc_id: str) -> Column:
-    return F.xxhash64(F.lit(recipe.seed), epoch.cast("int"), doc_id)
+def _ticket(recipe: Recipe, epoch: Column, key: Column | str) -> Column:
+    return F.xxhash64(F.lit(recipe.seed), epoch.cast("int"), key)
 
 
 def _cutoffs(sized: DataFrame, recipe: Recipe, n_levels: int) -> DataFrame:

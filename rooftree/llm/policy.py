@@ -70,6 +70,11 @@ def mix_levels() -> list[Column]:
     return [domain_of(), F.col("lang"), F.col("source")]
 
 
+def identity() -> list[Column]:
+    """What places a document in a seeded order. The text parts those that share or lack an id."""
+    return [F.col("doc_id"), F.xxhash64("text")]
+
+
 def ratings(labels: DataFrame) -> DataFrame:
     """Grades from the flags `quality` and `toxic`: junk, toxic prose, clean, or null."""
     grade = (

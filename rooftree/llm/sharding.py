@@ -55,15 +55,16 @@ def assign_shards(
     rows: DataFrame,
     n_shards: int,
     key: str = "doc_id",
-    identity: Sequence[str] = ("doc_id",),
+    identity: Sequence[Column | str] = ("doc_id",),
     seed: int = 0,
 ) -> DataFrame:
     """Every row with its `shard` and its `slot` there, in place of columns of those names.
 
     Slots run from 0 without gaps, in a seeded random order of the `identity` columns. That order is
     cut into stretches which are numbered side by side, so neither a shard nor a hot key passes
-    through one task. Rows of equal identity take neighbouring slots in no set order. An empty table
-    gives an empty one. `rows` is read twice and must give the same rows both times.
+    through one task. Rows of equal identity do, and take neighbouring slots in no set order; where
+    ids can repeat or be null, add a hash of the text. An empty table gives an empty one. `rows` is
+    read twice and must give the same rows both times.
     """
     stretch, offset = spare_name(rows, "stretch"), spare_name(rows, "offset")
     ticket = F.xxhash64(F.lit(seed), *identity)

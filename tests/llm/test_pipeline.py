@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.support import edited, frame, kept_clashes, prose, with_clashes
+from tests.support.mishaps import losing_workers
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, quality int, toxic int"
@@ -77,5 +78,21 @@ def test_a_whole_run_equals_its_stages(spark, corpus, outputs):
     assert corpus_pipeline.run(spark, corpus).orderBy("doc_id").collect() == outputs[-1]
 
 
+def test_lost_workers_change_nothing(spark, corpus, outputs):
+    with losing_workers(spark):
+        assert corpus_pipeline.run(spark, corpus).orderBy("doc_id").collect() == outputs[-1]
+
+
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_texts_that_share_an_id_are_drawn_and_placed_one_by_one(spark, hot_id):
+    rng = random.Random(2)
+    docs = frame(spark, [(hot_id, prose(rng, 10), "en", "src0", 0) for _ in range(100)], DOCUMENTS)
+    assert corpus_pipeline.mix(spark, docs, "").count() == 80
+    first, second = (
+        corpus_pipeline.shard(spark, docs.repartition(tasks), "").collect() for tasks in (1, 7)
+    )
+    assert set(first) == set(second)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path)).collect() == []
