@@ -5,12 +5,13 @@ its exact service charge, and checked by its other facts. Listings that say the
 are first reduced to one profile. Profiles are then compared only with those at the same door, of
 nearly the same size or with the same charge. Descriptions are not read: a rewritten one says
 nothing either way.
+
+A large development does not make the work quadratic. A number that many ids share is taken for a
+building's, and crowds of equal flats are found by counting, before anything is compared.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from rooftree.functions import addresses
 from rooftree.functions.binding import pinned
 from rooftree.functions.listings import date_listed, kind_of_home, plain_label, postcode
 from rooftree.operators.graph import connected_components
-from rooftree.operators.joins import splittable
+from rooftree.operators.joins import broadcast_if_small, splittable
 from rooftree.plans.staging import RECENCY, latest_landed
 from rooftree.workspace import materialize
 
@@ -31,12 +32,17 @@ LEASE_LEEWAY_YEARS = 1
 # Alike ids without door numbers are equal flats, not one home, if they and the numbered homes that
 # they fit are more than this.
 MAX_ALIKE_WITHOUT_DOORS = 5
+# A number that more ids than this share is a building's, and does not say which home is meant.
+MAX_IDS_AT_A_DOOR = 20
 # Without door numbers on both sides, so many of the six facts must agree and none may differ.
 MIN_FACTS_WITHOUT_DOORS = 4
 
 _PRICE_STEPS = 8
 _READ = ["price", "property_type", "bedrooms", "bathrooms", "tenure_type", "lease_length_years"]
 _DETAILS = ["doors", "size", "charge"]
+_EXACT_FACTS = ["kind", "tenure", "bedrooms", "bathrooms"]
+_FACTS = ["price_step", "lease", *_EXACT_FACTS]
+_PROFILE = ["postcode", "street", *_DETAILS, *_FACTS]
 _SHOWN = ["address", "estate_agent"]
 
 
@@ -53,10 +59,8 @@ def same_homes(listings: DataFrame) -> DataFrame:
     homes is matched with none of them. The addresses and their similarity let a person check the
     match.
     """
-    clues = materialize(_clues(listings))
-    profiles = materialize(
-        clues.groupBy("profile").agg(F.min("id").alias("node"), F.count("*").alias("n_ids"))
-    )
+    clues = _clues(listings)
+    profiles = materialize(_profiles(clues))
     homes = _homes(profiles, materialize(_compatible(profiles)))
     members = materialize(
         clues.join(splittable(homes), "profile").select(
@@ -82,12 +86,27 @@ def _clues(listings: DataFrame) -> DataFrame:
         # The site gives no bedrooms for a studio and for a home whose agent left the count out.
         "bedrooms": F.nullifzero("bedrooms"),
     }
-    profile = F.struct("postcode", "street", *_DETAILS, "bathrooms", *facts)
-    return (
+    stated = materialize(
         latest_landed(listings, "outcode", "incode", *_READ, *_SHOWN)
         .withColumns({"postcode": plain_postcode(), **facts})
         .join(_details(listings), ["id", "postcode"])
-        .select("id", profile.alias("profile"), *_SHOWN)
+        .select("id", *_PROFILE, *_SHOWN)
+    )
+    return (
+        _with_buildings_as_streets(stated)
+        .dropna(how="all", subset=_DETAILS)
+        .select("id", F.struct(*_PROFILE).alias("profile"), *_SHOWN)
+    )
+
+
+def _with_buildings_as_streets(stated: DataFrame) -> DataFrame:
+    """Make a building's number part of the `street`, which leaves its homes without `doors`."""
+    address = ["postcode", "street", "doors"]
+    n_ids = stated.dropna(subset="doors").groupBy(address).count()
+    buildings = broadcast_if_small(n_ids.where(F.col("count") > MAX_IDS_AT_A_DOOR))
+    number = F.when(F.isnotnull("count"), F.col("doors"))
+    return stated.join(buildings, address, "left").withColumns(
+        {"street": F.concat_ws(" ", number, "street"), "doors": F.nullif("doors", number)}
     )
 
 
@@ -121,7 +140,6 @@ def _details(listings: DataFrame) -> DataFrame:
         .groupBy("id", "postcode")
         .agg(F.min("usual")["street"].alias("street"), *map(last_stated, _DETAILS))
         .dropna(subset="street")
-        .dropna(how="all", subset=_DETAILS)
     )
 
 
@@ -141,40 +159,81 @@ def _usual_spellings(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _compatible(profiles: DataFrame) -> DataFrame:
-    """Pairs of profiles that may be one home, where `target` states all that `source` does.
+def _profiles(clues: DataFrame) -> DataFrame:
+    """Each `profile` with its least id as `node`, its `n_ids`, and whether it is `crowded`.
 
-    They are `peers` if both state the same of doors and size. A profile looks in the block of what
-    it states, and is filed under every block in which it should be found.
+    Profiles without doors are sorted into cells so narrow that any two in a cell are compatible. A
+    cell with too many ids is therefore a crowd.
     """
-    doors, size = F.col("doors"), F.floor(F.log(F.col("size")) / (2 * math.log(SIZE_LEEWAY)))
+    profile = F.col("profile")
+    n_facts = sum(profile[fact].isNotNull().cast("int") for fact in _FACTS)
+    cell = F.struct(
+        *(profile[name].alias(name) for name in ("postcode", "street", *_EXACT_FACTS)),
+        F.floor(profile["price_step"] / (_PRICE_STEPS + 1)).alias("price"),
+        F.floor(profile["lease"] / (LEASE_LEEWAY_YEARS + 1)).alias("lease"),
+        F.floor(F.log(SIZE_LEEWAY, profile["size"])).alias("size"),
+        F.when(profile["size"].isNull(), profile["charge"]).alias("charge"),
+    )
+    in_a_cell = profile["doors"].isNull() & (n_facts >= MIN_FACTS_WITHOUT_DOORS)
+    clues = clues.withColumn("cell", F.when(in_a_cell, cell))
+    crowds = clues.where(in_a_cell).groupBy("cell").count()
+    crowds = broadcast_if_small(crowds.where(F.col("count") > MAX_ALIKE_WITHOUT_DOORS))
+    return (
+        clues.join(crowds, "cell", "left")
+        .groupBy("profile", F.isnotnull("count").alias("crowded"))
+        .agg(F.min("id").alias("node"), F.count("*").alias("n_ids"))
+    )
+
+
+def _candidates(profiles: DataFrame) -> DataFrame:
+    """The pairs of an `own` and an `other` profile that are worth comparing.
 
-    def block(**parts: Column) -> Column:
-        names = (*_DETAILS, "rooms")
+    A profile is filed under each block of what it states, and looks in every block where a match
+    could be filed. One in a crowd looks only for those without doors that it would draw into the
+    crowd, so two crowded profiles never meet, and a cell holds only a few of the others.
+    """
+
+    def block(**parts: Column | None) -> Column:
+        names = (*_DETAILS, "rooms", "lease")
         return F.struct(*(F.lit(parts.get(name)).cast("string").alias(name) for name in names))
 
-    sizes, rooms, charge = [size + step for step in (-1, 0, 1)], F.col("bedrooms"), F.col("charge")
+    def each_of(blocks: Column) -> Column:
+        return F.explode(F.array_distinct(F.array_compact(blocks))).alias("block")
+
+    doors, charge, rooms, years = map(F.col, ("doors", "charge", "bedrooms", "lease"))
+    size = F.floor(F.log(SIZE_LEEWAY**2, "size"))
+    sizes, unstated = [size + step for step in (-1, 0, 1)], F.lit("unstated")
+    leases = [years + step for step in range(-LEASE_LEEWAY_YEARS, LEASE_LEEWAY_YEARS + 1)]
+    leases.append(F.when(years.isNotNull(), unstated))
+    of_like_size = (block(size=near, rooms=rooms, lease=term) for near in sizes for term in leases)
     sought = (
-        F.when(doors.isNotNull(), block(doors=doors, size=size))
-        .when(size.isNotNull(), block(size=size, rooms=rooms))
-        .otherwise(block(charge=charge))
+        F.when(doors.isNotNull(), F.array(*(block(doors=doors, size=near) for near in sizes)))
+        .when(size.isNotNull(), F.array(*of_like_size))
+        .otherwise(F.array(*(block(charge=charge, lease=term) for term in leases)))
     )
-    filed = F.array(
-        F.when(doors.isNotNull(), block(doors=doors)),
-        *(F.when(doors.isNotNull(), block(doors=doors, size=near)) for near in sizes),
-        *(F.when(size.isNotNull(), block(size=near, rooms=rooms)) for near in sizes),
-        *(F.when(size.isNotNull(), block(size=near)) for near in sizes),
-        F.when(charge.isNotNull(), block(charge=charge)),
-    )
-    rows = profiles.select("node", "profile.*")
-    seekers = rows.select("postcode", "street", sought.alias("block"), F.struct("*").alias("own"))
-    found = rows.select(
-        "postcode",
-        "street",
-        F.struct("*").alias("other"),
-        F.explode(F.array_distinct(F.array_compact(filed))).alias("block"),
+    filed = [F.when(doors.isNotNull(), block(doors=doors, size=own)) for own in (size, None)]
+    for term in (F.coalesce(years.cast("string"), unstated), None):
+        filed += [
+            F.when(size.isNotNull(), block(size=size, rooms=rooms, lease=term)),
+            F.when(size.isNotNull(), block(size=size, lease=term)),
+            F.when(charge.isNotNull(), block(charge=charge, lease=term)),
+        ]
+
+    rows, place = profiles.select("node", "crowded", "profile.*"), ["postcode", "street", "crowded"]
+    seekers = rows.select(*place, F.struct("*").alias("own"), each_of(sought))
+    may_join_a_crowd = doors.isNull() & ~F.col("crowded")
+    seen_by = F.explode(F.array_distinct(F.array(F.lit(False), may_join_a_crowd)))
+    found = rows.withColumn("crowded", seen_by).select(
+        *place, F.struct("*").alias("other"), each_of(F.array(*filed))
     )
+    return seekers.join(found, [*place, "block"]).where("own.node != other.node")
+
+
+def _compatible(profiles: DataFrame) -> DataFrame:
+    """Pairs of profiles that may be one home, where `target` states all that `source` does.
 
+    They are `peers` if both state the same of doors and size.
+    """
     n_agreeing, n_differing = _tally()
     smaller, larger = F.least(*_both("size")), F.greatest(*_both("size"))
     is_too_large = larger > F.greatest(smaller * SIZE_LEEWAY, smaller + 1)
@@ -188,8 +247,7 @@ def _compatible(profiles: DataFrame) -> DataFrame:
         F.array(F.isnull(f"{side}.doors"), F.isnull(f"{side}.size")) for side in ("own", "other")
     )
     return (
-        seekers.join(found, ["postcode", "street", "block"])
-        .where("own.node != other.node")
+        _candidates(profiles)
         .where(~is_too_large.eqNullSafe(True) & is_convincing)
         .select(
             F.col("own.node").alias("source"),
@@ -236,13 +294,13 @@ def _attached(grouped: DataFrame, fits: DataFrame, targets: DataFrame) -> DataFr
     doorless = F.sum(F.when(F.isnull("profile.doors"), F.col("n_ids")))
     is_crowd = F.col("n_doorless") + F.zeroifnull("n_fits") > MAX_ALIKE_WITHOUT_DOORS
     home = (
-        F.when(is_crowd | F.col("fits_a_crowd"), None)
+        F.when(is_crowd | F.col("crowded") | F.col("fits_a_crowd"), None)
         .when(F.col("n_fits") == 1, F.col("fit"))
         .otherwise(F.col("group"))
     )
     homes = (
         grouped.groupBy("group")
-        .agg(doorless.alias("n_doorless"))
+        .agg(doorless.alias("n_doorless"), F.bool_or("crowded").alias("crowded"))
         .join(fitting, "group", "left")
         .select("group", home.alias("home"))
     )
@@ -258,7 +316,7 @@ def _tally() -> tuple[Column, Column]:
     verdicts = [
         F.abs(F.try_subtract(*_both("price_step"))) <= _PRICE_STEPS,
         F.abs(F.try_subtract(*_both("lease"))) <= LEASE_LEEWAY_YEARS,
-        *(own == other for own, other in map(_both, ["kind", "tenure", "bedrooms", "bathrooms"])),
+        *(own == other for own, other in map(_both, _EXACT_FACTS)),
     ]
 
     def count(wanted: bool) -> Column:

@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 
+from rooftree.matching import fuzzy
 from rooftree.matching.arrivals import homes_of_arrivals
 from rooftree.matching.fuzzy import same_homes
 from rooftree.matching.relistings import home_groups
@@ -72,6 +73,28 @@ def test_equal_flats_stay_apart_while_remeasured_homes_match_despite_an_unlike_n
     assert_same_rows(same_homes(rows).select("id", "home_id"), [(3, 2), (5, 4)])
 
 
+def test_flats_that_share_the_number_of_their_building_stay_apart():
+    rows = listings(
+        listing(1, address="1 Heron Way", size_sqm=140.0),
+        listing(2, address="1, HERON WAY", size_sqm=142.0),
+        listing(3, address="2 Heron Way", size_sqm=140.0),
+        *(listing(id, address="1 Heron Way", price=400_000 + 999 * id) for id in range(100, 200)),
+    )
+    assert_same_rows(same_homes(rows).select("id", "home_id", "matched_on"), [(2, 1, "size")])
+
+
+def test_a_crowd_is_not_compared_with_itself_and_still_draws_in_its_neighbours():
+    def studio(id, size):
+        facts = {"size_sqm": size, "bedrooms": 0.0, "service_charge": float(id)}
+        return listing(id, address="Heron Tower", **facts)
+
+    crowd = [studio(id, 65.0) for id in range(1000, 2000)]
+    beside_it = [listing(id, address="Heron Tower", size_sqm=67.0) for id in (1, 2)]
+    rows = listings(*crowd, *beside_it, studio(3, 90.0), studio(4, 91.0))
+    assert_same_rows(same_homes(rows).select("id", "home_id"), [(4, 3)])
+    assert fuzzy._candidates(fuzzy._profiles(fuzzy._clues(rows))).count() < 2 * len(crowd)
+
+
 def test_earlier_sightings_supply_spellings_and_details():
     rows = listings(
         listing(1, address="14 Kingfisher Road"),
