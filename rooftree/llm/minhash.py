@@ -12,17 +12,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.llm.characters import pieces, scramble
-from rooftree.llm.shingles import Bags, Rarity, common_shingles, shingle_bags
+from rooftree.llm.frequencies import map_with_frequencies, packed, unpacked
+from rooftree.llm.shingles import Bags, rarity, shingle_bags
 from rooftree.llm.sieve import rows_among, rows_not_among
 from rooftree.llm.tiles import block_count, merge_classes, tiles_of
 from rooftree.llm.weighted_sets import consistent_samples, similarities
@@ -34,6 +33,9 @@ from rooftree.workspace import Store, materialize, scratch_tables
 # Rounding must not turn away a pair that lies exactly on the threshold.
 _SLACK = 1e-9
 
+# A row takes so much room in a lot besides its text, mostly for its signature.
+_ROW_BYTES = 256
+
 _TEXT_KEY = ["node", "version"]
 
 
@@ -42,16 +44,16 @@ class MinHash:
     """When texts are near duplicates, and how they are searched for.
 
     A pair of similarity `s` shares no bucket with probability `(1 - s^band_size)^n_bands`: 7 in
-    100,000 at the default threshold. `max_common` sets the floor of the document frequencies (see
-    `shingles`). A block holds about `block_bytes` of text or `block_texts` texts, whichever is
-    less.
+    100,000 at the default threshold. Shingles are counted in lots of about `lot_bytes` of text (see
+    `frequencies`), which changes no result. A block holds about `block_bytes` of text or
+    `block_texts` texts, whichever is less.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     n_bands: int = 24
     band_size: int = 5
-    max_common: int = 2**19
+    lot_bytes: int = 2**23
     block_bytes: int = 2**22
     block_texts: int = 2**10
 
@@ -72,18 +74,19 @@ def text_classes(
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(doc_id).alias("id"), or_empty(text).alias("text")).dropna()
-    rarity = spark.sparkContext.broadcast(
-        common_shingles(texts, settings.shingle_words, settings.max_common)
-    )
+    room = F.zeroifnull(F.sum(F.octet_length("text") + _ROW_BYTES))
+    n_docs, n_bytes = texts.agg(F.count("*"), room).first()
     with scratch_tables(spark, "minhash") as store:
-        signed = store(_signed(texts, rarity, settings))
+        texts = _counted(texts, store)
+        signed = store(_signed(texts, n_docs, n_bytes // settings.lot_bytes + 1, settings))
         equal_texts = signed.groupBy("digest", "version", "room", "buckets")
         originals = store(equal_texts.agg(F.min("id").alias("node")))
         members = signed.join(originals, "digest")
         copies = members.select(F.col("node").alias("source"), F.col("id").alias("target"))
 
         seats = store(_seats(originals, settings))
-        classes = _verified_classes(texts, seats, copies, rarity, settings, store)
+        suspects = store(_suspects(texts, signed, seats))
+        classes = _verified_classes(suspects, seats, copies, n_docs, settings, store)
         ids = signed.select(F.col("id").alias("node")).distinct()
         class_id = F.coalesce("component", "node")
         return materialize(
@@ -114,36 +117,49 @@ def drop_near_duplicates(
     return kept.union(winners.select("row.*"))
 
 
-def _signed(texts: DataFrame, rarity: Broadcast, settings: MinHash) -> DataFrame:
+def _counted(texts: DataFrame, store: Store) -> DataFrame:
+    """Each `id` and `text` once, with its `count`. Only the texts of repeated ids are shuffled."""
+    repeated = store(texts.groupBy("id").count().where(F.col("count") > 1).select("id"))
+    once = texts.withColumn("count", F.lit(1))
+    if repeated.isEmpty():
+        return once
+    again = rows_among(texts, F.col("id"), repeated).groupBy("id", "text").count()
+    return rows_not_among(once, F.col("id"), repeated).unionByName(again)
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256))
+
+
+def _signed(texts: DataFrame, n_docs: int, n_lots: int, settings: MinHash) -> DataFrame:
     """Per row, the `digest` of its text, the `room` it takes in a block, and its `buckets`.
 
     The short hash `version` tells apart the texts of one id, so that they need not travel together.
+    The `frequencies` of its shingles are kept for the verification.
     """
     n_bands, band_size = settings.n_bands, settings.band_size
     width, n_samples = settings.shingle_words, n_bands * band_size
 
-    def of_piece(piece: pa.Array, weights: Rarity) -> pa.Array:
-        bags = shingle_bags(piece, width)
-        samples = consistent_samples(bags, bags.counts * weights.of(bags.shingles), n_samples)
-        worded = np.bincount(bags.owners, minlength=len(piece)) > 0
-        bands = scramble(samples[worded]).reshape(-1, band_size).sum(axis=1)
-        bounds = np.concatenate([[0], np.cumsum(worded * n_bands)])
-        return pa.ListArray.from_arrays(bounds, bands.view(np.int64))
-
-    @F.arrow_udf("array<long>")
-    def buckets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        weights = Rarity(*rarity.value)
-        for batch in batches:
-            yield pa.concat_arrays([of_piece(piece, weights) for piece in pieces(batch)])
+    def sign(rows: pa.Table, bags: Bags, frequencies: np.ndarray) -> pa.Table:
+        samples = consistent_samples(bags, bags.counts * rarity(frequencies, n_docs), n_samples)
+        sizes = np.bincount(bags.owners, minlength=len(rows))
+        bands = scramble(samples[sizes > 0]).reshape(-1, band_size).sum(axis=1)
+        bounds = np.append(0, np.cumsum((sizes > 0) * n_bands))
+        return (
+            rows.select(["id", "digest", "version", "room"])
+            .append_column("buckets", pa.ListArray.from_arrays(bounds, bands.view(np.int64)))
+            .append_column("frequencies", packed(frequencies, np.append(0, np.cumsum(sizes))))
+        )
 
     room = F.greatest(F.octet_length("text"), F.lit(settings.block_bytes // settings.block_texts))
-    return texts.select(
-        "id",
-        F.unhex(F.sha2("text", 256)).alias("digest"),
-        F.hash("text").alias("version"),
-        room.alias("room"),
-        buckets("text").alias("buckets"),
+    texts = texts.withColumns(
+        {"digest": _digest(), "version": F.hash("text"), "room": room.cast("long")}
     )
+    schema = (
+        f"id {texts.schema['id'].dataType.simpleString()}, digest binary, version int, room long, "
+        "buckets array<long>, frequencies binary"
+    )
+    return map_with_frequencies(texts, width, n_lots, sign, schema)
 
 
 def _seats(originals: DataFrame, settings: MinHash) -> DataFrame:
@@ -162,21 +178,25 @@ def _seats(originals: DataFrame, settings: MinHash) -> DataFrame:
     return seats.join(buckets, "bucket")
 
 
+def _suspects(texts: DataFrame, signed: DataFrame, seats: DataFrame) -> DataFrame:
+    """Each `text` of the nodes that have a seat, with the `frequencies` of its shingles."""
+    suspects = rows_among(texts, F.col("id"), seats.select("node").distinct())
+    suspects = suspects.withColumn("digest", _digest()).join(signed, ["id", "digest"])
+    return suspects.select(F.col("id").alias("node"), "version", "text", "frequencies")
+
+
 def _verified_classes(
-    texts: DataFrame,
+    suspects: DataFrame,
     seats: DataFrame,
     copies: DataFrame,
-    rarity: Broadcast,
+    n_docs: int,
     settings: MinHash,
     store: Store,
 ) -> DataFrame:
     """The connected components of the `copies` and of all verified links within buckets."""
-    suspects = rows_among(texts, F.col("id"), seats.select("node").distinct())
-    suspects = suspects.select(F.col("id").alias("node"), F.hash("text").alias("version"), "text")
-    suspects = store(suspects.distinct())
 
     def links(tiled: DataFrame) -> DataFrame:
-        return _verify(tiled.distinct().join(suspects, _TEXT_KEY), rarity, settings)
+        return _verify(tiled.distinct().join(suspects, _TEXT_KEY), n_docs, settings)
 
     block = F.pmod(F.xxhash64("bucket", *_TEXT_KEY), "n_blocks")
     blocks = seats.select(*_TEXT_KEY, "bucket", block.alias("low"), block.alias("high"))
@@ -211,17 +231,15 @@ def _tiles_across_classes(seats: DataFrame, classes: DataFrame, settings: MinHas
     return tiled.where(F.col("low") < F.col("high")).drop("in_low")
 
 
-def _verify(tiled: DataFrame, rarity: Broadcast, settings: MinHash) -> DataFrame:
+def _verify(tiled: DataFrame, n_docs: int, settings: MinHash) -> DataFrame:
     """Edges that connect, within each tile, exactly the nodes that similar texts connect."""
     width, threshold = settings.shingle_words, settings.threshold
-    loaded = []
 
     def forest(tile: pa.Table) -> pa.Table:
-        if not loaded:
-            loaded.append(Rarity(*rarity.value))
         tile = tile.sort_by("node")
         bags = Bags.joined([shingle_bags(piece, width) for piece in pieces(tile["text"])])
-        similar = similarities(bags, loaded[0].of(bags.shingles)) >= threshold - _SLACK
+        weights = rarity(unpacked(tile["frequencies"]), n_docs)
+        similar = similarities(bags, weights) >= threshold - _SLACK
         leaders = np.arange(len(tile))
         merge_classes(leaders, *np.nonzero(np.triu(similar, 1)))
         edges = pa.table({"source": tile["node"].take(leaders), "target": tile["node"]})

@@ -1,29 +1,19 @@
 """TF-IDF weights of word shingles.
 
-A shingle weighs its count in the text times `1 + ln(documents / documents that hold it)`. All
-shingles below a floor frequency count as equally rare, for two reasons. A typo, which no other text
-shares, would otherwise outweigh what a group of copies has in common. And only a bounded number of
-shingles can lie above the floor, so their exact frequencies can be broadcast whatever the size of
-the corpus, and the shingles themselves are never shuffled.
+A shingle weighs its count in the text times `1 + ln(documents / documents that hold it)`, with the
+exact frequency of every shingle at any size of the corpus (see `frequencies`).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rooftree.llm.characters import DIGIT, Characters, HashIndex, count_per_text, pieces, scramble
-from rooftree.workspace import materialize
-
-# Frequencies are first counted in chunks so large that a shingle at the floor occurs this often.
-_FLOORS_PER_CHUNK = 8
-_BYTES_PER_SHINGLE = 6
+from rooftree.llm.characters import DIGIT, Characters, count_per_text, scramble
 
 
 @dataclass(frozen=True)
@@ -67,92 +57,6 @@ def shingle_bags(texts: pa.Array, width: int) -> Bags:
     return Bags(len(texts), *count_per_text(owners[opens], scramble(sums[places[opens]])))
 
 
-class Rarity:
-    """Inverse document frequencies, scaled so that a shingle at or below the floor has 1."""
-
-    def __init__(self, common: np.ndarray, weights: np.ndarray):
-        self._index, self._weights = HashIndex(common), np.append(weights, 1.0)
-
-    def of(self, shingles: np.ndarray) -> np.ndarray:
-        """The weight of one occurrence of each shingle."""
-        return self._weights[self._index.find(shingles)]
-
-
-def common_shingles(texts: DataFrame, width: int, max_common: int) -> tuple[np.ndarray, np.ndarray]:
-    """The arguments of `Rarity`, from every `text`.
-
-    The floor is one in `max_common` of all pairs of a document and a shingle, and one document at
-    least, so fewer than `max_common` shingles lie above it. One scan finds a superset of them, and
-    a second counts those exactly. The result does not depend on how the rows are partitioned.
-    """
-    n_docs, n_bytes = texts.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
-    chunk_size = _FLOORS_PER_CHUNK * max_common
-    texts = texts.select("text")
-    # Tasks over small files would never fill a chunk.
-    filled = texts.coalesce(max(n_bytes // (chunk_size * _BYTES_PER_SHINGLE), 1))
-    suspects, floor = _possibly_common(filled, width, max_common, chunk_size)
-
-    counts = _document_counts(texts, width, suspects).where(F.col("n") > floor).toArrow()
-    common = counts["shingle"].to_numpy().view(np.uint64)
-    order = np.argsort(common)
-    rarest = 1 + math.log(max(n_docs / floor, 1))
-    return common[order], (1 + np.log(n_docs / counts["n"].to_numpy()[order])) / rarest
-
-
-def _shingles_in(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
-    for batch in batches:
-        for piece in pieces(batch["text"]):
-            yield shingle_bags(piece, width).shingles
-
-
-def _possibly_common(
-    texts: DataFrame, width: int, max_common: int, chunk_size: int
-) -> tuple[np.ndarray, float]:
-    """Fewer than `2 x max_common` sorted shingles that include all above the floor, and the floor.
-
-    Each chunk reports by how much a shingle exceeds half the floor's rate there, which few do. A
-    shingle above the floor is left with more than half the floor in all (after Misra and Gries,
-    1982).
-    """
-
-    def excesses(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        chunk = np.concatenate(held)
-        held.clear()
-        chunk.sort()
-        allowance = len(chunk) / (2 * max_common)
-        repeats = int(allowance)
-        shingles = np.unique(chunk[repeats:][chunk[repeats:] == chunk[: len(chunk) - repeats]])
-        counts = np.searchsorted(chunk, shingles, "right") - np.searchsorted(chunk, shingles)
-        yield pa.record_batch({"shingle": shingles.view(np.int64), "n": counts - allowance})
-        yield pa.record_batch({"shingle": pa.nulls(1, pa.int64()), "n": [allowance]})
-
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for shingles in _shingles_in(batches, width):
-            held.append(shingles)
-            if sum(map(len, held)) >= 2 * chunk_size:
-                yield from excesses([held.pop() for _ in range((len(held) + 1) // 2)])
-        if held:
-            yield from excesses(held)
-
-    reports = texts.mapInArrow(report, "shingle long, n double")
-    totals = materialize(reports.groupBy("shingle").agg(F.sum("n").alias("n")))
-    # The row without a shingle sums the allowances.
-    half_floor = totals.where(F.col("shingle").isNull()).agg(F.sum("n")).first()[0] or 0.0
-    suspects = totals.dropna().where(F.col("n") > half_floor).select("shingle").toArrow()
-    return np.sort(suspects["shingle"].to_numpy().view(np.uint64)), max(2 * half_floor, 1.0)
-
-
-def _document_counts(texts: DataFrame, width: int, suspects: np.ndarray) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(suspects)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, counts = HashIndex(shared.value), np.zeros(len(shared.value), np.int64)
-        for shingles in _shingles_in(batches, width):
-            places = index.find(shingles)
-            np.add.at(counts, places[places >= 0], 1)
-        seen = counts > 0
-        yield pa.record_batch({"shingle": shared.value[seen].view(np.int64), "n": counts[seen]})
-
-    partial = texts.mapInArrow(count, "shingle long, n long")
-    return partial.groupBy("shingle").agg(F.sum("n").alias("n"))
+def rarity(frequencies: np.ndarray, n_docs: int) -> np.ndarray:
+    """The weight of one occurrence of each shingle, scaled to 1 for that of a single document."""
+    return 1 - np.log(frequencies) / (1 + math.log(n_docs))

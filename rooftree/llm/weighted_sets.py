@@ -17,23 +17,28 @@ def consistent_samples(bags: Bags, weights: np.ndarray, n_samples: int) -> np.nd
     text without shingles gets zeros.
 
     Among shingles of weight 1, which most are, the one with the least hash always has the least
-    cost (see `_draw`). Only that one and the shingles of other weights need the logarithms.
+    cost (see `_draw`), and a lighter shingle can only undercut it with a lesser hash still. Only
+    these and the heavier shingles need the logarithms.
     """
     plain = weights == 1
     plain_shingles, other_shingles = bags.shingles[plain], bags.shingles[~plain]
     plain_starts = run_starts(bags.owners[plain])
-    owners = np.concatenate([bags.owners[plain][plain_starts], bags.owners[~plain]])
-    order = np.argsort(owners, kind="stable")
-    owners = owners[order]
-    log_weights = np.concatenate([np.zeros(len(plain_starts)), np.log(weights[~plain])])[order]
-    starts = run_starts(owners)
-    sizes = np.diff(starts, append=len(owners))
+    plain_owners, other_owners = bags.owners[plain][plain_starts], bags.owners[~plain]
+    other_logs, heavy = np.log(weights[~plain]), weights[~plain] > 1
+    least = np.full(bags.n_texts, 2**64 - 1, np.uint64)
 
     samples = np.zeros((n_samples, bags.n_texts), np.uint64)
     for sample, factor in zip(samples, scramble(~np.arange(n_samples)) | 1, strict=True):
-        least = np.minimum.reduceat(plain_shingles * factor, plain_starts)
-        hashes = np.concatenate([least, other_shingles * factor])[order]
+        least[plain_owners] = np.minimum.reduceat(plain_shingles * factor, plain_starts)
+        others = other_shingles * factor
+        rivals = np.flatnonzero(heavy | (others <= least[other_owners]))
+        owners = np.concatenate([plain_owners, other_owners[rivals]])
+        order = np.argsort(owners, kind="stable")
+        owners, hashes = owners[order], np.concatenate([least[plain_owners], others[rivals]])[order]
+        log_weights = np.concatenate([np.zeros(len(plain_owners)), other_logs[rivals]])[order]
         costs, steps = _draw(hashes, log_weights)
+        starts = run_starts(owners)
+        sizes = np.diff(starts, append=len(owners))
         winners = np.flatnonzero(costs == np.repeat(np.minimum.reduceat(costs, starts), sizes))
         sample[owners[winners]] = hashes[winners] ^ scramble(steps[winners].astype(np.int64))
     return samples.T

@@ -13,20 +13,20 @@ import pytest
 
 from rooftree.llm import minhash
 from rooftree.llm.characters import scramble
+from rooftree.llm.frequencies import unpacked
 from rooftree.llm.minhash import MinHash, drop_near_duplicates, text_classes
-from rooftree.llm.shingles import Bags, Rarity, common_shingles, shingle_bags
+from rooftree.llm.shingles import Bags, rarity, shingle_bags
 from rooftree.llm.weighted_sets import consistent_samples, similarities
 from tests.llm.support import edited, frame, kept_clashes, least_reachable, prose, with_clashes
 
 
-def tf_idf(texts: list[str], max_common: int) -> list[dict]:
+def tf_idf(texts: list[str]) -> list[dict]:
     bags = []
     for words in map(str.split, texts):
         bags.append(Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))))
     frequency = Counter(shingle for bag in bags for shingle in bag)
-    floor = max(frequency.total() / max_common, 1)
     return [
-        {s: count * (1 + log(len(texts) / max(frequency[s], floor))) for s, count in bag.items()}
+        {s: count * (1 + log(len(texts) / frequency[s])) for s, count in bag.items()}
         for bag in bags
     ]
 
@@ -37,7 +37,7 @@ def jaccard(left: dict, right: dict) -> float:
 
 
 def by_hand(texts: list[str], settings: MinHash) -> dict[int, int]:
-    weights = tf_idf(texts, settings.max_common)
+    weights = tf_idf(texts)
     pairs = combinations(range(len(texts)), 2)
     links = [(a, b) for a, b in pairs if jaccard(weights[a], weights[b]) >= settings.threshold]
     return least_reachable(range(len(texts)), links)
@@ -74,17 +74,34 @@ def test_samples_agree_as_often_as_the_weighted_similarity_says():
         assert (samples[a] == samples[b]).mean() == pytest.approx(expected, abs=0.025)
 
 
-@pytest.mark.parametrize("max_common", [2**19, 1500, 300])
-def test_weights_and_similarities_are_exact_at_any_floor(spark, max_common):
+@pytest.mark.parametrize("n_lots", [1, 7, 300])
+def test_weights_and_similarities_are_exact_in_any_number_of_lots(spark, n_lots):
     texts = families(2, 20)
-    common = common_shingles(frame(spark, enumerate(texts)), 5, max_common)
-    assert 0 < len(common[0]) < max_common
-    bags = shingle_bags(pa.array(texts), 5)
-    found = similarities(bags, Rarity(*common).of(bags.shingles))
-    expected = [jaccard(*pair) for pair in combinations(tf_idf(texts, max_common), 2)]
+    rows = frame(spark, [*enumerate(texts), *[(0, texts[0])] * 3], "id long, text string")
+    n_docs = len(texts) + 3
+    signed = minhash._signed(rows.groupBy("id", "text").count(), n_docs, n_lots, MinHash())
+    frequencies = unpacked(signed.toArrow().sort_by("id")["frequencies"])
+    found = similarities(shingle_bags(pa.array(texts), 5), rarity(frequencies, n_docs))
+    expected = [jaccard(*pair) for pair in combinations(tf_idf(texts + texts[:1] * 3)[:-3], 2)]
     assert found[np.triu_indices(len(texts), 1)] == pytest.approx(expected)
 
 
+def test_rare_footers_keep_their_lesser_weight_beside_millions_of_other_shingles(spark):
+    rng = random.Random(8)
+    body, footers = prose(rng, 704), [prose(rng, 100), prose(rng, 100)]
+    texts = [f"{body} {footer}" for footer in footers]
+    texts += [f"{prose(rng, 100)} {footer}" for footer in footers * 3]
+    # Runs of numbers, made up for the test, share no shingle with any other text.
+    filler = [" ".join(map(str, range(n * 10**5, (n + 1) * 10**5))) for n in range(22)]
+    expected = by_hand(texts + [text[:100] for text in filler], MinHash())
+    assert expected[1] == 0
+    assert classes(spark, texts + filler, MinHash()) == expected
+
+
+def test_texts_without_any_shingle(spark):
+    assert classes(spark, ["", "?!", "?!"], MinHash(lot_bytes=100)) == {0: 0, 1: 1, 2: 1}
+
+
 def test_classes_equal_brute_force(spark):
     texts = families(3, 80)
     expected = by_hand(texts, MinHash())
