@@ -39,8 +39,8 @@ class Propagation:
     """How reputation spreads, and how much of it blocks a host.
 
     Scores are measured in seeds: each seed puts in 1, so they do not shrink as the graph grows.
-    `damping` is the share that a host passes on. The walk ends when less than `tolerance` of all
-    that the seeds put in is still under way.
+    `damping` is the share that a host passes on. The walk ends when all its further steps together
+    could add at most `tolerance` of `min_distrust` to the scores, however many seeds there are.
     """
 
     damping: float = 0.85
@@ -51,6 +51,11 @@ class Propagation:
         if not (0 <= self.damping < 1 and self.tolerance > 0):
             raise ValueError("damping must lie in [0, 1) and tolerance above 0")
 
+    def is_settled(self, under_way: float) -> bool:
+        """Whether what has just arrived can pass on too little to matter, in all later steps."""
+        bar = self.min_distrust if 0 < self.min_distrust < 1 else 1
+        return under_way * self.damping / (1 - self.damping) <= self.tolerance * bar
+
 
 def host_of(url: Column | str) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A to Z in lower case; else empty."""
@@ -154,7 +159,7 @@ def personalised_pagerank(
             degrees = splittable(links.groupBy("source").count())
             share = (propagation.damping / F.col("count")).alias("share")
             steps = store(links.join(degrees, "source").select("source", "target", share))
-            while masses[-1] > propagation.tolerance * masses[0]:
+            while not propagation.is_settled(masses[-1]):
                 passed = arrivals[-1].join(steps, F.col("host") == F.col("source"))
                 arrived = passed.groupBy(F.col("target").alias("host")).agg(
                     F.sum(F.col("rank") * F.col("share")).alias("rank")
