@@ -26,6 +26,7 @@ from rooftree.llm.characters import (
     HashIndex,
     counting_up,
     pieces,
+    run_starts,
     scramble,
 )
 from rooftree.llm.columns import with_fields
@@ -40,18 +41,24 @@ _PREDICTION = "lang_pred string, score double"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`costs[language, term]` for the sorted hashes `terms`. The commonest language comes first."""
+    """The cost of each term in the languages that have it. The commonest language comes first.
+
+    `terms` are sorted hashes. The entries of term `t` lie from `bounds[t]` to `bounds[t + 1]` in
+    `holders`, the numbers of its languages, and in `costs`. Any other language pays `penalty`.
+    """
 
     languages: tuple[str, ...]
     terms: np.ndarray
+    bounds: np.ndarray
+    holders: np.ndarray
     costs: np.ndarray
+    penalty: float
     longest_gram: int
 
 
 def train_language_model(
     docs: DataFrame,
     max_training_docs: int = 20_000,
-    max_costs: int = 8_000_000,
     longest_gram: int = 5,
     penalty: float = 7.0,
     doc_id: str = "doc_id",
@@ -60,8 +67,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the whole texts of at most `max_training_docs` rows, evenly from all languages.
 
-    The model is broadcast, and `max_costs` bounds its terms times its languages: the relatively
-    most frequent terms stay, and rarer words back off like unseen ones. Costs are decimal
+    The model is broadcast. It keeps every term of the sample, with a cost only for the languages
+    that have it, so the sample bounds its size however many languages there are. Costs are decimal
     logarithms up to `penalty`. Rows with a null id, text or language teach nothing.
     """
     spark, key = docs.sparkSession, F.col(doc_id).alias("id")
@@ -83,12 +90,14 @@ def train_language_model(
             count_terms, "length int, term long, n long, label string"
         )
         counts = store(partial.groupBy("label", "length", "term").agg(F.sum("n").alias("n")))
-        table = _cost_table(counts, languages, max_costs // max(len(languages), 1)).toArrow()
+        table = _cost_table(counts, languages).toArrow()
 
-    terms, places = np.unique(table["term"].to_numpy().view(np.uint64), return_inverse=True)
-    costs = np.full((len(languages), len(terms)), penalty, np.float32)
-    costs[table["language"].to_numpy(), places] = np.minimum(table["cost"].to_numpy(), penalty)
-    return LanguageModel(languages, terms, costs, longest_gram)
+    hashes, holders = table["term"].to_numpy().view(np.uint64), table["language"].to_numpy()
+    order = np.lexsort((holders, hashes))
+    starts = run_starts(hashes[order])
+    terms, bounds = hashes[order[starts]], np.append(starts, len(order))
+    costs = np.minimum(table["cost"].to_numpy()[order], penalty)
+    return LanguageModel(languages, terms, bounds, holders[order], costs, penalty, longest_gram)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -111,19 +120,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     return with_fields(docs, predict(text))
 
 
-def _cost_table(counts: DataFrame, languages: tuple[str, ...], max_terms: int) -> DataFrame:
+def _cost_table(counts: DataFrame, languages: tuple[str, ...]) -> DataFrame:
     totals = counts.groupBy("label", "length").agg(F.sum("n").alias("total"))
     language = F.array_position(F.lit(list(languages)).cast("array<string>"), F.col("label")) - 1
     # One total per language and length of term, and the sample bounds the languages.
-    costs = counts.join(F.broadcast(totals), ["label", "length"]).select(
+    return counts.join(F.broadcast(totals), ["label", "length"]).select(
         "term",
         language.cast("int").alias("language"),
         F.log10(F.col("total") / F.col("n")).cast("float").alias("cost"),
     )
-    terms = costs.groupBy("term").agg(F.min("cost").alias("least"))
-    if terms.count() <= max_terms:
-        return costs
-    return costs.join(terms.orderBy("least", "term").limit(max_terms), "term", "left_semi")
 
 
 class _Words:
@@ -187,18 +192,30 @@ def _evidence(words: _Words, index: HashIndex, longest_gram: int) -> tuple[np.nd
     return np.concatenate(scored), np.concatenate(terms)
 
 
+def _text_costs(words: _Words, model: LanguageModel, index: HashIndex) -> np.ndarray:
+    """`[language, text]`: the penalty for each scored word, less what the language's terms save."""
+    n_words, n_texts = len(words.hashes), words.characters.n_texts
+    scored, terms = _evidence(words, index, model.longest_gram)
+    n_terms = np.bincount(scored, minlength=n_words)
+    sizes = model.bounds[terms + 1] - model.bounds[terms]
+    entries = np.repeat(model.bounds[terms], sizes) + counting_up(sizes)
+    scored, holders = np.repeat(scored, sizes), model.holders[entries]
+    savings = (model.penalty - model.costs[entries].astype(float)) / n_terms[scored]
+
+    def of_language(own: np.ndarray) -> np.ndarray:
+        costs = model.penalty * (n_terms > 0) - np.bincount(scored[own], savings[own], n_words)
+        return np.bincount(words.owners, costs[words.occurrences], n_texts)
+
+    order = np.argsort(holders, kind="stable")
+    ends = np.cumsum(np.bincount(holders, minlength=len(model.languages)))
+    return np.array([of_language(own) for own in np.split(order, ends[:-1])], float)
+
+
 def _predict(texts: pa.Array, model: LanguageModel, index: HashIndex) -> pa.StructArray:
     names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
     if model.languages:
         words = _Words(texts)
-        scored, terms = _evidence(words, index, model.longest_gram)
-        n_terms = np.maximum(np.bincount(scored, minlength=len(words.hashes)), 1)
-
-        def text_costs(costs: np.ndarray) -> np.ndarray:
-            word_costs = np.bincount(scored, costs[terms], len(words.hashes)) / n_terms
-            return np.bincount(words.owners, word_costs[words.occurrences], len(texts))
-
-        totals = np.array([text_costs(costs) for costs in model.costs], float)
+        totals = _text_costs(words, model, index)
         n_words = np.maximum(np.bincount(words.owners, minlength=len(texts)), 1)
         likelihoods = 10 ** ((totals.min(axis=0) - totals) / np.sqrt(n_words))
         letters, _ = words.characters.runs(words.characters.kinds >= SMALL_LETTER)

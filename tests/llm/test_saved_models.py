@@ -10,11 +10,13 @@ from rooftree.llm.quality import QualityModel
 from rooftree.llm.saved_models import load_model, save_model
 
 WEIGHTS = np.random.default_rng(1).normal(size=2**12).astype(np.float32)
+TERMS, BOUNDS = np.array([3, 2**64 - 1], np.uint64), np.array([0, 2, 3])
+HOLDERS = np.array([0, 1, 1], np.int32)
 MODELS = [
     QualityModel(WEIGHTS, np.array([1.0, 3.0, 5.0]), np.array([-0.1, 2 / 3])),
     QualityModel(WEIGHTS, np.empty(0), np.empty(0)),
-    LanguageModel(("en", "中"), np.array([3, 2**64 - 1], np.uint64), WEIGHTS[:4].reshape(2, 2), 5),
-    LanguageModel((), np.empty(0, np.uint64), np.empty((0, 0), np.float32), 5),
+    LanguageModel(("en", "中"), TERMS, BOUNDS, HOLDERS, WEIGHTS[:3], 7.0, 5),
+    LanguageModel((), TERMS[:0], BOUNDS[:1], HOLDERS[:0], WEIGHTS[:0], 7.0, 5),
 ]
 
 
