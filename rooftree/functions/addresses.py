@@ -29,6 +29,7 @@ ABBREVIATIONS = {
 UNIT_WORDS = ("apartment", "apt", "flat", "no", "number", "unit")
 
 _CLOSING_POSTCODE = r"\b[a-z]{1,2}[0-9][a-z0-9]?(?: *[0-9][a-z]{2})?\W*\z"
+_NUMBERED_UNIT = r"(?U)\b(?:apartment|apt|flat|unit)\b[\s.#-]*(?:(?:no|number)\b[\s.]*)?[^\W\d]?\d"
 
 
 def squeezed_postcode(postcode: Column) -> Column:
@@ -53,6 +54,11 @@ def door_numbers(plain: Column) -> Column:
     return F.nullif(F.array_join(numbers, " "), F.lit(""))
 
 
+def names_a_unit(address: Column) -> Column:
+    """Whether an address gives the number of one home in a building, as `Flat 3` does."""
+    return F.regexp_replace(F.lower(address), f"(?U){_CLOSING_POSTCODE}", "").rlike(_NUMBERED_UNIT)
+
+
 def street_name(plain: Column) -> Column:
     """Its other words with short forms spelt out, run together so that spacing does not matter."""
     in_full = F.create_map(*(F.lit(word) for pair in ABBREVIATIONS.items() for word in pair))

@@ -7,7 +7,8 @@ nearly the same size or with the same charge. Descriptions are not read: a rewri
 nothing either way.
 
 A large development does not make the work quadratic. A number that many ids share is taken for a
-building's, and crowds of equal flats are found by counting, before anything is compared.
+building's unless the address names a unit, and crowds of equal flats are found by counting, before
+anything is compared.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ LEASE_LEEWAY_YEARS = 1
 # they fit are more than this.
 MAX_ALIKE_WITHOUT_DOORS = 5
 # A number that more ids than this share is a building's, and does not say which home is meant.
+# Ids whose address names a unit are not counted, and keep their numbers.
 MAX_IDS_AT_A_DOOR = 20
 # Without door numbers on both sides, so many of the six facts must agree and none may differ.
 MIN_FACTS_WITHOUT_DOORS = 4
@@ -90,7 +92,7 @@ def _clues(listings: DataFrame) -> DataFrame:
         latest_landed(listings, "outcode", "incode", *_READ, *_SHOWN)
         .withColumns({"postcode": plain_postcode(), **facts})
         .join(_details(listings), ["id", "postcode"])
-        .select("id", *_PROFILE, *_SHOWN)
+        .select("id", "units", *_PROFILE, *_SHOWN)
     )
     return (
         _with_buildings_as_streets(stated)
@@ -100,18 +102,24 @@ def _clues(listings: DataFrame) -> DataFrame:
 
 
 def _with_buildings_as_streets(stated: DataFrame) -> DataFrame:
-    """Make a building's number part of the `street`, which leaves its homes without `doors`."""
-    address = ["postcode", "street", "doors"]
-    n_ids = stated.dropna(subset="doors").groupBy(address).count()
+    """Make a building's number part of the `street`, which leaves its homes without `doors`.
+
+    An address that names a unit means one home, however many ids share it.
+    """
+    address, is_unit = ["postcode", "street", "doors"], F.array_contains("units", F.col("doors"))
+    n_ids = stated.dropna(subset="doors").where(~is_unit).groupBy(address).count()
     buildings = broadcast_if_small(n_ids.where(F.col("count") > MAX_IDS_AT_A_DOOR))
-    number = F.when(F.isnotnull("count"), F.col("doors"))
+    number = F.when(F.isnotnull("count") & ~is_unit, F.col("doors"))
     return stated.join(buildings, address, "left").withColumns(
         {"street": F.concat_ws(" ", number, "street"), "doors": F.nullif("doors", number)}
     )
 
 
 def _details(listings: DataFrame) -> DataFrame:
-    """Per `id` and `postcode`: the commonest of its streets, and each detail as last stated."""
+    """Per `id` and `postcode`: the commonest of its streets, and each detail as last stated.
+
+    `units` are the door numbers that any of its sightings gives as those of a unit.
+    """
 
     def last_stated(name: str) -> Column:
         return F.max(F.when(F.isnotnull(name), F.struct("last_seen", name)))[name].alias(name)
@@ -131,14 +139,16 @@ def _details(listings: DataFrame) -> DataFrame:
             "last_seen",
             addresses.street_name(F.col("plain")).alias("street"),
             addresses.door_numbers(F.col("plain")).alias("doors"),
+            addresses.names_a_unit(F.col("address")).alias("is_unit"),
             F.when(F.col("size_sqm") >= 1, F.round("size_sqm")).alias("size"),
             F.when(F.col("service_charge") >= 1, F.round("service_charge")).alias("charge"),
         )
     )
+    units = F.collect_set(F.when(F.col("is_unit"), F.col("doors"))).alias("units")
     return (
         sightings.join(splittable(_usual_spellings(sightings)), ["postcode", "street"], "left")
         .groupBy("id", "postcode")
-        .agg(F.min("usual")["street"].alias("street"), *map(last_stated, _DETAILS))
+        .agg(F.min("usual")["street"].alias("street"), units, *map(last_stated, _DETAILS))
         .dropna(subset="street")
     )
 

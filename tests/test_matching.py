@@ -83,6 +83,18 @@ def test_flats_that_share_the_number_of_their_building_stay_apart():
     assert_same_rows(same_homes(rows).select("id", "home_id", "matched_on"), [(2, 1, "size")])
 
 
+def test_a_named_flat_is_one_home_under_any_number_of_ids_and_spares_no_building():
+    spellings = [ADDRESS, "APT. 2 14 KINGFISHER RD", "Unit no. 2, 14 Kingfisher Road"]
+    rows = listings(
+        *(listing(id, address=spellings[id % 3]) for id in range(1, 60)),
+        listing(60, address="2, 14 Kingfisher Road"),
+        listing(99, address="Flat 1, Heron Way"),
+        *(listing(id, address="1 Heron Way") for id in range(100, 130)),
+        *(listing(id, address="Studio flat, 5 Otter Lane") for id in range(200, 230)),
+    )
+    assert_same_rows(same_homes(rows).select("id", "home_id"), [(id, 1) for id in range(2, 61)])
+
+
 def test_a_crowd_is_not_compared_with_itself_and_still_draws_in_its_neighbours():
     def studio(id, size):
         facts = {"size_sqm": size, "bedrooms": 0.0, "service_charge": float(id)}
