@@ -1,7 +1,10 @@
 """Near-duplicate texts, by weighted MinHash over TF-IDF shingles.
 
-1. Every text gets a signature of consistent weighted samples, cut into bands. Equal texts go on as
-   one node.
+Two texts are linked if they are similar with rarity on the scale of the corpus, or on that of the
+texts themselves. The second keeps a large group of copies from outweighing what its texts share.
+
+1. A text gets a signature of consistent weighted samples for each scale, cut into bands, unless so
+   much of it is in no other document that it cannot have a link. Equal texts go on as one node.
 2. Nodes that agree in a band share a bucket. Of buckets with the same nodes, one is kept.
 3. A bucket's texts go to one task, which computes their exact weighted Jaccard similarities and
    returns a spanning forest of the links. A large bucket is cut into blocks for this.
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from rooftree.llm.characters import pieces, scramble
 from rooftree.llm.frequencies import map_with_frequencies, packed, unpacked
-from rooftree.llm.shingles import Bags, rarity, shingle_bags
+from rooftree.llm.shingles import Bags, shingle_bags, unit_weights
 from rooftree.llm.sieve import rows_among, rows_not_among
 from rooftree.llm.tiles import block_count, merge_classes, tiles_of
 from rooftree.llm.weighted_sets import consistent_samples, similarities
@@ -137,14 +140,14 @@ def _signed(texts: DataFrame, n_docs: int, n_lots: int, settings: MinHash) -> Da
     The short hash `version` tells apart the texts of one id, so that they need not travel together.
     The `frequencies` of its shingles are kept for the verification.
     """
-    n_bands, band_size = settings.n_bands, settings.band_size
-    width, n_samples = settings.shingle_words, n_bands * band_size
 
     def sign(rows: pa.Table, bags: Bags, frequencies: np.ndarray) -> pa.Table:
-        samples = consistent_samples(bags, bags.counts * rarity(frequencies, n_docs), n_samples)
+        scales = unit_weights(bags, frequencies, n_docs)
+        signatures = [_bands(bags, units, frequencies > 1, settings) for units in scales]
+        owners, bands = map(np.concatenate, zip(*signatures, strict=True))
+        bands = bands[np.argsort(owners, kind="stable")]
+        bounds = np.append(0, np.cumsum(np.bincount(owners, minlength=len(rows))))
         sizes = np.bincount(bags.owners, minlength=len(rows))
-        bands = scramble(samples[sizes > 0]).reshape(-1, band_size).sum(axis=1)
-        bounds = np.append(0, np.cumsum((sizes > 0) * n_bands))
         return (
             rows.select(["id", "digest", "version", "room"])
             .append_column("buckets", pa.ListArray.from_arrays(bounds, bands.view(np.int64)))
@@ -159,12 +162,30 @@ def _signed(texts: DataFrame, n_docs: int, n_lots: int, settings: MinHash) -> Da
         f"id {texts.schema['id'].dataType.simpleString()}, digest binary, version int, room long, "
         "buckets array<long>, frequencies binary"
     )
-    return map_with_frequencies(texts, width, n_lots, sign, schema)
+    return map_with_frequencies(texts, settings.shingle_words, n_lots, sign, schema)
+
+
+def _bands(
+    bags: Bags, units: np.ndarray, is_shared: np.ndarray, settings: MinHash
+) -> tuple[np.ndarray, np.ndarray]:
+    """The owner and the hash of each band, for the texts that can have a link at these weights.
+
+    No text is more similar to another than the part of its weight that `is_shared` with any.
+    """
+    weights = bags.counts * units
+    totals = np.bincount(bags.owners, weights, bags.n_texts)
+    shared = np.bincount(bags.owners, weights * is_shared, bags.n_texts)
+    can_link = shared > totals * (settings.threshold - _SLACK)
+    wanted, n_samples = can_link[bags.owners], settings.n_bands * settings.band_size
+    samples = consistent_samples(bags.where(wanted), weights[wanted], n_samples)
+    bands = scramble(samples[can_link]).reshape(-1, settings.band_size).sum(axis=1)
+    return np.repeat(np.flatnonzero(can_link), settings.n_bands), bands
 
 
 def _seats(originals: DataFrame, settings: MinHash) -> DataFrame:
     """One row per text of each `bucket` with several: its `room`, and the `n_blocks`."""
-    seats = originals.select(*_TEXT_KEY, "room", F.explode("buckets").alias("bucket"))
+    bucket = F.explode(F.array_distinct("buckets")).alias("bucket")
+    seats = originals.select(*_TEXT_KEY, "room", bucket)
     # A sum of hashes identifies a bucket's texts without gathering them.
     roster = F.sum(F.xxhash64(*_TEXT_KEY).cast("decimal(20, 0)"))
     buckets = (
@@ -238,10 +259,11 @@ def _verify(tiled: DataFrame, n_docs: int, settings: MinHash) -> DataFrame:
     def forest(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
         bags = Bags.joined([shingle_bags(piece, width) for piece in pieces(tile["text"])])
-        weights = rarity(unpacked(tile["frequencies"]), n_docs)
-        similar = similarities(bags, weights) >= threshold - _SLACK
         leaders = np.arange(len(tile))
-        merge_classes(leaders, *np.nonzero(np.triu(similar, 1)))
+        for units in unit_weights(bags, unpacked(tile["frequencies"]), n_docs):
+            if leaders.any():
+                similar = similarities(bags, units) >= threshold - _SLACK
+                merge_classes(leaders, *np.nonzero(np.triu(similar, 1)))
         edges = pa.table({"source": tile["node"].take(leaders), "target": tile["node"]})
         return edges.filter(leaders != np.arange(len(tile)))
 

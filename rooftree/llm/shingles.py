@@ -1,7 +1,8 @@
 """TF-IDF weights of word shingles.
 
 A shingle weighs its count in the text times `1 + ln(documents / documents that hold it)`, with the
-exact frequency of every shingle at any size of the corpus (see `frequencies`).
+exact frequency of every shingle at any size of the corpus (see `frequencies`). Copies of a text
+make its shingles frequent, so rarity is also taken relative to the text (see `relative_rarity`).
 """
 
 from __future__ import annotations
@@ -36,6 +37,10 @@ class Bags:
             np.concatenate([part.counts for part in parts]),
         )
 
+    def where(self, wanted: np.ndarray) -> Bags:
+        """The same texts with only the `wanted` shingles."""
+        return Bags(self.n_texts, self.owners[wanted], self.shingles[wanted], self.counts[wanted])
+
 
 def shingle_bags(texts: pa.Array, width: int) -> Bags:
     """Hash every run of `width` words. A text with fewer, but some, is one shingle.
@@ -60,3 +65,22 @@ def shingle_bags(texts: pa.Array, width: int) -> Bags:
 def rarity(frequencies: np.ndarray, n_docs: int) -> np.ndarray:
     """The weight of one occurrence of each shingle, scaled to 1 for that of a single document."""
     return 1 - np.log(frequencies) / (1 + math.log(n_docs))
+
+
+def relative_rarity(bags: Bags, rarities: np.ndarray) -> np.ndarray:
+    """Each rarity as a share of the median one in its text, and at most 1.
+
+    The more often a text is copied, the less its shingles weigh beside those that an edit brings
+    in, until one changed word sets a copy apart. On this scale an edit weighs as much as the text
+    around it in a group of any size, while boilerplate that is commoner still stays lighter.
+    """
+    sizes = np.bincount(bags.owners, minlength=bags.n_texts)
+    middles = np.cumsum(sizes) - sizes + sizes // 2
+    ranked = rarities[np.lexsort((rarities, bags.owners))]
+    return np.minimum(rarities / ranked[middles[bags.owners]], 1)
+
+
+def unit_weights(bags: Bags, frequencies: np.ndarray, n_docs: int) -> list[np.ndarray]:
+    """The weight of one occurrence of each shingle, on the corpus's scale and on its text's."""
+    rarities = rarity(frequencies, n_docs)
+    return [rarities, relative_rarity(bags, rarities)]

@@ -68,9 +68,10 @@ def _uniform(values: np.ndarray, bits: int) -> np.ndarray:
 def similarities(bags: Bags, unit_weights: np.ndarray) -> np.ndarray:
     """The exact weighted Jaccard similarity of every two different texts, as a square matrix.
 
-    A shingle weighs its count times its unit weight. Each repeat is made an element of its own, so
-    the sum of minima is a product of 0-1 matrices. Elements of a single text are left out of it,
-    and those that the same texts hold share a column.
+    A shingle weighs its count times its unit weight. Two texts may differ in their unit weights if
+    the same text has the lesser ones throughout. Each repeat is made an element of its own, so the
+    sum of minima is that text's weights times the other's 0-1 row. Elements of a single text are
+    left out of this product, and those that the same texts hold share a column.
     """
     elements = np.repeat(bags.shingles, bags.counts) + counting_up(bags.counts).astype(np.uint64)
     order = np.argsort(elements)
@@ -81,17 +82,17 @@ def similarities(bags: Bags, unit_weights: np.ndarray) -> np.ndarray:
     sizes = np.diff(starts, append=len(elements))
     holders = np.add.reduceat(scramble(owners + 1), starts)[sizes > 1]
     starts, sizes = starts[sizes > 1], sizes[sizes > 1]
-    _, examples, columns = np.unique(holders, return_index=True, return_inverse=True)
-    column_roots = np.sqrt(np.bincount(columns, weights[starts]))
+    rosters, columns = np.unique(holders, return_inverse=True)
 
     shared, step = np.zeros((bags.n_texts, bags.n_texts)), max(_CELLS_AT_ONCE // bags.n_texts, 1)
-    for first in range(0, len(examples), step):
-        some = examples[first : first + step]
-        column = np.repeat(np.arange(len(some)), sizes[some])
-        row = owners[starts[some][column] + counting_up(sizes[some])]
-        held = np.zeros((bags.n_texts, len(some)))
-        held[row, column] = column_roots[first + column]
-        shared += held @ held.T
+    for first in range(0, len(rosters), step):
+        width = min(step, len(rosters) - first)
+        some = (first <= columns) & (columns < first + width)
+        entries = np.repeat(starts[some], sizes[some]) + counting_up(sizes[some])
+        cells = owners[entries] * width + np.repeat(columns[some] - first, sizes[some])
+        held = np.bincount(cells, weights[entries], bags.n_texts * width).reshape(-1, width)
+        shared += held @ np.sign(held).T
+    shared = np.minimum(shared, shared.T)
 
     totals = np.bincount(owners, weights, bags.n_texts).astype(float)
     either = totals[:, None] + totals

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from itertools import combinations
 from math import log
+from statistics import median_high
 
 import numpy as np
 import pyarrow as pa
@@ -15,20 +16,24 @@ from rooftree.llm import minhash
 from rooftree.llm.characters import scramble
 from rooftree.llm.frequencies import unpacked
 from rooftree.llm.minhash import MinHash, drop_near_duplicates, text_classes
-from rooftree.llm.shingles import Bags, rarity, shingle_bags
+from rooftree.llm.shingles import Bags, rarity, relative_rarity, shingle_bags
 from rooftree.llm.weighted_sets import consistent_samples, similarities
 from tests.llm.support import edited, frame, kept_clashes, least_reachable, prose, with_clashes
 
 
-def tf_idf(texts: list[str]) -> list[dict]:
+def tf_idf(texts: list[str], relative: bool = False) -> list[dict]:
     bags = []
     for words in map(str.split, texts):
         bags.append(Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))))
     frequency = Counter(shingle for bag in bags for shingle in bag)
-    return [
-        {s: count * (1 + log(len(texts) / frequency[s])) for s, count in bag.items()}
-        for bag in bags
-    ]
+    weights = []
+    for bag in bags:
+        idf = {s: 1 + log(len(texts) / frequency[s]) for s in bag}
+        if relative:
+            usual = median_high(idf.values())
+            idf = {s: min(value / usual, 1) for s, value in idf.items()}
+        weights.append({s: count * idf[s] for s, count in bag.items()})
+    return weights
 
 
 def jaccard(left: dict, right: dict) -> float:
@@ -37,9 +42,12 @@ def jaccard(left: dict, right: dict) -> float:
 
 
 def by_hand(texts: list[str], settings: MinHash) -> dict[int, int]:
-    weights = tf_idf(texts)
-    pairs = combinations(range(len(texts)), 2)
-    links = [(a, b) for a, b in pairs if jaccard(weights[a], weights[b]) >= settings.threshold]
+    links = [
+        (a, b)
+        for weights in (tf_idf(texts), tf_idf(texts, relative=True))
+        for a, b in combinations(range(len(texts)), 2)
+        if jaccard(weights[a], weights[b]) >= settings.threshold
+    ]
     return least_reachable(range(len(texts)), links)
 
 
@@ -98,6 +106,33 @@ def test_rare_footers_keep_their_lesser_weight_beside_millions_of_other_shingles
     assert classes(spark, texts + filler, MinHash()) == expected
 
 
+def test_similarities_are_exact_where_each_text_has_its_own_scale():
+    texts = families(9, 20)
+    texts += texts[:3] * 10
+    bags = shingle_bags(pa.array(texts), 5)
+    _, places, frequencies = np.unique(bags.shingles, return_inverse=True, return_counts=True)
+    found = similarities(bags, relative_rarity(bags, rarity(frequencies[places], len(texts))))
+    expected = [jaccard(*pair) for pair in combinations(tf_idf(texts, relative=True), 2)]
+    assert found[np.triu_indices(len(texts), 1)] == pytest.approx(expected)
+
+
+def test_the_same_edits_make_near_copies_in_a_group_of_any_size(spark):
+    rng, texts, expected = random.Random(10), [], []
+    for n_copies in (1, 30, 600):
+        original, first = prose(rng, 200), len(texts)
+        texts += [original, *(edited(rng, original, 4) for _ in range(n_copies))]
+        expected += [first] * (1 + n_copies) + [len(texts)]
+        texts.append(edited(rng, original, 12))
+    assert classes(spark, texts, MinHash()) == dict(enumerate(expected))
+
+
+def test_long_boilerplate_neither_joins_different_texts_nor_parts_equal_ones(spark):
+    rng = random.Random(11)
+    footer, bodies = prose(rng, 110), [prose(rng, 100) for _ in range(300)]
+    texts = [*(f"{body} {footer}" for body in bodies), bodies[0]]
+    assert classes(spark, texts, MinHash()) == dict(enumerate([*range(300), 0]))
+
+
 def test_texts_without_any_shingle(spark):
     assert classes(spark, ["", "?!", "?!"], MinHash(lot_bytes=100)) == {0: 0, 1: 1, 2: 1}
 
