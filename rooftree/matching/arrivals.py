@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.matching.fuzzy import plain_postcode, same_homes
-from rooftree.operators.joins import broadcast_if_small, splittable
+from rooftree.operators.joins import broadcast_if_small, possibly_among, splittable
 from rooftree.operators.ranking import Preference, best_per_key
 from rooftree.plans.staging import RECENCY, latest_landed
 from rooftree.workspace import materialize
@@ -17,7 +17,7 @@ def homes_of_arrivals(known: DataFrame, arrivals: DataFrame) -> DataFrame:
 
     `known_id` and `known_price` are those of the home's most recent listing in `known`, and null
     for a home that is new. Homes are matched as by `same_homes` over both tables, but only the
-    properties that were ever seen at an arrival's postcode are compared.
+    properties that were ever seen at an arrival's postcode need to be compared.
     """
     neighbours = _neighbours(known, arrivals)
     matches = materialize(same_homes(neighbours.unionByName(arrivals)).select("id", "home_id"))
@@ -26,20 +26,22 @@ def homes_of_arrivals(known: DataFrame, arrivals: DataFrame) -> DataFrame:
         latest = latest_landed(listings, "price").join(matches, "id", "left")
         return latest.withColumn("home_id", F.coalesce("home_id", "id"))
 
-    last_offers = best_per_key(placed(neighbours), ["home_id"], Preference(RECENCY, ["id"])).select(
+    offers = materialize(placed(arrivals))
+    others = matches.join(offers, "home_id", "left_semi").select("id")
+    earlier = possibly_among(known, others.union(offers.select("home_id")), "id")
+    last_offers = best_per_key(placed(earlier), ["home_id"], Preference(RECENCY, ["id"])).select(
         "home_id", F.col("id").alias("known_id"), F.col("price").alias("known_price")
     )
-    offers = placed(arrivals).join(splittable(last_offers), "home_id", "left")
+    offers = offers.join(splittable(last_offers), "home_id", "left")
     return offers.select("id", "home_id", "price", "known_id", "known_price")
 
 
 def _neighbours(known: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """All known rows of the arriving ids and of the ids that share a postcode with one of them."""
-    before, now = (rows.select("id", plain_postcode().alias("place")) for rows in (known, arrivals))
-
-    def widened(seen: DataFrame, by: str) -> DataFrame:
-        keys = broadcast_if_small(seen.select(by).distinct())
-        return seen.unionByName(before.join(keys, by, "left_semi"))
+    """All known rows of the arriving ids and of the ids that share a postcode with one of them.
 
-    ids = widened(widened(now, "id"), "place").select("id").distinct()
-    return known.join(broadcast_if_small(ids), "id", "left_semi")
+    Other ids may come along. They were never seen at these postcodes, and change no match there.
+    """
+    before, now = (rows.select("id", plain_postcode().alias("place")) for rows in (known, arrivals))
+    returning = possibly_among(before, now, "id").join(now, "id", "left_semi")
+    places = broadcast_if_small(now.unionByName(returning).select("place").distinct())
+    return possibly_among(known, now.unionByName(before.join(places, "place", "left_semi")), "id")

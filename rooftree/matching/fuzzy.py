@@ -40,6 +40,9 @@ MAX_IDS_AT_A_DOOR = 20
 MIN_FACTS_WITHOUT_DOORS = 4
 
 _PRICE_STEPS = 8
+_LEASE_BLOCK_YEARS = 4
+# Rounding must not hide a size that lies exactly at the end of the leeway.
+_SIZE_SLACK = 0.01
 _READ = ["price", "property_type", "bedrooms", "bathrooms", "tenure_type", "lease_length_years"]
 _DETAILS = ["doors", "size", "charge"]
 _EXACT_FACTS = ["kind", "tenure", "bedrooms", "bathrooms"]
@@ -63,14 +66,13 @@ def same_homes(listings: DataFrame) -> DataFrame:
     """
     clues = _clues(listings)
     profiles = materialize(_profiles(clues))
-    homes = _homes(profiles, materialize(_compatible(profiles)))
-    members = materialize(
-        clues.join(splittable(homes), "profile").select(
-            "home", F.struct("id", "profile.*", *_SHOWN).alias("own")
-        )
+    homes = materialize(_homes(profiles, materialize(_compatible(profiles))))
+    shown = clues.select("id", F.struct("id", "profile.*", *_SHOWN).alias("own"))
+    return _described(
+        materialize(_matches(clues, profiles, homes))
+        .join(shown, "id")
+        .join(shown.toDF("home_id", "other"), "home_id")
     )
-    firsts = members.groupBy("home").agg(F.min("own").alias("other"))
-    return _described(members.join(splittable(firsts), "home").where("own.id != other.id"))
 
 
 def plain_postcode() -> Column:
@@ -88,10 +90,13 @@ def _clues(listings: DataFrame) -> DataFrame:
         # The site gives no bedrooms for a studio and for a home whose agent left the count out.
         "bedrooms": F.nullifzero("bedrooms"),
     }
+    # As a range, the postcode is no join key, and both sides stay partitioned by id as they are.
+    is_there = F.col("seen_at").between(F.col("postcode"), F.col("postcode"))
     stated = materialize(
         latest_landed(listings, "outcode", "incode", *_READ, *_SHOWN)
         .withColumns({"postcode": plain_postcode(), **facts})
-        .join(_details(listings), ["id", "postcode"])
+        .join(_details(listings).withColumnRenamed("postcode", "seen_at"), "id")
+        .where(is_there)
         .select("id", "units", *_PROFILE, *_SHOWN)
     )
     return (
@@ -147,6 +152,7 @@ def _details(listings: DataFrame) -> DataFrame:
     units = F.collect_set(F.when(F.col("is_unit"), F.col("doors"))).alias("units")
     return (
         sightings.join(splittable(_usual_spellings(sightings)), ["postcode", "street"], "left")
+        .repartition("id")
         .groupBy("id", "postcode")
         .agg(F.min("usual")["street"].alias("street"), units, *map(last_stated, _DETAILS))
         .dropna(subset="street")
@@ -201,19 +207,29 @@ def _candidates(profiles: DataFrame) -> DataFrame:
     A profile is filed under each block of what it states, and looks in every block where a match
     could be filed. One in a crowd looks only for those without doors that it would draw into the
     crowd, so two crowded profiles never meet, and a cell holds only a few of the others.
+
+    A profile travels once for each block, so it takes along just what is still to be compared, and
+    a block is known within its postcode by a hash.
     """
 
     def block(**parts: Column | None) -> Column:
-        names = (*_DETAILS, "rooms", "lease")
-        return F.struct(*(F.lit(parts.get(name)).cast("string").alias(name) for name in names))
+        values = [F.lit(parts.get(name)) for name in (*_DETAILS, "rooms", "lease")]
+        return F.xxhash64("street", *(part for value in values for part in (value.isNull(), value)))
 
     def each_of(blocks: Column) -> Column:
         return F.explode(F.array_distinct(F.array_compact(blocks))).alias("block")
 
+    def size_block(offset: Column | int) -> Column:
+        return F.floor(F.log(SIZE_LEEWAY**2, F.col("size") + offset))
+
+    def lease_block(offset: int) -> Column:
+        return F.floor((F.col("lease") + offset) / _LEASE_BLOCK_YEARS).cast("string")
+
     doors, charge, rooms, years = map(F.col, ("doors", "charge", "bedrooms", "lease"))
-    size = F.floor(F.log(SIZE_LEEWAY**2, "size"))
-    sizes, unstated = [size + step for step in (-1, 0, 1)], F.lit("unstated")
-    leases = [years + step for step in range(-LEASE_LEEWAY_YEARS, LEASE_LEEWAY_YEARS + 1)]
+    size, unstated = size_block(0), F.lit("unstated")
+    reach = F.greatest(F.col("size") * (SIZE_LEEWAY - 1), F.lit(1)) + _SIZE_SLACK
+    sizes = [F.greatest(size - 1, size_block(-reach)), size, F.least(size + 1, size_block(reach))]
+    leases = [lease_block(step) for step in range(-LEASE_LEEWAY_YEARS, LEASE_LEEWAY_YEARS + 1)]
     leases.append(F.when(years.isNotNull(), unstated))
     of_like_size = (block(size=near, rooms=rooms, lease=term) for near in sizes for term in leases)
     sought = (
@@ -222,19 +238,20 @@ def _candidates(profiles: DataFrame) -> DataFrame:
         .otherwise(F.array(*(block(charge=charge, lease=term) for term in leases)))
     )
     filed = [F.when(doors.isNotNull(), block(doors=doors, size=own)) for own in (size, None)]
-    for term in (F.coalesce(years.cast("string"), unstated), None):
+    for term in (F.coalesce(lease_block(0), unstated), None):
         filed += [
             F.when(size.isNotNull(), block(size=size, rooms=rooms, lease=term)),
             F.when(size.isNotNull(), block(size=size, lease=term)),
             F.when(charge.isNotNull(), block(charge=charge, lease=term)),
         ]
 
-    rows, place = profiles.select("node", "crowded", "profile.*"), ["postcode", "street", "crowded"]
-    seekers = rows.select(*place, F.struct("*").alias("own"), each_of(sought))
+    rows, place = profiles.select("node", "crowded", "profile.*"), ["postcode", "crowded"]
+    compared = F.struct("node", "size", *_FACTS, doors.isNull().alias("lacks_doors"))
+    seekers = rows.select(*place, compared.alias("own"), each_of(sought))
     may_join_a_crowd = doors.isNull() & ~F.col("crowded")
     seen_by = F.explode(F.array_distinct(F.array(F.lit(False), may_join_a_crowd)))
     found = rows.withColumn("crowded", seen_by).select(
-        *place, F.struct("*").alias("other"), each_of(F.array(*filed))
+        *place, compared.alias("other"), each_of(F.array(*filed))
     )
     return seekers.join(found, [*place, "block"]).where("own.node != other.node")
 
@@ -250,11 +267,11 @@ def _compatible(profiles: DataFrame) -> DataFrame:
     # With no size to go by, another number of bedrooms is another flat behind the same door.
     is_other_flat = F.isnull("own.size") & (F.col("own.bedrooms") != F.col("other.bedrooms"))
     suits_the_door = (n_differing <= 1) & ~is_other_flat.eqNullSafe(True)
-    is_convincing = F.when(F.col("own.doors").isNotNull(), suits_the_door).otherwise(
+    is_convincing = F.when(~F.col("own.lacks_doors"), suits_the_door).otherwise(
         (n_differing == 0) & (n_agreeing >= MIN_FACTS_WITHOUT_DOORS)
     )
     own_gaps, other_gaps = (
-        F.array(F.isnull(f"{side}.doors"), F.isnull(f"{side}.size")) for side in ("own", "other")
+        F.array(f"{side}.lacks_doors", F.isnull(f"{side}.size")) for side in ("own", "other")
     )
     return (
         _candidates(profiles)
@@ -268,25 +285,32 @@ def _compatible(profiles: DataFrame) -> DataFrame:
 
 
 def _homes(profiles: DataFrame, compatible: DataFrame) -> DataFrame:
-    """Each `profile` with its `home`, unless it is one of a crowd of equal flats.
+    """Each `node` with its `home`, unless it is one of a crowd or a single id that fits no other.
 
     Peers are grouped first. A group that lacks doors or size then joins a fully stated one, and
     last a group that lacks both joins any other.
     """
     components = connected_components(compatible.where("peers"))
     group = F.coalesce("component", "node").alias("group")
-    grouped = profiles.join(components, "node", "left")
-    grouped = materialize(grouped.select(*profiles.columns, group))
+    gaps = (F.isnull(f"profile.{name}").alias(f"lacks_{name}") for name in ("doors", "size"))
+    nodes = profiles.select("node", "n_ids", "crowded", *gaps)
+    ends = compatible.select(F.explode(F.array("source", "target")).alias("end")).distinct()
+    grouped = materialize(
+        nodes.join(ends, F.col("node") == F.col("end"), "left")
+        .where(F.isnotnull("end") | (F.col("n_ids") > 1))
+        .join(components, "node", "left")
+        .select(*nodes.columns, group)
+    )
     fits = compatible.where("NOT peers")
-    is_bare = F.isnull("profile.doors") & F.isnull("profile.size")
+    is_bare = F.col("lacks_doors") & F.col("lacks_size")
     as_homes = grouped.withColumnRenamed("group", "home")
     stated = materialize(_attached(grouped.where(~is_bare), fits, as_homes))
     homes = stated.union(_attached(grouped.where(is_bare), fits, stated))
-    return homes.dropna(subset="home").select("profile", "home")
+    return homes.dropna(subset="home")
 
 
 def _attached(grouped: DataFrame, fits: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each `node` and `profile` of `grouped` with its `home`, which is null in a crowd.
+    """Each `node` of `grouped` with its `home`, which is null in a crowd.
 
     A group joins a home of `targets` only if that is the only one it `fits`, so it can never tie
     two homes together.
@@ -301,7 +325,7 @@ def _attached(grouped: DataFrame, fits: DataFrame, targets: DataFrame) -> DataFr
             F.bool_or(F.isnull("home")).alias("fits_a_crowd"),
         )
     )
-    doorless = F.sum(F.when(F.isnull("profile.doors"), F.col("n_ids")))
+    doorless = F.sum(F.when(F.col("lacks_doors"), F.col("n_ids")))
     is_crowd = F.col("n_doorless") + F.zeroifnull("n_fits") > MAX_ALIKE_WITHOUT_DOORS
     home = (
         F.when(is_crowd | F.col("crowded") | F.col("fits_a_crowd"), None)
@@ -314,7 +338,16 @@ def _attached(grouped: DataFrame, fits: DataFrame, targets: DataFrame) -> DataFr
         .join(fitting, "group", "left")
         .select("group", home.alias("home"))
     )
-    return grouped.join(splittable(homes), "group").select("node", "profile", "home")
+    return grouped.join(splittable(homes), "group").select("node", "home")
+
+
+def _matches(clues: DataFrame, profiles: DataFrame, homes: DataFrame) -> DataFrame:
+    """Each `id` whose home has a lower one, with the lowest as `home_id`."""
+    repeated = profiles.where(F.col("n_ids") > 1).select("profile", "node")
+    repeats = clues.join(splittable(repeated), "profile").where("id != node").join(homes, "node")
+    members = repeats.select("id", "home").union(homes.select("node", "home"))
+    firsts = homes.groupBy("home").agg(F.min("node").alias("home_id"))
+    return members.join(splittable(firsts), "home").where("id != home_id").drop("home")
 
 
 def _both(name: str) -> tuple[Column, Column]:
@@ -351,8 +384,8 @@ def _described(pairs: DataFrame) -> DataFrame:
     own_agent, other_agent = (F.lower(F.trim(agent)) for agent in _both("estate_agent"))
     n_agreeing, n_differing = _tally()
     return pairs.select(
-        "own.id",
-        F.col("other.id").alias("home_id"),
+        "id",
+        "home_id",
         matched_on.alias("matched_on"),
         n_agreeing.alias("n_agreeing"),
         n_differing.alias("n_differing"),

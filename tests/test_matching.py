@@ -8,9 +8,10 @@ from random import Random
 import pytest
 
 from rooftree.matching import fuzzy
-from rooftree.matching.arrivals import homes_of_arrivals
+from rooftree.matching.arrivals import _neighbours, homes_of_arrivals
 from rooftree.matching.fuzzy import same_homes
 from rooftree.matching.relistings import home_groups
+from rooftree.operators import joins
 from rooftree.sources.inputs import read_listings
 from tests.support.builders import listing, listings
 from tests.support.compare import assert_same_rows
@@ -156,6 +157,35 @@ def test_arrivals_point_to_the_last_known_offer_of_their_home():
     assert_same_rows(homes_of_arrivals(known, arrivals), [(5, 5, 450_000, 11, 490_000), *new])
 
 
+def test_neighbours_are_picked_without_shuffling_the_history(as_if_large):
+    known = listings(*(listing(id, f"E{id % 10} 1AA") for id in range(100)))
+    neighbours = _neighbours(known, listings(listing(3, "E4 1AA", **LATER)))
+    assert_same_rows(neighbours.select("id"), [(id,) for id in range(100) if id % 10 in (3, 4)])
+    plan = neighbours._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
+
+
+def test_an_overfull_filter_changes_no_home(monkeypatch):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", 1)
+    known = listings(*(listing(id, f"E{id % 2} 1AA", address=f"{id} Elm Rd") for id in range(400)))
+    arrivals = listings(*(listing(500 + n, "E1 1AA", address=f"{n} Elm Road") for n in (7, 8)))
+    found = homes_of_arrivals(known, arrivals).select("id", "home_id", "known_id")
+    assert_same_rows(found, [(507, 7, 7), (508, 508, None)])
+
+
+def test_only_homes_with_a_match_travel_on_and_every_edge_of_the_leeway_is_reached():
+    rows = []
+    for size in range(13, 160):
+        limit = max(size + 1, size * 104 // 100)
+        for at, (area, years) in enumerate([(size, size), (limit, size + 1), (size, size - 2)]):
+            facts = {"size_sqm": float(area), "lease_length_years": float(years)}
+            rows.append(listing(10 * size + at, f"E{size} 1AA", address="Otter Lane", **facts))
+    profiles = fuzzy._profiles(fuzzy._clues(listings(*rows)))
+    homes = fuzzy._homes(profiles, fuzzy._compatible(profiles))
+    assert_same_rows(homes.groupBy("home").count(), [(10 * size, 2) for size in range(13, 160)])
+    assert "street" not in fuzzy._candidates(profiles).schema.simpleString()
+
+
 def respelt(random: Random, street: str) -> str:
     at = random.randrange(1, street.index(" ") - 1)
     head, letter, following, tail = street[:at], street[at], street[at + 1], street[at + 2 :]
